@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+SPLITS = ("training", "validation")
 TRAINING_SHARE = 0.7
 
 

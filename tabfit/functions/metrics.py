@@ -29,8 +29,14 @@ def explained_variance(label: str = "label", prediction: str = "prediction") ->
 
 
 METRICS = {"mse": mse, "rmse": rmse, "mae": mae, "r2": r2, "explained_variance": explained_variance}
+SWAPPED_METRICS = {"r2_swapped": r2, "explained_variance_swapped": explained_variance}
 
 
 def all_metrics(label: str = "label", prediction: str = "prediction") -> list[Column]:
-    """The five metrics under their own names. Only the last two change if the arguments swap."""
+    """The five metrics under their own names."""
     return [metric(label, prediction).alias(name) for name, metric in METRICS.items()]
+
+
+def swapped_metrics(label: str = "label", prediction: str = "prediction") -> list[Column]:
+    """The two asymmetric metrics with label and prediction exchanged, as older reports printed them."""
+    return [metric(prediction, label).alias(name) for name, metric in SWAPPED_METRICS.items()]

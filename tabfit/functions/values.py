@@ -22,6 +22,11 @@ def finite_or_null(column: str) -> Column:
     return F.when(is_finite(column), F.col(sql_text.name(column)))
 
 
+def all_finite(array: str) -> Column:
+    """True for an array of numbers without NaN or an infinity."""
+    return (F.array_max(array) < float("inf")) & (F.array_min(array) > float("-inf"))
+
+
 def _usable_sql(column: str) -> str:
     present = f"{sql_text.name(column)} IS NOT NULL"
     return present if claims.is_category(column) else f"({present} AND {finite_sql(column)})"

@@ -1,54 +1,72 @@
 """Random forests and gradient-boosted trees, fitted by Spark ML."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate, product
+from itertools import product
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.functions import metrics
 from tabfit.functions.draws import DEFAULT_SEED
-from tabfit.models.examples import Model, NothingToLearnFrom
-from tabfit.models.export import export_trees
+from tabfit.models.examples import Model
+from tabfit.models.export import Ensemble, export_trees, values_when_cut
 from tabfit.models.features import FeatureSpace
 from tabfit.models.stored import StoredModel
 from tabfit.operators.array_sums import collect_sums
 from tabfit.sources import files
 
+log = logging.getLogger(__name__)
+
 STEP_SIZE = 0.1
+# From this depth on, remembering each row's node beats walking down from the root at every level.
+_DEEP = 6
 # The values that Spark ML takes for each setting.
-_LIMITS = {"num_trees": range(1, 2**31), "max_iter": range(1, 2**31), "max_depth": range(31), "max_bins": range(2, 2**31)}
+_LIMITS = {
+    "num_trees": range(1, 2**31),
+    "max_iter": range(1, 2**31),
+    "max_depth": range(31),
+    "max_bins": range(2, 2**31),
+}
 
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A fitted ensemble together with the category indexes and feature order that it was fitted with."""
+    """An ensemble with the category indexes and feature order it was fitted with; ``None`` if there were no rows."""
 
     space: FeatureSpace
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    ensemble: Ensemble | None
 
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
+        if self.ensemble is None:
+            return examples.withColumn(output, F.lit(None).cast("double"))
         return self.ensemble.transform(examples, {self.ensemble.predictionCol: output})
 
     def importances(self) -> dict[str, float]:
+        if self.ensemble is None:
+            return dict.fromkeys(self.space.columns, 0.0)
         return dict(zip(self.space.columns, self.ensemble.featureImportances.toArray().tolist(), strict=True))
 
     def export(self, spark: SparkSession, name: str) -> StoredModel:
         """The trees in terms of the claims' own columns and codes."""
-        return StoredModel(name, export_trees(spark, self.ensemble, self.space))
+        return StoredModel(name, [] if self.ensemble is None else export_trees(spark, self.ensemble, self.space))
+
+    def to_pipeline(self) -> PipelineModel:
+        """Indexer, assembler and ensemble as a plain pipeline, which scores claims in any of Spark's languages."""
+        return PipelineModel([*self.space.stages(), *self._fitted_stages()])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new folder. The feature file comes last, so an unfinished save cannot be loaded."""
         files.require_absent(spark, folder)
-        PipelineModel([self.ensemble]).save(f"{folder}/ensemble")
+        PipelineModel(self._fitted_stages()).save(f"{folder}/ensemble")
         files.write_text(spark, f"{folder}/features.json", self.space.to_json())
 
     @classmethod
@@ -56,7 +74,10 @@ class TreeModel(Model):
         if not files.exists(spark, f"{folder}/features.json"):
             raise FileNotFoundError(f"{folder} holds no saved model")
         space = FeatureSpace.from_json(files.read_text(spark, f"{folder}/features.json"))
-        return cls(space, PipelineModel.load(f"{folder}/ensemble").stages[0])
+        return cls(space, next(iter(PipelineModel.load(f"{folder}/ensemble").stages), None))
+
+    def _fitted_stages(self) -> list[Ensemble]:
+        return [] if self.ensemble is None else [self.ensemble]
 
 
 class Learner(ABC):
@@ -67,8 +88,9 @@ class Learner(ABC):
 
     def __post_init__(self):
         for name, value in asdict(self).items():
-            if not isinstance(value, int) or value not in _LIMITS[name]:
-                raise ValueError(f"{name} must be a whole number from {_LIMITS[name][0]} to {_LIMITS[name][-1]}: {value}")
+            allowed = _LIMITS[name]
+            if not isinstance(value, int) or value not in allowed:
+                raise ValueError(f"{name} must be a whole number from {allowed[0]} to {allowed[-1]}, not {value}")
 
     @classmethod
     def grid(cls, **options: Iterable[int]) -> list["Learner"]:
@@ -95,21 +117,29 @@ class Learner(ABC):
         """The smallest member of this family that contains all ``points``."""
         return replace(self, **{name: max(getattr(point, name) for point in points) for name in asdict(self)})
 
-    def fit(self, space: FeatureSpace, examples: DataFrame, seed: int = DEFAULT_SEED) -> TreeModel:
-        return TreeModel(space, self.estimator().setSeed(seed).fit(learnable(examples, examples, space)))
+    def fit(
+        self, space: FeatureSpace, examples: DataFrame, seed: int = DEFAULT_SEED, n_rows: int | None = None
+    ) -> TreeModel:
+        """Fit on all the examples. Telling their number, ``n_rows``, saves a look at them."""
+        if n_rows is None:
+            n_rows = len(examples.select("id").take(_most_indexes(space)))
+        if not n_rows:
+            log.warning("No usable labelled claims are left to fit %s on; it will predict null.", self)
+            return TreeModel(space, None)
+        return TreeModel(space, self.estimator().setSeed(seed).fit(learnable(examples, space, n_rows)))
 
 
-def learnable(examples: DataFrame, training: DataFrame, space: FeatureSpace) -> DataFrame:
-    """``examples`` as Spark ML needs them to learn from their ``training`` rows.
+def learnable(examples: DataFrame, space: FeatureSpace, n_rows: int) -> DataFrame:
+    """``examples`` as Spark ML needs them to learn from ``n_rows`` of them.
 
     It refuses a category with more codes than there are rows, so on so few rows the indexes are
     treated as ordered numbers.
     """
-    most_codes = max((len(codes) + space.pooled for codes in space.codes.values()), default=0)
-    n_rows = len(training.select("id").take(max(1, most_codes)))
-    if not n_rows:
-        raise NothingToLearnFrom
-    return examples if n_rows >= most_codes else examples.withMetadata("features", {})
+    return examples if n_rows >= _most_indexes(space) else examples.withMetadata("features", {})
+
+
+def _most_indexes(space: FeatureSpace) -> int:
+    return max([1, *map(space.n_indexes, space.codes)])
 
 
 @dataclass(frozen=True, order=True)
@@ -126,22 +156,23 @@ class Forest(Learner):
         return self.max_bins, self.num_trees == 1
 
     def estimator(self) -> Estimator:
-        return RandomForestRegressor(numTrees=self.num_trees, maxDepth=self.max_depth, maxBins=self.max_bins)
+        return RandomForestRegressor(
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            cacheNodeIds=self.max_depth >= _DEEP,
+        )
 
     def nested_rmse(self, model: TreeModel, held_out: DataFrame, points: Sequence["Forest"]) -> list[float]:
         if list(points) == [self]:
             return [model.transform(held_out).agg(metrics.rmse()).first()[0]]
-        trees = model.export(held_out.sparkSession, "forest").trees
-        first_leaf = np.array(list(accumulate((len(tree.leaves()) for tree in trees[:-1]), initial=0)))
-        outputs = {
-            depth: np.array([tree.value_above(leaf, depth) for tree in trees for leaf in tree.leaves()])
-            for depth in {point.max_depth for point in points}
-        }
+        values = values_when_cut(held_out.sparkSession, model.ensemble, {point.max_depth for point in points})
         sizes = [(point.num_trees, point.max_depth) for point in points]
 
         def squared_errors(rows: np.ndarray) -> np.ndarray:
-            leaves, labels = rows[:, :-1].astype(int) + first_leaf, rows[:, -1]
-            errors = [outputs[depth][leaves[:, :n_trees]].mean(axis=1) - labels for n_trees, depth in sizes]
+            leaves, labels = rows[:, :-1].astype(int), rows[:, -1]
+            by_tree = {depth: matrix[np.arange(len(matrix)), leaves] for depth, matrix in values.items()}
+            errors = [by_tree[depth][:, :n_trees].mean(axis=1) - labels for n_trees, depth in sizes]
             return np.array([len(rows), *(error @ error for error in errors)])
 
         reached = model.ensemble.transform(held_out, {model.ensemble.leafCol: "leaves"})

@@ -5,29 +5,26 @@ Encoding happens once, however many folds and settings are then fitted.
 
 import math
 from abc import ABC, abstractmethod
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions.values import all_finite, is_complete
 from tabfit.models.features import FeatureSpace
-from tabfit.operators.sampling import deal_by_id
+from tabfit.operators.frames import where_computed
+from tabfit.operators.layout import deal_by_id
 from tabfit.sources.scratch import checkpointed
 
 MAX_ROWS_PER_PARTITION = 500_000
+MAX_FITS_AT_ONCE = 16
 # Reading this many rows costs a tree learner about as much as one shuffle block does.
 _ROWS_PER_BLOCK = 5_000
 
 
-class NothingToLearnFrom(ValueError):
-    """A model was to be fitted on no rows."""
-
-    def __init__(self):
-        super().__init__("no usable labelled claims are left to fit a model on")
-
-
 class Model(ABC):
-    """A fitted model over a feature space."""
+    """A model over a feature space. One that was fitted on no rows predicts null."""
 
     space: FeatureSpace
 
@@ -35,50 +32,72 @@ class Model(ABC):
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction for each encoded row."""
 
-    def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the prediction for each claim, in a table or a stream."""
-        return self.transform(frame.select("*", self.space.vector()), output).drop("features")
-
     def importances(self) -> dict[str, float]:
         """Each column's share of the variance that the model removes, if the model can tell."""
         return {}
 
 
-def partitions_for(n_rows: int, fits: int = 1) -> int:
-    """How many partitions suit ``fits`` simultaneous fits on ``n_rows`` rows.
+def pack(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
+    """Each claim as ``id``, ``label`` (if it has a loss) and the array ``values``: the form in which to shuffle it."""
+    label = [F.col("loss").cast("double").alias("label")] if "loss" in frame.columns else []
+    return frame.select(F.col("id").cast("long"), *label, space.values().alias("values"), *keep)
 
-    Every level of a tree shuffles statistics from each partition to each other one, so the best
-    count grows like the root of the rows until partitions are full. It does not depend on the
-    cluster, so neither does the model.
+
+def encode(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
+    """Pack every row of a table or stream, and add the vector ``features``.
+
+    ``usable`` marks the rows that a model may learn from or, if they are unlabelled, score.
     """
-    balanced = round(math.sqrt(n_rows / (_ROWS_PER_BLOCK * fits)))
-    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    return _vectorise(space, pack(space, frame, *keep))
+
+
+def encode_usable(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
+    """Like :func:`encode`, but only the usable rows."""
+    return where_computed(encode(space, frame, *keep), F.col("usable"))
 
 
-def encode(space: FeatureSpace, frame: DataFrame, *keep: str) -> DataFrame:
-    """Encode every row, marking in ``usable`` those that the space accepts. The loss becomes ``label``."""
-    label = F.col("loss") if "loss" in frame.columns else F.lit(None)
-    return frame.select(
-        F.col("id").cast("long"),
-        label.cast("double").alias("label"),
-        space.accepts(frame).alias("usable"),
-        space.vector(),
-        *keep,
-    )
+def feature_array(examples: DataFrame) -> Column:
+    """The features as an array, which staged examples hold only as a vector."""
+    return F.col("values") if "values" in examples.columns else vector_to_array(F.col("features"))
 
 
-def stage(space: FeatureSpace, labelled: DataFrame, *keep: str, fits: int = 1) -> DataFrame:
+def stage(space: FeatureSpace, labelled: DataFrame) -> DataFrame:
     """Encode every row, lay the rows out for learning, and store them where lost executors cannot take them."""
-    return checkpointed(encode(space, deal_by_id(labelled, partial(partitions_for, fits=fits)), *keep))
+    return stage_packed(space, pack(space, labelled))
 
 
-def prepare(labelled: DataFrame, fits: int = 1) -> tuple[FeatureSpace, DataFrame]:
+def stage_packed(space: FeatureSpace, packed: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for rows that :func:`pack` made."""
+    dense = _vectorise(space, deal_by_id(packed, partitions_for)).withColumnRenamed("features", "dense")
+    # Most indexes are 0, so the assembler makes the vectors sparse, which learners read much faster.
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features", handleInvalid="keep").transform(dense)
+    return checkpointed(sparse.drop("values", "dense").withMetadata("features", space.vector_metadata()))
+
+
+def _vectorise(space: FeatureSpace, packed: DataFrame) -> DataFrame:
+    usable = is_complete([column for column in ("id", "label") if column in packed.columns]) & all_finite("values")
+    features = array_to_vector(F.col("values")).alias("features", metadata=space.vector_metadata())
+    return packed.select("*", usable.alias("usable"), features)
+
+
+def prepare(labelled: DataFrame) -> tuple[FeatureSpace, DataFrame]:
     """The default features of a labelled table, and its complete rows staged as examples."""
     space = FeatureSpace.learn(labelled)
-    return space, stage(space, labelled, fits=fits).where("usable")
+    return space, stage(space, labelled).where("usable")
+
+
+def partitions_for(n_rows: int, fits: int = 1) -> int:
+    """How many partitions suit ``fits`` simultaneous fits on ``n_rows`` rows.
+
+    Every level of a tree shuffles statistics from each partition to each other one, so the best
+    count grows like the root of the rows until partitions are full. It does not depend on the
+    cluster, so neither does the model.
+    """
+    balanced = round(math.sqrt(n_rows / (_ROWS_PER_BLOCK * fits)))
+    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
 def fits_at_once(examples: DataFrame) -> int:
-    """How many fits to run side by side: enough to fill the cluster, since each caches its own rows."""
+    """How many fits to run side by side: just enough to fill the cluster, since each caches its own rows."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    return min(16, math.ceil(2 * cores / max(1, examples.rdd.getNumPartitions())))
+    return min(MAX_FITS_AT_ONCE, math.ceil(2 * cores / max(1, examples.rdd.getNumPartitions())))

@@ -1,5 +1,9 @@
 """Read the trees out of a fitted Spark ML ensemble."""
 
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
@@ -7,20 +11,14 @@ from tabfit.models.features import FeatureSpace
 from tabfit.models.stored import Node, Tree
 from tabfit.sources.scratch import scratch_folder
 
+Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
-def export_trees(
-    spark: SparkSession, ensemble: RandomForestRegressionModel | GBTRegressionModel, space: FeatureSpace
-) -> list[Tree]:
-    """The ensemble's trees, with feature slots and indexes turned back into columns and codes.
-
-    PySpark shows a model's nodes only in its saved form, so they are read from there.
-    """
-    path = f"{scratch_folder(spark, 'export')}/model"
-    ensemble.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    saved = saved.select("treeID", "id", "prediction", "leftChild", "rightChild", "split.*").toArrow().to_pylist()
-    by_id = {(row["treeID"], row["id"]): row for row in saved}
 
+def export_trees(spark: SparkSession, ensemble: Ensemble, space: FeatureSpace) -> list[Tree]:
+    """The ensemble's trees, with feature slots and indexes turned back into columns and codes."""
+    if space.pooled:
+        raise ValueError("a node table cannot send gaps and rare codes left, as a model with pooled codes may")
+    by_id = {(row["treeID"], row["id"]): row for row in _saved_nodes(spark, ensemble, "split.*").to_pylist()}
     weights = ensemble.treeWeights
     if isinstance(ensemble, RandomForestRegressionModel):
         weights = [1 / len(weights)] * len(weights)
@@ -37,12 +35,41 @@ def export_trees(
     return trees
 
 
+def values_when_cut(spark: SparkSession, ensemble: Ensemble, depths: Iterable[int]) -> dict[int, np.ndarray]:
+    """For each depth, a matrix by tree and leaf: what the tree, cut at that depth, gives the leaf's claims."""
+    nodes = _saved_nodes(spark, ensemble).sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, number, value, left, right = (column.to_numpy() for column in nodes.columns)
+    root = np.arange(len(nodes)) - number
+    # Nodes are numbered depth first, so leaves come in the order in which Spark counts them.
+    leaves = np.flatnonzero(left < 0)
+    leaf_no = np.arange(len(leaves)) - np.searchsorted(leaves, root[leaves])
+
+    matrices = {}
+    for depth in depths:
+        inherited, level, level_no = value.copy(), np.unique(root), 0
+        while len(parents := level[left[level] >= 0]):
+            level = np.concatenate([root[parents] + left[parents], root[parents] + right[parents]])
+            level_no += 1
+            if level_no > depth:
+                inherited[level] = np.tile(inherited[parents], 2)
+        matrices[depth] = np.zeros((tree.max() + 1, leaf_no.max() + 1))
+        matrices[depth][tree[leaves], leaf_no] = inherited[leaves]
+    return matrices
+
+
+def _saved_nodes(spark: SparkSession, ensemble: Ensemble, *columns: str) -> pa.Table:
+    """One row per node. PySpark shows a model's nodes only in its saved form, so they are read from there."""
+    path = f"{scratch_folder(spark, 'export')}/model"
+    ensemble.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return saved.select("treeID", "id", "prediction", "leftChild", "rightChild", *columns).toArrow()
+
+
 def _node(row: dict, space: FeatureSpace) -> Node:
     if row["leftChild"] < 0:
         return Node("leaf", row["prediction"])
     column, test = space.columns[row["featureIndex"]], row["leftCategoriesOrThreshold"]
     if column not in space.codes:
         return Node("cont", row["prediction"], column, threshold=test[0])
-    codes = space.codes[column]
     left = range(int(test[0]) + 1) if row["numCategories"] < 0 else map(int, test)
-    return Node("cat", row["prediction"], column, left_codes=tuple(sorted(codes[i] for i in left if i < len(codes))))
+    return Node("cat", row["prediction"], column, left_codes=tuple(sorted(space.codes[column][i] for i in left)))

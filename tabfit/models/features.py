@@ -3,14 +3,16 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Literal
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Transformer
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.functions import sql_text
-from tabfit.functions.values import finite_sql, is_complete
+from tabfit.functions.values import finite_sql
 from tabfit.operators.vocabulary import commonest_codes, count_codes
 
 # Stands for a measurement that is not finite. It lies below all others, so a tree can split it off.
@@ -40,20 +42,26 @@ class FeatureSpace:
         frame: DataFrame,
         columns: Sequence[str] | None = None,
         max_bins: int = claims.MAX_BINS,
-        pooled: bool = False,
+        overflow: Literal["refuse", "drop", "trim", "pool"] = "refuse",
         one_scan: bool = False,
     ) -> "FeatureSpace":
-        """Index the codes of ``frame`` by frequency. Unless pooled, too many in a column are refused."""
+        """Index the codes of ``frame`` by frequency.
+
+        ``overflow`` says what to do about a column with more codes than bins: ``refuse`` it, ``drop``
+        it, ``trim`` it to its commonest codes, or ``pool`` the rare codes of every column.
+        """
         columns = claims.features(frame.columns) if columns is None else list(columns)
         if not columns:
             raise ValueError("there are no feature columns")
         categories = claims.categories(columns)
-        counts = count_codes(frame, categories, one_scan)
-        codes = commonest_codes(counts, categories, max_bins - 1 if pooled else max_bins + 1)
+        codes = commonest_codes(count_codes(frame, categories, one_scan), categories, max_bins + 1)
         too_wide = [column for column in categories if len(codes[column]) > max_bins]
-        if too_wide:
+        if too_wide and overflow == "refuse":
             raise TooManyCodes(f"more than {max_bins} codes in {', '.join(too_wide)}: exclude them or add bins")
-        return cls(columns, codes, pooled)
+        pooled = overflow == "pool"
+        room = max_bins - 1 if pooled else max_bins
+        space = cls(columns, {column: found[:room] for column, found in codes.items()}, pooled)
+        return space.only(set(columns) - set(too_wide)) if overflow == "drop" else space
 
     @classmethod
     def from_json(cls, text: str) -> "FeatureSpace":
@@ -72,32 +80,51 @@ class FeatureSpace:
         codes = {column: codes for column, codes in self.codes.items() if column in kept}
         return replace(self, columns=[column for column in self.columns if column in kept], codes=codes)
 
-    def accepts(self, frame: DataFrame) -> Column:
-        """True for the rows of ``frame`` that a model may learn from or, if it is unlabelled, score."""
-        needed = [column for column in ("id", "loss") if column in frame.columns]
-        return is_complete(needed if self.pooled else [*needed, *self.columns])
-
-    def has_unknown_code(self) -> Column:
-        unknown = (f"{sql_text.position(column, codes)} = 0" for column, codes in self.codes.items())
-        return F.expr(" OR ".join(unknown) or "false")
+    def n_indexes(self, column: str) -> int:
+        """How many different indexes a categorical column can get."""
+        return len(self.codes[column]) + self.pooled
 
     def values(self) -> Column:
-        """A claim's features as an array of doubles."""
-        return F.expr(sql_text.array(map(self._value_sql, self.columns), "DOUBLE"))
+        """A claim's features as an array of doubles; all finite exactly if a model can take the claim."""
+        return F.expr(sql_text.array(map(self._pooled_sql if self.pooled else self._plain_sql, self.columns), "DOUBLE"))
 
-    def vector(self, values: Column | None = None) -> Column:
-        """The ``features`` vector, marked so that trees treat category indexes as unordered."""
-        nominal, numeric = [], []
+    def has_unknown_code(self) -> Column:
+        positions = (sql_text.position(column, codes) for column, codes in self.codes.items())
+        return F.array_contains(F.expr(sql_text.array(positions, "BIGINT")), 0)
+
+    def vector_metadata(self) -> dict:
+        """The slots' names and kinds, from which Spark's trees know that category indexes are unordered."""
+        kinds = {}
         for slot, (column, name) in enumerate(zip(self.columns, self.names, strict=True)):
             if self.codes.get(column):
-                nominal.append({"idx": slot, "name": name, "num_vals": len(self.codes[column]) + self.pooled})
+                kinds.setdefault("nominal", []).append({"idx": slot, "name": name, "num_vals": self.n_indexes(column)})
             else:
-                numeric.append({"idx": slot, "name": name})
-        metadata = {"ml_attr": {"num_attrs": len(self.columns), "attrs": {"nominal": nominal, "numeric": numeric}}}
-        return array_to_vector(self.values() if values is None else values).alias("features", metadata=metadata)
+                kinds.setdefault("numeric", []).append({"idx": slot, "name": name})
+        return {"ml_attr": {"num_attrs": len(self.columns), "attrs": kinds}}
+
+    def stages(self) -> list[Transformer]:
+        """Spark ML's own stages for this encoding. They fail on a null or on a code outside the space."""
+        if self.pooled:
+            raise ValueError("Spark ML has no stages that pool codes")
+        # PySpark builds an indexer from label lists of one length only.
+        by_size = {}
+        for column, codes in self.codes.items():
+            by_size.setdefault(len(codes), []).append(column)
+        indexers = [
+            StringIndexerModel.from_arrays_of_labels(
+                [self.codes[column] for column in columns], columns, [claims.feature_name(column) for column in columns]
+            )
+            for columns in by_size.values()
+        ]
+        return [*indexers, VectorAssembler(inputCols=self.names, outputCol="features")]
+
+    def _plain_sql(self, column: str) -> str:
+        if column not in self.codes:
+            return f"coalesce(double({sql_text.name(column)}), double('NaN'))"
+        index = f"array_position({sql_text.texts(self.codes[column])}, {sql_text.name(column)}) - 1D"
+        return f"greatest(coalesce({index}, double('NaN')), 0D)"
 
-    def _value_sql(self, column: str) -> str:
+    def _pooled_sql(self, column: str) -> str:
         if column not in self.codes:
             return f"if({finite_sql(column)}, double({sql_text.name(column)}), {sql_text.number(MISSING_NUMBER)})"
-        index = f"{sql_text.position(column, self.codes[column])} - 1D"
-        return f"pmod({index}, {len(self.codes[column]) + 1}D)" if self.pooled else f"greatest({index}, 0D)"
+        return f"pmod({sql_text.position(column, self.codes[column])} - 1D, {self.n_indexes(column)}D)"

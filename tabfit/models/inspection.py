@@ -97,7 +97,8 @@ class _Levels:
     def sql(self) -> str:
         if self.is_category:
             return sql_text.position(self.column, self.marks)
-        steps = (f"WHEN {sql_text.name(self.column)} <= {sql_text.number(m)} THEN {i}" for i, m in enumerate(self.marks))
+        value = sql_text.name(self.column)
+        steps = (f"WHEN {value} <= {sql_text.number(mark)} THEN {level}" for level, mark in enumerate(self.marks))
         return f"CASE {' '.join(steps)} ELSE {len(self.marks)} END"
 
     def of_number(self, value: float) -> int:

@@ -6,15 +6,14 @@ pass over the claims thus serves every fold and every penalty of a ridge regress
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions import draws, sql_text
-from tabfit.models.examples import Model, NothingToLearnFrom
+from tabfit.models.examples import Model, feature_array
 from tabfit.models.features import FeatureSpace
 from tabfit.models.tuning import Scores
 from tabfit.operators.array_sums import cross_products
@@ -24,6 +23,7 @@ DEFAULT_PENALTY = 0.01
 _MAX_NEWTON_STEPS = 100
 # Newton's method squares its error at each step, so a last step this small leaves about 1e-10.
 _FINAL_STEP = 1e-5
+_COEFFICIENT_SCHEMA = "column_name string, code string, n_rows bigint, coefficient double"
 
 
 class Terms:
@@ -33,7 +33,7 @@ class Terms:
         self.labels = [("intercept", "")]
         self.labels += [(column, code) for column in space.columns for code in space.codes.get(column, [""])]
         bounds = list(accumulate((len(space.codes.get(column, [""])) for column in space.columns), initial=1))
-        self.spans = [slice(start, stop) for start, stop in zip(bounds, bounds[1:], strict=False)]
+        self.spans = [slice(start, stop) for start, stop in pairwise(bounds)]
         self.starts = np.array(bounds[:-1])
         self.is_category = np.array([column in space.codes for column in space.columns])
 
@@ -64,10 +64,12 @@ class LinearModel(Model):
     """A coefficient for each term of the space. With ``log_link`` the terms multiply instead of adding."""
 
     space: FeatureSpace
-    coefficients: np.ndarray
+    coefficients: np.ndarray | None
     log_link: bool = False
 
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
+        if self.coefficients is None:
+            return examples.withColumn(output, F.lit(None).cast("double"))
         terms = Terms(self.space)
         effects = [
             f"struct({sql_text.numbers(self.coefficients[span])} AS amounts, {is_category} AS by_code)"
@@ -76,23 +78,16 @@ class LinearModel(Model):
 
         def amount(value: Column, effect: Column) -> Column:
             amounts = effect["amounts"]
-            return F.when(effect["by_code"], amounts[value.cast("int")]).otherwise(amounts[0] * value)
+            return F.when(effect["by_code"], amounts[value.try_cast("int")]).otherwise(amounts[0] * value)
 
-        amounts = F.zip_with(vector_to_array("features"), F.expr(f"array({', '.join(effects)})"), amount)
+        amounts = F.zip_with(feature_array(examples), F.expr(f"array({', '.join(effects)})"), amount)
         total = F.aggregate(amounts, F.lit(float(self.coefficients[0])), lambda so_far, added: so_far + added)
         return examples.withColumn(output, F.exp(total) if self.log_link else total)
 
 
-def _features_and(last: Column) -> Column:
-    return F.array_append(vector_to_array("features"), last)
-
-
 def _moments(terms: Terms, examples: DataFrame, label: Column, part: Column | None = None) -> dict[int, np.ndarray]:
-    """Each part's cross products of the terms and, in the last row and column, the label."""
-    products = cross_products(examples, _features_and(label), len(terms) + 1, terms.expand, part)
-    if not products:
-        raise NothingToLearnFrom
-    return products
+    """Each part's cross products of the terms and, in the last row and column, the label; none without rows."""
+    return cross_products(examples, F.array_append(feature_array(examples), label), len(terms) + 1, terms.expand, part)
 
 
 def _penalised_solve(gram: np.ndarray, target: np.ndarray, fitted: np.ndarray, penalty: float) -> np.ndarray:
@@ -113,7 +108,8 @@ def _ridge(terms: Terms, products: np.ndarray, penalty: float) -> np.ndarray:
 def fit_ridge(space: FeatureSpace, examples: DataFrame, penalty: float = DEFAULT_PENALTY) -> LinearModel:
     """Minimise the mean squared error plus ``penalty`` times the sum of squared coefficients."""
     terms = Terms(space)
-    return LinearModel(space, _ridge(terms, _moments(terms, examples, F.col("label"))[0], penalty))
+    moments = _moments(terms, examples, F.col("label"))
+    return LinearModel(space, _ridge(terms, moments[0], penalty) if moments else None)
 
 
 def ridge_coefficients(
@@ -121,13 +117,16 @@ def ridge_coefficients(
 ) -> DataFrame:
     """What each term of :func:`fit_ridge` adds to the loss, and on how many rows that rests."""
     terms = Terms(space)
-    products = _moments(terms, examples, F.col("label"))[0]
+    products = _moments(terms, examples, F.col("label")).get(0)
+    if products is None:
+        rows = [(column, code, 0, None) for column, code in terms.labels if column not in space.codes]
+        return small_frame(spark, rows, _COEFFICIENT_SCHEMA)
     coefficients = _ridge(terms, products, penalty)
     rows = []
     for at in terms.fitted(products):
         column, code = terms.labels[at]
         rows.append((column, code, round(products[0, at if column in space.codes else 0]), coefficients[at]))
-    return small_frame(spark, rows, "column_name string, code string, n_rows bigint, coefficient double")
+    return small_frame(spark, rows, _COEFFICIENT_SCHEMA)
 
 
 def fit_best_ridge(
@@ -146,7 +145,7 @@ def fit_best_ridge(
 
     sizes = [round(by_fold[fold][0, 0]) if fold in by_fold else 0 for fold in range(num_folds)]
     scores = Scores(sizes, {penalty: [rmse(penalty, fold) for fold in range(num_folds)] for penalty in penalties})
-    return LinearModel(space, _ridge(terms, everything, scores.best)), scores
+    return LinearModel(space, _ridge(terms, everything, scores.best) if by_fold else None), scores
 
 
 def fit_gamma(space: FeatureSpace, examples: DataFrame, penalty: float = 0.005) -> LinearModel:
@@ -157,7 +156,9 @@ def fit_gamma(space: FeatureSpace, examples: DataFrame, penalty: float = 0.005)
     any step that makes matters worse.
     """
     terms, positive = Terms(space), examples.where(F.col("label") > 0)
-    start = _moments(terms, positive, F.log("label"))[0]
+    start = _moments(terms, positive, F.log("label")).get(0)
+    if start is None:
+        return LinearModel(space, None, log_link=True)
     n_rows, fitted = start[0, 0], terms.fitted(start)
     accepted, lowest = _ridge(terms, start, 2 * penalty), np.inf
     step = np.zeros(len(terms))
@@ -185,4 +186,4 @@ def _gamma_curvature(terms: Terms, examples: DataFrame, coefficients: np.ndarray
         design = terms.expand(rows)[:, :-1]
         return design * np.exp((rows[:, -1] - design @ coefficients) / 2)[:, None]
 
-    return cross_products(examples, _features_and(F.log("label")), len(terms), weighted)[0]
+    return cross_products(examples, F.array_append(feature_array(examples), F.log("label")), len(terms), weighted)[0]

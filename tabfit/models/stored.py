@@ -52,10 +52,6 @@ class Tree:
         """The numbers of the leaves from left to right."""
         return [below] if self.nodes[below].kind == "leaf" else self.leaves(2 * below) + self.leaves(2 * below + 1)
 
-    def value_above(self, node_no: int, depth: int) -> float:
-        """What the tree, cut at ``depth``, gives the claims that would reach ``node_no``."""
-        return self.nodes[node_no >> max(0, node_no.bit_length() - 1 - depth)].value
-
     def walk_sql(self, at_leaf: Callable[[int, Node], str], node_no: int = 1) -> str:
         """SQL that follows a claim down the tree and gives ``at_leaf`` of where it ends."""
         node = self.nodes[node_no]
@@ -98,16 +94,17 @@ class StoredModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The node table that :func:`load_models` reads."""
         rows = [
-            (self.name, tree_no, tree.weight, node_no, node.kind, node.feature, node.threshold, node.left_codes, node.value)
+            (self.name, tree_no, tree.weight, node_no, kind, *test, value)
             for tree_no, tree in enumerate(self.trees, 1)
-            for node_no, node in sorted(tree.nodes.items())
+            for node_no, (kind, value, *test) in sorted(tree.nodes.items())
         ]
         return small_frame(spark, [(node_id, *row) for node_id, row in enumerate(rows, 1)], NODE_SCHEMA)
 
 
 def load_models(tree_nodes: DataFrame) -> list[StoredModel]:
     """All models of a node table, in order of name."""
-    columns = "model_name", "tree_no", "tree_weight", "node_no", "kind", "node_value", "feature", "threshold", "left_codes"
+    columns = ["model_name", "tree_no", "tree_weight", "node_no"]
+    columns += ["kind", "node_value", "feature", "threshold", "left_codes"]
     rows = sorted(collect_bounded(tree_nodes.select(*columns), MAX_NODES, "tree nodes"))
     trees = {}
     for (name, _, weight), members in groupby(rows, key=lambda row: row[:3]):

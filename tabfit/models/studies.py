@@ -12,7 +12,7 @@ from tabfit.functions import draws, metrics
 from tabfit.models.ensembles import Boosting, Forest, Learner
 from tabfit.models.examples import fits_at_once, prepare
 from tabfit.models.linear import fit_ridge
-from tabfit.models.tuning import Folds
+from tabfit.models.tuning import dealt_into_folds
 from tabfit.operators.frames import small_frame
 
 
@@ -20,11 +20,11 @@ def predict_out_of_fold(
     labelled: DataFrame, learner: Learner, num_folds: int = 10, seed: int = draws.DEFAULT_SEED
 ) -> DataFrame:
     """Each complete claim's ``fold`` and ``label``, and the ``prediction`` of a model fitted without that fold."""
-    space, examples = prepare(labelled, fits=num_folds)
-    folds = Folds.deal(space, examples, draws.random_fold(num_folds, seed), num_folds)
-    numbers = [number for number in range(num_folds) if folds.can_measure(number)]
-    fits = [partial(folds.fit_without, number, learner, seed) for number in numbers]
-    models = side_by_side(labelled.sparkSession, fits, fits_at_once(examples))
+    space, examples = prepare(labelled)
+    with dealt_into_folds(space, examples, draws.random_fold(num_folds, seed), num_folds) as folds:
+        numbers = [number for number in range(num_folds) if folds.can_measure(number)]
+        fits = [partial(folds.fit_without, number, learner, seed) for number in numbers]
+        models = side_by_side(labelled.sparkSession, fits, fits_at_once(folds.examples))
 
     # The models end up in the branches of one conditional, so a row is scored only by its own.
     scored, prediction = examples.withColumn("fold", folds.fold), F.lit(None).cast("double")
@@ -46,7 +46,7 @@ def learning_curve(
     sizes = {percent: n_rows for percent, (n_rows, _) in zip(samples, summaries, strict=True)}
     means = {percent: mean for percent, (n_rows, mean) in zip(samples, summaries, strict=True) if n_rows}
 
-    fits = [partial(learner.fit, space, examples.where(samples[percent]), seed) for percent in means]
+    fits = [partial(learner.fit, space, examples.where(samples[percent]), seed, sizes[percent]) for percent in means]
     models = side_by_side(labelled.sparkSession, fits, fits_at_once(examples))
     measures = []
     for (percent, mean), model in zip(means.items(), models, strict=True):
@@ -74,11 +74,22 @@ def compare_learners(
         "forest": partial(forest.fit, space, training, seed),
         "linear": partial(fit_ridge, space, training),
     }
-    scored = examples.withColumns({"mean": training.select(F.avg("label")).scalar(), "split_name": draws.split_name(seed)})
-    for name, model in zip(fits, side_by_side(labelled.sparkSession, fits.values(), fits_at_once(examples)), strict=True):
+    models = side_by_side(labelled.sparkSession, fits.values(), fits_at_once(examples))
+    scored = examples.withColumn("mean", training.select(F.avg("label")).scalar())
+    for name, model in zip(fits, models, strict=True):
         scored = model.transform(scored, name)
-    stacked = scored.unpivot(["split_name", "label"], ["mean", *fits], "learner", "prediction")
-    return stacked.groupBy("learner", "split_name").agg(F.count("*").alias("n_rows"), *metrics.all_metrics())
+
+    learners = ["mean", *fits]
+    measures = (F.struct(F.count("*"), *metrics.all_metrics("label", name)).alias(name) for name in learners)
+    by_split = {row[0]: row for row in scored.groupBy(draws.split_name(seed)).agg(*measures).collect()}
+    unmeasured = (0, *[None] * len(metrics.METRICS))
+    rows = [
+        (name, split, *(by_split[split][name] if split in by_split else unmeasured))
+        for name in learners
+        for split in draws.SPLITS
+    ]
+    amounts = ", ".join(f"{name} double" for name in metrics.METRICS)
+    return small_frame(labelled.sparkSession, rows, f"learner string, split_name string, n_rows bigint, {amounts}")
 
 
 def refit_on_top_features(

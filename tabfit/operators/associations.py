@@ -57,7 +57,7 @@ def _centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = summarise_numbers(rows, columns, lambda cells: cells.groupBy("column_no", "value").count(), one_scan=True)
     ordered = running_sums(counts, ["column_name"], ["value"], "count")
     rank = F.col("running_count") - (F.col("count") + F.col("total_count")) / 2
-    return ordered.select("column_name", F.col("value").alias("code"), F.col("count").alias("n_rows"), rank.alias("entry"))
+    return ordered.select("column_name", "value", "count", rank).toDF("column_name", "code", "n_rows", "entry")
 
 
 def cramers_v(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,7 +70,7 @@ def cramers_v(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     for row in sorted(counted, key=lambda row: -row.n_rows):
         codes[row.column_name].append(row.code)
     *starts, width = accumulate((len(codes[column]) + 1 for column in columns), initial=0)
-    slots = {column: slice(start, start + len(codes[column]) + 1) for column, start in zip(columns, starts, strict=True)}
+    slots = {c: slice(start, start + len(codes[c]) + 1) for c, start in zip(columns, starts, strict=True)}
     hot = (f"smallint({slots[column].start} + {sql_text.position(column, codes[column])})" for column in columns)
 
     def indicators(hot_slots: np.ndarray) -> np.ndarray:

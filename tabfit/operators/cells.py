@@ -38,6 +38,12 @@ def summarise_numbers(
     return _summarise(frame, columns, numbers_array, "value", summarise, keep, one_scan)
 
 
+def name_columns(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``column_no``, a place in ``columns``, by a first column ``column_name``."""
+    column_name = F.expr(f"{sql_text.texts(columns)}[column_no]").alias("column_name")
+    return summary.select(column_name, "*").drop("column_no")
+
+
 def _summarise(
     frame: DataFrame,
     columns: Sequence[str],
@@ -53,6 +59,5 @@ def _summarise(
     for group in groups:
         packed = frame.select(*keep, pack(group).alias("_cells"))
         cells = packed.select(*keep, F.posexplode("_cells").alias("column_no", cell))
-        column_name = F.expr(f"{sql_text.texts(group)}[column_no]").alias("column_name")
-        summaries.append(summarise(cells).select(column_name, "*").drop("column_no"))
+        summaries.append(name_columns(summarise(cells), group))
     return union_all(summaries)

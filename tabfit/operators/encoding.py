@@ -1,7 +1,7 @@
 """Replace category codes by numbers: indexes, indicator slots, pooled bins or mean losses."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +70,25 @@ class CategoryIndexer:
         )
 
     def _indexes(self, frame: DataFrame, keep: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+        """Index each run of few-coded columns into an array first, so that joins for the others copy narrow rows."""
+        offset_of = dict(zip(self.columns, offsets, strict=True))
         joined = {column: f"_idx_{column}" for column in self.columns if self.sizes[column] > INLINE_CODES}
-        if joined:
-            frame = look_up(frame, self.vocabulary.withColumnRenamed("idx", "entry"), joined)
-        indexes = []
-        for column, offset in zip(self.columns, offsets, strict=True):
-            if column in joined:
-                indexes.append(f"{sql_text.name(joined[column])} + {offset}")
+        early, parts = [], []
+        for needs_join, run in groupby(self.columns, joined.__contains__):
+            if needs_join:
+                parts.append(sql_text.array((f"{sql_text.name(joined[c])} + {offset_of[c]}" for c in run), "INT"))
             else:
-                by_position = sql_text.array(["NULL", *map(str, range(offset, offset + self.sizes[column]))], "INT")
-                indexes.append(f"int({by_position}[{sql_text.position(column, self._first_codes[column])}])")
-        return frame.select(*keep, F.expr(sql_text.array(indexes, "INT")).alias("cat_indexes"))
+                parts.append(f"_run_{len(parts)}")
+                indexes = sql_text.array((self._inline_sql(c, offset_of[c]) for c in run), "INT")
+                early.append(f"{indexes} AS {parts[-1]}")
+        narrow = frame.selectExpr(*map(sql_text.name, dict.fromkeys([*keep, *joined])), *early)
+        if joined:
+            narrow = look_up(narrow, self.vocabulary.withColumnRenamed("idx", "entry"), joined)
+        return narrow.select(*keep, F.flatten(F.expr(sql_text.array(parts, "ARRAY<INT>"))).alias("cat_indexes"))
+
+    def _inline_sql(self, column: str, offset: int) -> str:
+        by_position = sql_text.array(["int(NULL)", *map(str, range(offset, offset + self.sizes[column]))], "INT")
+        return f"get({by_position}, int({sql_text.position(column, self._first_codes[column])}))"
 
 
 def pool_rare_codes(frame: DataFrame, columns: Sequence[str], bins: int = claims.MAX_BINS) -> DataFrame:
@@ -136,11 +144,8 @@ def unseen_codes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     columns = claims.categories(known.columns)
     counts = checkpointed(count_codes(known))
     common = commonest_codes(counts, columns, INLINE_CODES)
-    rare = arrivals.selectExpr(
-        "origin",
-        "id",
-        *(f"if({sql_text.position(c, common[c])} = 0, {sql_text.name(c)}, NULL) AS {sql_text.name(c)}" for c in columns),
-    )
+    positions = {sql_text.name(column): sql_text.position(column, common[column]) for column in columns}
+    rare = arrivals.selectExpr("origin", "id", *(f"if({at} = 0, {c}, NULL) AS {c}" for c, at in positions.items()))
 
     def count_claims(cells: DataFrame) -> DataFrame:
         groups = cells.where(F.col("code").isNotNull()).groupBy("origin", "column_no", "code")

@@ -52,8 +52,7 @@ def source_metrics(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("source_name").agg(
         F.count("*").alias("n_pairs"),
         *metrics.all_metrics("loss", "estimate"),
-        metrics.r2("estimate", "loss").alias("r2_swapped"),
-        metrics.explained_variance("estimate", "loss").alias("explained_variance_swapped"),
+        *metrics.swapped_metrics("loss", "estimate"),
     )
 
 
@@ -157,7 +156,8 @@ def leaderboard(common: DataFrame) -> DataFrame:
     is_leader = F.col("source_name") == ranked.where(F.col("place") == 1).select("source_name").scalar()
     leading_error = F.max(F.when(is_leader, F.col("error"))).over(Window.partitionBy("id"))
     gaps = errors.withColumn("behind", F.col("error") - leading_error).groupBy("source_name")
-    gaps = gaps.agg(F.avg("behind").alias("gap"), (F.stddev_samp("behind") / F.sqrt(F.count("*"))).alias("gap_std_error"))
+    std_error = F.stddev_samp("behind") / F.sqrt(F.count("*"))
+    gaps = gaps.agg(F.avg("behind").alias("gap"), std_error.alias("gap_std_error"))
     return ranked.join(gaps, "source_name").withColumn("gap", F.greatest("gap", F.lit(0.0)))
 
 

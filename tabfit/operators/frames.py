@@ -25,6 +25,11 @@ def matching(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[
     return [left[column].eqNullSafe(right[column]) for column in columns]
 
 
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute; a plain filter would be pushed down and compute them twice."""
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

@@ -54,7 +54,8 @@ def _running(
 
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     n_slices = max(math.ceil(2 * n_rows / window_rows), spark.sparkContext.defaultParallelism)
-    sliced = checkpointed(frame.repartitionByRange(n_slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
+    ranges = frame.repartitionByRange(n_slices, *group, *order)
+    sliced = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
     local = _accumulate(sliced, Window.partitionBy(*piece).orderBy(*order), columns, aggregate)
     elsewhere = _other_slices(sliced, group, columns, aggregate)

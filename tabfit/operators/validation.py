@@ -47,6 +47,7 @@ def quarantine_unusable(inputs: Mapping[str, DataFrame], folder: str) -> DataFra
         files.require_absent(spark, path)
     side_by_side(spark, [partial(rows.write.parquet, path) for path, rows in tables.items()])
 
-    stored = {origin: spark.read.parquet(f"{folder}/quarantine/{origin}").select("id", "bad_columns") for origin in inputs}
+    reader = spark.read.schema("id bigint, bad_columns array<string>")
+    stored = {origin: reader.parquet(f"{folder}/quarantine/{origin}") for origin in inputs}
     bad_claims = with_origin(**stored).groupBy("origin", "id", "bad_columns").agg(F.count("*").alias("n_copies"))
     return bad_claims.select("origin", "id", "n_copies", F.size("bad_columns").alias("n_bad"), "bad_columns")

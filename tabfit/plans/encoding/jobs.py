@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.claims import WIDE_CATEGORIES
+from tabfit.models.examples import encode_usable
 from tabfit.models.features import FeatureSpace
 from tabfit.operators.encoding import CategoryIndexer, pool_rare_codes, target_encode, unseen_codes
 from tabfit.operators.frames import drop_copies, with_origin
@@ -63,8 +64,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete claims as the rows of numbers that the learners take."""
     train, test = _inputs(spark, data_dir)
     space = FeatureSpace.learn(with_origin(train=train, test=test))
-    usable = with_origin(train=train.where(space.accepts(train)), test=test.where(space.accepts(test)))
-    return usable.select("origin", "id", F.col("loss").alias("label"), space.values().alias("features"))
+    usable = with_origin(train=encode_usable(space, train), test=encode_usable(space, test))
+    return usable.select("origin", "id", "label", F.col("values").alias("features"))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The code generated for wide rows takes seconds to compile, so it is worth keeping between jobs.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

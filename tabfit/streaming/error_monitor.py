@@ -19,7 +19,7 @@ def claim_events(feed: DataFrame, settlements: DataFrame, models: list[StoredMod
     messages = feed.where(F.col("sent_at").isNotNull()).select(
         "id", F.col("sent_at").alias("at"), "message_id", predictions_by_model(models).alias("predictions")
     )
-    bookings = settlements.where(is_finite("loss")).select("id", F.col("settled_at").alias("at"), "settlement_id", "loss")
+    bookings = settlements.where(is_finite("loss")).selectExpr("id", "settled_at AS at", "settlement_id", "loss")
     return union_all([messages, bookings])
 
 

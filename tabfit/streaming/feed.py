@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.functions.utc import SECONDS_PER_DAY, utc_day, utc_week
-from tabfit.functions.values import is_complete, unit_band
-from tabfit.operators.cells import summarise_codes
+from tabfit.functions.values import codes_array, is_complete, unit_band
+from tabfit.operators.cells import name_columns, summarise_codes
 from tabfit.operators.frames import matching, union_all
 from tabfit.operators.settlements import latest_messages
 from tabfit.operators.vocabulary import CODE_KEY, rank_codes
 from tabfit.sources.committed import CommittedTable
 from tabfit.streaming.job import UpsertJob
+from tabfit.streaming.repeats import first_arrivals
 
 
 class CurrentClaims(UpsertJob):
@@ -30,15 +31,14 @@ class FeedVocabulary(UpsertJob):
     def __init__(self, feed: DataFrame, folder: str, max_bins: int = claims.MAX_BINS):
         self.columns = claims.categories(feed.columns)
         self.max_bins = max_bins
-        messages = feed.select("message_id", "received_at", *self.columns).dropDuplicates(["message_id"])
+        messages = first_arrivals(feed.select("message_id", "received_at", codes_array(self.columns).alias("codes")))
         super().__init__(messages, folder, CODE_KEY)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        def count(cells: DataFrame) -> DataFrame:
-            codes = cells.where(F.col("code").isNotNull()).groupBy("column_no", "code")
-            return codes.agg(F.count("*").alias("n_messages"), F.min("received_at").alias("first_received"))
-
-        return summarise_codes(batch, self.columns, count, keep=["received_at"], one_scan=True)
+        cells = batch.select("received_at", F.posexplode("codes").alias("column_no", "code"))
+        codes = cells.where(F.col("code").isNotNull()).groupBy("column_no", "code")
+        counts = codes.agg(F.count("*").alias("n_messages"), F.min("received_at").alias("first_received"))
+        return name_columns(counts, self.columns)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(
@@ -65,7 +65,7 @@ class DailyIntake(UpsertJob):
             (delay > SECONDS_PER_DAY * 1_000_000).cast("int").alias("n_late"),
         )
         every_row = marked.select("sent_day", F.lit(1).alias("n_rows"))
-        super().__init__(union_all([every_row, marked.dropDuplicates(["message_id"])]), folder, ["sent_day"])
+        super().__init__(union_all([every_row, first_arrivals(marked)]), folder, ["sent_day"])
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.COUNTS))
@@ -80,16 +80,18 @@ class FeatureDrift(UpsertJob):
     def __init__(self, feed: DataFrame, labelled: DataFrame, folder: str, bands: int = claims.MAX_BINS):
         self.features = claims.features(feed.columns)
         self.bands = bands
-        dated = feed.where(F.col("sent_at").isNotNull()).withColumn("week_start", utc_week("sent_at"))
-        messages = dated.select("message_id", "week_start", *self.features).dropDuplicates(["message_id"])
-        super().__init__(messages, folder, ["week_start", *CODE_KEY])
+        messages = self._bucketed(feed.where(F.col("sent_at").isNotNull())).select(
+            "message_id", utc_week("sent_at").alias("week_start"), codes_array(self.features).alias("codes")
+        )
+        super().__init__(first_arrivals(messages), folder, ["week_start", *CODE_KEY])
         self.baseline = CommittedTable(self.spark, f"{folder}/baseline")
         if not self.baseline.exists():
-            share = F.col("n") / labelled.count()
-            self.baseline.replace(self._count_buckets(labelled).select(*CODE_KEY, share.alias("usual_share")))
+            counts = summarise_codes(self._bucketed(labelled), self.features, _count_cells)
+            self.baseline.replace(counts.select(*CODE_KEY, (F.col("n") / labelled.count()).alias("usual_share")))
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        return self._count_buckets(batch, "week_start", one_scan=True)
+        cells = batch.select("week_start", F.posexplode("codes").alias("column_no", "code"))
+        return name_columns(_count_cells(cells), self.features)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(F.sum("n").alias("n"))
@@ -98,17 +100,18 @@ class FeatureDrift(UpsertJob):
         counts, baseline = self.table.read(), self.baseline.read()
         cell = ["week_start", "column_name"]
         sizes = counts.groupBy(*cell).agg(F.sum("n").alias("n_messages"))
-        compared = counts.join(baseline, matching(counts, baseline, CODE_KEY), "left").select(counts["*"], "usual_share")
+        compared = counts.join(baseline, matching(counts, baseline, CODE_KEY), "left")
+        compared = compared.select(counts["*"], "usual_share")
         # Both sides' shares sum to 1, so the week's surpluses alone make half of all differences.
         surplus = F.col("n") / F.col("n_messages") - F.coalesce("usual_share", F.lit(0.0))
         distance = F.least(F.sum(F.greatest(surplus, F.lit(0.0))), F.lit(1.0))
         return compared.join(sizes, cell).groupBy(*cell, "n_messages").agg(distance.alias("distance"))
 
-    def _count_buckets(self, frame: DataFrame, *by: str, one_scan: bool = False) -> DataFrame:
-        """Count each feature's buckets: a category's codes, or a measurement's bands written as codes."""
-        bands = {column: unit_band(column, self.bands).cast("string") for column in claims.measurements(self.features)}
+    def _bucketed(self, frame: DataFrame) -> DataFrame:
+        """Make every feature a category, by writing each measurement's band as a code."""
+        measurements = claims.measurements(self.features)
+        return frame.withColumns({column: unit_band(column, self.bands).cast("string") for column in measurements})
 
-        def count(cells: DataFrame) -> DataFrame:
-            return cells.groupBy(*by, "column_no", "code").agg(F.count("*").alias("n"))
 
-        return summarise_codes(frame.withColumns(bands), self.features, count, keep=by, one_scan=one_scan)
+def _count_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))

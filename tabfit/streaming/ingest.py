@@ -52,7 +52,8 @@ class DeliveryIngest(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("row_no", F.monotonically_increasing_id())) as numbered:
-            outputs = zip((self.labelled, self.unlabelled, self.quarantine), sort_lines(_mark_headers(numbered)), strict=True)
+            tables = self.labelled, self.unlabelled, self.quarantine
+            outputs = zip(tables, sort_lines(_mark_headers(numbered)), strict=True)
             side_by_side(batch.sparkSession, [partial(table.append, rows, batch_id) for table, rows in outputs])
 
 
@@ -62,8 +63,7 @@ def _mark_headers(numbered: DataFrame) -> DataFrame:
     Large files are read in blocks by many tasks; the header is the first line of the first block.
     """
     headers = numbered.where("in_first_block").groupBy("file_name")
-    headers = headers.agg(
-        F.min("row_no").alias("header_row"), F.min_by(F.col("line_text") == expected_header(), "row_no").alias("header_ok")
-    )
+    header_ok = F.min_by(F.col("line_text") == expected_header(), "row_no")
+    headers = headers.agg(F.min("row_no").alias("header_row"), header_ok.alias("header_ok"))
     marked = numbered.join(F.broadcast(headers), "file_name")
-    return marked.select("file_name", "line_text", (F.col("row_no") == F.col("header_row")).alias("is_header"), "header_ok")
+    return marked.selectExpr("file_name", "line_text", "row_no = header_row AS is_header", "header_ok")

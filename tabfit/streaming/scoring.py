@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfit.models.ensembles import TreeModel
+from tabfit.models.examples import encode
 from tabfit.models.stored import StoredModel
 from tabfit.sources.committed import SNAPSHOT, CommitLog
 from tabfit.streaming.job import StreamJob
+from tabfit.streaming.repeats import first_arrivals
 
 
 class _PredictionLog(StreamJob):
@@ -21,7 +23,7 @@ class _PredictionLog(StreamJob):
         self.path = f"{folder}/predictions"
 
     def writer(self) -> DataStreamWriter:
-        return self.scored.dropDuplicates(["message_id"]).writeStream.format("parquet").option("path", self.path)
+        return first_arrivals(self.scored).writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.scored.schema).parquet(self.path)
@@ -43,12 +45,15 @@ class FittedModelScoring(_PredictionLog):
 
 
 def score_messages(model: TreeModel, feed: DataFrame) -> DataFrame:
-    """Each message's ``outcome`` (``incomplete``, ``unseen_code`` or ``ok``) and, unless incomplete, ``prediction``."""
-    outcome = (
-        F.when(~model.space.accepts(feed), "incomplete").when(model.space.has_unknown_code(), "unseen_code").otherwise("ok")
+    """Each message's ``outcome`` (incomplete, unseen_code or ok) and, unless incomplete, its ``prediction``."""
+    encoded = encode(model.space, feed, "message_id", model.space.has_unknown_code().alias("unseen"))
+    usable = F.col("usable")
+    return model.transform(encoded).select(
+        "message_id",
+        "id",
+        F.when(~usable, "incomplete").when(F.col("unseen"), "unseen_code").otherwise("ok").alias("outcome"),
+        F.when(usable, F.col("prediction")).alias("prediction"),
     )
-    scored = model.predict(feed).select("message_id", "id", outcome.alias("outcome"), "prediction")
-    return scored.withColumn("prediction", F.when(F.col("outcome") != "incomplete", F.col("prediction")))
 
 
 def _saved_model(spark: SparkSession, path: str, fit: Callable[[], TreeModel]) -> TreeModel:

@@ -1,7 +1,8 @@
-"""Helpers shared by the tests: DuckDB over a folder of tables, and order-free comparison of rows."""
+"""Helpers shared by the tests: DuckDB and plain Python over a folder of tables, and comparison of rows."""
 
 import math
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -43,6 +44,35 @@ def load_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def walk_trees(nodes: list[dict], model: str) -> Callable[[dict], float]:
+    """A function that scores one claim with a model of a node table, node by node."""
+    by_place = {(node["tree_no"], node["node_no"]): node for node in nodes if node["model_name"] == model}
+
+    def leaf(node: dict, claim: dict) -> dict:
+        while node["kind"] != "leaf":
+            value = claim[node["feature"]]
+            if node["kind"] == "cat":
+                left = value in node["left_codes"]
+            else:
+                left = value is not None and value <= node["threshold"]
+            node = by_place[node["tree_no"], 2 * node["node_no"] + (not left)]
+        return node
+
+    roots = [node for node in by_place.values() if node["node_no"] == 1]
+    return lambda claim: sum(root["tree_weight"] * leaf(root, claim)["node_value"] for root in roots)
+
+
+def prediction_file(folder: Path | str) -> pd.DataFrame:
+    """The rows of the folder's only data file, which must have the header ``id,loss``."""
+    [path] = Path(folder).glob("*.csv")
+    assert path.read_text().startswith("id,loss\n")
+    return pd.read_csv(path, float_precision="round_trip")
+
+
 def complete_claims(data_dir: str, table: str) -> pd.DataFrame:
     """The rows with every categorical feature present and every number finite."""
     rows = pd.read_parquet(f"{data_dir}/{table}.parquet")
