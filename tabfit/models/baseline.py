@@ -25,7 +25,7 @@ def predict_medians(labelled: DataFrame, unlabelled: DataFrame, column: str, min
     """Predict the median of the claim's code, or the overall one if fewer than ``min_support`` rows have it."""
     medians = checkpointed(median_losses(labelled, column))
     table = medians.where("NOT overall").select(
-        F.lit(column).alias("column_name"), "code", "n_rows", F.struct("n_rows", "median").alias("entry")
+        F.lit(column).alias("column_name"), "code", F.struct("n_rows", "median").alias("entry")
     )
     found = look_up(unlabelled.select("id", column).distinct(), table, {column: "own"}, entry_bytes=32)
     overall = medians.where("overall").select("median").scalar()

@@ -28,9 +28,8 @@ def export_trees(spark: SparkSession, ensemble: Ensemble, space: FeatureSpace) -
         while pending:
             node_no, saved_id = pending.pop()
             row = by_id[tree_id, saved_id]
-            nodes[node_no] = _node(row, space)
-            if row["leftChild"] >= 0:
-                pending += [(2 * node_no, row["leftChild"]), (2 * node_no + 1, row["rightChild"])]
+            nodes[node_no], children = _node(row, space)
+            pending += enumerate(children, 2 * node_no)
         trees.append(Tree(weight, nodes))
     return trees
 
@@ -65,11 +64,17 @@ def _saved_nodes(spark: SparkSession, ensemble: Ensemble, *columns: str) -> pa.T
     return saved.select("treeID", "id", "prediction", "leftChild", "rightChild", *columns).toArrow()
 
 
-def _node(row: dict, space: FeatureSpace) -> Node:
+def _node(row: dict, space: FeatureSpace) -> tuple[Node, list[int]]:
+    """A saved node in terms of the claims, and the saved ids of its left and right child."""
+    children = [row["leftChild"], row["rightChild"]]
     if row["leftChild"] < 0:
-        return Node("leaf", row["prediction"])
+        return Node("leaf", row["prediction"]), []
     column, test = space.columns[row["featureIndex"]], row["leftCategoriesOrThreshold"]
     if column not in space.codes:
-        return Node("cont", row["prediction"], column, threshold=test[0])
-    left = range(int(test[0]) + 1) if row["numCategories"] < 0 else map(int, test)
-    return Node("cat", row["prediction"], column, left_codes=tuple(sorted(space.codes[column][i] for i in left)))
+        return Node("cont", row["prediction"], column, threshold=test[0]), children
+    codes = space.codes[column]
+    left = {codes[int(index)] for index in (range(int(test[0]) + 1) if row["numCategories"] < 0 else test)}
+    # A node table sends unknown codes right. The model takes them for the commonest, so that must go right too.
+    if codes[0] in left:
+        left, children = set(codes) - left, children[::-1]
+    return Node("cat", row["prediction"], column, left_codes=tuple(sorted(left))), children

@@ -4,6 +4,8 @@ Spark sums the terms' cross products, and the small system that they form is sol
 pass over the claims thus serves every fold and every penalty of a ridge regression.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 16_384
+# Sums per shuffled row: few enough that many tasks share the adding up of a large array.
+CHUNK = 512
 # The widest design whose cross products are held in memory: 64 MB for each group.
 MAX_TERMS = 4_096
 
@@ -80,8 +81,7 @@ def _summed_chunks(frame: DataFrame, values: Column, summarise: Summary, part: C
             for number in np.unique(parts).tolist():
                 totals[number] = totals.get(number, 0.0) + summarise(rows[parts == number]).astype(float).ravel()
         for number, sums in totals.items():
-            for start in range(0, len(sums), CHUNK):
-                yield _chunk(number, start, sums[start : start + CHUNK])
+            yield _chunks(number, 0, sums)
 
     partial = frame.select(part.cast("int").alias("part"), values.alias("values")).mapInArrow(sum_rows, _CHUNK_SCHEMA)
     return partial.repartition("part", "first_position").mapInArrow(_sum_chunks, _CHUNK_SCHEMA)
@@ -93,15 +93,16 @@ def _sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = zip(batch["part"].to_pylist(), batch["first_position"].to_pylist(), strict=True)
         for key, sums in zip(keys, batch["sums"], strict=True):
             totals[key] = totals.get(key, 0.0) + sums.values.to_numpy()
-    for (number, start), sums in totals.items():
-        yield _chunk(number, start, sums)
+    if totals:
+        yield pa.concat_batches([_chunks(number, start, sums) for (number, start), sums in totals.items()])
 
 
-def _chunk(part: int, first_position: int, sums: np.ndarray) -> pa.RecordBatch:
+def _chunks(part: int, first_position: int, sums: np.ndarray) -> pa.RecordBatch:
+    starts = np.arange(0, len(sums), CHUNK)
     return pa.record_batch(
         {
-            "part": pa.array([part], pa.int32()),
-            "first_position": pa.array([first_position], pa.int64()),
-            "sums": pa.ListArray.from_arrays([0, len(sums)], sums),
+            "part": np.full(len(starts), part, np.int32),
+            "first_position": first_position + starts,
+            "sums": pa.ListArray.from_arrays(np.append(starts, len(sums)), sums),
         }
     )

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from tabfit import claims
 from tabfit.functions import csv_fields, sql_text
+from tabfit.operators.lookup import look_up
 from tabfit.sources.csv_files import DIALECT
+from tabfit.sources.scratch import checkpointed
 
 LABELLED_PREFIX = "train/"
 # A line after the header gets the first of these verdicts that fits.
@@ -72,16 +74,19 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Lines of another width than the header's, and repeats of the header, do not count.
     """
-    headers = lines.where("is_header").select("file_name", F.col("line_text").alias("header"))
-    names = csv_fields.split_fields(F.col("header"))
-    body = lines.join(headers.withColumn("width", F.size(names)), "file_name").where("line_text != header")
-    split = body.select("file_name", "width", csv_fields.split_fields(F.col("line_text")).alias("fields"))
-    fitting = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    cells = split.select("file_name", F.posexplode(fitting).alias("before", "field"))
+    fields, digest = csv_fields.split_fields(F.col("line_text")), F.sha2("line_text", 256)
+    headers = checkpointed(lines.where("is_header").select("file_name", "line_text"))
+    shape = F.struct(F.size(fields).alias("width"), F.crc32("line_text").alias("checksum"), digest.alias("digest"))
+    shapes = headers.select(F.lit("file_name"), "file_name", shape).toDF("column_name", "code", "entry")
+    split = look_up(lines, shapes, {"file_name": "header"}, entry_bytes=104).withColumn("fields", fields)
+
+    repeats_header = (F.crc32("line_text") == F.col("header.checksum")) & (digest == F.col("header.digest"))
+    counted = F.when((F.size("fields") == F.col("header.width")) & ~repeats_header, F.col("fields"))
+    cells = split.select("file_name", F.posexplode(counted).alias("before", "field"))
     typed = cells.select("file_name", "before", csv_fields.narrowest_type(F.col("field")).alias("rung"))
     found = typed.groupBy("file_name", "before").agg(F.count("rung").alias("n_values"), F.max("rung").alias("rung"))
 
-    columns = headers.select("file_name", F.posexplode(names).alias("before", "column_name"))
+    columns = headers.select("file_name", F.posexplode(fields).alias("before", "column_name"))
     return columns.join(found, ["file_name", "before"], "left").select(
         "file_name",
         (F.col("before") + 1).alias("column_no"),

@@ -124,7 +124,7 @@ def target_encode(
 
     def encode_codes(cells: DataFrame) -> DataFrame:
         by_fold = cells.groupBy("column_no", "code", "fold").agg(*totals)
-        return by_fold.groupBy("column_no", "code").agg(F.sum("n").alias("n_rows"), entry)
+        return by_fold.groupBy("column_no", "code").agg(entry)
 
     entry = F.expr(sql_text.array(encodings, "DOUBLE")).alias("entry")
     table = checkpointed(summarise_codes(evidence, columns, encode_codes, keep=["fold", "loss"], one_scan=True))

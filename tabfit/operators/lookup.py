@@ -1,10 +1,14 @@
-"""Look up the codes of several columns in a table that may be of any size and any skew."""
+"""Look up the codes of several columns in a table that may be of any size, from rows of any skew."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.functions import sql_text
+from tabfit.operators.frames import matching, union_all
+from tabfit.sources.scratch import written
+
 # The session setting for the most bytes that one column's entries may broadcast, and its default.
 BROADCAST_BYTES_SETTING = "spark.tabfit.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
@@ -15,42 +19,51 @@ _ENTRY_OVERHEAD_BYTES = 32
 def look_up(rows: DataFrame, table: DataFrame, outputs: Mapping[str, str], entry_bytes: int = 8) -> DataFrame:
     """For each column in ``outputs``, add the entry of the row's code under the name it maps to.
 
-    ``table`` is a stored frame of ``column_name``, ``code``, ``n_rows`` (how common the code is) and
-    a non-null ``entry`` of about ``entry_bytes``. Null matches null; a code without an entry gives null.
+    ``table`` is a stored frame of ``column_name``, ``code`` and an ``entry`` of about
+    ``entry_bytes``. Null matches null; a code without an entry gives null.
 
-    A column's entries are measured and broadcast if they fit the budget. If not, a code is
-    broadcast only when its share of the rows is at least its share of the budget: these codes fit
-    by construction and include every hot one. Only rows with a rarer code are then shuffled.
+    A column's entries are measured, and broadcast if they fit the budget. If not, a code is
+    broadcast only when its share of the rows is at least its share of the budget. These codes fit
+    by construction and include every hot one, with or without an entry. Only rows with a rarer
+    code are then shuffled.
     """
     budget = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     code_type = table.schema["code"].dataType
     code_bytes = F.coalesce(F.octet_length("code"), F.lit(0)) if code_type.typeName() == "string" else F.lit(8)
-    size = code_bytes + entry_bytes + _ENTRY_OVERHEAD_BYTES
-    measured = table.where(F.col("column_name").isin(*outputs)).groupBy("column_name").agg(F.sum(size), F.sum("n_rows"))
-    oversized = {column: n_rows for column, n_bytes, n_rows in measured.collect() if n_bytes > budget}
-
-    def entries_of(column: str) -> DataFrame:
-        return table.where(F.col("column_name") == column)
+    budget_share = (code_bytes + entry_bytes + _ENTRY_OVERHEAD_BYTES) / budget
+    measured = table.where(F.col("column_name").isin(*outputs)).groupBy("column_name").agg(F.sum(budget_share))
+    oversized = sorted(column for column, share in measured.collect() if share > 1)
 
+    found = rows
     for column, output in outputs.items():
-        entries = entries_of(column)
-        if column in oversized:
-            entries = entries.where(F.col("n_rows") / oversized[column] >= size / budget)
-        rows = _attach(rows, F.col(column), F.broadcast(entries), output)
+        if column not in oversized:
+            found = _attach(found, F.col(column), F.broadcast(_entries(table, column)), output)
     if not oversized:
-        return rows
+        return found
+
+    cells = rows.unpivot([], oversized, "column_name", "code")
+    common = cells.groupBy("column_name", "code").count().where(F.col("count") >= rows.count() * budget_share)
+    matched = common.join(table.hint("merge"), matching(common, table, ["column_name", "code"]), "left")
+    # In a struct, a common code's missing entry can be told from a code that is not common.
+    common = written(matched.select(common["column_name"], common["code"], F.struct("entry").alias("entry")))
+    boxes = {column: f"_common_{column}" for column in oversized}
+    for column, box in boxes.items():
+        found = _attach(found, F.col(column), F.broadcast(_entries(common, column)), box)
+
+    all_common = F.expr(" AND ".join(f"{sql_text.name(box)} IS NOT NULL" for box in boxes.values()))
+    pending, merged = found.where(~all_common), {}
+    for column, box in boxes.items():
+        # A row that is here for another column joins on a throwaway key, so hot codes do not pile up.
+        is_rare = F.col(box).isNull()
+        key = F.when(is_rare, F.col(column)).otherwise(F.xxhash64(*oversized).cast(code_type))
+        pending = _attach(pending, key, _entries(table, column).hint("merge"), f"_rare_{column}")
+        merged[outputs[column]] = F.when(is_rare, F.col(f"_rare_{column}")).otherwise(F.col(box)["entry"])
+    return union_all([found.where(all_common), pending]).withColumns(merged).select(*rows.columns, *outputs.values())
+
 
-    found_all = F.expr(" AND ".join(f"`{outputs[column]}` IS NOT NULL" for column in oversized))
-    pending = rows.where(~found_all)
-    for column in oversized:
-        output = outputs[column]
-        # A row that has this entry already joins on a throwaway key, so hot codes do not pile up.
-        key = F.when(F.col(output).isNull(), F.col(column)).otherwise(F.xxhash64(*oversized).cast(code_type))
-        pending = _attach(pending, key, entries_of(column).hint("merge"), "_rare")
-        pending = pending.withColumn(output, F.coalesce(output, "_rare")).drop("_rare")
-    return rows.where(found_all).unionByName(pending)
+def _entries(table: DataFrame, column: str) -> DataFrame:
+    return table.where(F.col("column_name") == column).select(F.col("code").alias("_code"), "entry")
 
 
 def _attach(rows: DataFrame, key: Column, entries: DataFrame, output: str) -> DataFrame:
-    entries = entries.select(F.col("code").alias("_code"), F.col("entry").alias(output))
-    return rows.join(entries, key.eqNullSafe(F.col("_code")), "left").drop("_code")
+    return rows.join(entries.withColumnRenamed("entry", output), key.eqNullSafe(F.col("_code")), "left").drop("_code")

@@ -71,5 +71,6 @@ class ErrorMonitor(StreamJob):
         self.events.append(batch, batch_id)
         mentioned = self.events.read_commit(batch_id).select("id").distinct()
         self.matches.upsert(match_settlements(self.events.read().join(mentioned, "id", "left_semi")), batch_id)
-        days = self.matches.read_commit(batch_id).select("settled_day").distinct()
+        # There is at most one row per calendar day.
+        days = F.broadcast(self.matches.read_commit(batch_id).select("settled_day").distinct())
         self.errors.upsert(daily_errors(self.matches.read().join(days, "settled_day", "left_semi")), batch_id)
