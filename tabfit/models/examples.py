@@ -82,7 +82,7 @@ def _vectorise(space: FeatureSpace, packed: DataFrame) -> DataFrame:
 
 def prepare(labelled: DataFrame) -> tuple[FeatureSpace, DataFrame]:
     """The default features of a labelled table, and its complete rows staged as examples."""
-    space = FeatureSpace.learn(labelled)
+    space = FeatureSpace.learn([labelled])
     return space, stage(space, labelled).where("usable")
 
 

@@ -39,22 +39,22 @@ class FeatureSpace:
     @classmethod
     def learn(
         cls,
-        frame: DataFrame,
+        tables: Sequence[DataFrame],
         columns: Sequence[str] | None = None,
         max_bins: int = claims.MAX_BINS,
         overflow: Literal["refuse", "drop", "trim", "pool"] = "refuse",
         one_scan: bool = False,
     ) -> "FeatureSpace":
-        """Index the codes of ``frame`` by frequency.
+        """Index the codes of all the tables together by frequency.
 
         ``overflow`` says what to do about a column with more codes than bins: ``refuse`` it, ``drop``
         it, ``trim`` it to its commonest codes, or ``pool`` the rare codes of every column.
         """
-        columns = claims.features(frame.columns) if columns is None else list(columns)
+        columns = claims.features(tables[0].columns) if columns is None else list(columns)
         if not columns:
             raise ValueError("there are no feature columns")
         categories = claims.categories(columns)
-        codes = commonest_codes(count_codes(frame, categories, one_scan), categories, max_bins + 1)
+        codes = commonest_codes(count_codes(tables, categories, one_scan), categories, max_bins + 1)
         too_wide = [column for column in categories if len(codes[column]) > max_bins]
         if too_wide and overflow == "refuse":
             raise TooManyCodes(f"more than {max_bins} codes in {', '.join(too_wide)}: exclude them or add bins")

@@ -111,7 +111,7 @@ class _Levels:
 
 
 class _WhatIf:
-    """Scores every claim as it is, and with each tested feature set to each of its levels, in one pass.
+    """Scores every claim as it is, and under each of many changes to one feature, in one pass.
 
     A changed feature re-evaluates only the nodes that test it and those above them.
     """
@@ -119,34 +119,36 @@ class _WhatIf:
     def __init__(self, model: StoredModel):
         self.model = model
         self.levels = {feature: _Levels(model, feature) for feature in model.features()}
-        changes = [(feature, level) for feature, levels in self.levels.items() for level in range(levels.count)]
-        # Row 0 of the sums is for the unchanged claims.
-        self.row_of = {change: row_no for row_no, change in enumerate(changes, 1)}
+        self._changes = {}
+
+    def ask(self, feature: str, level: int) -> int:
+        """Have the feature set to that level measured, and return its ``row_no``. Row 0 is for no change."""
+        return self._changes.setdefault((feature, level), len(self._changes) + 1)
 
     def measure(self, frame: DataFrame, label: Column, wanted: DataFrame) -> DataFrame:
         """Add to each ``row_no`` of ``wanted``: ``n_rows``, how many of them are ``at_level`` already,
         and the sums of their ``predictions`` and absolute ``errors`` under that change."""
         slot_of = {feature: slot for slot, feature in enumerate(self.levels)}
-        counts = [levels.count for levels in self.levels.values()]
-        leaves, splits, affected = {}, {}, [set() for _ in counts]
+        leaves, splits, affected = {}, {}, defaultdict(set)
         for place, tree in enumerate(self.model.trees):
             leaves.update({(place, node_no): tree.weight * tree.nodes[node_no].value for node_no in tree.leaves()})
             for node_no, node in tree.splits().items():
                 splits[place, node_no] = slot_of[node.feature], self.levels[node.feature].going_left(node)
-                affected[slot_of[node.feature]].update((place, node_no >> up) for up in range(node_no.bit_length()))
+                affected[node.feature].update((place, node_no >> up) for up in range(node_no.bit_length()))
+        changes = [(slot_of[feature], level, affected[feature]) for feature, level in self._changes]
         roots = [(place, 1) for place in range(len(self.model.trees))]
         block_rows = max(1, _VALUES_PER_BLOCK // (len(splits) + 1))
 
         def sum_rows(rows: np.ndarray) -> np.ndarray:
             blocks = (rows[start : start + block_rows] for start in range(0, len(rows), block_rows))
-            return sum(_sum_changes(block, counts, leaves, splits, affected, roots) for block in blocks)
+            return sum(_sum_changes(block, leaves, splits, roots, changes) for block in blocks)
 
         values = F.expr(sql_text.array((f"double({levels.sql()})" for levels in self.levels.values()), "DOUBLE"))
         sums = array_sums(frame, F.array_append(values, label.cast("double")), sum_rows)
         return _labelled_sums(wanted, sums, ["n_rows", "at_level", "predictions", "errors"])
 
 
-def _sum_changes(rows: np.ndarray, counts: list[int], leaves: dict, splits: dict, affected: list, roots: list):
+def _sum_changes(rows: np.ndarray, leaves: dict, splits: dict, roots: list, changes: list) -> np.ndarray:
     """The sums of :meth:`_WhatIf.measure` for one block. Nodes are keyed by (tree, node number)."""
     levels, labels = np.ascontiguousarray(rows[:, :-1].T, dtype=int), rows[:, -1]
     goes_left = {key: left_levels[levels[slot]] for key, (slot, left_levels) in splits.items()}
@@ -168,12 +170,10 @@ def _sum_changes(rows: np.ndarray, counts: list[int], leaves: dict, splits: dict
     unchanged = evaluate(splits, leaves)
     predictions = sum((unchanged[root] for root in roots), np.zeros(len(rows)))
     sums = [totals(len(rows), predictions)]
-    for slot, keys in enumerate(affected):
-        touched = [root for root in roots if root in keys]
-        other_trees = predictions - sum(unchanged[root] for root in touched)
-        for level, at_level in enumerate(np.bincount(levels[slot], minlength=counts[slot])):
-            changed = evaluate(keys, unchanged, slot, level)
-            sums.append(totals(at_level, sum((changed[root] for root in touched), other_trees)))
+    for slot, level, keys in changes:
+        changed = evaluate(keys, unchanged, slot, level)
+        shifts = (changed[root] - unchanged[root] for root in roots if root in keys)
+        sums.append(totals(np.count_nonzero(levels[slot] == level), sum(shifts, predictions)))
     return np.array(sums)
 
 
@@ -184,7 +184,7 @@ def partial_dependence(model: StoredModel, frame: DataFrame, steps: int = 10) ->
     for column in claims.measurements(frame.columns):
         levels = what_if.levels.get(column)
         for grid_no in range(steps + 1):
-            row_no = what_if.row_of[column, levels.of_number(grid_no / steps)] if levels else 0
+            row_no = what_if.ask(column, levels.of_number(grid_no / steps)) if levels else 0
             grid.append((row_no, model.name, column, grid_no))
     wanted = small_frame(frame.sparkSession, grid, "row_no int, model_name string, column_name string, grid_no int")
     mean_prediction = (F.col("predictions") / F.col("n_rows")).alias("mean_prediction")
@@ -198,8 +198,9 @@ def permutation_importance(model: StoredModel, labelled: DataFrame) -> DataFrame
     claims. That is what repeated shuffling converges to, without its noise, seed or data movement.
     """
     what_if = _WhatIf(model)
-    rows = [(row_no, feature) for (feature, _), row_no in what_if.row_of.items()]
-    rows += [(0, feature) for feature in what_if.levels]
+    rows = [(0, feature) for feature in what_if.levels]
+    for feature, levels in what_if.levels.items():
+        rows += [(what_if.ask(feature, level), feature) for level in range(levels.count)]
     wanted = small_frame(labelled.sparkSession, rows, "row_no int, feature string")
     measured = what_if.measure(labelled.where(is_finite("loss")), F.col("loss"), wanted)
     weighted_mae = F.col("at_level") / F.col("n_rows") * F.col("errors") / F.col("n_rows")

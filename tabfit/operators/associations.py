@@ -66,7 +66,7 @@ def cramers_v(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     With one indicator per code, the indicators' cross products hold every pair's cross table.
     """
     codes = {column: [] for column in columns}
-    counted = collect_bounded(count_codes(frame, columns), MAX_TERMS, "codes in the columns to associate")
+    counted = collect_bounded(count_codes([frame], columns), MAX_TERMS, "codes in the columns to associate")
     for row in sorted(counted, key=lambda row: -row.n_rows):
         codes[row.column_name].append(row.code)
     *starts, width = accumulate((len(codes[column]) + 1 for column in columns), initial=0)

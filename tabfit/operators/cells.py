@@ -1,6 +1,8 @@
 """Aggregate over many columns at once by turning each row into one cell per column.
 
-Cells exist only inside a task: they are aggregated there before anything is shuffled.
+Cells exist only inside a task: they are aggregated there before anything is shuffled. Scan, cells
+and aggregate run as one generated loop as long as no union lies between them, so several tables are
+best summarised one by one.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +16,7 @@ from tabfit.operators.frames import union_all
 
 # Spark neither reads in vectors nor generates whole-stage code for more than 100 columns. Reading a
 # columnar table in groups of columns keeps both, at no cost in bytes read, and halves the time.
-COLUMNS_PER_SCAN = 30
+COLUMNS_PER_SCAN = 29
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +28,7 @@ def summarise_codes(
 
     ``summarise`` must treat each ``column_no`` by itself and return it; the result has
     ``column_name`` in its place. Set ``one_scan`` if producing some columns of the frame costs as
-    much as producing all, as after a shuffle or a filter on every column.
+    much as producing all, as with CSV files, after a shuffle or after a filter on every column.
     """
     return _summarise(frame, columns, codes_array, "code", summarise, keep, one_scan)
 
@@ -38,6 +40,16 @@ def summarise_numbers(
     return _summarise(frame, columns, numbers_array, "value", summarise, keep, one_scan)
 
 
+def count_cells(cells: DataFrame) -> DataFrame:
+    """The simplest summary: how often each different cell occurs, in ``n``."""
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
+
+
+def column_groups(columns: Sequence[str]) -> list[Sequence[str]]:
+    """The columns in groups that suit one scan each; at least one group."""
+    return [columns[start : start + COLUMNS_PER_SCAN] for start in range(0, len(columns) or 1, COLUMNS_PER_SCAN)]
+
+
 def name_columns(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``column_no``, a place in ``columns``, by a first column ``column_name``."""
     column_name = F.expr(f"{sql_text.texts(columns)}[column_no]").alias("column_name")
@@ -53,10 +65,8 @@ def _summarise(
     keep: Sequence[str],
     one_scan: bool,
 ) -> DataFrame:
-    width = len(columns) if one_scan else COLUMNS_PER_SCAN
-    groups = [columns[start : start + width] for start in range(0, len(columns), width)] if columns else [[]]
     summaries = []
-    for group in groups:
+    for group in [columns] if one_scan else column_groups(columns):
         packed = frame.select(*keep, pack(group).alias("_cells"))
         cells = packed.select(*keep, F.posexplode("_cells").alias("column_no", cell))
         summaries.append(name_columns(summarise(cells), group))

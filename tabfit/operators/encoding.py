@@ -1,6 +1,6 @@
 """Replace category codes by numbers: indexes, indicator slots, pooled bins or mean losses."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from tabfit import claims
 from tabfit.functions import sql_text
 from tabfit.functions.draws import fixed_fold
 from tabfit.functions.values import is_finite
-from tabfit.operators.cells import summarise_codes
-from tabfit.operators.frames import with_origin
+from tabfit.operators.cells import column_groups, summarise_codes
+from tabfit.operators.frames import union_all, with_origin
 from tabfit.operators.lookup import look_up
 from tabfit.operators.vocabulary import CODE_KEY, build_vocabulary, commonest_codes, count_codes
 from tabfit.sources.scratch import checkpointed
@@ -35,9 +35,9 @@ class CategoryIndexer:
             self._first_codes[column].append(code)
 
     @classmethod
-    def fit(cls, frame: DataFrame) -> "CategoryIndexer":
-        """Learn the codes of all categories of ``frame``."""
-        return cls(build_vocabulary(frame), claims.categories(frame.columns))
+    def fit(cls, *tables: DataFrame) -> "CategoryIndexer":
+        """Learn the codes of all categories from the tables together."""
+        return cls(build_vocabulary(tables), claims.categories(tables[0].columns))
 
     def index(self, frame: DataFrame, keep: Sequence[str], unknown: str = "null") -> DataFrame:
         """The ``keep`` columns, ``cat_indexes`` in column order, and ``n_unknown``.
@@ -93,7 +93,7 @@ class CategoryIndexer:
 
 def pool_rare_codes(frame: DataFrame, columns: Sequence[str], bins: int = claims.MAX_BINS) -> DataFrame:
     """Add ``bin_<column>``: the index of a common code, or the last bin for rare codes and null."""
-    common = commonest_codes(count_codes(frame, columns), columns, bins - 1)
+    common = commonest_codes(count_codes([frame], columns), columns, bins - 1)
     return frame.withColumns(
         {f"bin_{c}": F.expr(f"int(pmod({sql_text.position(c, common[c])} - 1, {bins}))") for c in columns}
     )
@@ -135,21 +135,26 @@ def target_encode(
     )
 
 
-def unseen_codes(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Codes of ``arrivals`` that ``known`` lacks in the same column, per ``origin``.
+def unseen_codes(known: DataFrame, arrivals: Mapping[str, DataFrame]) -> DataFrame:
+    """Codes of the ``arrivals``, given by origin, that ``known`` lacks in the same column.
 
     Gives the number of claims with the code and the smallest of their ids. Common known codes are
     discarded where they are read, so only rare ones reach a shuffle.
     """
     columns = claims.categories(known.columns)
-    counts = checkpointed(count_codes(known))
+    counts = checkpointed(count_codes([known]))
     common = commonest_codes(counts, columns, INLINE_CODES)
-    positions = {sql_text.name(column): sql_text.position(column, common[column]) for column in columns}
-    rare = arrivals.selectExpr("origin", "id", *(f"if({at} = 0, {c}, NULL) AS {c}" for c, at in positions.items()))
 
-    def count_claims(cells: DataFrame) -> DataFrame:
-        groups = cells.where(F.col("code").isNotNull()).groupBy("origin", "column_no", "code")
-        return groups.agg(F.count_distinct("id").alias("n_claims"), F.min("id").alias("first_id"))
+    def rare_cells(table: DataFrame, group: Sequence[str]) -> DataFrame:
+        by_column = sql_text.array((sql_text.texts(common[column]) for column in group), "ARRAY<STRING>")
+        is_rare = f"code IS NOT NULL AND NOT array_contains({by_column}[column_no], code)"
+        return summarise_codes(table, group, lambda cells: cells.where(is_rare), keep=["id"])
 
-    candidates = summarise_codes(rare, columns, count_claims, keep=["origin", "id"])
-    return candidates.join(counts, CODE_KEY, "left_anti").select("origin", *CODE_KEY, "n_claims", "first_id")
+    rare = union_all(
+        rare_cells(table, group).withColumn("origin", F.lit(origin))
+        for origin, table in arrivals.items()
+        for group in column_groups(columns)
+    )
+    found = rare.groupBy("origin", *CODE_KEY)
+    found = found.agg(F.count_distinct("id").alias("n_claims"), F.min("id").alias("first_id"))
+    return found.join(counts, CODE_KEY, "left_anti").select(*found.columns)

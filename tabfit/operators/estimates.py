@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions import metrics, sql_text
@@ -91,6 +91,26 @@ def calibration(pairs: DataFrame) -> DataFrame:
     )
 
 
+def normalised_gini(pairs: DataFrame) -> DataFrame:
+    """How well each source orders the claims by cost: 1 if as the true losses do, 0 if no better than chance.
+
+    It is the covariance of the losses with their rank by estimate, over that with their rank by
+    loss. Equal amounts share their mean rank. It is null if all losses are equal.
+    """
+    cells = pairs.withColumn("ideal", F.col("loss"))
+    cells = cells.unpivot(["source_name", "loss"], ["estimate", "ideal"], "ranking", "amount")
+    amounts = cells.groupBy("source_name", "ranking", "amount")
+    amounts = amounts.agg(F.count("*").alias("n"), F.sum("loss").alias("losses"))
+    ordered = running_sums(amounts, ["source_name", "ranking"], ["amount"], "n")
+
+    def covariance(ranking: str) -> Column:
+        centred_rank = F.col("running_n") - (F.col("n") + F.col("total_n")) / 2
+        return F.sum(F.when(F.col("ranking") == ranking, F.col("losses") * centred_rank))
+
+    gini = F.try_divide(covariance("estimate"), covariance("ideal"))
+    return ordered.groupBy("source_name").agg(F.max("total_n").alias("n_pairs"), gini.alias("gini"))
+
+
 def worst_estimates(estimates: DataFrame, labelled: DataFrame, count: int = 100) -> DataFrame:
     """Each source's ``count`` distinct estimates that lie furthest from the true loss."""
     candidates = pair_with_losses(estimates.select("id", "source_name", "loss").distinct(), labelled)

@@ -13,22 +13,27 @@ from pyspark.sql import functions as F
 _HARMLESS_COPIES = 1_000
 
 
+def count_copies(frame: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each claim's ``n_copies``, their sum and their maximum."""
+    copies = frame.groupBy("id").agg(F.count("*").alias("n_copies"))
+    n_rows, most_copies = copies.agg(F.sum("n_copies"), F.max("n_copies")).first()
+    return copies, n_rows or 0, most_copies or 0
+
+
 def deal_by_id(frame: DataFrame, partitions_for: Callable[[int], int]) -> DataFrame:
     """Spread the rows evenly over ``partitions_for(n_rows)`` partitions, in order of id.
 
     Claims with enough copies to fill a quarter of a partition are spread further, by where they
     were read. There are at most four of them per partition, which bounds their broadcast.
     """
-    copies = frame.groupBy("id").agg(F.count("*").alias("_copies"))
-    n_rows, most_copies = copies.agg(F.sum("_copies"), F.max("_copies")).first()
-    if not n_rows:
-        return frame
+    copies, n_rows, most_copies = count_copies(frame)
     partitions = partitions_for(n_rows)
     crowd = max(n_rows // (4 * partitions), _HARMLESS_COPIES)
     if most_copies <= crowd:
         return frame.repartition(partitions, "id").sortWithinPartitions("id")
-    marked = frame.join(F.broadcast(copies.where(F.col("_copies") > crowd)), "id", "left")
-    salted = marked.withColumn("_salt", F.when(F.col("_copies").isNotNull(), F.spark_partition_id()))
+    marked = frame.join(F.broadcast(copies.where(F.col("n_copies") > crowd)), "id", "left")
+    is_crowded = F.col("n_copies").isNotNull() | F.col("id").isNull()
+    salted = marked.withColumn("_salt", F.when(is_crowded, F.spark_partition_id()))
     return salted.repartition(partitions, "id", "_salt").sortWithinPartitions("id").select(*frame.columns)
 
 

@@ -1,14 +1,14 @@
 """Describe columns one at a time: gaps, distinct values, quantiles, and shifts between two tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.functions.values import finite_or_null, is_finite
-from tabfit.operators.cells import summarise_codes, summarise_numbers
-from tabfit.operators.frames import for_every_column, union_all, with_origin
+from tabfit.operators.cells import count_cells, summarise_codes, summarise_numbers
+from tabfit.operators.frames import for_every_column, union_all
 from tabfit.operators.running import running_sums
 
 # 2**15 registers put the standard error of a distinct count near 0.6%.
@@ -52,20 +52,26 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     return for_every_column(profile, columns).fillna(0, ["n_rows", "n_null", "n_nonfinite", "n_distinct"])
 
 
-def estimate_cardinalities(frame: DataFrame, max_bins: int = claims.MAX_BINS) -> DataFrame:
-    """Sketch each attribute's number of codes or finite numbers; only the sketches are shuffled."""
+def estimate_cardinalities(tables: Sequence[DataFrame], max_bins: int = claims.MAX_BINS) -> DataFrame:
+    """Estimate each attribute's number of codes or finite numbers in the tables together.
 
-    def sketch(cells: DataFrame, cell: str) -> DataFrame:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(cell), SKETCH_BITS))
-        return cells.groupBy("column_no").agg(estimate.alias("approx_distinct"))
+    No value is shuffled. Numbers, which seldom repeat, go into sketches. Codes repeat so much that
+    counting their different hashes is cheaper still.
+    """
 
-    codes = summarise_codes(
-        frame, claims.categories(frame.columns), lambda cells: sketch(cells.where(F.col("code").isNotNull()), "code")
-    )
-    numbers = summarise_numbers(
-        frame, claims.measurements(frame.columns), lambda cells: sketch(cells.where(is_finite("value")), "value")
-    )
-    estimates = for_every_column(codes.unionByName(numbers), claims.attributes(frame.columns)).fillna(0)
+    def hashes(cells: DataFrame) -> DataFrame:
+        return count_cells(cells.where("code IS NOT NULL").select("column_no", F.xxhash64("code").alias("hash")))
+
+    def sketch(cells: DataFrame) -> DataFrame:
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS))
+        return cells.where(is_finite("value")).groupBy("column_no").agg(estimate.alias("approx_distinct"))
+
+    columns = claims.attributes(tables[0].columns)
+    codes = union_all(summarise_codes(table, claims.categories(columns), hashes) for table in tables)
+    codes = codes.groupBy("column_name").agg(F.count_distinct("hash").alias("approx_distinct"))
+    measurements = union_all(table.select(*claims.measurements(columns)) for table in tables)
+    numbers = summarise_numbers(measurements, measurements.columns, sketch)
+    estimates = for_every_column(codes.unionByName(numbers), columns).fillna(0)
     return estimates.withColumn("over_bins", F.col("approx_distinct") > max_bins)
 
 
@@ -88,12 +94,7 @@ def distribution_shift(train: DataFrame, test: DataFrame) -> DataFrame:
     Kolmogorov-Smirnov distance of their finite values.
     """
     columns = claims.attributes(train.columns)
-    both = with_origin(train=train, test=test).withColumn("in_train", F.col("origin") == "train")
-    counts = [F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("test")]
-
-    codes = summarise_codes(
-        both, claims.categories(columns), lambda cells: cells.groupBy("column_no", "code").agg(*counts), ["in_train"]
-    )
+    codes = _count_in_both(train, test, summarise_codes, claims.categories(columns))
     share_gap = F.try_divide("train", F.lit(train.count())) - F.try_divide("test", F.lit(test.count()))
     code_shift = codes.groupBy("column_name").agg(
         F.sum("train").alias("n_train"),
@@ -101,12 +102,7 @@ def distribution_shift(train: DataFrame, test: DataFrame) -> DataFrame:
         (F.sum(F.abs(share_gap)) / 2).alias("distance"),
     )
 
-    values = summarise_numbers(
-        both,
-        claims.measurements(columns),
-        lambda cells: cells.where(is_finite("value")).groupBy("column_no", "value").agg(*counts),
-        ["in_train"],
-    )
+    values = _count_in_both(train, test, summarise_numbers, claims.measurements(columns)).where(is_finite("value"))
     ordered = running_sums(values, ["column_name"], ["value"], "train", "test")
     below_gap = F.try_divide("running_train", "total_train") - F.try_divide("running_test", "total_test")
     value_shift = ordered.groupBy("column_name").agg(
@@ -115,3 +111,13 @@ def distribution_shift(train: DataFrame, test: DataFrame) -> DataFrame:
 
     shift = for_every_column(code_shift.unionByName(value_shift), columns).fillna(0, ["n_train", "n_test"])
     return shift.withColumn("distance", F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")))
+
+
+def _count_in_both(train: DataFrame, test: DataFrame, summarise: Callable, columns: Sequence[str]) -> DataFrame:
+    """Each column's codes or values, with their counts in ``train`` and ``test``."""
+    counts = union_all(
+        summarise(table, columns, count_cells).withColumnRenamed("n", name)
+        for name, table in {"train": train, "test": test}.items()
+    )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("train", "test"))
+    return counts.groupBy(*counts.drop("train", "test").columns).agg(*totals)

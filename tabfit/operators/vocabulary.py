@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.operators.cells import summarise_codes
-from tabfit.operators.frames import drop_copies, small_frame, top_per_group
+from tabfit.operators.frames import drop_copies, small_frame, top_per_group, union_all
 from tabfit.operators.running import running_sums
 from tabfit.sources.committed import CommittedTable
 from tabfit.sources.scratch import checkpointed
@@ -19,14 +19,15 @@ from tabfit.sources.scratch import checkpointed
 CODE_KEY = ["column_name", "code"]
 
 
-def count_codes(frame: DataFrame, columns: Sequence[str] | None = None, one_scan: bool = False) -> DataFrame:
-    """``column_name``, ``code`` and ``n_rows`` for each non-null code, by default of every category."""
+def count_codes(tables: Sequence[DataFrame], columns: Sequence[str] | None = None, one_scan: bool = False) -> DataFrame:
+    """``column_name``, ``code`` and ``n_rows`` of each non-null code in the tables, by default of every category."""
 
     def count(cells: DataFrame) -> DataFrame:
         return cells.where(F.col("code").isNotNull()).groupBy("column_no", "code").agg(F.count("*").alias("n_rows"))
 
-    columns = claims.categories(frame.columns) if columns is None else columns
-    return summarise_codes(frame, columns, count, one_scan=one_scan)
+    columns = claims.categories(tables[0].columns) if columns is None else columns
+    counts = union_all(summarise_codes(table, columns, count, one_scan=one_scan) for table in tables)
+    return counts if len(tables) == 1 else counts.groupBy(*CODE_KEY).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def rank_codes(counts: DataFrame, by: str = "n_rows") -> DataFrame:
@@ -37,9 +38,9 @@ def rank_codes(counts: DataFrame, by: str = "n_rows") -> DataFrame:
     )
 
 
-def build_vocabulary(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def build_vocabulary(tables: Sequence[DataFrame]) -> DataFrame:
     """``column_name``, ``code``, ``n_rows``, ``idx`` and ``n_codes``, from one reading of the columns."""
-    return rank_codes(count_codes(frame, columns))
+    return rank_codes(count_codes(tables))
 
 
 def commonest_codes(counts: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[str]]:
@@ -51,9 +52,10 @@ def commonest_codes(counts: DataFrame, columns: Sequence[str], count: int) -> di
     return codes
 
 
-def screen_columns(columns: Sequence[str], frame: DataFrame, max_bins: int = claims.MAX_BINS) -> DataFrame:
-    """Give each column its role, and a feature slot unless ``frame`` shows more codes than bins."""
-    sizes = dict(count_codes(frame, claims.categories(columns)).groupBy("column_name").count().collect())
+def screen_columns(tables: Sequence[DataFrame], max_bins: int = claims.MAX_BINS) -> DataFrame:
+    """Give each column of the first table its role, and a feature slot unless it has more codes than bins."""
+    columns = tables[0].columns
+    sizes = dict(count_codes(tables).groupBy("column_name").count().collect())
     too_wide = [column for column, n_codes in sizes.items() if n_codes > max_bins]
     slots = {column: slot for slot, column in enumerate(claims.features(columns, too_wide))}
     rows = [
@@ -68,13 +70,13 @@ def screen_columns(columns: Sequence[str], frame: DataFrame, max_bins: int = cla
         for column in columns
     ]
     schema = "column_name string, column_role string, n_codes bigint, kept boolean, feature_name string, slot int"
-    return small_frame(frame.sparkSession, rows, schema)
+    return small_frame(tables[0].sparkSession, rows, schema)
 
 
-def store_vocabulary(table: CommittedTable, frame: DataFrame) -> None:
-    """Start a stored vocabulary from the codes of ``frame``, unless it exists already."""
+def store_vocabulary(table: CommittedTable, sources: Sequence[DataFrame]) -> None:
+    """Start a stored vocabulary from the codes of ``sources``, unless it exists already."""
     if not table.exists():
-        table.replace(build_vocabulary(frame).select(*CODE_KEY, "idx", F.lit(False).alias("is_new")))
+        table.replace(build_vocabulary(sources).select(*CODE_KEY, "idx", F.lit(False).alias("is_new")))
 
 
 def extend_vocabulary(table: CommittedTable, feed: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def extend_vocabulary(table: CommittedTable, feed: DataFrame) -> DataFrame:
     Returns the whole stored vocabulary with ``n_messages``, each code's count in this feed.
     """
     messages = drop_copies(feed.select("message_id", *claims.categories(feed.columns)), "message_id")
-    counts = checkpointed(count_codes(messages, one_scan=True))
+    counts = checkpointed(count_codes([messages], one_scan=True))
     stored = table.read()
     fresh = rank_codes(counts.join(stored, CODE_KEY, "left_anti"))
     if not fresh.isEmpty():

@@ -18,39 +18,34 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "claims_train", "claims_test")
 
 
-def _all_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = _inputs(spark, data_dir)
-    return with_origin(train=train, test=test)
-
-
 def feature_column_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's role, and the name and slot of those whose codes fit the bins and so become features."""
-    train, test = _inputs(spark, data_dir)
-    return screen_columns(train.columns, with_origin(train=train, test=test))
+    return screen_columns(_inputs(spark, data_dir))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code's count and frequency index, over the labelled and unlabelled claims together."""
-    return build_vocabulary(_all_claims(spark, data_dir)).drop("n_codes")
+    return build_vocabulary(_inputs(spark, data_dir)).drop("n_codes")
 
 
 def vocabulary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the feed's new codes to the stored vocabulary without moving any index."""
     table = CommittedTable(spark, output or scratch_folder(spark, "vocabulary"))
-    store_vocabulary(table, _all_claims(spark, data_dir))
+    store_vocabulary(table, _inputs(spark, data_dir))
     return extend_vocabulary(table, read_table(spark, data_dir, "claim_feed"))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the unlabelled claims and the feed that no labelled claim has, so no model has learned."""
     train, test, feed = read_tables(spark, data_dir, "claims_train", "claims_test", "claim_feed")
-    return unseen_codes(train, with_origin(test=test, feed=feed))
+    return unseen_codes(train, {"test": test, "feed": feed})
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's categories as frequency indexes."""
-    everything = _all_claims(spark, data_dir)
-    return CategoryIndexer.fit(everything).index(everything, ["origin", "id"]).drop("n_unknown")
+    train, test = _inputs(spark, data_dir)
+    indexer = CategoryIndexer.fit(train, test)
+    return indexer.index(with_origin(train=train, test=test), ["origin", "id"]).drop("n_unknown")
 
 
 def index_new_claims(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -63,21 +58,21 @@ def index_new_claims(spark: SparkSession, data_dir: str, *, strict: bool = False
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete claims as the rows of numbers that the learners take."""
     train, test = _inputs(spark, data_dir)
-    space = FeatureSpace.learn(with_origin(train=train, test=test))
+    space = FeatureSpace.learn([train, test])
     usable = with_origin(train=encode_usable(space, train), test=encode_usable(space, test))
     return usable.select("origin", "id", "label", F.col("values").alias("features"))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's categories as sparse indicators, for models that would read an index as an order."""
-    everything = _all_claims(spark, data_dir)
-    return CategoryIndexer.fit(everything).one_hot(everything, ["origin", "id"])
+    train, test = _inputs(spark, data_dir)
+    return CategoryIndexer.fit(train, test).one_hot(with_origin(train=train, test=test), ["origin", "id"])
 
 
 def pool_wide_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide categories cut down to 32 bins by pooling their rare codes, so that trees can use them."""
-    wide = _all_claims(spark, data_dir).select("origin", "id", *WIDE_CATEGORIES)
-    return pool_rare_codes(wide, WIDE_CATEGORIES).drop(*WIDE_CATEGORIES)
+    train, test = (table.select("id", *WIDE_CATEGORIES) for table in _inputs(spark, data_dir))
+    return pool_rare_codes(with_origin(train=train, test=test), WIDE_CATEGORIES).drop(*WIDE_CATEGORIES)
 
 
 def target_encode_wide_categories(spark: SparkSession, data_dir: str) -> DataFrame:

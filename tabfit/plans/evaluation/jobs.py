@@ -42,6 +42,11 @@ def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.calibration(_pairs(spark, data_dir))
 
 
+def ranking_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each source tells costly claims from cheap ones, whatever its bias: what triage needs."""
+    return estimates.normalised_gini(_pairs(spark, data_dir))
+
+
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's 100 worst estimates."""
     return estimates.worst_estimates(*_inputs(spark, data_dir))

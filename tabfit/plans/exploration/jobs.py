@@ -24,8 +24,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cardinality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of each attribute's number of values, and whether that exceeds the bins."""
-    train, test = _inputs(spark, data_dir)
-    return profiling.estimate_cardinalities(with_origin(train=train, test=test))
+    return profiling.estimate_cardinalities(_inputs(spark, data_dir))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

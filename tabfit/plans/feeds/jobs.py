@@ -39,7 +39,7 @@ def stream_score_fitted_forest(spark: SparkSession, data_dir: str, output: str |
     def fit() -> TreeModel:
         train = read_table(spark, data_dir, "claims_train")
         complete = train.where(is_complete([*claims.features(train.columns), "loss"]))
-        space = FeatureSpace.learn(complete, one_scan=True)
+        space = FeatureSpace.learn([complete], one_scan=True)
         return Forest().fit(space, stage(space, train).where("usable"))
 
     return FittedModelScoring(_feed(spark, data_dir), fit, _folder(spark, output)).catch_up()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabfit.concurrency import side_by_side
 from tabfit.models import inspection
+from tabfit.models.intervals import add_intervals
+from tabfit.models.reasons import main_reasons
 from tabfit.models.stored import load_model, load_models, predictions_by_model
 from tabfit.operators.frames import drop_copies, union_all
 from tabfit.sources import files
@@ -31,6 +33,19 @@ def score_stored_models(spark: SparkSession, data_dir: str, output: str | None =
     return scored
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's prediction for each unlabelled claim, and a range that holds 90% of such claims' losses."""
+    train, test, tree_nodes = read_tables(spark, data_dir, "claims_train", "claims_test", "tree_nodes")
+    prediction = load_model(tree_nodes, "boosted").prediction().alias("prediction")
+    return add_intervals(test.select("id", prediction).distinct(), train.select("id", "loss", prediction).distinct())
+
+
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three attributes that most raise or lower the boosted model's prediction for each unlabelled claim."""
+    train, test, tree_nodes = read_tables(spark, data_dir, "claims_train", "claims_test", "tree_nodes")
+    return main_reasons(load_model(tree_nodes, "boosted"), train, test)
+
+
 def stored_model_error_by_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error on the labelled claims after every added tree, to see how many are worth keeping."""
     train, tree_nodes = read_tables(spark, data_dir, "claims_train", "tree_nodes")

@@ -7,7 +7,15 @@ from pyspark.sql import SparkSession
 
 S3A_FILE_SYSTEM = "org.apache.hadoop.fs.s3a.S3AFileSystem"
 
+# These change no result, but make code that is generated for dozens of columns several times faster.
+WIDE_TABLE_SETTINGS = {
+    # The JVM compiles no method longer than this, so Spark should split its code rather than exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without their numbers, stages that do the same to different columns share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 DEFAULTS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -38,6 +46,13 @@ def object_store_settings(access_key: str | None = None, secret_key: str | None
     }
 
 
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those of ``WIDE_TABLE_SETTINGS`` that it has not set itself."""
+    for key, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(app_name: str = "tabfit", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; ``settings`` win over ``spark-submit --conf``, which wins over the defaults."""
     conf = SparkConf().setAppName(app_name)

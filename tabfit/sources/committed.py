@@ -38,7 +38,7 @@ class CommitLog:
         for marker in files.list_names(self.spark, f"{self.path}/commits"):
             version, kind, _ = marker.split("-")
             commit = Commit(int(version), kind, f"{self.path}/parts/{marker}")
-            if live and live[-1].version == commit.version:
+            if live and (live[-1].version, live[-1].kind) == (commit.version, kind):
                 raise RuntimeError(f"two writers committed version {commit.version} of {self.path}")
             if kind == SNAPSHOT:
                 live.clear()
@@ -57,15 +57,19 @@ class CommitLog:
         last = self.last_version()
         version = last + 1 if version is None else version
         if version > last:
-            marker = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-            write(f"{self.path}/parts/{marker}")
-            files.write_text(self.spark, f"{self.path}/commits/{marker}", "")
+            self._publish(write, kind, version)
 
     def read_commit(self, version: int) -> DataFrame:
         """The rows that one live commit wrote."""
         [folder] = (commit.folder for commit in self.live_commits() if commit.version == version)
         return self.spark.read.parquet(folder)
 
+    def _publish(self, write: Callable[[str], None], kind: str, version: int) -> None:
+        # A snapshot's marker sorts behind that of the changes of the same version, which it includes.
+        marker = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        write(f"{self.path}/parts/{marker}")
+        files.write_text(self.spark, f"{self.path}/commits/{marker}", "")
+
     def _require_commits(self) -> list[Commit]:
         commits = self.live_commits()
         if not commits:
@@ -104,16 +108,14 @@ class KeyedTable(CommitLog):
     ):
         super().__init__(spark, path)
         self.key = list(key)
-        self.combine = combine or (lambda rows: latest_per_key(rows, self.key, ["_version"]))
+        self.combine = combine
         self.snapshot_every = snapshot_every
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         commits = self.live_commits()
-        if 0 < len(commits) < self.snapshot_every:
-            self.commit(self._combined([changes]).write.parquet, CHANGES, version)
-        else:
-            stored = [self.spark.read.parquet(commit.folder) for commit in commits]
-            self.commit(self._combined([*stored, changes]).write.parquet, SNAPSHOT, version)
+        if len(commits) > self.snapshot_every and (version is None or version > commits[-1].version):
+            self._publish(self.read().write.parquet, SNAPSHOT, commits[-1].version)
+        self.commit(self._combined([changes]).write.parquet, CHANGES, version)
 
     def read(self) -> DataFrame:
         first, *later = self._require_commits()
@@ -122,10 +124,13 @@ class KeyedTable(CommitLog):
             return snapshot
         changes = [self.spark.read.schema(snapshot.schema).parquet(commit.folder) for commit in later]
         keys = union_all(changes).select(*self.key).distinct()
-        touched = snapshot.join(keys, matching(snapshot, keys, self.key), "left_semi")
-        untouched = snapshot.join(keys, matching(snapshot, keys, self.key), "left_anti")
-        return untouched.unionByName(self._combined([touched, *changes]))
+        is_changed = matching(snapshot, keys, self.key)
+        if self.combine:
+            changes.insert(0, snapshot.join(keys, is_changed, "left_semi"))
+        return snapshot.join(keys, is_changed, "left_anti").unionByName(self._combined(changes))
 
     def _combined(self, oldest_first: list[DataFrame]) -> DataFrame:
-        rows = union_all(part.withColumn("_version", F.lit(age)) for age, part in enumerate(oldest_first))
-        return self.combine(rows).drop("_version")
+        if self.combine:
+            return self.combine(union_all(oldest_first))
+        rows = union_all(part.withColumn("_place", F.lit(place)) for place, part in enumerate(oldest_first))
+        return latest_per_key(rows, self.key, ["_place"]).drop("_place")

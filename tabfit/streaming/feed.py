@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabfit import claims
 from tabfit.functions.utc import SECONDS_PER_DAY, utc_day, utc_week
 from tabfit.functions.values import codes_array, is_complete, unit_band
-from tabfit.operators.cells import name_columns, summarise_codes
+from tabfit.operators.cells import count_cells, name_columns, summarise_codes
 from tabfit.operators.frames import matching, union_all
 from tabfit.operators.settlements import latest_messages
 from tabfit.operators.vocabulary import CODE_KEY, rank_codes
@@ -86,12 +86,12 @@ class FeatureDrift(UpsertJob):
         super().__init__(first_arrivals(messages), folder, ["week_start", *CODE_KEY])
         self.baseline = CommittedTable(self.spark, f"{folder}/baseline")
         if not self.baseline.exists():
-            counts = summarise_codes(self._bucketed(labelled), self.features, _count_cells)
+            counts = summarise_codes(self._bucketed(labelled), self.features, count_cells)
             self.baseline.replace(counts.select(*CODE_KEY, (F.col("n") / labelled.count()).alias("usual_share")))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         cells = batch.select("week_start", F.posexplode("codes").alias("column_no", "code"))
-        return name_columns(_count_cells(cells), self.features)
+        return name_columns(count_cells(cells), self.features)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(F.sum("n").alias("n"))
@@ -111,7 +111,3 @@ class FeatureDrift(UpsertJob):
         """Make every feature a category, by writing each measurement's band as a code."""
         measurements = claims.measurements(self.features)
         return frame.withColumns({column: unit_band(column, self.bands).cast("string") for column in measurements})
-
-
-def _count_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))

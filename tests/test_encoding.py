@@ -52,7 +52,7 @@ def test_an_unknown_policy_is_refused(indexer, arrivals):
 
 def test_features_equal_those_of_spark_ml_stages(spark):
     rows = spark.createDataFrame(narrow_claims(200))
-    space = FeatureSpace.learn(rows)
+    space = FeatureSpace.learn([rows])
     assert space.names == ["idx_cat1", "idx_cat2", "idx_cat3", "cont1", "cont2"]
     indexer = StringIndexer(inputCols=space.columns[:3], outputCols=space.names[:3])
     pipeline = Pipeline(stages=[indexer, VectorAssembler(inputCols=space.names, outputCol="features")])
@@ -65,10 +65,10 @@ def test_features_equal_those_of_spark_ml_stages(spark):
 def test_ways_to_treat_more_codes_than_bins(spark):
     rows = spark.createDataFrame(narrow_claims(500))
     with pytest.raises(TooManyCodes, match="more than 3 codes in cat2"):
-        FeatureSpace.learn(rows, max_bins=3)
-    assert FeatureSpace.learn(rows, max_bins=3, overflow="drop").columns == ["cat1", "cat3", "cont1", "cont2"]
-    assert FeatureSpace.learn(rows, max_bins=3, overflow="trim").codes["cat2"] == ["A", "B", "C"]
-    assert FeatureSpace.learn(rows, max_bins=3, overflow="pool").codes["cat2"] == ["A", "B"]
+        FeatureSpace.learn([rows], max_bins=3)
+    assert FeatureSpace.learn([rows], max_bins=3, overflow="drop").columns == ["cat1", "cat3", "cont1", "cont2"]
+    assert FeatureSpace.learn([rows], max_bins=3, overflow="trim").codes["cat2"] == ["A", "B", "C"]
+    assert FeatureSpace.learn([rows], max_bins=3, overflow="pool").codes["cat2"] == ["A", "B"]
 
 
 def test_only_a_pooled_space_takes_gaps(spark):
@@ -88,7 +88,7 @@ def test_extending_a_vocabulary_moves_no_index_and_can_be_repeated(spark, tmp_pa
         return small_frame(spark, enumerate(codes), "message_id bigint, cat1 string")
 
     table = CommittedTable(spark, str(tmp_path))
-    store_vocabulary(table, feed("mmn"))
+    store_vocabulary(table, [feed("mmn")])
     first = extend_vocabulary(table, feed("nnnzza")).toArrow()
     assert_same_rows(extend_vocabulary(table, feed("nnnzza")), first)
     later = extend_vocabulary(table, feed("bbbbba"))

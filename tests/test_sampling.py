@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabfit.operators.layout import deal_by_id, merge_partitions
-from tabfit.operators.sampling import assign_splits, sample_inputs
+from tabfit.operators.sampling import assign_splits, sample_inputs, sample_rows
 from tabfit.plans.intake.jobs import sample_claims, split_and_fold_assignment
 from tabfit.sources.scratch import checkpointed
 from tests.support import assert_same_rows, load_rows, run_sql, sample_tables
@@ -38,6 +38,13 @@ def test_a_fraction_outside_zero_to_one_is_refused(spark, fraction):
         sample_inputs(spark.range(1), spark.range(1), 0.5, fraction)
 
 
+def test_a_claim_with_a_third_of_the_rows_is_sampled_like_the_rest(spark):
+    kept = sample_rows(spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS id"), 0.25)
+    assert kept.columns == ["id"]
+    assert_binomial(kept.where("id < 0").count(), 10_000, 0.25)
+    assert_binomial(kept.where("id >= 0").count(), 20_000, 0.25)
+
+
 def test_the_sample_job_is_repeatable_and_changes_no_row(spark):
     data_dir = sample_tables("sf0.01")
     assert_same_rows(sample_claims(spark, data_dir), sample_claims(spark, data_dir))

@@ -59,5 +59,5 @@ def test_loss_quantiles_of_every_code(spark, data_dir):
 
 def test_columns_without_values(spark):
     rows = spark.sql("SELECT string(NULL) AS cat1, double('NaN') AS cont1")
-    assert sorted(estimate_cardinalities(rows).collect()) == [("cat1", 0, False), ("cont1", 0, False)]
+    assert sorted(estimate_cardinalities([rows]).collect()) == [("cat1", 0, False), ("cont1", 0, False)]
     assert quantile_edges(rows, ["cont1"]).isEmpty()

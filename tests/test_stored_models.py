@@ -1,15 +1,18 @@
 """Questions put to stored models, against walking their trees claim by claim."""
 
 from collections import Counter
+from math import floor, log2
 from statistics import fmean
 
 import pytest
 
 from tabfit import claims
 from tabfit.models import stored
+from tabfit.models.intervals import add_intervals
+from tabfit.models.reasons import main_reasons
 from tabfit.plans.stored_models import jobs
-from tabfit.sources.tables import read_table
-from tests.support import is_finite, load_rows, prediction_file, walk_trees
+from tabfit.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, is_finite, load_rows, prediction_file, walk_trees
 
 
 def test_partial_dependence(spark, odd_tables):
@@ -43,6 +46,53 @@ def test_permutation_importance_is_the_mean_over_all_donors(spark, odd_tables):
         assert amounts == pytest.approx([len(used), mae(), shuffled], rel=1e-10)
 
 
+def test_intervals_are_exact_order_statistics_of_each_bands_errors(spark, odd_tables):
+    def band(claim: dict) -> int:
+        return floor(2 * log2(max(predict(claim), 1)))
+
+    predict = walk_trees(load_rows(odd_tables, "tree_nodes"), "boosted")
+    train, test = ({row["id"]: row for row in load_rows(odd_tables, f"claims_{table}")} for table in ("train", "test"))
+    measured = [(band(claim), claim["loss"] - predict(claim)) for claim in train.values() if is_finite(claim["loss"])]
+    found = jobs.prediction_intervals(spark, odd_tables).collect()
+    assert sorted(row.id for row in found) == sorted(test)
+    for claim_id, *amounts in found:
+        prediction = predict(test[claim_id])
+        losses = sorted(prediction + error for other, error in measured if other == band(test[claim_id]))
+        n_tail = (len(losses) + 1) // 20
+        bounds = [losses[n_tail - 1], losses[-n_tail]] if n_tail else [None, None]
+        assert amounts == pytest.approx([prediction, len(losses), *bounds])
+
+
+def test_a_band_needs_nineteen_errors_for_an_interval(spark):
+    measured = spark.range(37).selectExpr("if(id < 19, 10D, 100D) AS prediction", "double(id) AS loss")
+    ranged = add_intervals(spark.sql("SELECT explode(array(10D, 100D, 1000D)) AS prediction"), measured)
+    assert sorted(ranged.collect()) == [(10, 19, 0, 18), (100, 18, None, None), (1000, 0, None, None)]
+
+
+def test_intervals_hold_nine_in_ten_losses_of_other_claims(spark):
+    rows = spark.range(40_000).selectExpr("id", "100D + id % 997 AS prediction", "prediction * exp(randn(1)) AS loss")
+    ranged = add_intervals(rows.where("id >= 20000"), rows.where("id < 20000"))
+    assert ranged.where("loss BETWEEN loss_low AND loss_high").count() == pytest.approx(18_000, rel=0.015)
+
+
+def test_all_effects_add_up_to_the_distance_from_the_mean_prediction(spark, odd_tables):
+    train, test, nodes = read_tables(spark, odd_tables, "claims_train", "claims_test", "tree_nodes")
+    every_effect = main_reasons(stored.load_model(nodes, "boosted"), train, test, count=99)
+    predict = walk_trees(load_rows(odd_tables, "tree_nodes"), "boosted")
+    mean = fmean(map(predict, load_rows(odd_tables, "claims_train")))
+    expected = {claim["id"]: predict(claim) - mean for claim in load_rows(odd_tables, "claims_test")}
+    assert dict(every_effect.groupBy("id").sum("effect").collect()) == pytest.approx(expected)
+    assert_same_rows(jobs.prediction_reasons(spark, odd_tables), every_effect.where("place <= 3"))
+
+
+def test_each_step_down_a_tree_is_credited_to_the_feature_tested(spark):
+    splits = {1: stored.Node("cat", 0, "cat1", left_codes=("A",)), 3: stored.Node("cont", 0, "cont1", 0.5)}
+    leaves = {2: stored.Node("leaf", 100), 6: stored.Node("leaf", 0), 7: stored.Node("leaf", 400)}
+    model = stored.StoredModel("small", [stored.Tree(1.0, splits | leaves)])
+    rows = spark.sql("FROM VALUES (1, 'A', 0D), (2, 'A', 1D), (3, 'B', 0D), (4, 'B', 1D) AS claims(id, cat1, cont1)")
+    assert main_reasons(model, rows, rows.where("id = 3")).collect() == [(3, 1, "cont1", -200), (3, 2, "cat1", 50)]
+
+
 def test_each_model_gets_one_file_that_is_never_replaced(spark, odd_tables, tmp_path):
     scored = jobs.score_stored_models(spark, odd_tables, str(tmp_path)).toPandas()
     for name, rows in scored.groupby("model_name"):
