@@ -16,6 +16,7 @@ from tabfit.severity.job import SeverityJob, score_with_saved_model
 from tabfit.severity.recipes import Recipe, RidgeSearch, TreeSearch
 from tabfit.sources import files
 from tabfit.sources.csv_files import read_claims
+from tabfit.streaming.ingest import DeliveryIngest
 
 # What a command does once its options have been checked and a session has started.
 Action = Callable[[SparkSession], None]
@@ -81,6 +82,13 @@ def _score(options: argparse.Namespace) -> Action:
     return run
 
 
+def _ingest(options: argparse.Namespace) -> Action:
+    def run(spark: SparkSession) -> None:
+        DeliveryIngest(spark, options.landing, options.output).start(options.every).awaitTermination()
+
+    return run
+
+
 def _run_job(options: argparse.Namespace) -> Action:
     job = ready_made_jobs()[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
@@ -122,6 +130,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="a folder written by --save-model")
     _add_scoring_options(score, output_required=True)
 
+    ingest = add_command("ingest", "Load delivered CSV files into typed tables and a quarantine.", prepare=_ingest)
+    ingest.add_argument("--landing", required=True, help="the folder under whose train/ and test/ the files arrive")
+    ingest.add_argument("--output", required=True, help="the folder for the tables and the saved position")
+    ingest.add_argument("--every", help='keep watching at an interval such as "1 minute"; by default stop when done')
+
     run = add_command("run", "Run a ready-made job over a folder of Parquet tables.", prepare=_run_job)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s")
     run.add_argument("--data-dir", required=True, help="the folder with claims_train.parquet and the other tables")

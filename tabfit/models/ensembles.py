@@ -59,9 +59,9 @@ class TreeModel(Model):
         """The trees in terms of the claims' own columns and codes."""
         return StoredModel(name, [] if self.ensemble is None else export_trees(spark, self.ensemble, self.space))
 
-    def to_pipeline(self) -> PipelineModel:
+    def to_pipeline(self, spark: SparkSession) -> PipelineModel:
         """Indexer, assembler and ensemble as a plain pipeline, which scores claims in any of Spark's languages."""
-        return PipelineModel([*self.space.stages(), *self._fitted_stages()])
+        return PipelineModel([*self.space.stages(spark), *self._fitted_stages()])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new folder. The feature file comes last, so an unfinished save cannot be loaded."""

@@ -3,16 +3,18 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import zip_longest
 from typing import Literal
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.functions import sql_text
 from tabfit.functions.values import finite_sql
+from tabfit.operators.frames import small_frame
 from tabfit.operators.vocabulary import commonest_codes, count_codes
 
 # Stands for a measurement that is not finite. It lies below all others, so a tree can split it off.
@@ -102,21 +104,18 @@ class FeatureSpace:
                 kinds.setdefault("numeric", []).append({"idx": slot, "name": name})
         return {"ml_attr": {"num_attrs": len(self.columns), "attrs": kinds}}
 
-    def stages(self) -> list[Transformer]:
+    def stages(self, spark: SparkSession) -> list[Transformer]:
         """Spark ML's own stages for this encoding. They fail on a null or on a code outside the space."""
         if self.pooled:
             raise ValueError("Spark ML has no stages that pool codes")
-        # PySpark builds an indexer from label lists of one length only.
-        by_size = {}
-        for column, codes in self.codes.items():
-            by_size.setdefault(len(codes), []).append(column)
-        indexers = [
-            StringIndexerModel.from_arrays_of_labels(
-                [self.codes[column] for column in columns], columns, [claims.feature_name(column) for column in columns]
-            )
-            for columns in by_size.values()
-        ]
-        return [*indexers, VectorAssembler(inputCols=self.names, outputCol="features")]
+        assembler = VectorAssembler(inputCols=self.names, outputCol="features")
+        if not self.codes:
+            return [assembler]
+        # An indexer orders codes by frequency, so it is shown each code once more than the next.
+        shown = ([code for at, code in enumerate(codes) for _ in codes[at:]] for codes in self.codes.values())
+        sample = small_frame(spark, zip_longest(*shown), claims.declared_schema(self.codes).toDDL())
+        indexer = StringIndexer(inputCols=list(self.codes), outputCols=list(map(claims.feature_name, self.codes)))
+        return [indexer.fit(sample), assembler]
 
     def _plain_sql(self, column: str) -> str:
         if column not in self.codes:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabfit.functions.values import finite_or_null, is_finite
 from tabfit.operators.estimates import mean_estimates
 from tabfit.operators.frames import with_origin
+from tabfit.sources.csv_files import write_predictions
 
 
 def check_submissions(estimates: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -39,3 +40,8 @@ def average_sources(estimates: DataFrame, train: DataFrame, test: DataFrame) ->
     fallback = train.select(F.avg(finite_or_null("loss"))).scalar()
     wanted = test.select("id").distinct().join(averages.hint("merge"), "id", "left")
     return wanted.select("id", F.coalesce("average", fallback).alias("prediction"))
+
+
+def export_average(estimates: DataFrame, train: DataFrame, test: DataFrame, path: str | None = None) -> DataFrame:
+    """Write :func:`average_sources` as one new ``id,loss`` file and read it back. Without a path nothing is written."""
+    return write_predictions(average_sources(estimates, train, test), path).withColumnRenamed("prediction", "loss")

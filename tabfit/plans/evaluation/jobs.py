@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfit.claims import WIDE_CATEGORIES
 from tabfit.operators import estimates, submissions
-from tabfit.sources.csv_files import write_predictions
 from tabfit.sources.scratch import scratch_folder
 from tabfit.sources.tables import read_tables
 
@@ -64,6 +63,5 @@ def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one ``id,loss`` file with the sources' average for every unlabelled claim, and return its rows."""
-    averaged = submissions.average_sources(*_inputs(spark, data_dir, "claims_test"))
     path = f"{output or scratch_folder(spark, 'submission')}/predictions"
-    return write_predictions(averaged, path).withColumnRenamed("prediction", "loss")
+    return submissions.export_average(*_inputs(spark, data_dir, "claims_test"), path)

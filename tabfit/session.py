@@ -46,9 +46,9 @@ def object_store_settings(access_key: str | None = None, secret_key: str | None
     }
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere those of ``WIDE_TABLE_SETTINGS`` that it has not set itself."""
-    for key, value in WIDE_TABLE_SETTINGS.items():
+def set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session those of the settings that it has not set itself."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,7 +51,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     require_absent(spark, path)
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabfit.session import tune_for_wide_tables
+from tabfit.session import WIDE_TABLE_SETTINGS, set_if_missing
 
 # A backlog is worked off in batches of this many bytes, so a failure repeats little of it.
 BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    tune_for_wide_tables(spark)
+    set_if_missing(spark, WIDE_TABLE_SETTINGS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -22,7 +22,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The table's files, present and future, as a stream with a declared schema."""
-    tune_for_wide_tables(spark)
+    set_if_missing(spark, WIDE_TABLE_SETTINGS)
     # A file stream takes a directory or a pattern; as a pattern, the name matches a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -11,6 +11,7 @@ from tabfit.models.stored import StoredModel, predictions_by_model
 from tabfit.operators.frames import drop_copies, union_all
 from tabfit.operators.running import running_maxima
 from tabfit.sources.committed import CommittedTable, KeyedTable
+from tabfit.sources.scratch import checkpointed
 from tabfit.streaming.job import StreamJob
 
 
@@ -69,8 +70,12 @@ class ErrorMonitor(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch, batch_id)
-        mentioned = self.events.read_commit(batch_id).select("id").distinct()
-        self.matches.upsert(match_settlements(self.events.read().join(mentioned, "id", "left_semi")), batch_id)
+        events = self.events.read()
+        if batch_id > 0:
+            # Behind a checkpoint the ids get a shuffle of their own, which lets Spark split a crowded claim.
+            mentioned = checkpointed(self.events.read_commit(batch_id).select("id").distinct())
+            events = events.join(mentioned, "id", "left_semi")
+        self.matches.upsert(match_settlements(events), batch_id)
         # There is at most one row per calendar day.
         days = F.broadcast(self.matches.read_commit(batch_id).select("settled_day").distinct())
         self.errors.upsert(daily_errors(self.matches.read().join(days, "settled_day", "left_semi")), batch_id)

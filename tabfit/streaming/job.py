@@ -5,15 +5,15 @@ therefore holds one key per message for good, and is kept in RocksDB rather than
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabfit.session import set_if_missing
 from tabfit.sources.committed import KeyedTable
 
-_STATE_STORE_DEFAULTS = {
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,8 +39,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as ``"1 minute"``, or by default until all present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, _STATE_STORE_DEFAULTS):
-            return self.writer().option("checkpointLocation", f"{self.folder}/position").trigger(**trigger).start()
+        set_if_missing(self.spark, STATE_STORE_SETTINGS)
+        return self.writer().option("checkpointLocation", f"{self.folder}/position").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
@@ -78,16 +78,3 @@ class UpsertJob(StreamJob):
             # The job stopped between storing this batch and saving its position. The rows are not
             # stored again, but they must be read for the stream's own state to advance.
             batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks while a query starts; it keeps its own copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

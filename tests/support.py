@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfit import claims
+from tabfit.plans.catalog import ready_made_jobs
 
 TABLES = (
     "claims_train",
@@ -31,6 +33,13 @@ def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_jobs(spark: SparkSession, calls: Mapping[str, Sequence[str]]) -> dict[str, Future[pa.Table]]:
+    """Run ready-made jobs with the given arguments, several at a time, since on small tables they mostly wait."""
+    jobs = ready_made_jobs()
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda name: jobs[name](spark, *calls[name]).toArrow(), name) for name in calls}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -5,6 +5,7 @@ import pytest
 
 from tabfit import cli
 from tabfit.session import S3A_FILE_SYSTEM, object_store_settings
+from tabfit.sources.committed import CommittedTable
 from tests.made_up import narrow_claims
 from tests.support import prediction_file
 
@@ -36,6 +37,14 @@ def test_linear_regression_on_samples(tabfit, tmp_path):
     assert 10 < len(prediction_file(tmp_path / "out")) < 40
 
 
+def test_ingest_quarantines_a_file_with_other_columns(tabfit, spark, tmp_path):
+    (tmp_path / "landing/train").mkdir(parents=True)
+    narrow_claims(4).to_csv(tmp_path / "landing/train/narrow.csv", index=False)
+    tabfit("ingest --landing @/landing --output @/tables")
+    quarantine = CommittedTable(spark, str(tmp_path / "tables/quarantine")).read()
+    assert quarantine.groupBy("file_name", "reason").count().collect() == [("train/narrow.csv", "wrong_header", 5)]
+
+
 def test_a_ready_made_job_writes_its_result(tabfit, odd_tables, tmp_path):
     tabfit(f"run submission_export --data-dir {odd_tables} --output @/export --result @/result")
     assert len(pd.read_parquet(tmp_path / "result")) == len(prediction_file(tmp_path / "export/predictions")) == 80

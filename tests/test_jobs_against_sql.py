@@ -7,41 +7,48 @@ import pytest
 from tabfit import plans
 from tabfit.operators.lookup import BROADCAST_BYTES_SETTING
 from tabfit.operators.running import WINDOW_ROWS_SETTING
-from tabfit.plans.catalog import ready_made_jobs
-from tests.support import assert_same_rows, run_sql, sample_tables, settings
+from tests.support import assert_same_rows, run_jobs, run_sql, sample_tables, settings
 
-JOBS = ready_made_jobs()
 STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(plans.__file__).parent.glob("*/*.sql"))}
-# With these, a few dozen rows take the paths that are meant for billions.
+# With these settings, these jobs take the paths that are meant for billions of rows.
 AS_IF_HUGE = {WINDOW_ROWS_SETTING: 30, BROADCAST_BYTES_SETTING: 400, "spark.sql.autoBroadcastJoinThreshold": -1}
+SIZE_AWARE_JOBS = (
+    "index_categories",
+    "index_new_claims",
+    "target_encode_wide_categories",
+    "csv_schema_inference",
+    "median_baseline_job",
+    "calibration_by_decile",
+    "best_split_per_feature",
+    "numeric_correlations",
+    "train_test_shift",
+    "stream_error_monitor",
+)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_tables("sf0.001")
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture(scope="module", params=["odd", "sample"])
+def data_dir(request, odd_tables):
+    return odd_tables if request.param == "odd" else sample_tables("sf0.001")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, data_dir):
+    return run_jobs(spark, dict.fromkeys(STATEMENTS, [data_dir]))
+
+
+@pytest.fixture(scope="module")
+def runs_as_if_huge(spark, odd_tables):
+    with settings(spark, AS_IF_HUGE):
+        return run_jobs(spark, dict.fromkeys(SIZE_AWARE_JOBS, [odd_tables]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, odd_tables, name):
-    expected = run_sql(STATEMENTS[name], odd_tables)
+def test_job_equals_statement(runs, data_dir, name):
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert len(expected)
-    assert_same_rows(JOBS[name](spark, odd_tables), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "index_categories",
-        "target_encode_wide_categories",
-        "median_baseline_job",
-        "calibration_by_decile",
-        "best_split_per_feature",
-        "numeric_correlations",
-        "train_test_shift",
-        "stream_error_monitor",
-    ],
-)
-def test_when_groups_outgrow_a_task_and_tables_a_broadcast(spark, odd_tables, name):
-    with settings(spark, AS_IF_HUGE):
-        assert_same_rows(JOBS[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables))
+    assert_same_rows(runs[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
+def test_when_groups_outgrow_a_task_and_tables_a_broadcast(runs_as_if_huge, odd_tables, name):
+    assert_same_rows(runs_as_if_huge[name].result(), run_sql(STATEMENTS[name], odd_tables))

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabfit.operators import array_sums
+from tabfit.operators.estimates import pair_with_losses
 from tabfit.operators.frames import drop_copies
 from tabfit.operators.lookup import BROADCAST_BYTES_SETTING, look_up
 from tabfit.operators.running import WINDOW_ROWS_SETTING, running_sums
@@ -49,6 +50,19 @@ def test_a_lookup_too_large_to_broadcast_piles_up_no_hot_code(spark):
         assert largest_partition(found) < 1_000
 
 
+def test_the_estimates_of_a_crowded_claim_are_joined_by_several_tasks(spark):
+    estimates = spark.range(0, 30_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 7, id) AS id", "'one' AS source_name", "sqrt(id) AS loss"
+    )
+    small_is_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
+    }
+    with settings(spark, small_is_skewed | MANY_TASKS):
+        pairs = pair_with_losses(estimates, spark.range(30_000).selectExpr("id", "sqrt(id) AS loss"))
+        assert largest_partition(pairs) < 3_000
+
+
 def test_copies_are_dropped_before_the_shuffle(spark):
     plan = final_plan(drop_copies(spark.range(100).selectExpr("id % 3 AS id"), "id"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)

@@ -72,9 +72,9 @@ def test_the_node_table_predicts_as_the_model_does_even_for_unseen_codes(spark,
     assert_same_rows(rows.select("id", stored.prediction().alias("prediction")), score_claims(model, rows))
 
 
-def test_the_plain_pipeline_predicts_as_the_model_does(model, labelled, tmp_path):
+def test_the_plain_pipeline_predicts_as_the_model_does(spark, model, labelled, tmp_path):
     folder = str(tmp_path / "pipeline")
-    model.to_pipeline().save(folder)
+    model.to_pipeline(spark).save(folder)
     scored = PipelineModel.load(folder).transform(labelled)
     assert_same_rows(scored.select("id", "prediction"), score_claims(model, labelled))
 
