@@ -35,9 +35,7 @@ TYPE_LADDER = ("int", "bigint", "double", "string")
 def narrowest_type(field: Column) -> Column:
     """The place in ``TYPE_LADDER`` of the first type that holds the field; null for an empty one."""
     whole = F.when(field.try_cast("int").isNotNull(), 0).when(field.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return (
-        F.when(field == "", None)
-        .when(field.rlike(DECIMAL_PATTERN), F.when(field.rlike(WHOLE_PATTERN), whole).otherwise(2))
-        .when(field == "NaN", 2)
-        .otherwise(3)
-    )
+    number = F.when(field.rlike(WHOLE_PATTERN), whole).otherwise(2)
+    # Digits, signs and the point sort before the colon, so letter codes are spared the pattern.
+    is_number = (field < ":") & field.rlike(DECIMAL_PATTERN)
+    return F.when(field == "", None).when(is_number, number).when(field == "NaN", 2).otherwise(3)

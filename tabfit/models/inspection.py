@@ -1,32 +1,17 @@
-"""Ask what a stored model does on the present claims: by tree, by feature and by changed input."""
+"""Ask how a stored model does on the present claims, tree by tree and feature by feature."""
 
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit import claims
-from tabfit.functions import sql_text
 from tabfit.functions.values import is_finite
-from tabfit.models.stored import Node, StoredModel
-from tabfit.operators.array_sums import array_sums
+from tabfit.models.stored import StoredModel
+from tabfit.operators.array_sums import collect_sums
 from tabfit.operators.effects import ROUNDING_NOISE
 from tabfit.operators.frames import small_frame
 
-# Rows are taken in blocks small enough that one value per row and node stays below this count.
-_VALUES_PER_BLOCK = 8_000_000
-
-
-def _labelled_sums(labels: DataFrame, sums: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each ``row_no`` of ``labels`` its row of a summed matrix whose columns are ``names``."""
-    column_no = F.col("position") % len(names)
-    rows = sums.groupBy(F.expr(f"int(position div {len(names)})").alias("row_no"))
-    named = rows.agg(*(F.max(F.when(column_no == at, F.col("total"))).alias(name) for at, name in enumerate(names)))
-    return labels.join(F.broadcast(named), "row_no", "left")
-
 
 def error_by_trees(model: StoredModel, labelled: DataFrame, averaged: bool) -> DataFrame:
     """The model's error after each added tree. ``averaged`` rescales by the weight so far, as a forest needs."""
@@ -38,16 +23,13 @@ def error_by_trees(model: StoredModel, labelled: DataFrame, averaged: bool) -> D
         return np.column_stack([np.full(len(divisors), len(rows)), (errors**2).sum(axis=0), abs(errors).sum(axis=0)])
 
     values = F.array_append(model.contributions(), F.col("loss").cast("double"))
-    sums = array_sums(labelled.where(is_finite("loss")), values, sum_errors)
-    sizes = [(row_no, model.name, row_no + 1) for row_no in range(len(model.trees))]
-    sizes = small_frame(labelled.sparkSession, sizes, "row_no int, model_name string, n_trees int")
-    return _labelled_sums(sizes, sums, ["n", "squared", "absolute"]).select(
-        "model_name",
-        "n_trees",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
-        F.sqrt(F.col("squared") / F.col("n")).alias("rmse"),
-        (F.col("absolute") / F.col("n")).alias("mae"),
-    )
+    sums = collect_sums(labelled.where(is_finite("loss")), values, sum_errors).get(0, np.zeros(3 * len(weights)))
+    rows = [
+        (model.name, n_trees, round(n), *(((squared / n) ** 0.5, absolute / n) if n else (None, None)))
+        for n_trees, (n, squared, absolute) in enumerate(sums.reshape(-1, 3), 1)
+    ]
+    schema = "model_name string, n_trees int, n_rows bigint, rmse double, mae double"
+    return small_frame(labelled.sparkSession, rows, schema)
 
 
 def split_importance(model: StoredModel, labelled: DataFrame) -> DataFrame:
@@ -78,134 +60,3 @@ def _gain(n_left: float, sum_left: float, n_right: float, sum_right: float) -> f
     if not n_left or not n_right or np.isclose(sum_left / n_left, sum_right / n_right, ROUNDING_NOISE, 0):
         return 0.0
     return n_left * n_right / (n_left + n_right) * (sum_left / n_left - sum_right / n_right) ** 2
-
-
-class _Levels:
-    """The classes of a column's values that a model can tell apart, numbered from 0.
-
-    A category has a level for each code that some node names, after level 0 for all else. A
-    measurement has one for each interval between thresholds; null and NaN fall in the last.
-    """
-
-    def __init__(self, model: StoredModel, column: str):
-        tests = [node for node in model.splits() if node.feature == column]
-        self.column = column
-        self.is_category = claims.is_category(column)
-        self.marks = sorted({m for node in tests for m in (node.left_codes if self.is_category else [node.threshold])})
-        self.count = len(self.marks) + 1
-
-    def sql(self) -> str:
-        if self.is_category:
-            return sql_text.position(self.column, self.marks)
-        value = sql_text.name(self.column)
-        steps = (f"WHEN {value} <= {sql_text.number(mark)} THEN {level}" for level, mark in enumerate(self.marks))
-        return f"CASE {' '.join(steps)} ELSE {len(self.marks)} END"
-
-    def of_number(self, value: float) -> int:
-        return bisect_left(self.marks, value)
-
-    def going_left(self, node: Node) -> np.ndarray:
-        if self.is_category:
-            return np.array([False, *(code in node.left_codes for code in self.marks)])
-        return np.arange(self.count) <= self.of_number(node.threshold)
-
-
-class _WhatIf:
-    """Scores every claim as it is, and under each of many changes to one feature, in one pass.
-
-    A changed feature re-evaluates only the nodes that test it and those above them.
-    """
-
-    def __init__(self, model: StoredModel):
-        self.model = model
-        self.levels = {feature: _Levels(model, feature) for feature in model.features()}
-        self._changes = {}
-
-    def ask(self, feature: str, level: int) -> int:
-        """Have the feature set to that level measured, and return its ``row_no``. Row 0 is for no change."""
-        return self._changes.setdefault((feature, level), len(self._changes) + 1)
-
-    def measure(self, frame: DataFrame, label: Column, wanted: DataFrame) -> DataFrame:
-        """Add to each ``row_no`` of ``wanted``: ``n_rows``, how many of them are ``at_level`` already,
-        and the sums of their ``predictions`` and absolute ``errors`` under that change."""
-        slot_of = {feature: slot for slot, feature in enumerate(self.levels)}
-        leaves, splits, affected = {}, {}, defaultdict(set)
-        for place, tree in enumerate(self.model.trees):
-            leaves.update({(place, node_no): tree.weight * tree.nodes[node_no].value for node_no in tree.leaves()})
-            for node_no, node in tree.splits().items():
-                splits[place, node_no] = slot_of[node.feature], self.levels[node.feature].going_left(node)
-                affected[node.feature].update((place, node_no >> up) for up in range(node_no.bit_length()))
-        changes = [(slot_of[feature], level, affected[feature]) for feature, level in self._changes]
-        roots = [(place, 1) for place in range(len(self.model.trees))]
-        block_rows = max(1, _VALUES_PER_BLOCK // (len(splits) + 1))
-
-        def sum_rows(rows: np.ndarray) -> np.ndarray:
-            blocks = (rows[start : start + block_rows] for start in range(0, len(rows), block_rows))
-            return sum(_sum_changes(block, leaves, splits, roots, changes) for block in blocks)
-
-        values = F.expr(sql_text.array((f"double({levels.sql()})" for levels in self.levels.values()), "DOUBLE"))
-        sums = array_sums(frame, F.array_append(values, label.cast("double")), sum_rows)
-        return _labelled_sums(wanted, sums, ["n_rows", "at_level", "predictions", "errors"])
-
-
-def _sum_changes(rows: np.ndarray, leaves: dict, splits: dict, roots: list, changes: list) -> np.ndarray:
-    """The sums of :meth:`_WhatIf.measure` for one block. Nodes are keyed by (tree, node number)."""
-    levels, labels = np.ascontiguousarray(rows[:, :-1].T, dtype=int), rows[:, -1]
-    goes_left = {key: left_levels[levels[slot]] for key, (slot, left_levels) in splits.items()}
-
-    def evaluate(keys, known: dict, changed_slot: int = -1, level: int = 0) -> dict:
-        below = dict(known)
-        for tree, node_no in sorted(keys, reverse=True):
-            slot, left_levels = splits[tree, node_no]
-            left, right = below[tree, 2 * node_no], below[tree, 2 * node_no + 1]
-            if slot == changed_slot:
-                below[tree, node_no] = left if left_levels[level] else right
-            else:
-                below[tree, node_no] = np.where(goes_left[tree, node_no], left, right)
-        return below
-
-    def totals(at_level: int, predictions: np.ndarray) -> list[float]:
-        return [len(rows), at_level, predictions.sum(), abs(predictions - labels).sum()]
-
-    unchanged = evaluate(splits, leaves)
-    predictions = sum((unchanged[root] for root in roots), np.zeros(len(rows)))
-    sums = [totals(len(rows), predictions)]
-    for slot, level, keys in changes:
-        changed = evaluate(keys, unchanged, slot, level)
-        shifts = (changed[root] - unchanged[root] for root in roots if root in keys)
-        sums.append(totals(np.count_nonzero(levels[slot] == level), sum(shifts, predictions)))
-    return np.array(sums)
-
-
-def partial_dependence(model: StoredModel, frame: DataFrame, steps: int = 10) -> DataFrame:
-    """The mean prediction when one measurement is set to ``grid_no / steps`` in every claim."""
-    what_if = _WhatIf(model)
-    grid = []
-    for column in claims.measurements(frame.columns):
-        levels = what_if.levels.get(column)
-        for grid_no in range(steps + 1):
-            row_no = what_if.ask(column, levels.of_number(grid_no / steps)) if levels else 0
-            grid.append((row_no, model.name, column, grid_no))
-    wanted = small_frame(frame.sparkSession, grid, "row_no int, model_name string, column_name string, grid_no int")
-    mean_prediction = (F.col("predictions") / F.col("n_rows")).alias("mean_prediction")
-    return what_if.measure(frame, F.lit(0), wanted).select("model_name", "column_name", "grid_no", mean_prediction)
-
-
-def permutation_importance(model: StoredModel, labelled: DataFrame) -> DataFrame:
-    """The model's MAE as it is, and when each claim takes one feature's value from a random claim.
-
-    The error is averaged over all possible donors by weighting each level with its share of the
-    claims. That is what repeated shuffling converges to, without its noise, seed or data movement.
-    """
-    what_if = _WhatIf(model)
-    rows = [(0, feature) for feature in what_if.levels]
-    for feature, levels in what_if.levels.items():
-        rows += [(what_if.ask(feature, level), feature) for level in range(levels.count)]
-    wanted = small_frame(labelled.sparkSession, rows, "row_no int, feature string")
-    measured = what_if.measure(labelled.where(is_finite("loss")), F.col("loss"), wanted)
-    weighted_mae = F.col("at_level") / F.col("n_rows") * F.col("errors") / F.col("n_rows")
-    return measured.groupBy("feature").agg(
-        F.coalesce(F.max("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-        F.sum(F.when(F.col("row_no") == 0, weighted_mae)).alias("base_mae"),
-        F.sum(F.when(F.col("row_no") > 0, weighted_mae)).alias("shuffled_mae"),
-    )

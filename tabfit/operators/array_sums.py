@@ -23,20 +23,13 @@ _CHUNK_SCHEMA = "part int, first_position long, sums array<double>"
 Summary = Callable[[np.ndarray], np.ndarray]
 
 
-def array_sums(frame: DataFrame, values: Column, summarise: Summary) -> DataFrame:
-    """One row (``position``, ``total``) per element of the summed array; none for an empty frame.
-
-    ``values`` is an array of numbers with the same length in every row.
-    """
-    chunks = _summed_chunks(frame, values, summarise, F.lit(0))
-    elements = chunks.select("first_position", F.posexplode("sums").alias("offset", "total"))
-    return elements.select((F.col("first_position") + F.col("offset")).alias("position"), "total")
-
-
 def collect_sums(
     frame: DataFrame, values: Column, summarise: Summary, part: Column | None = None
 ) -> dict[int, np.ndarray]:
-    """The summed array of each ``part``, a small whole number such as a fold; 0 by default."""
+    """The summed array of each ``part``, a small whole number such as a fold; 0 by default.
+
+    ``values`` is an array of numbers with the same length in every row. A part without rows is absent.
+    """
     chunks = _summed_chunks(frame, values, summarise, F.lit(0) if part is None else part).toArrow()
     ordered = chunks.sort_by([("part", "ascending"), ("first_position", "ascending")])
     pieces = {}

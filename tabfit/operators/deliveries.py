@@ -76,12 +76,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     fields, digest = csv_fields.split_fields(F.col("line_text")), F.sha2("line_text", 256)
     headers = checkpointed(lines.where("is_header").select("file_name", "line_text"))
-    shape = F.struct(F.size(fields).alias("width"), F.crc32("line_text").alias("checksum"), digest.alias("digest"))
+    shape = F.struct(F.size(fields).alias("width"), digest.alias("digest"))
     shapes = headers.select(F.lit("file_name"), "file_name", shape).toDF("column_name", "code", "entry")
-    split = look_up(lines, shapes, {"file_name": "header"}, entry_bytes=104).withColumn("fields", fields)
+    split = look_up(lines, shapes, {"file_name": "header"}, entry_bytes=96).withColumn("fields", fields)
 
-    repeats_header = (F.crc32("line_text") == F.col("header.checksum")) & (digest == F.col("header.digest"))
-    counted = F.when((F.size("fields") == F.col("header.width")) & ~repeats_header, F.col("fields"))
+    counted = F.when((F.size("fields") == F.col("header.width")) & (digest != F.col("header.digest")), F.col("fields"))
     cells = split.select("file_name", F.posexplode(counted).alias("before", "field"))
     typed = cells.select("file_name", "before", csv_fields.narrowest_type(F.col("field")).alias("rung"))
     found = typed.groupBy("file_name", "before").agg(F.count("rung").alias("n_values"), F.max("rung").alias("rung"))

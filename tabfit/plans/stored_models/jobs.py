@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.concurrency import side_by_side
-from tabfit.models import inspection
+from tabfit.models import inspection, what_if
 from tabfit.models.intervals import add_intervals
 from tabfit.models.reasons import main_reasons
 from tabfit.models.stored import load_model, load_models, predictions_by_model
@@ -50,7 +50,8 @@ def stored_model_error_by_trees(spark: SparkSession, data_dir: str) -> DataFrame
     """Each model's error on the labelled claims after every added tree, to see how many are worth keeping."""
     train, tree_nodes = read_tables(spark, data_dir, "claims_train", "tree_nodes")
     models = load_models(tree_nodes)
-    return union_all(inspection.error_by_trees(model, train, averaged=model.name == "forest") for model in models)
+    curves = [partial(inspection.error_by_trees, model, train, averaged=model.name == "forest") for model in models]
+    return union_all(side_by_side(spark, curves))
 
 
 def stored_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +63,11 @@ def stored_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the boosted model's error grows when one feature's values are shuffled among the claims."""
     train, tree_nodes = read_tables(spark, data_dir, "claims_train", "tree_nodes")
-    return inspection.permutation_importance(load_model(tree_nodes, "boosted"), train)
+    return what_if.permutation_importance(load_model(tree_nodes, "boosted"), train)
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's mean prediction moves as one measurement runs from 0 to 1."""
     test, tree_nodes = read_tables(spark, data_dir, "claims_test", "tree_nodes")
-    return union_all(inspection.partial_dependence(model, test) for model in load_models(tree_nodes))
+    curves = [partial(what_if.partial_dependence, model, test) for model in load_models(tree_nodes)]
+    return union_all(side_by_side(spark, curves))

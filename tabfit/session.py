@@ -2,30 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 S3A_FILE_SYSTEM = "org.apache.hadoop.fs.s3a.S3AFileSystem"
 
-# These change no result, but make code that is generated for dozens of columns several times faster.
-WIDE_TABLE_SETTINGS = {
-    # The JVM compiles no method longer than this, so Spark should split its code rather than exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Without their numbers, stages that do the same to different columns share one compiled class.
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-DEFAULTS = {
-    **WIDE_TABLE_SETTINGS,
+# Spark reads these only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The code generated for wide rows takes seconds to compile, so it is worth keeping between jobs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These change no result, but make code that is generated for dozens of columns several times faster.
+WIDE_TABLE_SETTINGS = {
+    # The JVM compiles no method longer than this, so Spark should split its code rather than exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without their numbers, stages that do the same to different columns share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+
+def build_session(app_name: str = "tabfit", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. ``settings`` win over all others, including those given to ``spark-submit``."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_missing(spark, WIDE_TABLE_SETTINGS)
+    return spark
+
+
+def set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session those of the settings that it has not set itself."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def object_store_settings(access_key: str | None = None, secret_key: str | None = None) -> dict[str, str]:
@@ -44,19 +54,3 @@ def object_store_settings(access_key: str | None = None, secret_key: str | None
         "spark.hadoop.fs.s3a.access.key": access_key,
         "spark.hadoop.fs.s3a.secret.key": secret_key,
     }
-
-
-def set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Give a running session those of the settings that it has not set itself."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
-def build_session(app_name: str = "tabfit", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; ``settings`` win over ``spark-submit --conf``, which wins over the defaults."""
-    conf = SparkConf().setAppName(app_name)
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()

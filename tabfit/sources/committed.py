@@ -78,7 +78,11 @@ class CommitLog:
 
 
 class CommittedTable(CommitLog):
-    """A table that is appended to or replaced."""
+    """A table that is appended to or replaced. With a declared ``schema`` it reads as empty until then."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         self.commit(rows.write.parquet, CHANGES, version)
@@ -87,6 +91,8 @@ class CommittedTable(CommitLog):
         self.commit(rows.write.parquet, SNAPSHOT, version)
 
     def read(self) -> DataFrame:
+        if self.schema:
+            return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in self.live_commits()))
         return self.spark.read.parquet(*(commit.folder for commit in self._require_commits()))
 
 

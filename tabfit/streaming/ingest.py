@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabfit import claims
 from tabfit.concurrency import side_by_side
 from tabfit.operators.deliveries import expected_header, sort_lines
 from tabfit.operators.frames import union_all
@@ -30,9 +31,9 @@ class DeliveryIngest(StreamJob):
         super().__init__(spark, folder)
         self.landing = landing
         self.files_per_batch = min(files_per_batch, FILES_PER_BATCH)
-        self.labelled = CommittedTable(spark, f"{folder}/labelled")
-        self.unlabelled = CommittedTable(spark, f"{folder}/unlabelled")
-        self.quarantine = CommittedTable(spark, f"{folder}/quarantine")
+        self.labelled = self._table("labelled", claims.LABELLED_SCHEMA.toDDL())
+        self.unlabelled = self._table("unlabelled", claims.UNLABELLED_SCHEMA.toDDL())
+        self.quarantine = self._table("quarantine", "reason string, line_text string")
 
     def writer(self) -> DataStreamWriter:
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch)
@@ -50,6 +51,9 @@ class DeliveryIngest(StreamJob):
         """All valid claims with their ``file_name``; ``loss`` is null for the unlabelled ones."""
         return union_all([self.labelled.read(), self.unlabelled.read()])
 
+    def _table(self, name: str, columns: str) -> CommittedTable:
+        return CommittedTable(self.spark, f"{self.folder}/{name}", f"file_name string, {columns}")
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("row_no", F.monotonically_increasing_id())) as numbered:
             tables = self.labelled, self.unlabelled, self.quarantine
