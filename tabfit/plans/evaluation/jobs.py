@@ -17,7 +17,7 @@ def _pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's five metrics, with R² and explained variance also the way round that older reports had them."""
+    """Each source's five metrics, and R² and explained variance also with loss and estimate swapped."""
     return estimates.source_metrics(_pairs(spark, data_dir))
 
 

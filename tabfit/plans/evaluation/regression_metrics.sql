@@ -1,4 +1,4 @@
--- Each source's regression metrics, both ways round.
+-- Each source's regression metrics, also with loss and estimate swapped.
 WITH pairs AS (
     SELECT source_name, id, e.loss AS p, t.loss AS y
     FROM loss_estimates e JOIN (SELECT DISTINCT id, loss FROM claims_train) t USING (id)

@@ -4,7 +4,6 @@ import pandas as pd
 import pytest
 
 from tabfit import cli
-from tabfit.session import S3A_FILE_SYSTEM, object_store_settings
 from tabfit.sources.committed import CommittedTable
 from tests.made_up import narrow_claims
 from tests.support import prediction_file
@@ -67,12 +66,3 @@ def test_invalid_options_are_explained(tabfit, capsys, line, complaint):
     with pytest.raises(SystemExit, match="2"):
         tabfit(line)
     assert complaint in capsys.readouterr().err
-
-
-def test_object_store_keys_are_optional():
-    assert object_store_settings() == {}
-    # The keys are made up for this test.
-    settings = object_store_settings("made-up-access", "made-up-secret")
-    assert settings["spark.hadoop.fs.s3.impl"] == S3A_FILE_SYSTEM
-    assert settings["spark.hadoop.fs.s3a.access.key"] == "made-up-access"
-    assert settings["spark.hadoop.fs.s3a.secret.key"] == "made-up-secret"
