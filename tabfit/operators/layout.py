@@ -1,7 +1,7 @@
 """A repeatable layout of rows over partitions.
 
 Tree learners draw their random numbers by partition and position. With this layout a seed gives the
-same model however the input was ordered or split, and after any task is retried.
+same model after any task is retried and, unless a claim is crowded, however the input was ordered or split.
 """
 
 from collections.abc import Callable

@@ -80,6 +80,17 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
     assert len(table.live_commits()) == 2
 
 
+def test_combined_rows_count_once_across_snapshots_and_repeated_versions(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], add_up, snapshot_every=2)
+    for version in (0, 1, 2, 2, 3, 3, 4):
+        table.upsert(spark.range(version + 1).withColumn("n", F.lit(1)), version)
+    assert sorted(table.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+    assert table.read_commit(3).count() == 4
+
+
 def test_scratch_space_and_checkpoints_lie_in_the_sessions_shared_folder(spark):
     root = files.absolute_path(spark, shared_root(spark))
     assert root.startswith(files.absolute_path(spark, spark.conf.get("spark.checkpoint.dir", root)))
