@@ -74,11 +74,13 @@ def write_odd_tables(folder: Path) -> None:
 
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table, such that a running stream never sees it half written."""
     directory = folder / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(_SCHEMAS[table]) if table in _SCHEMAS else None
-    pq.write_table(pa.Table.from_pylist(rows, schema), directory / f"part-{len(list(directory.iterdir()))}.parquet")
+    draft = directory / "_draft"
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    draft.rename(directory / f"part-{len(list(directory.iterdir()))}.parquet")
 
 
 def _claim(draw: Random, claim_id: int, dirt: float = 0.4) -> dict:

@@ -9,6 +9,7 @@ from tabfit.models.ensembles import Forest
 from tabfit.models.examples import prepare
 from tabfit.plans.feeds import jobs
 from tabfit.sources.tables import read_table, stream_table
+from tabfit.streaming.feed import DailyIntake
 from tabfit.streaming.repeats import first_arrivals
 from tabfit.streaming.scoring import FittedModelScoring, score_messages
 from tests.made_up import add_file, odd_rows
@@ -40,6 +41,22 @@ def test_a_job_goes_on_after_a_stop_with_nothing_lost_or_counted_twice(spark, tm
     assert_same_rows(getattr(jobs, name)(spark, str(data), str(output)), run_sql(STATEMENTS[name], str(data)))
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    add_file(tmp_path, "claim_feed", ROWS["claim_feed"][:50])
+    feed = stream_table(spark, str(tmp_path), "claim_feed", claims.FEED_SCHEMA, bytes_per_batch=1)
+    job = DailyIntake(feed, str(tmp_path / "output"))
+    query = job.start(every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, "claim_feed", ROWS["claim_feed"][50:100])
+        add_file(tmp_path, "claim_feed", ROWS["claim_feed"][100:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.last_version() == 2
+    assert_same_rows(job.result(), run_sql(STATEMENTS["stream_daily_intake"], str(tmp_path)))
+
+
 def test_a_flood_of_copies_does_not_reach_the_shuffle(spark, odd_tables, tmp_path):
     messages = first_arrivals(stream_table(spark, odd_tables, "claim_feed", claims.FEED_SCHEMA).select("message_id"))
     query = messages.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path))
