@@ -6,8 +6,9 @@ pass over the claims thus serves every fold and every penalty of a ridge regress
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -20,8 +21,10 @@ from tabfit.models.features import FeatureSpace
 from tabfit.models.tuning import Scores
 from tabfit.operators.array_sums import cross_products
 from tabfit.operators.frames import small_frame
+from tabfit.sources import files
 
 DEFAULT_PENALTY = 0.01
+_FILE_NAME = "linear.json"
 _MAX_NEWTON_STEPS = 100
 # Newton's method squares its error at each step, so a last step this small leaves about 1e-10.
 _FINAL_STEP = 1e-5
@@ -86,6 +89,21 @@ class LinearModel(Model):
         total = F.aggregate(amounts, F.lit(float(self.coefficients[0])), lambda so_far, added: so_far + added)
         return examples.withColumn(output, F.exp(total) if self.log_link else total)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a new folder with one small file."""
+        files.require_absent(spark, folder)
+        files.write_text(spark, f"{folder}/{_FILE_NAME}", json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def is_saved_in(cls, spark: SparkSession, folder: str) -> bool:
+        return files.exists(spark, f"{folder}/{_FILE_NAME}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
+        saved = json.loads(files.read_text(spark, f"{folder}/{_FILE_NAME}"))
+        coefficients = None if saved["coefficients"] is None else np.array(saved["coefficients"])
+        return cls(FeatureSpace(**saved["space"]), coefficients, saved["log_link"])
+
 
 def _moments(terms: Terms, examples: DataFrame, label: Column, part: Column | None = None) -> dict[int, np.ndarray]:
     """Each part's cross products of the terms and, in the last row and column, the label; none without rows."""

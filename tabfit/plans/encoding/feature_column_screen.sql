@@ -4,8 +4,9 @@ WITH claims AS (
 ),
 sizes AS (
     SELECT column_name, count(DISTINCT code) AS n_codes
-    FROM claims UNPIVOT INCLUDE NULLS (code FOR column_name IN (COLUMNS('^cat')))
-    GROUP BY column_name
+    FROM (DESCRIBE claims_train)
+    LEFT JOIN (FROM claims UNPIVOT (code FOR column_name IN (COLUMNS('^cat')))) USING (column_name)
+    WHERE column_name LIKE 'cat%' GROUP BY column_name
 ),
 screened AS (
     SELECT column_name, place, n_codes,

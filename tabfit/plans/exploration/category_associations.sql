@@ -12,7 +12,9 @@ crossed AS (
            sum(count(*)) OVER (PARTITION BY a.place, b.place, b.code_no) AS n_b
     FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.place < b.place
     GROUP BY a.place, b.place, a.code_no, b.code_no
-)
-SELECT 'cat' || a AS column_a, 'cat' || b AS column_b, count(*) AS n_combinations,
+),
+wanted AS (SELECT range AS place FROM range(1, 117) WHERE range NOT IN (109, 110, 112, 113, 116))
+SELECT 'cat' || a AS column_a, 'cat' || b AS column_b, count(n) AS n_combinations,
        sqrt(greatest(sum(n * n / (n_a * n_b)) - 1, 0) / nullif(least(max(code_a), max(code_b)) - 1, 0)) AS cramers_v
-FROM crossed GROUP BY a, b
+FROM (SELECT x.place AS a, y.place AS b FROM wanted x JOIN wanted y ON x.place < y.place)
+LEFT JOIN crossed USING (a, b) GROUP BY a, b

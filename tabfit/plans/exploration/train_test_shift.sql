@@ -16,6 +16,6 @@ gaps AS (
              - if(column_name LIKE 'cat%', b, sum(b) OVER below) / nullif(sum(b) OVER whole, 0)) AS gap
     FROM counts WINDOW whole AS (PARTITION BY column_name), below AS (PARTITION BY column_name ORDER BY value)
 )
-SELECT column_name, sum(a)::BIGINT AS n_train, sum(b)::BIGINT AS n_test,
+SELECT column_name, coalesce(sum(a), 0)::BIGINT AS n_train, coalesce(sum(b), 0)::BIGINT AS n_test,
        if(column_name LIKE 'cat%', sum(gap) / 2, max(gap)) AS distance
-FROM gaps GROUP BY column_name
+FROM (DESCRIBE claims_test) LEFT JOIN gaps USING (column_name) WHERE column_name != 'id' GROUP BY column_name

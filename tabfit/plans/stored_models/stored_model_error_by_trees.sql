@@ -22,5 +22,6 @@ staged AS (
     FROM walk JOIN tree_nodes USING (model_name, tree_no, node_no) WHERE kind = 'leaf'
     WINDOW so_far AS (PARTITION BY row_no, model_name ORDER BY tree_no)
 )
-SELECT model_name, tree_no AS n_trees, count(*) AS n_rows, sqrt(avg((loss - p) ^ 2)) AS rmse, avg(abs(loss - p)) AS mae
-FROM staged JOIN claims USING (row_no) GROUP BY model_name, tree_no
+SELECT model_name, tree_no AS n_trees, count(p) AS n_rows, sqrt(avg((loss - p) ^ 2)) AS rmse, avg(abs(loss - p)) AS mae
+FROM (SELECT DISTINCT model_name, tree_no FROM tree_nodes)
+LEFT JOIN staged USING (model_name, tree_no) LEFT JOIN claims USING (row_no) GROUP BY model_name, tree_no

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfit import claims
+from tabfit import claims, plans
 from tabfit.plans.catalog import ready_made_jobs
 
 TABLES = (
@@ -27,6 +27,7 @@ TABLES = (
     "tree_nodes",
 )
 FEATURES = claims.features(claims.LABELLED_SCHEMA.names)
+STATEMENTS = {path.stem: path.read_text("utf-8") for path in sorted(Path(plans.__file__).parent.glob("*/*.sql"))}
 
 
 def sample_tables(scale: str) -> str:

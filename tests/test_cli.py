@@ -19,7 +19,12 @@ def tabfit(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "command", ["forest --num-trees 2,3 --max-depth 2 --max-bins 8", "boosted --max-iter 2,3 --max-depth 1"]
+    "command",
+    [
+        "forest --max-depth 2 --max-bins 8 --num-trees 2,3",
+        "boosted --max-depth 1 --max-iter 2,3",
+        "linear --penalties 0.1,0.5",
+    ],
 )
 def test_train_then_score_from_the_saved_model(tabfit, tmp_path, command):
     paths = "--train @/train.csv --test @/test.csv --output @/first --save-model @/model --save-report @/report.txt"
@@ -28,7 +33,7 @@ def test_train_then_score_from_the_saved_model(tabfit, tmp_path, command):
     first, second = (prediction_file(tmp_path / name).set_index("id").loss.to_dict() for name in ("first", "second"))
     assert len(first) == 50
     assert first == second
-    assert "2,3" in (tmp_path / "report.txt").read_text()
+    assert command.split()[-1] in (tmp_path / "report.txt").read_text()
 
 
 def test_linear_regression_on_samples(tabfit, tmp_path):

@@ -1,15 +1,11 @@
 """Every job with a SQL statement beside it returns what DuckDB computes from that statement."""
 
-from pathlib import Path
-
 import pytest
 
-from tabfit import plans
 from tabfit.operators.lookup import BROADCAST_BYTES_SETTING
 from tabfit.operators.running import WINDOW_ROWS_SETTING
-from tests.support import assert_same_rows, run_jobs, run_sql, sample_tables, settings
+from tests.support import STATEMENTS, assert_same_rows, run_jobs, run_sql, sample_tables, settings
 
-STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(plans.__file__).parent.glob("*/*.sql"))}
 # With these settings, these jobs take the paths that are meant for billions of rows.
 AS_IF_HUGE = {WINDOW_ROWS_SETTING: 30, BROADCAST_BYTES_SETTING: 400, "spark.sql.autoBroadcastJoinThreshold": -1}
 SIZE_AWARE_JOBS = (

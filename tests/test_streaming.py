@@ -13,10 +13,9 @@ from tabfit.streaming.feed import DailyIntake
 from tabfit.streaming.repeats import first_arrivals
 from tabfit.streaming.scoring import FittedModelScoring, score_messages
 from tests.made_up import add_file, odd_rows
-from tests.support import FEATURES, assert_same_rows, complete_claims, load_rows, run_sql
+from tests.support import FEATURES, STATEMENTS, assert_same_rows, complete_claims, load_rows, run_sql
 
 ROWS = odd_rows()
-STATEMENTS = {path.stem: path.read_text() for path in sorted(Path(jobs.__file__).parent.glob("*.sql"))}
 
 
 def stop_before_saving_the_position(folder: Path) -> None:
@@ -26,7 +25,7 @@ def stop_before_saving_the_position(folder: Path) -> None:
         path.unlink()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if hasattr(jobs, name)])
 def test_a_job_goes_on_after_a_stop_with_nothing_lost_or_counted_twice(spark, tmp_path, name):
     data, output = tmp_path / "data", tmp_path / "output"
     for table in ("claims_train", "tree_nodes"):
