@@ -1,4 +1,4 @@
-"""Look up the codes of several columns in a table that may be of any size, from rows of any skew."""
+"""Join rows of any skew to a side that may be of any size, broadcasting only what has been measured."""
 
 from collections.abc import Mapping
 
@@ -9,13 +9,23 @@ from tabfit.functions import sql_text
 from tabfit.operators.frames import matching, union_all
 from tabfit.sources.scratch import written
 
-# The session setting for the most bytes that one column's entries may broadcast, and its default.
+# The session setting for the most bytes that one join may broadcast, and its default.
 BROADCAST_BYTES_SETTING = "spark.tabfit.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
 _ENTRY_OVERHEAD_BYTES = 32
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a narrow frame, and have it broadcast if it fits the budget and shuffled if not.
+
+    Left to itself, Spark sizes a few columns of a wide table by their share of its width, far below the truth.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ENTRY_OVERHEAD_BYTES
+    n_bytes = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return keys.hint("broadcast" if n_bytes <= _budget(keys) else "merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, outputs: Mapping[str, str], entry_bytes: int = 8) -> DataFrame:
     """For each column in ``outputs``, add the entry of the row's code under the name it maps to.
 
@@ -27,10 +37,9 @@ def look_up(rows: DataFrame, table: DataFrame, outputs: Mapping[str, str], entry
     by construction and include every hot one, with or without an entry. Only rows with a rarer
     code are then shuffled.
     """
-    budget = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     code_type = table.schema["code"].dataType
     code_bytes = F.coalesce(F.octet_length("code"), F.lit(0)) if code_type.typeName() == "string" else F.lit(8)
-    budget_share = (code_bytes + entry_bytes + _ENTRY_OVERHEAD_BYTES) / budget
+    budget_share = (code_bytes + entry_bytes + _ENTRY_OVERHEAD_BYTES) / _budget(rows)
     measured = table.where(F.col("column_name").isin(*outputs)).groupBy("column_name").agg(F.sum(budget_share))
     oversized = sorted(column for column, share in measured.collect() if share > 1)
 
@@ -61,6 +70,10 @@ def look_up(rows: DataFrame, table: DataFrame, outputs: Mapping[str, str], entry
     return union_all([found.where(all_common), pending]).withColumns(merged).select(*rows.columns, *outputs.values())
 
 
+def _budget(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
 def _entries(table: DataFrame, column: str) -> DataFrame:
     return table.where(F.col("column_name") == column).select(F.col("code").alias("_code"), "entry")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.operators.frames import latest_per_key, matching, union_all
+from tabfit.operators.lookup import broadcast_if_small
 from tabfit.sources import files
 
 SNAPSHOT = "snapshot"
@@ -129,7 +130,7 @@ class KeyedTable(CommitLog):
         if not later:
             return snapshot
         changes = [self.spark.read.schema(snapshot.schema).parquet(commit.folder) for commit in later]
-        keys = union_all(changes).select(*self.key).distinct()
+        keys = broadcast_if_small(union_all(changes).select(*self.key))
         is_changed = matching(snapshot, keys, self.key)
         if self.combine:
             changes.insert(0, snapshot.join(keys, is_changed, "left_semi"))

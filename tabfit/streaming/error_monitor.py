@@ -9,6 +9,7 @@ from tabfit.functions.utc import utc_day
 from tabfit.functions.values import is_finite
 from tabfit.models.stored import StoredModel, predictions_by_model
 from tabfit.operators.frames import drop_copies, union_all
+from tabfit.operators.lookup import broadcast_if_small
 from tabfit.operators.running import running_maxima
 from tabfit.sources.committed import CommittedTable, KeyedTable
 from tabfit.sources.scratch import checkpointed
@@ -74,7 +75,7 @@ class ErrorMonitor(StreamJob):
         if batch_id > 0:
             # Behind a checkpoint the ids get a shuffle of their own, which lets Spark split a crowded claim.
             mentioned = checkpointed(self.events.read_commit(batch_id).select("id").distinct())
-            events = events.join(mentioned, "id", "left_semi")
+            events = events.join(broadcast_if_small(mentioned), "id", "left_semi")
         self.matches.upsert(match_settlements(events), batch_id)
         # There is at most one row per calendar day.
         days = F.broadcast(self.matches.read_commit(batch_id).select("settled_day").distinct())

@@ -13,6 +13,7 @@ SIZE_AWARE_JOBS = (
     "index_new_claims",
     "target_encode_wide_categories",
     "csv_schema_inference",
+    "training_table_merge",
     "median_baseline_job",
     "calibration_by_decile",
     "best_split_per_feature",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabfit.operators import array_sums
 from tabfit.operators.estimates import pair_with_losses
 from tabfit.operators.frames import drop_copies
-from tabfit.operators.lookup import BROADCAST_BYTES_SETTING, look_up
+from tabfit.operators.lookup import BROADCAST_BYTES_SETTING, broadcast_if_small, look_up
 from tabfit.operators.running import WINDOW_ROWS_SETTING, running_sums
 from tabfit.plans.catalog import ready_made_jobs
 from tests.support import assert_same_rows, final_plan, settings
@@ -50,6 +50,12 @@ def test_a_lookup_too_large_to_broadcast_piles_up_no_hot_code(spark):
         assert largest_partition(found) < 1_000
 
 
+@pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_keys_are_broadcast_only_within_the_budget(spark, n_keys, join):
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1_000}):
+        assert join in final_plan(spark.range(500).join(broadcast_if_small(spark.range(n_keys)), "id", "left_anti"))
+
+
 def test_the_estimates_of_a_crowded_claim_are_joined_by_several_tasks(spark):
     estimates = spark.range(0, 30_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 7, id) AS id", "'one' AS source_name", "sqrt(id) AS loss"
