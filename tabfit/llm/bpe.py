@@ -8,12 +8,12 @@ off, that is the merge rule of a rank file. The model is therefore written out,
 import base64
 import os
 import struct
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ _CHARACTER_OF_BYTE = (np.arange(256) + 0x100 * ~_VISIBLE).astype("<u2")
 # No token holds this character, so pre-tokens with it between them can be encoded in one call.
 _SEPARATOR = 0x200
 _PRE_TOKENS_PER_CALL = 16
+_MEMO_BYTES = 12 * 2**20
 
 
 class BytePairCodec:
@@ -42,7 +43,7 @@ class BytePairCodec:
             raise ValueError("a vocabulary must hold every single byte, and no empty or repeated token")
         self.tokens = pa.array(tokens, pa.large_binary())
         self.model = sentencepiece_model(tokens)
-        self._processor = None
+        self._processor = self._pre_token_ids = self._word_ids = None
 
     @classmethod
     def from_ranks(cls, path: str | None = None) -> "BytePairCodec":
@@ -55,34 +56,55 @@ class BytePairCodec:
         return cls([tokens[rank] for rank in range(len(tokens))])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct word is split once, and each distinct pre-token merged once."""
-        words, text_bounds = _cut_into_words(texts)
-        words = words.dictionary_encode()
-        found = map(PRE_TOKEN.findall, words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-        split = pa.array(found, pa.list_(pa.large_binary()), size=len(words.dictionary))
-        pre_tokens = split.flatten().dictionary_encode()
-        word_ids = _joined(self._merge(pre_tokens.dictionary).take(pre_tokens.indices), split.offsets.to_numpy())
-        return _joined(word_ids.take(words.indices), text_bounds)
+        """The ids of each text. A word is split, and a pre-token merged, only if it was not seen lately."""
+        if self._word_ids is None:
+            self._processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+            # A pre-token that is itself a token stands for it, even if no order of merges leads there.
+            ranks = np.arange(len(self.tokens) + 1, dtype=np.int32)
+            own_ids = list_array(ranks[:-1], ranks)
+            self._pre_token_ids = _Memo(self._merge, self.tokens, own_ids)
+            self._word_ids = _Memo(self._split, self.tokens[:0], own_ids[:0])
+        data, offsets = byte_view(texts)
+        begins = _sure_beginnings(data, offsets)
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        return _joined(self._word_ids(binary_array(data, cuts)), np.searchsorted(cuts, offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids. A null list or id gives none, and an unknown id is an error."""
         data, token_bounds = byte_view(self.tokens.take(ids.flatten()))
         return binary_array(data, token_bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
+    def _split(self, words: pa.Array) -> pa.ListArray:
+        # Words that cannot affect each other are matched as one string, which is much faster.
+        data, offsets = byte_view(words)
+        runs = binary_array(data, offsets[~_sure_beginnings(data, offsets)[offsets]]).cast(pa.large_string())
+        pre_tokens = pa.array(list(chain.from_iterable(map(PRE_TOKEN.findall, runs.to_pylist()))), pa.large_binary())
+        return _joined(self._pre_token_ids(pre_tokens), np.searchsorted(byte_view(pre_tokens)[1], offsets))
+
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
-        if self._processor is None:
-            self._processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        # A pre-token that is itself a token stands for it, even if no order of merges leads there.
-        whole = pc.index_in(pre_tokens, self.tokens).fill_null(-1).to_numpy()
-        data, offsets = byte_view(pre_tokens.filter(whole < 0))
+        data, offsets = byte_view(pre_tokens)
         mapped = np.insert(_CHARACTER_OF_BYTE[data], offsets[1:], _SEPARATOR).tobytes().decode("utf-16-le")
         cuts = [*(offsets + np.arange(len(offsets)))[::_PRE_TOKENS_PER_CALL].tolist(), len(mapped)]
         encoded = self._processor.encode([mapped[start:end] for start, end in pairwise(cuts)], num_threads=1)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         ends = np.flatnonzero(ids == len(self.tokens))
-        merged = list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        both = pa.concat_arrays([list_array(whole, np.arange(len(whole) + 1)), merged])
-        return both.take(np.where(whole < 0, len(whole) + np.cumsum(whole < 0) - 1, np.arange(len(whole))))
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+class _Memo:
+    """A function from strings to lists of ids that remembers its results, starting from the given ones."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], strings: pa.Array, ids: pa.ListArray):
+        self.compute = compute
+        self.initial = self.known = strings, ids
+
+    def __call__(self, strings: pa.Array) -> pa.ListArray:
+        known, known_ids = self.known
+        numbered = pa.concat_arrays([known, strings]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self.compute(numbered.dictionary[len(known) :])])
+        self.known = (numbered.dictionary, ids) if numbered.dictionary.nbytes <= _MEMO_BYTES else self.initial
+        return ids.take(numbered.indices[len(known) :])
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -136,20 +158,14 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that touches a visible ASCII character, where a pre-token always begins.
-
-    Returns the pieces, and the offsets that bound each text among them.
-    """
-    data, offsets = byte_view(texts)
+def _sure_beginnings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each space that touches a visible ASCII character, since a pre-token always begins there."""
     begins = np.zeros(len(data) + 1, bool)
     visible = (data > 0x20) & (data < 0x7F)
     begins[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
     # What follows a text's last byte belongs to another text.
     begins[offsets - 1] = False
-    begins[offsets] = True
-    cuts = np.flatnonzero(begins)
-    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+    return begins
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
