@@ -31,9 +31,9 @@ def sorted_suffixes(data: np.ndarray, starts: np.ndarray, bucket_size: int = BUC
     ranks = _sample_ranks(prefixes)
     leads = windows(data, ">u8")[starts].astype(np.uint64)
     splitters = np.unique(np.sort(leads)[bucket_size::bucket_size])
-    bucket_of = np.searchsorted(splitters, leads, side="right")
-    for bucket in np.flatnonzero(np.bincount(bucket_of)):
-        order, heads = _by_prefix(prefixes, starts[bucket_of == bucket])
+    bucket_of = np.searchsorted(splitters, leads, side="right").astype(np.min_scalar_type(len(splitters)))
+    for bucket in np.flatnonzero(np.bincount(bucket_of)).tolist():
+        order, heads = _by_prefix(prefixes, starts[np.flatnonzero(bucket_of == bucket)])
         # A quicksort of all ties at once: each pass parts every run of tied suffixes around its middle one.
         while len(tied := _tied(heads)):
             suffixes, bounds = order[tied], run_bounds(np.cumsum(heads[tied]))
@@ -66,7 +66,7 @@ def _by_prefix(prefixes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     """The starts sorted by their first ``PERIOD`` bytes, and whether each differs there from the one before."""
     keys = prefixes[starts]
     order = np.argsort(keys)
-    return starts[order], run_heads(keys[order])
+    return starts[order], run_heads(keys.take(order))
 
 
 def _tied(heads: np.ndarray) -> np.ndarray:
