@@ -34,8 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    # The paths cross from the JVM as one text, rather than by several calls each.
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    names = map(posixpath.basename, jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0\0").split("\0\0"))
+    return sorted(name for name in names if name and not name.startswith((".", "_")))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -61,6 +69,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+class OwnPaths:
+    """Hands out paths that are new, and can remove those again, but nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        require_absent(self.spark, path)
+        self._paths.add(path)
+        return path
+
+    def remove_if_own(self, path: str) -> None:
+        if path in self._paths:
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name in ``parent``. That folder, only, is removed when Spark exits."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
