@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.steps import join_hot, stored
+from tabfit.llm.steps import join_hot
+from tabfit.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,20 +15,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     (Liu and Tarjan, "Simple concurrent connected components algorithms", 2022). The links never grow
     in number, no task gathers a node's neighbours, and every pass is stored.
     """
-    ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour"))
-    edges = stored(ordered.where(F.col("node") != F.col("neighbour")).distinct())
+    edges = stored(_downwards(links))
     while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
         beyond = parents.select(F.col("node").alias("neighbour"), F.col("parent").alias("beyond"))
         both = join_hot(join_hot(edges, parents, "node"), beyond, "neighbour", "left")
         near = F.when(F.col("neighbour") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        far = F.coalesce("beyond", "neighbour")
-        moved = both.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("neighbour"))
-        edges = stored(moved.distinct())
+        edges = stored(_downwards(both.select(near.alias("a"), F.coalesce("beyond", "neighbour").alias("b"))))
     return edges.withColumnRenamed("neighbour", "component")
 
 
+def _downwards(links: DataFrame) -> DataFrame:
+    """Each link once, from its greater ``node`` to its smaller ``neighbour``."""
+    return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has a second link."""
     ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, is_greater)")
-    return ends.groupBy("node").agg((F.max("is_greater") & (F.count("*") > 1)).alias("inner")).where("`inner`").isEmpty()
+    degrees = ends.groupBy("node").agg(F.max("is_greater").alias("has_smaller"), F.count("*").alias("degree"))
+    return degrees.where("has_smaller AND degree > 1").isEmpty()

@@ -114,7 +114,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     counts = F.array(F.size("turns"), F.length("loss_text"), F.length("formatted"))
     texts = parts.select("conv_id", "part", F.concat_ws("", lines).alias("turns"), "loss_text", counts.alias("counts"))
     ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = """
+        conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
+    """
     return map_batches(ordered, _digest_parts, schema)
 
 

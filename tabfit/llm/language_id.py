@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
-from tabfit.llm.steps import Batches, map_batches, per_batch, stored, text_or_empty, with_fields
+from tabfit.llm.steps import Batches, map_batches, per_batch, text_or_empty, with_fields
+from tabfit.llm.storage import stored
 from tabfit.operators.frames import collect_bounded
 
 UNDETERMINED = "und"
@@ -84,7 +85,8 @@ class LanguageModel:
         every = longest.withColumn("gram", F.explode(F.array(*suffixes)))
         counts = stored(every.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
-        names = sorted(row.lang for row in collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+        languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
+        names = sorted(row.lang for row in languages)
         # Cutting at a count keeps every suffix of a kept string, since that is at least as common.
         as_common = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
         levels = counts.groupBy("lang", "n").count().withColumn("size", as_common)
@@ -92,7 +94,8 @@ class LanguageModel:
         kept = counts.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor")).drop("floor")
         table = kept.toArrow().sort_by("gram")
         parts = {name: table.filter(pc.field("lang") == name) for name in names}
-        return cls(order, {name: (part["gram"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items() if part})
+        learned = {name: (part["gram"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items() if part}
+        return cls(order, learned)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its posterior probability ``score`` under equal priors, and its ``bits_per_byte``.

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
 from tabfit.llm.linking import TILE_ITEMS, linked_groups
-from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, stored, text_or_empty
-from tabfit.llm.steps import with_findings
+from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, text_or_empty, with_findings
+from tabfit.llm.storage import stored, stored_result
 
 SHINGLE_BYTES = 4
 
@@ -31,6 +31,8 @@ _FOLDED = bytes(b if b >= 0x80 or b in _KEPT_ASCII else 0x30 if chr(b).isdigit()
 _MAX_SCREENED = 1_024
 # A byte can count this many votes.
 _VOTES_AT_ONCE = 255
+# Lines longer than this are first aligned piece by piece, between landmarks of this many characters.
+_PIECE_CHARS, _LANDMARK_CHARS = 2_048, 24
 
 
 @dataclass(frozen=True)
@@ -61,13 +63,14 @@ class FuzzyLines:
         ``removed_lines`` is replaced.
         """
         docs = one_per_id(docs)
-        repeats = self._find(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+        repeats = stored_result(docs.sparkSession, partial(self._repeats, docs))
+        by_document = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
 
         def remaining(lines: Column) -> Column:
             numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
             return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
-        found = with_findings(docs, stored(repeats), "removed_lines")
+        found = with_findings(docs, stored(by_document), "removed_lines")
         return found.withColumn("text", let(F.split("text", "\n"), remaining))
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -77,9 +80,9 @@ class FuzzyLines:
         number stays. Lines without a letter or digit all stay, as do those of a row without an id.
         A null text has no lines, and rows that share an id count as the one with the greatest text.
         """
-        return self._find(one_per_id(docs.select("doc_id", "text")))
+        return stored_result(docs.sparkSession, partial(self._repeats, one_per_id(docs.select("doc_id", "text"))))
 
-    def _find(self, docs: DataFrame) -> DataFrame:
+    def _repeats(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna(subset="doc_id")
         lines = stored(map_batches(texts, _line_rows, "doc_id long, line_no int, node long, simhash long, size int"))
         place = F.struct("doc_id", "line_no")
@@ -160,13 +163,18 @@ def block_masks(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by Myers' bit-parallel method on what differs."""
+    """Whether the Levenshtein distance is at most ``limit``. Cheap bounds mostly spare long lines the exact one."""
+    if abs(len(first) - len(second)) > limit:
+        return False
+    return _piecewise_distance(first, second) <= limit or edit_distance(first, second) <= limit
+
+
+def edit_distance(first: str, second: str) -> int:
+    """The Levenshtein distance, by Myers' bit-parallel method on what lies between the common start and end."""
     a, b = sorted((np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (first, second)), key=len)
     for _ in ("start", "end"):
         shared = int(np.append(a != b[: len(a)], True).argmax())
         a, b = a[shared:][::-1], b[shared:][::-1]
-    if len(b) <= limit or len(b) - len(a) > limit:
-        return len(b) <= limit
     places = {code: int.from_bytes(np.packbits(b == code, bitorder="little"), "little") for code in set(a.tolist())}
     # The bits tell where the current column of the distance table rises and falls.
     every = 2 ** len(b) - 1
@@ -176,7 +184,19 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         diagonal = ((equal & rises) + rises ^ rises) | equal
         grew, shrank = (falls | every ^ (diagonal | rises)) << 1 | 1, (rises & diagonal) << 1
         rises, falls = (shrank | every ^ (diagonal | grew)) & every, grew & diagonal & every
-    return len(a) + rises.bit_count() - falls.bit_count() <= limit
+    return len(a) + rises.bit_count() - falls.bit_count()
+
+
+def _piecewise_distance(first: str, second: str) -> int:
+    """An upper bound on the distance, from cutting both lines at a landmark near the middle of the first."""
+    if len(first) > _PIECE_CHARS:
+        for cut in range(len(first) // 2, len(first) // 2 + _PIECE_CHARS // 4, _LANDMARK_CHARS):
+            nearby = max(cut * len(second) // len(first) - _PIECE_CHARS // 2, 0)
+            found = second.find(first[cut : cut + _LANDMARK_CHARS], nearby)
+            if found >= 0:
+                pieces = (first[:cut], second[:found]), (first[cut:], second[found:])
+                return sum(_piecewise_distance(*piece) for piece in pieces)
+    return edit_distance(first, second)
 
 
 def _bit_counts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.arrays import run_bounds, whole_groups
 from tabfit.llm.components import connected_components
-from tabfit.llm.steps import Batches, join_hot, map_batches, stored
+from tabfit.llm.steps import Batches, join_hot, map_batches
+from tabfit.llm.storage import stored
 
 # A tile holds about this many items at most, and fewer if they would exceed this many bytes.
 TILE_ITEMS = 512

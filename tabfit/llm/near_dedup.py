@@ -7,6 +7,7 @@ reaches the threshold is negligible (Satuluri and Parthasarathy, "Bayesian local
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.arrays import mix, run_heads
 from tabfit.llm.linking import TILE_ITEMS, linked_groups
-from tabfit.llm.steps import Batches, join_hot, map_batches, one_per_id, stored
+from tabfit.llm.steps import Batches, join_hot, map_batches, one_per_id
+from tabfit.llm.storage import stored, stored_result
 
 HASHES_PER_BATCH = 32
 
@@ -56,34 +58,17 @@ class NearDuplicates:
         share an id count as the one with the greatest text. Other columns are ignored.
         """
         texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
-        sketches = stored(map_batches(texts, partial(_sketch_rows, settings=self), _SKETCH_SCHEMA))
-        # Documents with the same set, however many, go on as their least id.
-        comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        copies = sketches.where(comparable).groupBy("set_high", "set_low", "signature")
-        sets = stored(copies.agg(F.min("doc_id").alias("node"), F.max("size").alias("size")))
-
-        def details_of(nodes: DataFrame) -> DataFrame:
-            signed = nodes.join(sets.select("node", "signature"), "node")
-            return signed.join(texts.withColumnRenamed("doc_id", "node"), "node")
-
-        n_bands, n_rows = self.banding()
-        bands = [F.xxhash64(F.lit(b), F.substring("signature", 2 * n_rows * b + 1, 2 * n_rows)) for b in range(n_bands)]
-        members = sets.select(F.explode(F.array(*bands)).alias("bucket"), "node", "size")
-        judge = partial(ShingleJudge, settings=self, banding=(n_bands, n_rows), least_matches=self.least_matches())
-        components = linked_groups(members, details_of, judge, self.tile_items)
-
-        classes = sets.join(components, "node", "left").select(
-            "set_high", F.struct(F.col("set_low"), F.coalesce("component", "node")).alias("entry")
-        )
-        by_half = classes.groupBy("set_high").agg(F.map_from_entries(F.collect_list("entry")).alias("classes"))
-        component = F.when(comparable, F.col("classes")[F.col("set_low")]).otherwise(F.col("doc_id"))
-        return join_hot(sketches, by_half, "set_high", "left").select(
-            "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
-        )
+        return stored_result(docs.sparkSession, partial(self._groups, texts))
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """The documents that :meth:`find` keeps, with all their columns."""
-        return join_hot(one_per_id(docs), self.find(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+        dropped = self.find(docs).where(~F.col("kept")).select("doc_id")
+        return join_hot(one_per_id(docs), dropped, "doc_id", "left_anti")
+
+    def sketcher(self) -> Callable[[Batches], Batches]:
+        """What a task applies to batches of ``doc_id`` and binary ``text`` to get their signatures."""
+        multipliers = np.random.default_rng(self.seed).integers(2**32, size=self.n_hashes, dtype=np.uint32) | 1
+        return partial(_sketch_rows, width=self.shingle_words, multipliers=multipliers)
 
     def banding(self) -> tuple[int, int]:
         """The number of bands and their length: the longest, and then the fewest, that keep the miss probability."""
@@ -108,12 +93,38 @@ class NearDuplicates:
             least.append(int(np.searchsorted(above, negligible)) - 1)
         return least
 
+    def _groups(self, texts: DataFrame) -> DataFrame:
+        sketches = stored(map_batches(texts, self.sketcher(), _SKETCH_SCHEMA))
+        # Documents with the same set, however many, go on as their least id.
+        comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+        copies = sketches.where(comparable).groupBy("set_high", "set_low", "signature")
+        sets = stored(copies.agg(F.min("doc_id").alias("node"), F.max("size").alias("size")))
+
+        def details_of(nodes: DataFrame) -> DataFrame:
+            signed = nodes.join(sets.select("node", "signature"), "node")
+            return signed.join(texts.withColumnRenamed("doc_id", "node"), "node")
+
+        n_bands, n_rows = self.banding()
+        band = F.explode(F.lit(list(range(n_bands))))
+        bucket = F.xxhash64("band", F.substring("signature", 2 * n_rows * F.col("band") + 1, 2 * n_rows))
+        members = sets.withColumn("band", band).select(bucket.alias("bucket"), "node", "size")
+        judge = partial(ShingleJudge, self.shingle_words, self.min_percent, (n_bands, n_rows), self.least_matches())
+        components = linked_groups(members, details_of, judge, self.tile_items)
+
+        classes = sets.select("set_high", "set_low", "node").join(components, "node", "left")
+        component = F.when(comparable, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
+        return join_hot(sketches, classes, ["set_high", "set_low"], "left").select(
+            "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        )
+
 
 class ShingleJudge:
     """Tests the pairs of one tile, whose rows have a ``signature`` and a ``text``."""
 
-    def __init__(self, tile: pa.RecordBatch, settings: NearDuplicates, banding: tuple[int, int], least_matches: list[int]):
-        self.settings, self.banding, self.least_matches = settings, banding, least_matches
+    def __init__(
+        self, width: int, min_percent: int, banding: tuple[int, int], least_matches: list[int], tile: pa.RecordBatch
+    ):
+        self.width, self.min_percent, self.banding, self.least_matches = width, min_percent, banding, least_matches
         self.signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), "<u2").reshape(len(tile), -1)
         self.texts = tile["text"]
         self.numbers: dict[bytes, int] = {}
@@ -135,13 +146,13 @@ class ShingleJudge:
     def confirm(self, row: int, other: int) -> bool:
         (first, n_first), (second, n_second) = self._shingle_set(row), self._shingle_set(other)
         shared = (first & second).bit_count()
-        return 100 * shared >= self.settings.min_percent * (n_first + n_second - shared)
+        return 100 * shared >= self.min_percent * (n_first + n_second - shared)
 
     def _shingle_set(self, row: int) -> tuple[int, int]:
         """A number with one bit for each of the text's shingles, and how many they are."""
         if row not in self.sets:
             words = self.texts[row].as_py().lower().split()
-            shifted = (words[shift:] for shift in range(min(self.settings.shingle_words, len(words))))
+            shifted = (words[shift:] for shift in range(min(self.width, len(words))))
             shingles = map(b" ".join, zip(*shifted, strict=False))
             numbers = [self.numbers.setdefault(shingle, len(self.numbers)) for shingle in shingles]
             present = np.zeros(len(self.numbers), bool)
@@ -151,12 +162,11 @@ class ShingleJudge:
         return self.sets[row]
 
 
-def _sketch_rows(batches: Batches, settings: NearDuplicates) -> Batches:
+def _sketch_rows(batches: Batches, width: int, multipliers: np.ndarray) -> Batches:
     """Each text's number of shingles, a 128-bit fingerprint of their set, and its signature."""
-    multipliers = np.random.default_rng(settings.seed).integers(2**32, size=settings.n_hashes, dtype=np.uint32) | 1
     for batch in batches:
         texts = batch["text"].fill_null(b"").to_pylist()
-        sets = [_shingle_hashes(text, settings.shingle_words) for text in texts]
+        sets = [_shingle_hashes(text, width) for text in texts]
         high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2).T
         yield pa.record_batch(
             {

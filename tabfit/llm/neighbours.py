@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.arrays import list_array
 from tabfit.llm.projection_forest import ProjectionForest
-from tabfit.llm.steps import Batches, bounded_sample, map_batches, one_per_id, per_batch, stored
+from tabfit.llm.steps import Batches, bounded_sample, map_batches, one_per_id, per_batch
+from tabfit.llm.storage import stored
 from tabfit.operators.frames import small_frame, top_per_group
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -49,7 +50,8 @@ class NeighbourSearch:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.k, self.n_trees, self.sample_size, self.trial_queries, self.cell_rows) < 1 or not 0 < self.recall <= 1:
+        counts = self.k, self.n_trees, self.sample_size, self.trial_queries, self.cell_rows
+        if min(counts) < 1 or not 0 < self.recall <= 1:
             raise ValueError("all counts must be positive, and recall above 0 and at most 1")
 
     def find(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ class NeighbourSearch:
 
         def visits(embeddings: pa.Array) -> pa.Array:
             search = ProjectionForest(*shared.value).search
-            return pa.array([list(islice(search(query), n_visits)) for query in _unit(embeddings)], pa.list_(pa.int32()))
+            return _as_lists(np.array([list(islice(search(query), n_visits)) for query in _unit(embeddings)], np.int32))
 
         indexed = stored(rows.withColumn("leaves", per_batch(rows, homes, "array<int>", "embedding")))
         routed = stored(queries.withColumn("leaves", per_batch(queries, visits, "array<int>", "embedding")))
@@ -103,8 +105,8 @@ class NeighbourSearch:
         return max(int(np.quantile(np.concatenate(met_at), self.recall, method="higher")) + 1, self.n_trees)
 
     def _score_leaves(self, indexed: DataFrame, routed: DataFrame) -> DataFrame:
-        """Cut each leaf's vectors and visitors into parts, and rank every part of one against every part of the other."""
-        rows, queries = (side.select("vec_id", "embedding", F.explode("leaves").alias("leaf")) for side in (indexed, routed))
+        """Cut each leaf's vectors and visitors into parts, and let each part of the one meet each of the other."""
+        rows, queries = (side.withColumn("leaf", F.explode("leaves")).drop("leaves") for side in (indexed, routed))
         parts = F.ceil(F.count("*") / self.cell_rows)
         # One row per leaf, which the size of the sample bounds.
         grid = rows.groupBy("leaf").agg(parts.alias("n_row_parts"))
@@ -126,11 +128,10 @@ def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
 
     # A null component makes the sum null, and Spark sorts NaN above infinity.
     has_direction = F.aggregate("embedding", F.lit(0.0), add_square).between(math.ulp(0), np.finfo(float).max.item())
-    vectors, queries = (
-        side.select(F.col("vec_id").cast("long"), "embedding").dropna().where(has_direction) for side in (vectors, queries)
-    )
-    length = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
-    return tuple(one_per_id(side.where(F.size("embedding") == length), "vec_id", "embedding") for side in (vectors, queries))
+    sides = [side.select(F.col("vec_id").cast("long"), "embedding").dropna() for side in (vectors, queries)]
+    length = sides[0].where(has_direction).agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
+    is_usable = has_direction & (F.size("embedding") == length)
+    return tuple(one_per_id(side.where(is_usable), "vec_id", "embedding") for side in sides)
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Group sequences of similar length into batches, with the bucket boundaries that need the least padding."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabfit.llm.steps import one_per_id, stored
+from tabfit.llm.steps import one_per_id
+from tabfit.llm.storage import stored
 
 MAX_BUCKETS = 64
 # Each bucket is numbered in 2**SHARD_BITS independent parts, so its size does not matter.
@@ -54,10 +55,11 @@ def pack(docs: DataFrame, **settings: int) -> DataFrame:
     encoded = one_per_id(encoded, value="token_ids")
     plan = plan_batches(encoded.where(F.col("doc_id").isNotNull()), **settings)
     places = plan.groupBy("doc_id").agg(F.collect_list(F.struct(*plan.columns[1:])).alias("places"))
-    filled = F.transform(
-        "places", lambda place: place.withField("token_ids", F.slice("token_ids", place["start"] + 1, place["n_tokens"]))
-    )
-    packed = encoded.join(places, "doc_id").select("doc_id", F.inline(filled))
+
+    def filled(place: Column) -> Column:
+        return place.withField("token_ids", F.slice("token_ids", place["start"] + 1, place["n_tokens"]))
+
+    packed = encoded.join(places, "doc_id").select("doc_id", F.inline(F.transform("places", filled)))
     unplaced = encoded.where(F.col("doc_id").isNull()).withColumn("start", F.lit(0))
     return packed.unionByName(unplaced, allowMissingColumns=True)
 
@@ -108,7 +110,8 @@ def _into_batches(sequences: DataFrame, token_budget: int, seed: int) -> DataFra
 
     # At most MAX_BUCKETS * 2**SHARD_BITS rows, whatever the size of the corpus.
     shards = drawn.groupBy("bucket", "padded_length", "shard").count()
-    shards = shards.withColumn("before", F.sum("count").over(Window.partitionBy("bucket").orderBy("shard")) - F.col("count"))
+    so_far = F.sum("count").over(Window.partitionBy("bucket").orderBy("shard"))
+    shards = shards.withColumn("before", so_far - F.col("count"))
     opened = F.expr(f"(before + count + {capacity} - 1) DIV {capacity} - (before + {capacity} - 1) DIV {capacity}")
     earlier_buckets = Window.orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
     first_batch = F.coalesce(F.sum(opened).over(earlier_buckets), F.lit(0))

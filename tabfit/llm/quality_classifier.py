@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm.quality_rules import SYMBOL, WORD, words_of
-from tabfit.llm.steps import bounded_sample, let, stored, text_or_empty, with_fields
+from tabfit.llm.steps import bounded_sample, let, text_or_empty, with_fields
+from tabfit.llm.storage import stored
 
 _SPLIT = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
@@ -126,6 +127,7 @@ def text_statistics(text: Column) -> Column:
         def count(pattern: str) -> Column:
             return F.regexp_count(part["marks"], F.lit(pattern))
 
+        closed_lines = F.filter(lines, lambda line: F.right(line, F.lit(2)).rlike("[.!?。]"))
         values = {
             "n_words": F.size(words),
             "chars_per_word": part["n_chars"] / n_words,
@@ -133,7 +135,7 @@ def text_statistics(text: Column) -> Column:
             "distinct_word_share": F.size(F.array_distinct(words)) / n_words,
             "echoed_word_share": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))) / n_words,
             "distinct_line_share": F.size(F.array_distinct(lines)) / n_lines,
-            "closed_line_share": F.size(F.filter(lines, lambda line: F.right(line, F.lit(2)).rlike("[.!?。]"))) / n_lines,
+            "closed_line_share": F.size(closed_lines) / n_lines,
             "capital_share": count(r"\p{Lu}") / n_chars,
             "digit_share": count(r"\p{N}") / n_chars,
             "symbols_per_word": count(SYMBOL) / n_words,

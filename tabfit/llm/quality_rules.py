@@ -1,6 +1,7 @@
 """Clean documents line by line, and reject those that lose too much. All of it is Spark SQL, with no shuffle."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -124,6 +125,7 @@ class QualityRules:
         words, lines = measures["words"], measures["lines"]
         failed = (words["n"] < self.min_words) | (100 * words["repeated"] > self.max_repeat_percent * words["n"])
         worded = F.filter(lines["text"], lambda line: line.rlike(WORD))
+        n_dup_lines = let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found)))
         lost = _characters(F.filter(lines, lambda line: line["rule"].isNotNull()))
 
         def breaking(rule: str) -> Column:
@@ -133,7 +135,7 @@ class QualityRules:
             words["n"].alias("n_words"),
             words["chars"].alias("word_chars"),
             measures["n_symbols"].alias("n_symbols"),
-            let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            n_dup_lines.cast("long").alias("n_dup_lines"),
             words["repeated"].alias("n_repeat_words"),
             failed.alias("base_failed"),
             (~failed & (100 * lost <= self.max_lost_percent * _characters(lines))).alias("kept"),
@@ -173,13 +175,14 @@ def count_repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WORDS, let(F.sort_array(repeats["at"]), covered)).otherwise(0)
 
 
-def _repeated(items: Column, key) -> Column:
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another has too. Items must sort by their key first."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def has_twin(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(items), beside_an_equal)
 

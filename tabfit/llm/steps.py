@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.session import set_if_missing
-from tabfit.sources.scratch import scratch_folder
 
 # Spark counts an Arrow batch in rows, which bounds nothing when the rows are documents.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -56,27 +53,15 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into the shared folder, and free the shuffle files that made it."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'corpus')}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def join_hot(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a whole-number key that any share of the rows may have.
+def join_hot(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join on whole-number columns, where any share of the rows may have the same key.
 
     Spark splits an oversized join partition only if both sides are shuffled for that join and no
     later step relies on the layout. Comparing the keys' complements makes sure of both.
     """
-    other = unused_name(rows)
-    return rows.join(per_key.withColumnRenamed(key, other), F.bitwise_not(key) == F.bitwise_not(other), how).drop(other)
+    others = {key: unused_name(rows) + key for key in ([on] if isinstance(on, str) else on)}
+    same_key = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in others.items()]
+    return rows.join(per_key.withColumnsRenamed(others), same_key, how).drop(*others.values())
 
 
 def one_per_id(frame: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
-from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, stored, with_findings
+from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, with_findings
+from tabfit.llm.storage import stored, stored_result
 from tabfit.llm.suffix_array import sorted_suffixes
 from tabfit.operators.frames import union_all
 
@@ -34,6 +35,7 @@ ANCHOR_PERCENTAGES = (32, 64, 88, 100)
 _SPANS = "array<struct<start:int,end:int>>"
 # A row of a batch and a position in it are packed into one number, the position in the low bits.
 _ROW = 2**32
+_SEGMENTS_AT_ONCE = 2**12
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1_000) -> DataFrame:
@@ -48,17 +50,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 1_000) -> D
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    widths = [min_bytes * percentage // 100 for percentage in ANCHOR_PERCENTAGES]
     docs = one_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes")).dropna()
-
-    suspects = stored(_suspects(texts, min_bytes, widths[0]))
-    segments = _dealt_segments(_passages(texts, suspects, min_bytes), min_bytes, widths, crowd)
-    in_blocks = segments.repartition("anchor").sortWithinPartitions("anchor")
-    firsts = map_batches(in_blocks, partial(_first_windows, size=min_bytes), "doc_id long, start int, end int")
-    both = suspects.join(_spans_by_document(firsts).withColumnRenamed("spans", "firsts"), "doc_id", "left")
-    repeats = per_batch(both, partial(_covered_by_repeats, size=min_bytes), _SPANS, "spans", "firsts")
-    return with_findings(docs, stored(both.select("doc_id", repeats.alias("repeats"))), "repeats")
+    return with_findings(docs, stored_result(docs.sparkSession, partial(_repeats, texts, min_bytes, crowd)), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -95,6 +89,17 @@ def _character_bound(data: Column, position: Column, step: int) -> Column:
     return F.coalesce(*(F.when(~is_inside, place) for is_inside, place in zip(inside, places, strict=True)), position)
 
 
+def _repeats(texts: DataFrame, size: int, crowd: int) -> DataFrame:
+    widths = [size * percentage // 100 for percentage in ANCHOR_PERCENTAGES]
+    suspects = stored(_suspects(texts, size, widths[0]))
+    segments = _dealt_segments(_passages(texts, suspects, size), size, widths, crowd)
+    in_blocks = segments.repartition("anchor").sortWithinPartitions("anchor")
+    firsts = map_batches(in_blocks, partial(_first_windows, size=size), "doc_id long, start int, end int")
+    both = suspects.join(_spans_by_document(firsts).withColumnRenamed("spans", "firsts"), "doc_id", "left")
+    repeats = per_batch(both, partial(_covered_by_repeats, size=size), _SPANS, "spans", "firsts")
+    return both.select("doc_id", repeats.alias("repeats"))
+
+
 def _suspects(texts: DataFrame, size: int, width: int) -> DataFrame:
     """Per document, the ranges of starts of the windows whose anchor occurs more than once."""
     schema = "anchor long, doc_id long, start int, end int, repeated boolean"
@@ -112,11 +117,12 @@ def _spans_by_document(spans: DataFrame) -> DataFrame:
 def _passages(texts: DataFrame, suspects: DataFrame, size: int) -> DataFrame:
     """The text under each range of suspects."""
 
-    def passage(span: Column) -> Column:
-        covered = _between(F.col("bytes"), span["start"], span["end"] + size - 1)
+    def passage(data: Column, span: Column) -> Column:
+        covered = _between(data, span["start"], span["end"] + size - 1)
         return F.struct(span["start"].alias("start"), covered.alias("bytes"))
 
-    return texts.join(suspects, "doc_id").select("doc_id", F.inline(F.transform("spans", passage)))
+    passages = let(F.col("bytes"), lambda data: F.transform("spans", lambda span: passage(data, span)))
+    return texts.join(suspects, "doc_id").select("doc_id", F.inline(passages))
 
 
 def _dealt_segments(passages: DataFrame, size: int, widths: list[int], crowd: int) -> DataFrame:
@@ -189,11 +195,12 @@ def _segment_rows(batches: Batches, size: int, width: int) -> Batches:
         anchors, rows, starts, ends = _segments(data, offsets, size, width)
         ids, origins = batch["doc_id"].to_numpy()[rows], (batch["start"].to_numpy()[rows] + starts).astype(np.int32)
         starts, lengths = offsets[rows] + starts, ends - starts + size - 1
-        for first in range(0, len(rows), 2**12):
-            some = slice(first, first + 2**12)
+        for first in range(0, len(rows), _SEGMENTS_AT_ONCE):
+            some = slice(first, first + _SEGMENTS_AT_ONCE)
             cut = data[arrays.ranges(starts[some], lengths[some])]
             pieces = arrays.binary_array(cut, arrays.offsets_of(lengths[some])).cast(pa.binary())
-            yield pa.record_batch([anchors[some], pieces, ids[some], origins[some]], ["anchor", "bytes", "doc_id", "start"])
+            columns = {"anchor": anchors[some], "bytes": pieces, "doc_id": ids[some], "start": origins[some]}
+            yield pa.record_batch(columns)
 
 
 def _first_windows(batches: Batches, size: int) -> Batches:
