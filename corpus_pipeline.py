@@ -12,7 +12,8 @@ from tabfit.llm import bpe, packing
 from tabfit.llm.jobs import fit_quality_model, read_documents
 from tabfit.llm.line_dedup import FuzzyLines
 from tabfit.llm.near_dedup import NearDuplicates
-from tabfit.llm.steps import stored, text_or_empty
+from tabfit.llm.steps import text_or_empty
+from tabfit.llm.storage import stored
 from tabfit.llm.substring_dedup import remove_repeats
 
 
