@@ -1,4 +1,4 @@
-"""Samples, splits and folds have the right sizes and depend on nothing but id and seed."""
+"""Samples, splits and folds have the right sizes and can be repeated."""
 
 from math import sqrt
 
@@ -45,6 +45,16 @@ def test_a_claim_with_a_third_of_the_rows_is_sampled_like_the_rest(spark):
     assert_binomial(kept.where("id >= 0").count(), 20_000, 0.25)
 
 
+def test_the_sample_job_keeps_its_share_when_one_claim_has_half_the_rows(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, -1, id) AS id", "1D AS loss")
+    rows.write.parquet(str(tmp_path / "claims_train.parquet"))
+    rows.drop("loss").write.parquet(str(tmp_path / "claims_test.parquet"))
+    sizes = sample_claims(spark, str(tmp_path)).groupBy("origin", F.col("id") < 0).count().collect()
+    assert len(sizes) == 4
+    for *_, size in sizes:
+        assert_binomial(size, 20_000, 0.01)
+
+
 def test_the_sample_job_is_repeatable_and_changes_no_row(spark):
     data_dir = sample_tables("sf0.01")
     assert_same_rows(sample_claims(spark, data_dir), sample_claims(spark, data_dir))
