@@ -1,7 +1,7 @@
 """A repeatable layout of rows over partitions.
 
 Tree learners draw their random numbers by partition and position. With this layout a seed gives the
-same model after any task is retried and, unless a claim is crowded, however the input was ordered or split.
+same model after any task is retried, and however the input was ordered or split.
 """
 
 from collections.abc import Callable
@@ -9,37 +9,45 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fewer copies of a claim than this cannot unbalance a partition enough to matter.
-_HARMLESS_COPIES = 1_000
+from tabfit.operators.lookup import broadcast_if_small
+from tabfit.operators.running import running_sums
+from tabfit.sources.scratch import checkpointed
 
-
-def count_copies(frame: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each claim's ``n_copies``, their sum and their maximum."""
-    copies = frame.groupBy("id").agg(F.count("*").alias("n_copies"))
-    n_rows, most_copies = copies.agg(F.sum("n_copies"), F.max("n_copies")).first()
-    return copies, n_rows or 0, most_copies or 0
+# This many rows of one claim stay together; they cannot unbalance a partition enough to matter.
+RUN_ROWS = 1_000
 
 
 def deal_by_id(frame: DataFrame, partitions_for: Callable[[int], int]) -> DataFrame:
-    """Spread the rows evenly over ``partitions_for(n_rows)`` partitions, in order of id.
+    """Spread the rows evenly over ``partitions_for(n_rows)`` partitions, in order of id and then content.
 
-    Claims with enough copies to fill a quarter of a partition are spread further, by where they
-    were read. There are at most four of them per partition, which bounds their broadcast.
+    A claim's first run of rows goes to the partition that its id hashes to, and each further run to the next.
     """
-    copies, n_rows, most_copies = count_copies(frame)
+    copies = frame.groupBy("id").count()
+    n_rows, most_copies = (n or 0 for n in copies.agg(F.sum("count"), F.max("count")).first())
+    runs = frame.withColumns({"_run": F.lit(0), "_length": F.lit(1)})
+    if most_copies > RUN_ROWS:
+        crowded = broadcast_if_small(checkpointed(copies.where(F.col("count") > RUN_ROWS).selectExpr("id AS _id")))
+        same_claim = F.col("id").eqNullSafe(F.col("_id"))
+        long_runs = _cut_into_runs(frame.join(crowded, same_claim, "left_semi"))
+        runs = runs.join(crowded, same_claim, "left_anti").unionByName(long_runs)
     partitions = partitions_for(n_rows)
-    crowd = max(n_rows // (4 * partitions), _HARMLESS_COPIES)
-    if most_copies <= crowd:
-        return frame.repartition(partitions, "id").sortWithinPartitions("id")
-    marked = frame.join(F.broadcast(copies.where(F.col("n_copies") > crowd)), "id", "left")
-    is_crowded = F.col("n_copies").isNotNull() | F.col("id").isNull()
-    salted = marked.withColumn("_salt", F.when(is_crowded, F.spark_partition_id()))
-    return salted.repartition(partitions, "id", "_salt").sortWithinPartitions("id").select(*frame.columns)
+    partition = F.pmod(F.hash("id").cast("long") + F.col("_run"), F.lit(partitions)).cast("int")
+    dealt = runs.repartitionById(partitions, partition).sortWithinPartitions("id", *frame.drop("id").columns)
+    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_length"))).select(*frame.columns)
+
+
+def _cut_into_runs(rows: DataFrame) -> DataFrame:
+    """Each different row once for every ``_run`` that holds copies of it, with their number as ``_length``."""
+    numbered = running_sums(rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")), ["id"], rows.columns, "_n")
+    runs = F.expr(f"explode(sequence((running__n - _n) DIV {RUN_ROWS}, (running__n - 1) DIV {RUN_ROWS}))")
+    length = F.expr(f"least(running__n, (_run + 1) * {RUN_ROWS}) - greatest(running__n - _n, _run * {RUN_ROWS})")
+    return numbered.withColumn("_run", runs).select(*rows.columns, "_run", length.alias("_length"))
 
 
 def merge_partitions(dealt: DataFrame, partitions: int) -> DataFrame:
     """Merge stored partitions down to ``partitions``. Unlike ``coalesce``, this ignores where they lie."""
     if partitions >= dealt.rdd.getNumPartitions():
         return dealt
-    numbered = dealt.withColumn("_partition", F.spark_partition_id())
-    return numbered.repartitionById(partitions, "_partition").sortWithinPartitions("id").drop("_partition")
+    numbered = dealt.withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    merged = numbered.repartitionById(partitions, "_partition")
+    return merged.sortWithinPartitions("id", "_place").select(*dealt.columns)
