@@ -1,14 +1,15 @@
 """Random forests and gradient-boosted trees, fitted by Spark ML."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 STEP_SIZE = 0.1
 # From this depth on, remembering each row's node beats walking down from the root at every level.
 _DEEP = 6
+# Spark ML splits as many nodes at once as their statistics fit this memory, at four doubles a bin.
+_STATISTICS_MB = 256
+_BYTES_PER_BIN = 32
 # The values that Spark ML takes for each setting.
 _LIMITS = {
     "num_trees": range(1, 2**31),
@@ -45,6 +49,10 @@ class TreeModel(Model):
     space: FeatureSpace
     ensemble: Ensemble | None
 
+    @property
+    def is_fitted(self) -> bool:
+        return self.ensemble is not None
+
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         if self.ensemble is None:
             return examples.withColumn(output, F.lit(None).cast("double"))
@@ -83,7 +91,7 @@ class TreeModel(Model):
 class Learner(ABC):
     """The settings of a tree ensemble: one point of a search grid.
 
-    A fitted ensemble contains smaller ones, so points of one ``family`` need only one fit between them.
+    A fitted ensemble may contain exactly what smaller settings would fit, and then serves those too.
     """
 
     def __post_init__(self):
@@ -100,10 +108,17 @@ class Learner(ABC):
             raise ValueError("every setting needs at least one value")
         return sorted(points)
 
-    @property
+    def reported_settings(self) -> list[str]:
+        """The names of the settings that reports show."""
+        return list(asdict(self))
+
+    def with_bins_for(self, space: FeatureSpace) -> "Learner":
+        """These settings, with more bins if a feature has more codes."""
+        return replace(self, max_bins=max(self.max_bins, space.most_indexes()))
+
     @abstractmethod
-    def family(self) -> Hashable:
-        """Equal for the points that one fit can serve."""
+    def contains(self, other: "Learner", space: FeatureSpace) -> bool:
+        """Whether a fit with these settings holds the very model that ``other`` would fit with the same seed."""
 
     @abstractmethod
     def estimator(self) -> Estimator:
@@ -113,66 +128,65 @@ class Learner(ABC):
     def nested_rmse(self, model: TreeModel, held_out: DataFrame, points: Sequence["Learner"]) -> list[float]:
         """The error of each smaller ensemble inside ``model``, which was fitted with these settings."""
 
-    def covering(self, points: Sequence["Learner"]) -> "Learner":
-        """The smallest member of this family that contains all ``points``."""
-        return replace(self, **{name: max(getattr(point, name) for point in points) for name in asdict(self)})
-
     def fit(
         self, space: FeatureSpace, examples: DataFrame, seed: int = DEFAULT_SEED, n_rows: int | None = None
     ) -> TreeModel:
         """Fit on all the examples. Telling their number, ``n_rows``, saves a look at them."""
         if n_rows is None:
-            n_rows = len(examples.select("id").take(_most_indexes(space)))
+            n_rows = len(examples.select("id").take(space.most_indexes()))
         if not n_rows:
             log.warning("No usable labelled claims are left to fit %s on; it will predict null.", self)
             return TreeModel(space, None)
-        return TreeModel(space, self.estimator().setSeed(seed).fit(learnable(examples, space, n_rows)))
+        return TreeModel(space, fit_trees(self.estimator().setSeed(seed), space, examples, n_rows))
 
 
-def learnable(examples: DataFrame, space: FeatureSpace, n_rows: int) -> DataFrame:
-    """``examples`` as Spark ML needs them to learn from ``n_rows`` of them.
+def fit_trees(estimator: Estimator, space: FeatureSpace, examples: DataFrame, n_rows: int) -> Transformer:
+    """Fit a tree learner on ``n_rows`` examples, with categories unordered however few the rows are.
 
-    It refuses a category with more codes than there are rows, so on so few rows the indexes are
-    treated as ordered numbers.
+    Spark ML refuses a category with more codes than there are rows, so weightless copies make up the number.
     """
-    return examples if n_rows >= _most_indexes(space) else examples.withMetadata("features", {})
-
-
-def _most_indexes(space: FeatureSpace) -> int:
-    return max([1, *map(space.n_indexes, space.codes)])
+    n_copies = math.ceil(space.most_indexes() / n_rows) - 1
+    if not n_copies:
+        return estimator.fit(examples)
+    padded = examples.withColumn("weight", F.explode(F.array_prepend(F.array_repeat(F.lit(0.0), n_copies), 1.0)))
+    model = estimator.fit(padded, {estimator.weightCol: "weight", estimator.minWeightFractionPerNode: 1e-9})
+    model.clear(model.weightCol)
+    return model
 
 
 @dataclass(frozen=True, order=True)
 class Forest(Learner):
-    """A random forest. Its first trees, each cut at a lesser depth, are a smaller random forest."""
+    """A random forest. It grows level by level, so its trees, cut at a lesser depth, are those of a shallower fit."""
 
     num_trees: int = 3
     max_depth: int = 4
     max_bins: int = claims.MAX_BINS
 
-    @property
-    def family(self) -> Hashable:
-        # A lone tree may test every feature at every node; the trees of a forest draw a third of them.
-        return self.max_bins, self.num_trees == 1
+    def contains(self, other: "Forest", space: FeatureSpace) -> bool:
+        # A level that does not fit the memory is interleaved with deeper ones, which shifts the random draws.
+        n_features = len(space.columns) if other.num_trees == 1 else math.ceil(len(space.columns) / 3)
+        last_level = other.num_trees * 2**other.max_depth // 2 * n_features * other.max_bins * _BYTES_PER_BIN
+        is_cut = other.max_depth < self.max_depth and replace(other, max_depth=self.max_depth) == self
+        return other == self or (is_cut and last_level <= _STATISTICS_MB * 2**20)
 
     def estimator(self) -> Estimator:
         return RandomForestRegressor(
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            maxMemoryInMB=_STATISTICS_MB,
             cacheNodeIds=self.max_depth >= _DEEP,
         )
 
     def nested_rmse(self, model: TreeModel, held_out: DataFrame, points: Sequence["Forest"]) -> list[float]:
         if list(points) == [self]:
             return [model.transform(held_out).agg(metrics.rmse()).first()[0]]
-        values = values_when_cut(held_out.sparkSession, model.ensemble, {point.max_depth for point in points})
-        sizes = [(point.num_trees, point.max_depth) for point in points]
+        depths = [point.max_depth for point in points]
+        values = values_when_cut(held_out.sparkSession, model.ensemble, depths)
 
         def squared_errors(rows: np.ndarray) -> np.ndarray:
             leaves, labels = rows[:, :-1].astype(int), rows[:, -1]
-            by_tree = {depth: matrix[np.arange(len(matrix)), leaves] for depth, matrix in values.items()}
-            errors = [by_tree[depth][:, :n_trees].mean(axis=1) - labels for n_trees, depth in sizes]
+            errors = [values[depth][np.arange(leaves.shape[1]), leaves].mean(axis=1) - labels for depth in depths]
             return np.array([len(rows), *(error @ error for error in errors)])
 
         reached = model.ensemble.transform(held_out, {model.ensemble.leafCol: "leaves"})
@@ -186,13 +200,15 @@ class Boosting(Learner):
 
     max_iter: int = 30
     max_depth: int = 3
+    max_bins: int = claims.MAX_BINS
 
-    max_bins: ClassVar[int] = claims.MAX_BINS
     loss: ClassVar[str] = "squared"
 
-    @property
-    def family(self) -> Hashable:
-        return self.max_depth
+    def reported_settings(self) -> list[str]:
+        return ["max_iter", "max_depth"] if self.max_bins == claims.MAX_BINS else super().reported_settings()
+
+    def contains(self, other: "Boosting", space: FeatureSpace) -> bool:
+        return other.max_iter <= self.max_iter and replace(other, max_iter=self.max_iter) == self
 
     def estimator(self) -> Estimator:
         return GBTRegressor(

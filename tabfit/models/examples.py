@@ -5,10 +5,11 @@ Encoding happens once, however many folds and settings are then fitted.
 
 import math
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.values import all_finite, is_complete
@@ -17,10 +18,13 @@ from tabfit.operators.frames import where_computed
 from tabfit.operators.layout import deal_by_id
 from tabfit.sources.scratch import checkpointed
 
+# The session setting for the number of partitions of each tree fit; by default it follows from the rows.
+FIT_PARTITIONS_SETTING = "spark.tabfit.fitPartitions"
+ROWS_PER_PARTITION = 20_000
+# Every level of a tree shuffles from each partition to each other, so from this many on they grow first.
+MANY_PARTITIONS = 4_000
 MAX_ROWS_PER_PARTITION = 500_000
 MAX_FITS_AT_ONCE = 16
-# Reading this many rows costs a tree learner about as much as one shuffle block does.
-_ROWS_PER_BLOCK = 5_000
 
 
 class Model(ABC):
@@ -28,6 +32,11 @@ class Model(ABC):
 
     space: FeatureSpace
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether there were rows to learn from."""
+        return True
+
     @abstractmethod
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction for each encoded row."""
@@ -68,7 +77,8 @@ def stage(space: FeatureSpace, labelled: DataFrame) -> DataFrame:
 
 def stage_packed(space: FeatureSpace, packed: DataFrame) -> DataFrame:
     """Like :func:`stage`, for rows that :func:`pack` made."""
-    dense = _vectorise(space, deal_by_id(packed, partitions_for)).withColumnRenamed("features", "dense")
+    dealt = deal_by_id(packed, partial(partitions_for, packed.sparkSession))
+    dense = _vectorise(space, dealt).withColumnRenamed("features", "dense")
     # Most indexes are 0, so the assembler makes the vectors sparse, which learners read much faster.
     sparse = VectorAssembler(inputCols=["dense"], outputCol="features", handleInvalid="keep").transform(dense)
     return checkpointed(sparse.drop("values", "dense").withMetadata("features", space.vector_metadata()))
@@ -86,15 +96,19 @@ def prepare(labelled: DataFrame) -> tuple[FeatureSpace, DataFrame]:
     return space, stage(space, labelled).where("usable")
 
 
-def partitions_for(n_rows: int, fits: int = 1) -> int:
-    """How many partitions suit ``fits`` simultaneous fits on ``n_rows`` rows.
+def partitions_for(spark: SparkSession, n_rows: int, fits: int = 1) -> int:
+    """How many partitions each of ``fits`` simultaneous fits on ``n_rows`` rows gets.
 
-    Every level of a tree shuffles statistics from each partition to each other one, so the best
-    count grows like the root of the rows until partitions are full. It does not depend on the
-    cluster, so neither does the model.
+    Unless the session sets the number, it grows in proportion to the rows, and is smaller for fits
+    that share the cluster. It never depends on the cluster's size, so neither does the model.
     """
-    balanced = round(math.sqrt(n_rows / (_ROWS_PER_BLOCK * fits)))
-    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    chosen = spark.conf.get(FIT_PARTITIONS_SETTING, None)
+    if chosen is not None:
+        if not chosen.isdecimal() or int(chosen) < 1:
+            raise ValueError(f"{FIT_PARTITIONS_SETTING} must be a positive whole number, not {chosen}")
+        return int(chosen)
+    in_proportion = math.ceil(n_rows / (ROWS_PER_PARTITION * math.sqrt(fits)))
+    return max(1, min(in_proportion, MANY_PARTITIONS), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
 def fits_at_once(examples: DataFrame) -> int:

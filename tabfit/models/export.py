@@ -73,7 +73,7 @@ def _node(row: dict, space: FeatureSpace) -> tuple[Node, list[int]]:
     if column not in space.codes:
         return Node("cont", row["prediction"], column, threshold=test[0]), children
     codes = space.codes[column]
-    left = {codes[int(index)] for index in (range(int(test[0]) + 1) if row["numCategories"] < 0 else test)}
+    left = {codes[int(index)] for index in test}
     # A node table sends unknown codes right. The model takes them for the commonest, so that must go right too.
     if codes[0] in left:
         left, children = set(codes) - left, children[::-1]

@@ -19,6 +19,8 @@ from tabfit.operators.vocabulary import commonest_codes, count_codes
 
 # Stands for a measurement that is not finite. It lies below all others, so a tree can split it off.
 MISSING_NUMBER = -1e30
+# The most codes of one feature that are collected for a learner whose bins follow the data.
+MAX_CODES = 4_096
 
 
 class TooManyCodes(ValueError):
@@ -30,13 +32,15 @@ class FeatureSpace:
     """Feature columns in slot order, and the codes of the categorical ones in index order.
 
     The space holds at most one code per bin and column, so encoding is a plain projection that
-    works on streams too. A code outside it counts as the column's commonest. A ``pooled`` space
-    instead gives such codes, and null, an index of their own, and takes incomplete claims.
+    works on streams too. A code outside it gets ``unknown_index``, by default that of the column's
+    commonest. A ``pooled`` space instead gives such codes, and null, an index behind the others, and
+    takes incomplete claims.
     """
 
     columns: list[str]
     codes: dict[str, list[str]]
     pooled: bool = False
+    unknown_index: int = 0
 
     @classmethod
     def learn(
@@ -44,13 +48,13 @@ class FeatureSpace:
         tables: Sequence[DataFrame],
         columns: Sequence[str] | None = None,
         max_bins: int = claims.MAX_BINS,
-        overflow: Literal["refuse", "drop", "trim", "pool"] = "refuse",
+        overflow: Literal["refuse", "drop", "pool"] = "refuse",
         one_scan: bool = False,
     ) -> "FeatureSpace":
         """Index the codes of all the tables together by frequency.
 
         ``overflow`` says what to do about a column with more codes than bins: ``refuse`` it, ``drop``
-        it, ``trim`` it to its commonest codes, or ``pool`` the rare codes of every column.
+        it, or ``pool`` the rare codes of every column.
         """
         columns = claims.features(tables[0].columns) if columns is None else list(columns)
         if not columns:
@@ -86,13 +90,21 @@ class FeatureSpace:
         """How many different indexes a categorical column can get."""
         return len(self.codes[column]) + self.pooled
 
+    def most_indexes(self) -> int:
+        """The fewest bins that tell the indexes of every column apart."""
+        return max([1, *map(self.n_indexes, self.codes)])
+
     def values(self) -> Column:
         """A claim's features as an array of doubles; all finite exactly if a model can take the claim."""
         return F.expr(sql_text.array(map(self._pooled_sql if self.pooled else self._plain_sql, self.columns), "DOUBLE"))
 
-    def has_unknown_code(self) -> Column:
-        positions = (sql_text.position(column, codes) for column, codes in self.codes.items())
-        return F.array_contains(F.expr(sql_text.array(positions, "BIGINT")), 0)
+    def unknown_columns(self) -> Column:
+        """The names of a claim's categorical features whose code is neither null nor in the space."""
+        names = (
+            f"if(NOT array_contains({sql_text.texts(codes)}, {sql_text.name(column)}), {sql_text.text(column)}, NULL)"
+            for column, codes in self.codes.items()
+        )
+        return F.array_compact(F.expr(sql_text.array(names, "STRING")))
 
     def vector_metadata(self) -> dict:
         """The slots' names and kinds, from which Spark's trees know that category indexes are unordered."""
@@ -121,7 +133,7 @@ class FeatureSpace:
         if column not in self.codes:
             return f"coalesce(double({sql_text.name(column)}), double('NaN'))"
         index = f"array_position({sql_text.texts(self.codes[column])}, {sql_text.name(column)}) - 1D"
-        return f"greatest(coalesce({index}, double('NaN')), 0D)"
+        return f"greatest(coalesce({index}, double('NaN')), {self.unknown_index}D)"
 
     def _pooled_sql(self, column: str) -> str:
         if column not in self.codes:

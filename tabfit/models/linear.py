@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -66,12 +66,22 @@ class Terms:
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """A coefficient for each term of the space. With ``log_link`` the terms multiply instead of adding."""
+    """A coefficient for each term of the space. With ``log_link`` the terms multiply instead of adding.
+
+    A code outside the space gets an index of its own, which has no term and adds nothing.
+    """
 
     space: FeatureSpace
     coefficients: np.ndarray | None
     log_link: bool = False
 
+    def __post_init__(self):
+        object.__setattr__(self, "space", replace(self.space, unknown_index=-1))
+
+    @property
+    def is_fitted(self) -> bool:
+        return self.coefficients is not None
+
     def transform(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         if self.coefficients is None:
             return examples.withColumn(output, F.lit(None).cast("double"))
@@ -83,7 +93,8 @@ class LinearModel(Model):
 
         def amount(value: Column, effect: Column) -> Column:
             amounts = effect["amounts"]
-            return F.when(effect["by_code"], amounts[value.try_cast("int")]).otherwise(amounts[0] * value)
+            of_code = F.when(value < 0, 0.0).otherwise(amounts[value.try_cast("int")])
+            return F.when(effect["by_code"], of_code).otherwise(amounts[0] * value)
 
         amounts = F.zip_with(feature_array(examples), F.expr(f"array({', '.join(effects)})"), amount)
         total = F.aggregate(amounts, F.lit(float(self.coefficients[0])), lambda so_far, added: so_far + added)

@@ -46,7 +46,7 @@ class FittedModelScoring(_PredictionLog):
 
 def score_messages(model: TreeModel, feed: DataFrame) -> DataFrame:
     """Each message's ``outcome`` (incomplete, unseen_code or ok) and, unless incomplete, its ``prediction``."""
-    encoded = encode(model.space, feed, "message_id", model.space.has_unknown_code().alias("unseen"))
+    encoded = encode(model.space, feed, "message_id", (F.size(model.space.unknown_columns()) > 0).alias("unseen"))
     usable = F.col("usable")
     return model.transform(encoded).select(
         "message_id",
