@@ -2,28 +2,33 @@
 
 Each write goes to a new folder under ``parts/`` and counts only once its marker appears under
 ``commits/``. A job that stops midway therefore leaves the table as it was, and nothing is ever
-overwritten or removed. A table takes one writer at a time.
+overwritten. A table takes one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.operators.frames import latest_per_key, matching, union_all
 from tabfit.operators.lookup import broadcast_if_small
 from tabfit.sources import files
 
+# What a commit holds: the whole table, one version's changes, or all changes since a version.
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+_SINCE = "since"
+
+MAX_PARTS = 16
 
 
 class Commit(NamedTuple):
+    first_version: int
     version: int
-    kind: str
     folder: str
+    marker: str
 
 
 class CommitLog:
@@ -32,18 +37,19 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own = files.OwnPaths(spark)
 
     def live_commits(self) -> list[Commit]:
-        """The last snapshot and everything after it, oldest first."""
+        """The commits that no later one includes, oldest first."""
         live = []
-        for marker in files.list_names(self.spark, f"{self.path}/commits"):
-            version, kind, _ = marker.split("-")
-            commit = Commit(int(version), kind, f"{self.path}/parts/{marker}")
-            if live and (live[-1].version, live[-1].kind) == (commit.version, kind):
+        for name in files.list_names(self.spark, f"{self.path}/commits"):
+            version, kind, _ = name.split("-")
+            first = {SNAPSHOT: 0, CHANGES: version}.get(kind, kind.removeprefix(_SINCE))
+            commit = Commit(int(first), int(version), f"{self.path}/parts/{name}", f"{self.path}/commits/{name}")
+            if live and live[-1][:2] == commit[:2]:
                 raise RuntimeError(f"two writers committed version {commit.version} of {self.path}")
-            if kind == SNAPSHOT:
-                live.clear()
-            live.append(commit)
+            if not live or live[-1].version < commit.version or commit.first_version < live[-1].first_version:
+                live = [*(earlier for earlier in live if earlier.version < commit.first_version), commit]
         return live
 
     def last_version(self) -> int:
@@ -66,10 +72,10 @@ class CommitLog:
         return self.spark.read.parquet(folder)
 
     def _publish(self, write: Callable[[str], None], kind: str, version: int) -> None:
-        # A snapshot's marker sorts behind that of the changes of the same version, which it includes.
-        marker = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        write(f"{self.path}/parts/{marker}")
-        files.write_text(self.spark, f"{self.path}/commits/{marker}", "")
+        # The other kinds sort behind the changes of the same version, which they include.
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        write(self._own.claim(f"{self.path}/parts/{name}"))
+        files.write_text(self.spark, self._own.claim(f"{self.path}/commits/{name}"), "")
 
     def _require_commits(self) -> list[Commit]:
         commits = self.live_commits()
@@ -79,30 +85,65 @@ class CommitLog:
 
 
 class CommittedTable(CommitLog):
-    """A table that is appended to or replaced. With a declared ``schema`` it reads as empty until then."""
+    """A table that is appended to or replaced. With a declared ``schema`` it reads as empty until then.
+
+    Files are sorted by the columns ``sorted_by``, so a reader that wants few of their values skips the rest.
+
+    Beyond ``max_parts`` the newest parts are merged, and an older part joins in only if it is no
+    larger than they are together. The bulk of the table is thus rewritten only after as much has
+    changed. Merged parts stay for their readers until the next merge, and then go if this object wrote them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        sorted_by: Sequence[str] = (),
+        max_parts: int = MAX_PARTS,
+    ):
         super().__init__(spark, path)
         self.schema = schema
+        self.sorted_by = sorted_by
+        self.max_parts = max_parts
+        self._merged: list[Commit] = []
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self.commit(rows.write.parquet, CHANGES, version)
+        commits = self.live_commits()
+        if len(commits) > self.max_parts and (version is None or version > commits[-1].version):
+            self._merge_newest(commits)
+        self.commit(self._writer(rows), CHANGES, version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        self.commit(rows.write.parquet, SNAPSHOT, version)
+        self.commit(self._writer(rows), SNAPSHOT, version)
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        return self._read(self.live_commits() if self.schema else self._require_commits(), where)
+
+    def _read(self, commits: list[Commit], where: Column | str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*(commit.folder for commit in commits)).where(where)
 
-    def read(self) -> DataFrame:
-        if self.schema:
-            return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in self.live_commits()))
-        return self.spark.read.parquet(*(commit.folder for commit in self._require_commits()))
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        return (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).write.parquet
 
+    def _merge_newest(self, commits: list[Commit]) -> None:
+        sizes = [files.size_in_bytes(self.spark, commit.folder) for commit in commits]
+        start = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(commits) - 2)
+        rows = self._read(commits[start:], "true").hint("rebalance", *self.sorted_by)
+        self._publish(self._writer(rows), f"{_SINCE}{commits[start].first_version}", commits[-1].version)
+        for commit in self._merged:
+            self._own.remove_if_own(commit.marker)
+            self._own.remove_if_own(commit.folder)
+        self._merged = commits[start:]
 
-class KeyedTable(CommitLog):
+
+class KeyedTable(CommittedTable):
     """A table with one row per key, where an upsert writes the changes rather than the table.
 
     ``combine`` reduces rows to one per key and must give the same answer when applied in steps; by
-    default the newest commit wins. Readers combine only the keys that changed since the last
-    snapshot, and every ``snapshot_every`` commits a new snapshot keeps those few.
+    default the newest commit wins. Readers combine only the keys that changed since the oldest part,
+    and may select by key columns only.
     """
 
     def __init__(
@@ -111,30 +152,27 @@ class KeyedTable(CommitLog):
         path: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_every: int = 32,
+        sorted_by: Sequence[str] = (),
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, None, sorted_by, max_parts)
         self.key = list(key)
         self.combine = combine
-        self.snapshot_every = snapshot_every
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        commits = self.live_commits()
-        if len(commits) > self.snapshot_every and (version is None or version > commits[-1].version):
-            self._publish(self.read().write.parquet, SNAPSHOT, commits[-1].version)
-        self.commit(self._combined([changes]).write.parquet, CHANGES, version)
+        self.append(self._combined([changes]), version)
 
-    def read(self) -> DataFrame:
-        first, *later = self._require_commits()
-        snapshot = self.spark.read.parquet(first.folder)
+    def _read(self, commits: list[Commit], where: Column | str) -> DataFrame:
+        first, *later = commits
+        oldest = self.spark.read.parquet(first.folder).where(where)
         if not later:
-            return snapshot
-        changes = [self.spark.read.schema(snapshot.schema).parquet(commit.folder) for commit in later]
+            return oldest
+        changes = [self.spark.read.schema(oldest.schema).parquet(commit.folder).where(where) for commit in later]
         keys = broadcast_if_small(union_all(changes).select(*self.key))
-        is_changed = matching(snapshot, keys, self.key)
+        is_changed = matching(oldest, keys, self.key)
         if self.combine:
-            changes.insert(0, snapshot.join(keys, is_changed, "left_semi"))
-        return snapshot.join(keys, is_changed, "left_anti").unionByName(self._combined(changes))
+            changes.insert(0, oldest.join(keys, is_changed, "left_semi"))
+        return oldest.join(keys, is_changed, "left_anti").unionByName(self._combined(changes))
 
     def _combined(self, oldest_first: list[DataFrame]) -> DataFrame:
         if self.combine:

@@ -37,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     # The paths cross from the JVM as one text, rather than by several calls each.
     jvm = spark.sparkContext._jvm
     paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    names = map(posixpath.basename, jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0\0").split("\0\0"))
+    names = map(posixpath.basename, jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
     return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 

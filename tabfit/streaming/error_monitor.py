@@ -1,6 +1,6 @@
 """Track each stored model's daily error as settlements arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,9 @@ from tabfit.sources.committed import CommittedTable, KeyedTable
 from tabfit.sources.scratch import checkpointed
 from tabfit.streaming.job import StreamJob
 
+# Claims are hashed into this many buckets, which bounds the list of those that a batch touches.
+ID_BUCKETS = 2**16
+
 
 def claim_events(feed: DataFrame, settlements: DataFrame, models: list[StoredModel]) -> DataFrame:
     """Dated messages, reduced to their predictions, and usable settlements, on one time line ``at``."""
@@ -22,7 +25,7 @@ def claim_events(feed: DataFrame, settlements: DataFrame, models: list[StoredMod
         "id", F.col("sent_at").alias("at"), "message_id", predictions_by_model(models).alias("predictions")
     )
     bookings = settlements.where(is_finite("loss")).selectExpr("id", "settled_at AS at", "settlement_id", "loss")
-    return union_all([messages, bookings])
+    return union_all([messages, bookings]).withColumn("bucket", F.pmod(F.hash("id"), F.lit(ID_BUCKETS)))
 
 
 def match_settlements(events: DataFrame) -> DataFrame:
@@ -53,30 +56,47 @@ class ErrorMonitor(StreamJob):
     """Keeps three narrow tables: all events, each settlement's match, and the errors per model and day.
 
     A batch matches again only the claims that it mentions, and measures again only the days on
-    which those were settled. That is how a late message corrects the past.
+    which those were settled. That is how a late message corrects the past. Events are stored in order
+    of their claim's bucket and matches in order of their day, so the rest of the history is skipped.
     """
 
     def __init__(self, feed: DataFrame, settlements: DataFrame, models: list[StoredModel], folder: str):
         super().__init__(feed.sparkSession, folder)
         self.stream = claim_events(feed, settlements, models)
-        self.events = CommittedTable(self.spark, f"{folder}/events")
-        self.matches = KeyedTable(self.spark, f"{folder}/matches", ["settlement_id"])
+        self.events = CommittedTable(self.spark, f"{folder}/events", sorted_by=["bucket"])
+        match_key = ["settled_day", "settlement_id"]
+        self.matches = KeyedTable(self.spark, f"{folder}/matches", match_key, sorted_by=["settled_day"])
         self.errors = KeyedTable(self.spark, f"{folder}/errors", ["model_name", "settled_day"])
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._store)
+        return self.stream.writeStream.foreachBatch(self.store)
 
     def result(self) -> DataFrame:
         return self.errors.read()
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of :func:`claim_events`. Doing so again changes nothing."""
         self.events.append(batch, batch_id)
-        events = self.events.read()
-        if batch_id > 0:
-            # Behind a checkpoint the ids get a shuffle of their own, which lets Spark split a crowded claim.
-            mentioned = checkpointed(self.events.read_commit(batch_id).select("id").distinct())
-            events = events.join(broadcast_if_small(mentioned), "id", "left_semi")
-        self.matches.upsert(match_settlements(events), batch_id)
-        # There is at most one row per calendar day.
-        days = F.broadcast(self.matches.read_commit(batch_id).select("settled_day").distinct())
-        self.errors.upsert(daily_errors(self.matches.read().join(days, "settled_day", "left_semi")), batch_id)
+        self.matches.upsert(match_settlements(self.affected_events(batch_id)), batch_id)
+        self.errors.upsert(daily_errors(self.affected_matches(batch_id)), batch_id)
+
+    def affected_events(self, batch_id: int) -> DataFrame:
+        """All events of the claims that the latest batch mentions."""
+        added = self.events.read_commit(batch_id)
+        if batch_id == 0:
+            return added
+        # Behind a checkpoint the ids get a shuffle of their own, which lets Spark split a crowded claim.
+        mentioned = broadcast_if_small(checkpointed(added.select("id").distinct()))
+        return self.events.read(_among(added, "bucket")).join(mentioned, "id", "left_semi")
+
+    def affected_matches(self, batch_id: int) -> DataFrame:
+        """All matches of the days on which the latest batch changed one."""
+        return self.matches.read(_among(self.matches.read_commit(batch_id), "settled_day"))
+
+
+def _among(rows: DataFrame, column: str) -> Column:
+    """A test, simple enough to reach a Parquet scan, for the buckets or calendar days that the rows have."""
+    kind = rows.schema[column].dataType.simpleString()
+    present = rows.select(F.col(column).cast("string")).dropna().distinct().collect()
+    values = [f"{kind}('{value}')" for (value,) in present]
+    return F.expr(f"{column} IN ({', '.join(values)})" if values else "false")

@@ -139,3 +139,10 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that Spark ends up with after running the frame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the frame's sources hand to Spark. Adaptive execution must be off."""
+    frame.collect()
+    sources = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(sources.apply(number).metrics().apply("numOutputRows").value() for number in range(sources.size()))

@@ -3,17 +3,30 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabfit import claims
 from tabfit.models.ensembles import Forest
 from tabfit.models.examples import prepare
+from tabfit.models.stored import Node, StoredModel, Tree
 from tabfit.plans.feeds import jobs
-from tabfit.sources.tables import read_table, stream_table
+from tabfit.sources.committed import MAX_PARTS
+from tabfit.sources.tables import read_table, read_tables, stream_table
+from tabfit.streaming.error_monitor import ErrorMonitor, claim_events
 from tabfit.streaming.feed import DailyIntake
 from tabfit.streaming.repeats import first_arrivals
 from tabfit.streaming.scoring import FittedModelScoring, score_messages
 from tests.made_up import add_file, odd_rows
-from tests.support import FEATURES, STATEMENTS, assert_same_rows, complete_claims, load_rows, run_sql
+from tests.support import (
+    FEATURES,
+    STATEMENTS,
+    assert_same_rows,
+    complete_claims,
+    load_rows,
+    rows_scanned,
+    run_sql,
+    settings,
+)
 
 ROWS = odd_rows()
 
@@ -56,6 +69,29 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     assert_same_rows(job.result(), run_sql(STATEMENTS["stream_daily_intake"], str(tmp_path)))
 
 
+def test_after_forty_batches_a_small_one_reads_only_its_own_claims_and_days(spark, odd_tables, tmp_path):
+    feed, settlements = read_tables(spark, odd_tables, "claim_feed", "claim_settlements")
+    models = [StoredModel("flat", [Tree(1.0, {1: Node("leaf", 10.0)})])]
+
+    def events(first_id: int, n_claims: int):
+        rows = spark.range(first_id, first_id + n_claims, numPartitions=1).selectExpr("id", "timestamp(id * 100) AS at")
+        messages = rows.selectExpr("id", "id AS message_id", "at AS sent_at")
+        bookings = rows.selectExpr("id", "id AS settlement_id", "at AS settled_at", "4D AS loss")
+        return claim_events(messages, bookings, models)
+
+    monitor = ErrorMonitor(feed, settlements, models, str(tmp_path))
+    monitor.store(events(100, 300_000), 0)
+    for batch_id in range(1, 41):
+        monitor.events.append(events(batch_id, 1).where("message_id IS NOT NULL"), batch_id)
+    monitor.store(events(7, 1), 41)
+
+    assert len(monitor.events.live_commits()) <= MAX_PARTS + 1
+    assert monitor.result().agg(F.sum("n_settlements"), F.max("mae")).first() == (300_001, 6)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert 0 < rows_scanned(monitor.affected_events(41)) < 50_000
+        assert 0 < rows_scanned(monitor.affected_matches(41)) < 100_000
+
+
 def test_a_flood_of_copies_does_not_reach_the_shuffle(spark, odd_tables, tmp_path):
     messages = first_arrivals(stream_table(spark, odd_tables, "claim_feed", claims.FEED_SCHEMA).select("message_id"))
     query = messages.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=str(tmp_path))
