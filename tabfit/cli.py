@@ -12,12 +12,15 @@ from tabfit.functions.draws import DEFAULT_SEED
 from tabfit.models.ensembles import Boosting, Forest
 from tabfit.plans.catalog import ready_made_jobs
 from tabfit.session import build_session, object_store_settings
-from tabfit.severity.job import SeverityJob, score_with_saved_model
+from tabfit.severity.job import SeverityJob
 from tabfit.severity.recipes import Recipe, RidgeSearch, TreeSearch
+from tabfit.severity.scoring import score_with_saved_model
 from tabfit.sources import files
 from tabfit.sources.csv_files import read_claims
 from tabfit.streaming.ingest import DeliveryIngest
 
+log = logging.getLogger(__name__)
+
 # What a command does once its options have been checked and a session has started.
 Action = Callable[[SparkSession], None]
 
@@ -76,8 +79,12 @@ def _linear(options: argparse.Namespace) -> Recipe:
 
 def _score(options: argparse.Namespace) -> Action:
     def run(spark: SparkSession) -> None:
-        unlabelled = read_claims(spark, options.test, options.infer_schema)
-        score_with_saved_model(options.model, unlabelled, options.output, single_file=not options.many_files)
+        files.require_absent(spark, options.output)
+        log.info("Reading %s", options.test)
+        unlabelled, malformed = read_claims(spark, options.test, options.infer_schema)
+        if n_malformed := malformed.count():
+            log.warning("Set aside %d lines with too few or too many fields", n_malformed)
+        score_with_saved_model(options.model, unlabelled, options.output, not options.many_files, options.strict)
 
     return run
 
@@ -91,7 +98,10 @@ def _ingest(options: argparse.Namespace) -> Action:
 
 def _run_job(options: argparse.Namespace) -> Action:
     job = ready_made_jobs()[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
+    stores = "output" in inspect.signature(job).parameters
+    if stores and not options.output:
+        raise ValueError(f"{options.job} stores files, tables or a position, so it needs an --output to keep them in")
+    if options.output and not stores:
         raise ValueError(f"{options.job} stores nothing but its result, so it takes no --output")
 
     def run(spark: SparkSession) -> None:
@@ -127,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = add_command("score", "Predict with a saved model.", prepare=_score)
     score.add_argument("--model", required=True, help="a folder written by --save-model")
+    score.add_argument("--strict", action="store_true", help="fail on a code that the model has never seen")
     _add_scoring_options(score, output_required=True)
 
     ingest = add_command("ingest", "Load delivered CSV files into typed tables and a quarantine.", prepare=_ingest)
@@ -137,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", "Run a ready-made job over a folder of Parquet tables.", prepare=_run_job)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB", help="one of: %(choices)s")
     run.add_argument("--data-dir", required=True, help="the folder with claims_train.parquet and the other tables")
-    run.add_argument("--output", help="where the job keeps the files, tables or position that it stores")
+    run.add_argument("--output", help="needed by a job that stores files, tables or a position: where to keep them")
     run.add_argument("--result", help="a new folder for the result as Parquet; by default its first rows are shown")
     return parser
 

@@ -1,18 +1,31 @@
 """Claims and predictions as CSV files with a header."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabfit import claims
+from tabfit.functions.csv_fields import split_fields
 from tabfit.sources import files
+from tabfit.sources.scratch import written
 
 # Inner quotes are doubled and spaces belong to the value, so codes keep their exact text.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_RAW_LINE = "_raw_line"
+
+
+class ParsedClaims(NamedTuple):
+    """The claims, and as ``line_text`` the lines with too few or too many fields, whose values would be shifted."""
+
+    rows: DataFrame
+    malformed: DataFrame
+
 
-def read_claims(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of them, naming the columns by the header.
+def read_claims(spark: SparkSession, path: str, infer_schema: bool = False) -> ParsedClaims:
+    """Parse a CSV file, or a folder of them, once into shared Parquet, naming the columns by the header.
 
     Types follow from the names, and a number that cannot be read becomes null. ``infer_schema``
     instead spends a pass over the data to find the types of all but the categories. A file whose
@@ -26,7 +39,12 @@ def read_claims(spark: SparkSession, path: str, infer_schema: bool = False) -> D
     schema = claims.declared_schema(found.names)
     if infer_schema:
         schema = StructType([(schema if claims.is_category(name) else found)[name] for name in found.names])
-    return reader().csv(path, schema=schema)
+    # The parser keeps the text of a line only if it could not read all of it, so only those are split again.
+    wrong_width = F.when(F.array_size(split_fields(F.col(_RAW_LINE))) != len(found), F.col(_RAW_LINE))
+    lines = reader().csv(path, schema=schema.add(_RAW_LINE, "string"), columnNameOfCorruptRecord=_RAW_LINE)
+    parsed = written(lines.withColumn(_RAW_LINE, wrong_width))
+    rows = parsed.where(F.col(_RAW_LINE).isNull()).drop(_RAW_LINE)
+    return ParsedClaims(rows, parsed.select(F.col(_RAW_LINE).alias("line_text")).dropna())
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

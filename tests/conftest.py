@@ -1,11 +1,18 @@
 """One local Spark session, and one folder of odd tables, for the whole test run."""
 
+import os
+
 import pytest
 
 from tabfit.session import build_session
 from tests.made_up import write_odd_tables
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {

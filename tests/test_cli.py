@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tabfit import cli
+from tabfit.severity.scoring import UnseenCodes
 from tabfit.sources.committed import CommittedTable
 from tests.made_up import narrow_claims
 from tests.support import prediction_file
@@ -36,6 +37,16 @@ def test_train_then_score_from_the_saved_model(tabfit, tmp_path, command):
     assert command.split()[-1] in (tmp_path / "report.txt").read_text()
 
 
+def test_scoring_counts_unseen_codes_or_if_strict_refuses_them(tabfit, tmp_path, caplog):
+    tabfit("linear --train @/train.csv --test @/test.csv --save-model @/model")
+    narrow_claims(9).assign(cat2=["new", "newer", *"A" * 7]).to_csv(tmp_path / "later.csv", index=False)
+    with pytest.raises(UnseenCodes, match="2 in cat2"):
+        tabfit("score --model @/model --test @/later.csv --output @/out --strict")
+    tabfit("score --model @/model --test @/later.csv --output @/out")
+    assert "2 in cat2" in caplog.text
+    assert len(prediction_file(tmp_path / "out")) == 9
+
+
 def test_linear_regression_on_samples(tabfit, tmp_path):
     tabfit("linear --train @/train.csv --test @/test.csv --output @/out --penalties 0.1,1 --test-sample 0.5")
     assert 10 < len(prediction_file(tmp_path / "out")) < 40
@@ -65,6 +76,7 @@ def test_a_ready_made_job_writes_its_result(tabfit, odd_tables, tmp_path):
         ("forest --train a --test b --s3-access-key alone", "both the access key and the secret key"),
         ("run no_such_job --data-dir a", "invalid choice"),
         ("run column_profile --data-dir a --output b", "takes no --output"),
+        ("run model_save_and_score --data-dir a", "needs an --output"),
     ],
 )
 def test_invalid_options_are_explained(tabfit, capsys, line, complaint):

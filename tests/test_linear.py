@@ -6,9 +6,11 @@ import pytest
 
 from tabfit import claims
 from tabfit.functions import draws
+from tabfit.models.ensembles import Forest
 from tabfit.models.examples import prepare
-from tabfit.models.linear import fit_best_ridge, fit_gamma
+from tabfit.models.linear import fit_best_ridge, fit_gamma, fit_ridge
 from tabfit.plans.training.jobs import gamma_severity_model, linear_coefficients
+from tabfit.severity.scoring import score_claims, score_with_saved_model
 from tests.made_up import narrow_claims
 from tests.support import complete_claims, sample_tables
 
@@ -92,3 +94,24 @@ def test_gamma_regression_copes_with_losses_of_very_different_size(spark):
     scored = fit_gamma(space, examples).transform(examples)
     # The intercept is not penalised, so at the optimum the losses average once their predictions.
     assert scored.selectExpr("avg(label / prediction)").first()[0] == pytest.approx(1)
+
+
+@pytest.mark.parametrize(("fit", "unusable_loss"), [(fit_gamma, 0.0), (fit_ridge, np.nan)])
+def test_an_unseen_code_adds_nothing_even_if_the_commonest_code_has_a_term(spark, tmp_path, fit, unusable_loss):
+    rows = pd.DataFrame({"cat1": [*"A" * 205, *"B" * 195], "loss": [unusable_loss] * 20 + [3e3] * 185 + [1e3] * 195})
+    model = fit(*prepare(spark.createDataFrame(rows.assign(id=range(400)))))
+    model.save(spark, str(tmp_path / "model"))
+    later = spark.createDataFrame(pd.DataFrame({"id": [1, 2, 3], "cat1": ["A", "B", "ZZ"]}))
+    for scored in (score_claims(model, later), score_with_saved_model(str(tmp_path / "model"), later)):
+        a, b, unseen = (prediction for _, prediction in sorted(scored.collect()))
+        assert unseen == b < a / 2
+
+
+@pytest.mark.parametrize("fit", [fit_ridge, Forest().fit], ids=["ridge", "forest"])
+def test_a_model_fitted_on_no_rows_writes_no_empty_losses(spark, tmp_path, fit):
+    labelled = spark.createDataFrame(narrow_claims(20))
+    space, examples = prepare(labelled)
+    fit(space, examples.where("id < 0")).save(spark, str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="no usable labelled claims"):
+        score_with_saved_model(str(tmp_path / "model"), labelled, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

@@ -18,21 +18,29 @@ from tests.support import assert_same_rows, prediction_file
 def test_odd_claims_survive_a_round_trip_through_csv(spark, odd_tables, tmp_path):
     rows = read_table(spark, odd_tables, "claims_train")
     write_csv(rows, str(tmp_path / "claims"))
-    assert_same_rows(read_claims(spark, str(tmp_path / "claims")), rows)
+    assert_same_rows(read_claims(spark, str(tmp_path / "claims")).rows, rows)
 
 
 def test_types_are_declared_or_inferred_but_codes_stay_text(spark, tmp_path):
     (tmp_path / "claims.csv").write_text("id,cat1,cont1,cont2,loss\n1,007,0.5,n/a,20\n")
-    assert read_claims(spark, str(tmp_path)).collect() == [(1, "007", 0.5, None, 20.0)]
-    inferred = read_claims(spark, str(tmp_path), infer_schema=True)
+    assert read_claims(spark, str(tmp_path)).rows.collect() == [(1, "007", 0.5, None, 20.0)]
+    inferred = read_claims(spark, str(tmp_path), infer_schema=True).rows
     assert [kind for _, kind in inferred.dtypes] == ["int", "string", "double", "string", "int"]
 
 
+def test_lines_of_another_width_are_kept_apart(spark, tmp_path):
+    # Made-up faults: a decimal comma, and a line cut short.
+    (tmp_path / "claims.csv").write_text('id,cat1,cont1,loss\n1,"A,B",n/a,20\n2,A,0,75,2000\n3,A\n')
+    rows, malformed = read_claims(spark, str(tmp_path))
+    assert rows.collect() == [(1, "A,B", None, 20.0)]
+    assert malformed.collect() == [("2,A,0,75,2000",), ("3,A",)]
+
+
 def test_files_whose_headers_differ_fail_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,cont1,cont2\n1,0.1,0.2\n")
     (tmp_path / "other.csv").write_text("id,cont2,cont1\n2,0.2,0.1\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_claims(spark, str(tmp_path)).collect()
+        read_claims(spark, str(tmp_path))
 
 
 def test_predictions_are_written_exactly_as_one_file_or_many(spark, tmp_path):
@@ -71,8 +79,8 @@ def test_a_version_is_committed_once(spark, tmp_path):
     assert table.read().count() == 6
 
 
-def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
+def test_upserts_read_the_same_before_and_after_a_merge(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3), {}
     for value, keys in enumerate([["a", "b", None], ["b", "c"], ["c", None], ["a"], ["d", None]]):
         table.upsert(small_frame(spark, [(key, value) for key in keys], "key string, value int"))
         expected |= dict.fromkeys(keys, value)
@@ -80,17 +88,39 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
     assert len(table.live_commits()) == 2
 
 
-def test_combined_rows_count_once_across_snapshots_and_repeated_versions(spark, tmp_path):
+def test_combined_rows_count_once_across_merges_and_repeated_versions(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], add_up, snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], add_up, max_parts=2)
     for version in (0, 1, 2, 2, 3, 3, 4):
         table.upsert(spark.range(version + 1).withColumn("n", F.lit(1)), version)
     assert sorted(table.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
     assert table.read_commit(3).count() == 4
 
 
+def test_forty_small_upserts_keep_the_folders_few_and_never_rewrite_the_bulk(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(50_000).withColumn("batch", F.lit(0)))
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=7)
+    [bulk] = table.live_commits()
+    for batch in range(1, 41):
+        table.upsert(small_frame(spark, [(batch % 10, batch)], "id long, batch int"))
+        assert len(table.live_commits()) <= 8
+        assert len(list(tmp_path.glob("parts/*"))) == len(list(tmp_path.glob("commits/[0-9]*"))) <= 16
+    assert table.live_commits()[0] == bulk
+    assert dict(table.read("id <= 10").collect()) == {batch % 10: batch for batch in range(31, 41)} | {10: 0}
+
+
+def test_parts_of_an_earlier_run_are_merged_but_never_removed(spark, tmp_path):
+    for run in range(2):
+        earlier = set(tmp_path.glob("parts/*"))
+        table = CommittedTable(spark, str(tmp_path), max_parts=1)
+        for number in range(4):
+            table.append(small_frame(spark, [(4 * run + number,)], "id long"))
+    assert earlier <= set(tmp_path.glob("parts/*"))
+    assert sorted(row.id for row in table.read().collect()) == list(range(8))
+
+
 def test_scratch_space_and_checkpoints_lie_in_the_sessions_shared_folder(spark):
     root = files.absolute_path(spark, shared_root(spark))
     assert root.startswith(files.absolute_path(spark, spark.conf.get("spark.checkpoint.dir", root)))

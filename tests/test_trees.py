@@ -4,15 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tabfit.functions import draws, metrics
 from tabfit.models.early_stopping import boost_until_flat
 from tabfit.models.ensembles import Boosting, Forest, TreeModel
-from tabfit.models.examples import prepare
-from tabfit.models.stored import load_model
-from tabfit.severity.job import score_claims
-from tests.made_up import narrow_claims
-from tests.support import assert_same_rows
+from tabfit.models.examples import FIT_PARTITIONS_SETTING, partitions_for, prepare, stage
+from tabfit.models.stored import StoredModel, load_model
+from tabfit.severity.retraining import challenge
+from tabfit.severity.scoring import score_claims
+from tests.made_up import FIRST_DAY, narrow_claims
+from tests.support import assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -86,10 +88,43 @@ def test_fewer_rows_than_codes_still_give_a_model(spark, labelled):
     assert_same_rows(exported, score_claims(model, labelled))
 
 
-@pytest.mark.parametrize("settings", [{"num_trees": 0}, {"max_depth": 31}, {"max_bins": 1}, {"num_trees": 2.5}])
-def test_impossible_settings_are_refused(settings):
+def test_codes_stay_unordered_with_fewer_rows_than_codes(spark, labelled):
+    space, _ = prepare(labelled.select("id", "cat2", "loss"))
+    assert space.codes["cat2"] == ["A", "B", "C", "D"]
+    rows = spark.createDataFrame(pd.DataFrame({"id": [1, 2, 3], "cat2": ["A", "B", "C"], "loss": [9.0, 1.0, 9.0]}))
+    model = Boosting(max_iter=1, max_depth=1).fit(space, stage(space, rows))
+    assert sorted(score_claims(model, rows).collect()) == [(1, 9), (2, 1), (3, 9)]
+
+
+def test_a_crowded_claim_gives_the_same_forest_however_the_input_is_split(spark):
+    rows = narrow_claims(400)
+    crowded = spark.createDataFrame(pd.concat([rows, *[rows.head(3).assign(id=7)] * 900]))
+    with settings(spark, {FIT_PARTITIONS_SETTING: 3}):
+        prepared = [prepare(crowded.repartition(n)) for n in (1, 7)]
+    assert [(examples.rdd.getNumPartitions(), examples.count()) for _, examples in prepared] == [(3, 3_100)] * 2
+    assert_same_rows(*(score_claims(Forest().fit(*inputs), crowded) for inputs in prepared))
+
+
+def test_partitions_grow_in_line_with_the_rows_unless_they_are_set(spark):
+    assert [partitions_for(spark, n_rows) for n_rows in (0, 10**5, 10**6, 10**7)] == [1, 5, 50, 500]
+    assert [partitions_for(spark, n_rows, fits=4) for n_rows in (10**6, 10**7)] == [25, 250]
+    with settings(spark, {FIT_PARTITIONS_SETTING: 0}), pytest.raises(ValueError, match="positive whole number"):
+        partitions_for(spark, 1)
+
+
+def test_retraining_gives_each_of_forty_codes_its_own_index(labelled):
+    number = F.col("id") % 40
+    rows = labelled.select("id", number.cast("string").alias("cat1"), (100.0 + 900 * (number % 2)).alias("loss"))
+    settled = rows.where("id >= 900").withColumn("settled_at", F.lit(FIRST_DAY))
+    model, compared = challenge(StoredModel("empty", []), rows, settled, FIRST_DAY, Boosting(max_iter=1, max_depth=1))
+    assert len(model.space.codes["cat1"]) == 40
+    assert compared.agg(F.count("*"), metrics.mae("label", "new_prediction")).first() == (100, 0)
+
+
+@pytest.mark.parametrize("options", [{"num_trees": 0}, {"max_depth": 31}, {"max_bins": 1}, {"num_trees": 2.5}])
+def test_impossible_settings_are_refused(options):
     with pytest.raises(ValueError, match="must be a whole number"):
-        Forest(**settings)
+        Forest(**options)
 
 
 @pytest.mark.parametrize(("max_iter", "min_gain"), [(30, 0.04), (30, 0.9), (3, 0.0001)])
