@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.functions import sql_text
-from tabfit.functions.values import is_complete
+from tabfit.functions.values import is_complete, numbers_array
 from tabfit.operators.array_sums import MAX_TERMS, cross_products
-from tabfit.operators.cells import summarise_numbers
 from tabfit.operators.frames import collect_bounded, small_frame
-from tabfit.operators.lookup import look_up
 from tabfit.operators.running import running_sums
 from tabfit.operators.vocabulary import count_codes
 from tabfit.sources.scratch import written
@@ -23,28 +21,22 @@ from tabfit.sources.scratch import written
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's and exact Spearman's correlation of each pair, over rows where all columns are finite."""
-    rows = frame.select(*columns).where(is_complete(columns))
-    ranks = written(_centred_ranks(rows, columns))
-    summaries = ranks.groupBy("column_name").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_values"),
-        (F.sum(F.col("code") * F.col("n_rows")) / F.sum("n_rows")).alias("mean"),
-    )
-    summaries = summaries.collect()
-    n_rows = summaries[0].n_rows if summaries else 0
-    means = {row.column_name: row.mean for row in summaries if row.n_values > 1}
-    varying = [column for column in columns if column in means]
-
-    found = {}
-    if len(varying) > 1:
-        ranked = look_up(rows, ranks, {column: f"_rank_{column}" for column in varying})
-        centred = [f"{sql_text.name(column)} - {sql_text.number(means[column])}" for column in varying]
-        centred += [sql_text.name(f"_rank_{column}") for column in varying]
-        products = cross_products(ranked, F.expr(sql_text.array(centred, "DOUBLE")), len(centred))[0]
-        spread = np.sqrt(products.diagonal())
-        matrix = np.clip(products / np.outer(spread, spread), -1, 1)
-        for (a, first), (b, second) in combinations(enumerate(varying), 2):
-            found[first, second] = matrix[a, b], matrix[len(varying) + a, len(varying) + b]
+    complete = frame.where(is_complete(columns))
+    # Stored, the row numbers stay the same when a task runs again.
+    rows = written(complete.select(F.monotonically_increasing_id(), numbers_array(columns)).toDF("row_no", "row"))
+    cells = rows.select("row_no", F.posexplode("row").alias("column_no", "value"))
+    ranks = written(centred_ranks(cells))
+    mean = F.sum(F.col("value") * F.col("count")) / F.sum("count")
+    summaries = ranks.groupBy("column_no").agg(F.sum("count"), F.count("*") > 1, mean).collect()
+
+    n_rows, found = 0, {}
+    if summaries:
+        _, (n_rows, *_), varies, means = zip(*sorted(summaries), strict=True)
+        centred = F.zip_with("row", F.expr(sql_text.numbers(means)), lambda value, centre: value - centre)
+        by_value = cross_products(rows, centred, len(columns))[0]
+        by_rank = cross_products(ranked_rows(cells, ranks, len(columns)), F.col("ranks"), len(columns))[0]
+        for a, b in combinations(np.flatnonzero(varies), 2):
+            found[columns[a], columns[b]] = [_correlation(products, a, b) for products in (by_value, by_rank)]
     return small_frame(
         frame.sparkSession,
         [(*pair, n_rows, *found.get(pair, (None, None))) for pair in combinations(columns, 2)],
@@ -52,12 +44,25 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A lookup table from each value to its rank less the mean rank; equal values share theirs."""
-    counts = summarise_numbers(rows, columns, lambda cells: cells.groupBy("column_no", "value").count(), one_scan=True)
-    ordered = running_sums(counts, ["column_name"], ["value"], "count")
+def centred_ranks(cells: DataFrame) -> DataFrame:
+    """Each ``column_no`` and ``value`` with its ``count`` and its ``rank`` less the mean; equal values share one."""
+    ordered = running_sums(cells.groupBy("column_no", "value").count(), ["column_no"], ["value"], "count")
     rank = F.col("running_count") - (F.col("count") + F.col("total_count")) / 2
-    return ordered.select("column_name", "value", "count", rank).toDF("column_name", "code", "n_rows", "entry")
+    return ordered.select("column_no", "value", "count", rank.alias("rank"))
+
+
+def ranked_rows(cells: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
+    """Each row's ``ranks``, by one join and one regrouping however many columns there are.
+
+    Both sides of the join are shuffled for it alone, so Spark splits the partition of a hot value.
+    """
+    in_order = (F.max(F.when(F.col("column_no") == number, F.col("rank"))) for number in range(width))
+    ranked = cells.join(ranks.hint("merge"), ["column_no", "value"])
+    return ranked.groupBy("row_no").agg(F.array(*in_order).alias("ranks"))
+
+
+def _correlation(products: np.ndarray, a: int, b: int) -> float:
+    return float(np.clip(products[a, b] / np.sqrt(products[a, a]) / np.sqrt(products[b, b]), -1, 1))
 
 
 def cramers_v(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -55,23 +55,23 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 def estimate_cardinalities(tables: Sequence[DataFrame], max_bins: int = claims.MAX_BINS) -> DataFrame:
     """Estimate each attribute's number of codes or finite numbers in the tables together.
 
-    No value is shuffled. Numbers, which seldom repeat, go into sketches. Codes repeat so much that
-    counting their different hashes is cheaper still.
+    Only sketches are shuffled, one per column and task.
     """
 
-    def hashes(cells: DataFrame) -> DataFrame:
-        return count_cells(cells.where("code IS NOT NULL").select("column_no", F.xxhash64("code").alias("hash")))
+    def sketches(cells: DataFrame, cell: str) -> DataFrame:
+        return cells.groupBy("column_no").agg(F.hll_sketch_agg(F.xxhash64(cell), SKETCH_BITS).alias("sketch"))
 
-    def sketch(cells: DataFrame) -> DataFrame:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS))
-        return cells.where(is_finite("value")).groupBy("column_no").agg(estimate.alias("approx_distinct"))
+    def of_codes(cells: DataFrame) -> DataFrame:
+        return sketches(cells.where("code IS NOT NULL"), "code")
+
+    def of_numbers(cells: DataFrame) -> DataFrame:
+        return sketches(cells.where(is_finite("value")), "value")
 
     columns = claims.attributes(tables[0].columns)
-    codes = union_all(summarise_codes(table, claims.categories(columns), hashes) for table in tables)
-    codes = codes.groupBy("column_name").agg(F.count_distinct("hash").alias("approx_distinct"))
-    measurements = union_all(table.select(*claims.measurements(columns)) for table in tables)
-    numbers = summarise_numbers(measurements, measurements.columns, sketch)
-    estimates = for_every_column(codes.unionByName(numbers), columns).fillna(0)
+    codes = [summarise_codes(table, claims.categories(columns), of_codes) for table in tables]
+    numbers = [summarise_numbers(table, claims.measurements(columns), of_numbers) for table in tables]
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
+    estimates = for_every_column(union_all(codes + numbers).groupBy("column_name").agg(estimate), columns).fillna(0)
     return estimates.withColumn("over_bins", F.col("approx_distinct") > max_bins)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabfit.operators import array_sums
+from tabfit.operators.associations import centred_ranks, ranked_rows
 from tabfit.operators.estimates import pair_with_losses
 from tabfit.operators.frames import drop_copies
 from tabfit.operators.lookup import BROADCAST_BYTES_SETTING, broadcast_if_small, look_up
 from tabfit.operators.running import WINDOW_ROWS_SETTING, running_sums
 from tabfit.plans.catalog import ready_made_jobs
+from tabfit.sources.scratch import written
 from tests.support import assert_same_rows, final_plan, settings
 
 JOBS = ready_made_jobs()
@@ -89,6 +91,20 @@ def test_claims_are_sampled_and_encoded_without_a_shuffle(spark, odd_tables, nam
     assert "ShuffleQueryStage" not in final_plan(JOBS[name](spark, odd_tables))
 
 
+def test_the_cardinality_screen_shuffles_only_sketches(spark, odd_tables):
+    plan = final_plan(JOBS["approx_cardinality_screen"](spark, odd_tables))
+    shuffled = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\).*\n(.*)", plan)
+    assert len(shuffled) == plan.count("Exchange hashpartitioning") > 0
+    assert all(key in ("column_no", "column_name") and "partial_hll_" in source for key, source in shuffled)
+
+
+@pytest.mark.parametrize("width", [2, 15])
+def test_rows_are_ranked_in_three_shuffles_however_many_columns_they_have(spark, width):
+    cells = spark.range(300).selectExpr(f"id DIV {width} AS row_no", f"id % {width} AS column_no", "id % 7 AS value")
+    plan = final_plan(ranked_rows(cells, written(centred_ranks(cells)), width))
+    assert plan.count("Exchange") == 3
+
+
 def test_measuring_estimates_reads_two_columns_of_the_claims_and_never_broadcasts_them(spark, odd_tables):
     plan = final_plan(JOBS["regression_metrics"](spark, odd_tables))
     assert "ReadSchema: struct<id:bigint,loss:double>" in plan
