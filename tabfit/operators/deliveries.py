@@ -98,19 +98,20 @@ def infer_types(lines: DataFrame) -> DataFrame:
 def sort_lines(lines: DataFrame) -> SortedLines:
     """Parse the valid lines by their declared schema, and give every other non-empty line a ``reason``.
 
-    ``lines`` also needs ``header_ok``. A file without the right header is quarantined whole.
+    ``lines`` also needs ``header_ok`` and its :func:`line_verdict` as ``verdict``. A file without the
+    right header is quarantined whole.
     """
-    header_ok, is_header = F.col("header_ok"), F.col("is_header")
+    header_ok, is_header, verdict = F.col("header_ok"), F.col("is_header"), F.col("verdict")
 
     def parse(wanted: Column, schema: StructType) -> DataFrame:
-        valid = lines.where(wanted & header_ok & ~is_header & (line_verdict() == "valid"))
+        valid = lines.where(wanted & header_ok & ~is_header & (verdict == "valid"))
         parsed = valid.select("file_name", F.from_csv("line_text", schema.toDDL(), DIALECT).alias("claim"))
         return parsed.select("file_name", "claim.*")
 
     reason = (
         F.when(~header_ok & (is_header | (F.col("line_text") != "")), "wrong_header")
         .when(is_header, "valid")
-        .otherwise(line_verdict())
+        .otherwise(verdict)
     )
     judged = lines.select("file_name", reason.alias("reason"), "line_text")
     return SortedLines(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabfit import claims
 from tabfit.concurrency import side_by_side
-from tabfit.operators.deliveries import expected_header, sort_lines
+from tabfit.operators.deliveries import expected_header, line_verdict, sort_lines
 from tabfit.operators.frames import union_all
 from tabfit.sources import files
 from tabfit.sources.committed import CommittedTable
@@ -28,9 +28,11 @@ class DeliveryIngest(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, landing: str, folder: str, files_per_batch: int = FILES_PER_BATCH):
+        if not 1 <= files_per_batch <= FILES_PER_BATCH:
+            raise ValueError(f"files_per_batch must be from 1 to {FILES_PER_BATCH:,}, not {files_per_batch}")
         super().__init__(spark, folder)
         self.landing = landing
-        self.files_per_batch = min(files_per_batch, FILES_PER_BATCH)
+        self.files_per_batch = files_per_batch
         self.labelled = self._table("labelled", claims.LABELLED_SCHEMA.toDDL())
         self.unlabelled = self._table("unlabelled", claims.UNLABELLED_SCHEMA.toDDL())
         self.quarantine = self._table("quarantine", "reason string, line_text string")
@@ -55,7 +57,8 @@ class DeliveryIngest(StreamJob):
         return CommittedTable(self.spark, f"{self.folder}/{name}", f"file_name string, {columns}")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("row_no", F.monotonically_increasing_id())) as numbered:
+        judged = batch.withColumns({"row_no": F.monotonically_increasing_id(), "verdict": line_verdict()})
+        with cached(judged) as numbered:
             tables = self.labelled, self.unlabelled, self.quarantine
             outputs = zip(tables, sort_lines(_mark_headers(numbered)), strict=True)
             side_by_side(batch.sparkSession, [partial(table.append, rows, batch_id) for table, rows in outputs])
@@ -70,4 +73,4 @@ def _mark_headers(numbered: DataFrame) -> DataFrame:
     header_ok = F.min_by(F.col("line_text") == expected_header(), "row_no")
     headers = headers.agg(F.min("row_no").alias("header_row"), header_ok.alias("header_ok"))
     marked = numbered.join(F.broadcast(headers), "file_name")
-    return marked.selectExpr("file_name", "line_text", "row_no = header_row AS is_header", "header_ok")
+    return marked.selectExpr("file_name", "line_text", "verdict", "row_no = header_row AS is_header", "header_ok")
