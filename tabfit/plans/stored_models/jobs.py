@@ -11,6 +11,7 @@ from tabfit.models.intervals import add_intervals
 from tabfit.models.reasons import main_reasons
 from tabfit.models.stored import load_model, load_models, predictions_by_model
 from tabfit.operators.frames import drop_copies, union_all
+from tabfit.operators.reserves import weekly_reserves
 from tabfit.sources import files
 from tabfit.sources.csv_files import write_predictions
 from tabfit.sources.scratch import checkpointed, scratch_folder
@@ -71,3 +72,9 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     test, tree_nodes = read_tables(spark, data_dir, "claims_test", "tree_nodes")
     curves = [partial(what_if.partial_dependence, model, test) for model in load_models(tree_nodes)]
     return union_all(side_by_side(spark, curves))
+
+
+def open_claim_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's predicted cost of all claims that were then open, beside what they cost in the end."""
+    feed, settlements, tree_nodes = read_tables(spark, data_dir, "claim_feed", "claim_settlements", "tree_nodes")
+    return weekly_reserves(feed, settlements, load_model(tree_nodes, "boosted").prediction())
