@@ -1,10 +1,10 @@
 """Remove lines that repeat across the corpus, exactly or nearly, keeping the first of each group.
 
 Each distinct normalised line gets a 64-bit SimHash. Two hashes within ``d`` bits of each other agree
-on one of any ``d + 1`` blocks, and again on one of ``d + 1`` blocks of the remaining bits (Manku, Jain
-and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Hashes are shuffled by the first
-kind of block and sorted by the second, and only the lines that prove to have a close hash are fetched
-for the edit distance.
+on one of any ``d + 1`` blocks, again on one of ``d + 1`` blocks of the remaining bits, and so on (Manku,
+Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Hashes are shuffled by the outer
+blocks and sorted by the inner ones, and only the lines that prove to have a close hash are fetched for
+the edit distance.
 """
 
 import string
@@ -27,7 +27,8 @@ SHINGLE_BYTES = 4
 
 _KEPT_ASCII = (string.ascii_lowercase + "\n").encode()
 _FOLDED = bytes(b if b >= 0x80 or b in _KEPT_ASCII else 0x30 if chr(b).isdigit() else 0x20 for b in range(256))
-# Hashes that share both blocks are compared pairwise up to this many; more are all passed on.
+_LINES_PER_OUTER_KEY, _LINES_PER_INNER_KEY = 200_000, 32
+# Hashes that share an inner key are compared pairwise up to this many; more are all passed on.
 _MAX_SCREENED = 1_024
 # A byte can count this many votes.
 _VOTES_AT_ONCE = 255
@@ -47,7 +48,7 @@ class FuzzyLines:
     A block that more than ``crowd`` lines share is spread over the tasks, which changes no result.
     """
 
-    max_bits: int = 3
+    max_bits: int = 4
     min_percent: int = 80
     crowd: int = 2_000_000
     tile_items: int = TILE_ITEMS
@@ -101,8 +102,8 @@ class FuzzyLines:
         return repeats.selectExpr("doc_id", "line_no", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 
     def _close_hashes(self, distinct: DataFrame) -> DataFrame:
-        """The lines that may have a close hash, with a ``bucket`` for each pair of blocks that shows it."""
-        outer, both = block_masks(self.max_bits)
+        """The lines that may have a close hash, with a ``bucket`` for each key that shows it."""
+        outer, both = block_masks(self.max_bits, distinct.count())
         masks = F.array(*(F.lit(mask).cast("long") for mask in outer.view(np.int64).tolist()))
         rows = distinct.select("node", "simhash", "size", F.posexplode(masks).alias("table", "mask"))
         block = F.xxhash64("table", F.col("simhash").bitwiseAND(F.col("mask")))
@@ -139,27 +140,43 @@ def normalised_lines(texts: pa.Array) -> list[list[bytes]]:
 
 
 def simhashes(lines: list[bytes]) -> np.ndarray:
-    """Each bit is the majority of that bit over the hashes of the shingles that start at the line's bytes."""
+    """Each bit is the majority of that bit over the hashes of the line's distinct shingles.
+
+    Counted with their repeats, a language's commonest syllables would make all its long lines look alike.
+    """
     gap = bytes(SHINGLE_BYTES - 1)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    offsets = arrays.offsets_of(lengths + len(gap))
-    data = np.frombuffer(gap.join([*lines, gap]), np.uint8)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + len(gap)
+    offsets = arrays.offsets_of(lengths)
+    data = np.frombuffer(gap.join([b"", *lines]), np.uint8)
     result = np.zeros(len(lines), np.uint64)
     for first, last in arrays.slices(offsets):
-        hashes = arrays.gram_hashes(data[offsets[first] : offsets[last] + len(gap)], SHINGLE_BYTES)
-        starts, sizes = offsets[first:last] - offsets[first], lengths[first:last]
-        hashes[np.add.outer(starts + sizes, np.arange(len(gap)))] = 0
-        majority = 2 * _bit_counts(hashes, starts) > sizes[:, None]
+        rows = np.arange(last - first + 1, dtype=np.uint64) << np.uint64(8 * SHINGLE_BYTES)
+        shingles = arrays.windows(data[offsets[first] : offsets[last]], f"<u{SHINGLE_BYTES}")
+        pairs = np.sort(np.repeat(rows[:-1], lengths[first:last]) | shingles)
+        pairs = pairs[arrays.run_heads(pairs)]
+        bounds = np.searchsorted(pairs, rows)
+        votes = _bit_counts(arrays.mix(pairs & np.uint64(256**SHINGLE_BYTES - 1)), bounds[:-1])
+        majority = 2 * votes > np.diff(bounds)[:, None]
         result[first:last] = np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
     return result
 
 
-def block_masks(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits of each outer block, and by outer and inner block the bits of the two together."""
+def block_masks(max_bits: int, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """The outer masks to shuffle by, and for each of them the masks to sort by.
+
+    Any two hashes within ``max_bits`` agree under one of the latter. More lines get more levels of
+    blocks, so that few share a key by chance; that changes no result.
+    """
     bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    outer = np.array([block.sum() for block in np.array_split(bits, max_bits + 1)])
-    inner = [[block.sum() for block in np.array_split(bits[bits & mask == 0], max_bits + 1)] for mask in outer]
-    return outer, outer[:, None] | np.array(inner)
+
+    def refined(masks: np.ndarray, most_per_key: int) -> np.ndarray:
+        splits = (np.array_split(bits[bits & mask == 0], max_bits + 1) for mask in masks)
+        masks = np.array([mask | block.sum() for mask, blocks in zip(masks, splits, strict=True) for block in blocks])
+        by_chance = n_lines / 2 ** int(np.bitwise_count(masks).min())
+        return masks if by_chance <= most_per_key else refined(masks, most_per_key)
+
+    outer = refined(np.zeros(1, np.uint64), _LINES_PER_OUTER_KEY)
+    return outer, refined(outer, _LINES_PER_INNER_KEY).reshape(len(outer), -1)
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:

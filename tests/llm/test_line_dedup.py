@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabfit.llm.arrays import gram_hashes
+from tabfit.llm.arrays import mix
 from tabfit.llm.line_dedup import SHINGLE_BYTES, FuzzyLines, block_masks, normalised_lines, simhashes, within_edits
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, least_reachable, prose, reworded
 
@@ -49,19 +49,22 @@ def test_normalisation_folds_case_digits_punctuation_and_spaces():
     assert [line.decode() for line in lines] == ["été 0000 no 0", "", "日本"]
 
 
-def test_each_bit_is_the_majority_over_the_lines_shingles():
-    draw = Random(1)
+def test_each_bit_is_the_majority_over_the_lines_distinct_shingles():
+    draw, gap = Random(1), bytes(SHINGLE_BYTES - 1)
     lines = [b"a", b"ab" * 400, *(prose(draw, n_words).encode() for n_words in (1, 50, 9_000, 3, 60))]
     for line, simhash in zip(lines, simhashes(lines).tolist(), strict=True):
-        hashes = gram_hashes(np.frombuffer(line + bytes(SHINGLE_BYTES - 1), np.uint8), SHINGLE_BYTES)
-        assert simhash == sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(line))
+        padded = gap + line + gap
+        shingles = {padded[start : start + SHINGLE_BYTES] for start in range(len(gap + line))}
+        hashes = mix(np.array([int.from_bytes(shingle, "little") for shingle in shingles], np.uint64))
+        assert simhash == sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 3])
-def test_no_few_bits_can_touch_every_pair_of_blocks(max_bits):
-    masks = block_masks(max_bits)[1].ravel()
+@pytest.mark.parametrize(("max_bits", "n_lines", "shape"), [(0, 9, (1, 1)), (3, 10**6, (4, 4)), (3, 10**11, (16, 4))])
+def test_no_few_bits_can_touch_every_mask(max_bits, n_lines, shape):
+    outer, masks = block_masks(max_bits, n_lines)
+    assert masks.shape == shape and (masks & outer[:, None] == outer[:, None]).all()
     flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), max_bits)], np.uint64)
-    assert (flips[:, None] & masks == 0).any(axis=1).all()
+    assert (flips[:, None] & masks.ravel() == 0).any(axis=1).all()
 
 
 def test_the_edit_test_is_exact_on_both_sides_of_the_limit():
