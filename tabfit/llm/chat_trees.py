@@ -19,6 +19,8 @@ from tabfit.llm import chat_template
 from tabfit.llm.arrays import list_array, offsets_of
 from tabfit.llm.bpe import BytePairCodec
 from tabfit.llm.steps import Batches, map_batches, text_or_empty
+from tabfit.llm.storage import stored
+from tabfit.operators.running import running_sums
 
 TREE_SCHEMA = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -50,8 +52,8 @@ def build_trees(
     - ``conversations``: the node at which each ends.
 
     A tree is closed before it exceeds ``max_tokens`` or ``max_conversations``, and the next repeats the
-    shared turns; a longer conversation gets a tree of its own, uncut. Turns should be numbered from 0.
-    Each ``turns_per_part`` numbers make one ``part`` that stands alone, which bounds an endless conversation.
+    shared turns; a longer conversation gets a tree of its own, uncut. Every ``turns_per_part`` turns make
+    one ``part`` that stands alone, so that not even an endless conversation is gathered in one task.
 
     A null role or text is empty. Rows without a turn come last, those with equal turns are ordered by
     role and text, and repeated rows all stay. Rows without an id are one conversation. Other columns
@@ -60,7 +62,7 @@ def build_trees(
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
-    parts = rows.groupBy("conv_id", F.expr(f"turn.number DIV {turns_per_part}").alias("part"))
+    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
     conversations = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     keyed = conversations.withColumn("path", F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"])))
     order = ["path", "conv_id", "part"]
@@ -79,6 +81,20 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_batches(trees.select("token_ids", "loss_mask", "nodes", "conversations"), read, CONVERSATION_SCHEMA)
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of conversations with several parts need to be numbered."""
+    long_ones = stored(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part))
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if long_ones.isEmpty():
+        return whole
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    counted = rows.join(long_ones, is_long, "left_semi")
+    counted = counted.withColumns({"n": F.lit(1), "copy": F.monotonically_increasing_id()})
+    numbered = running_sums(counted, ["conv_id"], ["turn", "copy"], "n")
+    cut = numbered.selectExpr("conv_id", "turn", f"(running_n - 1) DIV {turns_per_part} AS part")
+    return whole.join(long_ones, is_long, "left_anti").union(cut)
+
+
 class _Tree:
     """A tree that takes conversations in depth-first order, so that only its latest path can be shared."""
 

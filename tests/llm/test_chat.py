@@ -57,9 +57,10 @@ def test_each_conversation_sees_exactly_its_own_tokens_at_their_own_positions(sp
     assert sorted((len(tree.nodes), tree.nodes[0].n_conversations) for tree in trees) == [(2, 1), (8, 5)]
     for tree in trees:
         assert [node.start for node in tree.nodes] == [0, *(node.end for node in tree.nodes[:-1])]
-        path = []
+        path = [-1]
         for number, node in enumerate(tree.nodes):
-            path = [*path[: path.index(node.parent) + 1], number] if number else [0]
+            assert node.parent in path, "the nodes are not in depth-first order"
+            path = [*path[: path.index(node.parent) + 1], number]
         for conv_id, _, last_node in tree.conversations:
             node = tree.nodes[last_node]
             seen = [place for span in [*node.ancestors, node] for place in range(span.start, span.end)]
