@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the last
 return the columns of ``docs``. A document that a stage leaves blank goes. Odd rows are treated as
 :mod:`tabfit.llm` describes; null and blank texts go in the first stage.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from tabfit.llm.near_dedup import NearDuplicates
 from tabfit.llm.steps import text_or_empty
 from tabfit.llm.storage import stored
 from tabfit.llm.substring_dedup import remove_repeats
+from tabfit.session import build_session
+from tabfit.sources.files import require_absent
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token batches.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    require_absent(spark, options.output)
+    run(spark, options.tables).write.parquet(options.output)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and the text, with the other columns in a struct where no output can replace them."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -69,3 +85,7 @@ def _rewritten(cleaned: DataFrame, cuts: Column, docs: DataFrame) -> DataFrame:
     row = F.col("row").withField("text", F.col("text"))
     rows = cleaned.where((F.size(cuts) == 0) | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
+
+
+if __name__ == "__main__":
+    main()
