@@ -5,12 +5,12 @@ million near copies thus costs about a million tests, and yet no link that matte
 
 1. Each bucket names a *hub*: its member that shares most with others. Buckets with the same hub merge
    into one *crowd*, so an item is mostly shipped once, however many buckets it is in.
-2. A crowd is cut into *tiles* that fit a task, each with the hub in it. Each tile gives a spanning forest.
+2. A crowd is cut into *tiles* that fit a task, each with the hub in it. Each tile links its own items.
 3. In a crowd of several tiles, the members left outside its largest component are then tested against
    all the others, again tile by tile.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -110,24 +110,20 @@ def _tiles_for_outsiders(crowds: DataFrame, tile_items: int) -> DataFrame:
 
 def _link_tiles(batches: Batches, judge_for: Callable[[pa.RecordBatch], Judge]) -> Batches:
     for batch in whole_groups(batches, "tile"):
-        labels = batch["label"].to_numpy().copy()
-        passive = batch["passive"].to_numpy(zero_copy_only=False)
-        pairs = [
-            (start + row, start + other)
-            for start, end in pairwise(run_bounds(batch["tile"].to_numpy()).tolist())
-            for row, other in _spanning_forest(judge_for(batch[start:end]), labels[start:end], passive[start:end])
-        ]
-        a, b = batch["node"].to_numpy()[np.array(pairs, int).reshape(-1, 2).T]
-        yield pa.record_batch({"a": a, "b": b})
-
-
-def _spanning_forest(judge: Judge, labels: np.ndarray, passive: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Link rows with different labels, merging the labels on the way. Passive rows, if any, are the only partners."""
+        before = batch["label"].to_numpy()
+        labels, passive = before.copy(), batch["passive"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
+            _merge_labels(judge_for(batch[start:end]), labels[start:end], passive[start:end])
+        yield pa.record_batch({"a": before, "b": labels}).filter(before != labels)
+
+
+def _merge_labels(judge: Judge, labels: np.ndarray, passive: np.ndarray) -> None:
+    """Give linked rows the least of their labels, in place. Passive rows, if any, are the only partners."""
     first_partner = int(passive.argmax())
     for row in np.flatnonzero(~passive).tolist():
         start = max(row + 1, first_partner)
         others = start + np.flatnonzero(labels[start:] != labels[row])
         for other in judge.screen(row, others).tolist() if len(others) else ():
             if labels[other] != labels[row] and judge.confirm(row, other):
-                labels[labels == labels[other]] = labels[row]
-                yield row, other
+                low, high = sorted((labels[row], labels[other]))
+                labels[labels == high] = low

@@ -21,6 +21,7 @@ from tabfit.llm.arrays import mix, run_heads
 from tabfit.llm.linking import TILE_ITEMS, linked_groups
 from tabfit.llm.steps import Batches, join_hot, map_batches, one_per_id
 from tabfit.llm.storage import stored, stored_result
+from tabfit.operators.lookup import broadcast_if_small
 
 HASHES_PER_BATCH = 32
 
@@ -63,7 +64,7 @@ class NearDuplicates:
     def drop(self, docs: DataFrame) -> DataFrame:
         """The documents that :meth:`find` keeps, with all their columns."""
         dropped = self.find(docs).where(~F.col("kept")).select("doc_id")
-        return join_hot(one_per_id(docs), dropped, "doc_id", "left_anti")
+        return join_hot(one_per_id(docs), broadcast_if_small(dropped), "doc_id", "left_anti")
 
     def sketcher(self) -> Callable[[Batches], Batches]:
         """What a task applies to batches of ``doc_id`` and binary ``text`` to get their signatures."""
