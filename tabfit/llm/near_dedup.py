@@ -102,8 +102,8 @@ class NearDuplicates:
         sets = stored(copies.agg(F.min("doc_id").alias("node"), F.max("size").alias("size")))
 
         def details_of(nodes: DataFrame) -> DataFrame:
-            signed = nodes.join(sets.select("node", "signature"), "node")
-            return signed.join(texts.withColumnRenamed("doc_id", "node"), "node")
+            signed = sets.select("node", "signature").join(nodes.hint("merge"), "node")
+            return signed.hint("merge").join(texts.withColumnRenamed("doc_id", "node"), "node")
 
         n_bands, n_rows = self.banding()
         band = F.explode(F.lit(list(range(n_bands))))

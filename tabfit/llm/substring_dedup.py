@@ -122,7 +122,7 @@ def _passages(texts: DataFrame, suspects: DataFrame, size: int) -> DataFrame:
         return F.struct(span["start"].alias("start"), covered.alias("bytes"))
 
     passages = let(F.col("bytes"), lambda data: F.transform("spans", lambda span: passage(data, span)))
-    return texts.join(suspects, "doc_id").select("doc_id", F.inline(passages))
+    return texts.join(suspects.hint("merge"), "doc_id").select("doc_id", F.inline(passages))
 
 
 def _dealt_segments(passages: DataFrame, size: int, widths: list[int], crowd: int) -> DataFrame:
