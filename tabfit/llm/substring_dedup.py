@@ -103,7 +103,8 @@ def _repeats(texts: DataFrame, size: int, crowd: int) -> DataFrame:
 def _suspects(texts: DataFrame, size: int, width: int) -> DataFrame:
     """Per document, the ranges of starts of the windows whose anchor occurs more than once."""
     schema = "anchor long, doc_id long, start int, end int, repeated boolean"
-    anchors = map_batches(texts, partial(_anchor_rows, size=size, width=width), schema)
+    # What a batch reports depends on who shares it, so a task that runs again must form the same batches.
+    anchors = map_batches(texts.sortWithinPartitions("doc_id"), partial(_anchor_rows, size=size, width=width), schema)
     counted = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
     found = _spans_by_document(counted.where(F.col("repeated") | (F.col("n") > 1)))
     merged = per_batch(found, lambda spans: _span_lists(*_merged(*_packed(spans)), len(spans)), _SPANS, "spans")
