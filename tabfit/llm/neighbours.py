@@ -147,8 +147,10 @@ def _against_all(batches: Batches, queries: pa.Table, k: int) -> Batches:
 
 def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
     """Each query's k nearest rows. A matrix product shortlists them, and the scores are then summed pair by pair."""
-    asked, offered = _matrix(queries["embedding"]), _matrix(rows["embedding"])
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    if not (len(queries) and len(rows)):
+        return {"query_id": query_ids[:0], "vec_id": row_ids[:0], "score": np.zeros(0)}
+    asked, offered = _matrix(queries["embedding"]), _matrix(rows["embedding"])
     asked_norms, offered_norms = _norms(asked), _norms(offered)
     rough = (asked / asked_norms[:, None]) @ (offered / offered_norms[:, None]).T
     rough[query_ids[:, None] == row_ids] = -np.inf
