@@ -94,11 +94,11 @@ class FuzzyLines:
         components = linked_groups(stored(self._close_hashes(distinct)), details_of, judge, self.tile_items)
 
         roots = components.select(F.col("component").alias("node"), "component").distinct()
-        grouped = distinct.join(components.union(roots), "node", "left")
+        grouped = distinct.join(components.union(roots).hint("merge"), "node", "left")
         grouped = grouped.where(F.col("component").isNotNull() | (F.col("n") > 1))
         grouped = stored(grouped.select("node", "first", F.coalesce("component", "node").alias("component")))
         keepers = join_hot(grouped, grouped.groupBy("component").agg(F.min("first").alias("kept")), "component")
-        repeats = join_hot(lines, keepers.select("node", "kept"), "node").where(place != F.col("kept"))
+        repeats = join_hot(lines, keepers.select("node", "kept").hint("merge"), "node").where(place != F.col("kept"))
         return repeats.selectExpr("doc_id", "line_no", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
 
     def _close_hashes(self, distinct: DataFrame) -> DataFrame:
@@ -269,7 +269,7 @@ def _may_be_close(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> np.
 
 def _spelled_out(nodes: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``simhash`` and normalised ``line`` of each node, read where it first occurs."""
-    wanted = distinct.join(nodes, "node").groupBy("first.doc_id")
+    wanted = distinct.join(nodes.hint("merge"), "node").groupBy("first.doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("node", "simhash", "first.line_no")).alias("wanted"))
 
     def picked(lines: Column) -> Column:
@@ -278,5 +278,5 @@ def _spelled_out(nodes: DataFrame, distinct: DataFrame, texts: DataFrame) -> Dat
     def normalise(lines: pa.Array) -> pa.Array:
         return pa.array([line for (line,) in normalised_lines(lines)], pa.string())
 
-    found = texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), picked)))
+    found = texts.join(wanted.hint("merge"), "doc_id").select(F.inline(let(F.split("text", "\n"), picked)))
     return found.select("node", "simhash", per_batch(found, normalise, "string", "line").alias("line"))

@@ -81,7 +81,8 @@ def one_per_id(frame: DataFrame, key: str = "doc_id", value: str = "text") -> Da
 def with_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     """Add the array ``column`` from ``findings``, which has at most one row per ``doc_id``; empty where it has none."""
     key = unused_name(docs)
-    found = findings.select(F.col("doc_id").alias(key), column)
+    # Findings grow with the corpus, and their compressed size says little, so they are never broadcast.
+    found = findings.select(F.col("doc_id").alias(key), column).hint("merge")
     joined = docs.drop(column).join(found, F.col("doc_id") == F.col(key), "left").drop(key)
     return joined.withColumn(column, F.coalesce(column, F.array().cast(findings.schema[column].dataType)))
 
