@@ -4,19 +4,20 @@ A string of bytes is held as the number that has a 1 and then those bytes. Shift
 gives its context, and masking its first bytes off gives the shorter string to fall back on.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
 from tabfit.llm.steps import Batches, map_batches, per_batch, text_or_empty, with_fields
 from tabfit.llm.storage import stored
-from tabfit.operators.frames import collect_bounded
+from tabfit.operators.frames import collect_bounded, small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -24,6 +25,8 @@ MAX_ORDER = 6
 
 # The context before a text's first byte. UTF-8 never uses this byte.
 _START = 0xFF
+# Counts are pruned by level, so a language's histogram of them has a few hundred rows at most.
+_LEVELS_PER_DOUBLING = 8
 
 
 class ContextTree:
@@ -88,10 +91,14 @@ class LanguageModel:
         languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
         names = sorted(row.lang for row in languages)
         # Cutting at a count keeps every suffix of a kept string, since that is at least as common.
-        as_common = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-        levels = counts.groupBy("lang", "n").count().withColumn("size", as_common)
-        floors = levels.where(F.col("size") * len(names) <= max_grams).groupBy("lang").agg(F.min("n").alias("floor"))
-        kept = counts.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor")).drop("floor")
+        level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING).alias("level")
+        sizes, floors = Counter(), {}
+        for name, at, n_grams in sorted(counts.groupBy("lang", level).count().collect(), reverse=True):
+            sizes[name] += n_grams
+            if sizes[name] * len(names) <= max_grams:
+                floors[name] = at
+        lowest = small_frame(docs.sparkSession, floors.items(), "lang string, floor int")
+        kept = counts.join(F.broadcast(lowest), "lang").where(level >= F.col("floor")).drop("floor")
         table = kept.toArrow().sort_by("gram")
         parts = {name: table.filter(pc.field("lang") == name) for name in names}
         learned = {name: (part["gram"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items() if part}
