@@ -20,18 +20,15 @@ from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
 from tabfit.llm.linking import TILE_ITEMS, linked_groups
+from tabfit.llm.simhash import simhashes
 from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, text_or_empty, with_findings
 from tabfit.llm.storage import stored, stored_result
 
-SHINGLE_BYTES = 4
-
 _KEPT_ASCII = (string.ascii_lowercase + "\n").encode()
 _FOLDED = bytes(b if b >= 0x80 or b in _KEPT_ASCII else 0x30 if chr(b).isdigit() else 0x20 for b in range(256))
 _LINES_PER_OUTER_KEY, _LINES_PER_INNER_KEY = 200_000, 32
 # Hashes that share an inner key are compared pairwise up to this many; more are all passed on.
 _MAX_SCREENED = 1_024
-# A byte can count this many votes.
-_VOTES_AT_ONCE = 255
 # Lines longer than this are first aligned piece by piece, between landmarks of this many characters.
 _PIECE_CHARS, _LANDMARK_CHARS = 2_048, 24
 
@@ -139,28 +136,6 @@ def normalised_lines(texts: pa.Array) -> list[list[bytes]]:
     return [[b" ".join(line.split()) for line in text.translate(_FOLDED).split(b"\n")] for text in spaced.to_pylist()]
 
 
-def simhashes(lines: list[bytes]) -> np.ndarray:
-    """Each bit is the majority of that bit over the hashes of the line's distinct shingles.
-
-    Counted with their repeats, a language's commonest syllables would make all its long lines look alike.
-    """
-    gap = bytes(SHINGLE_BYTES - 1)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + len(gap)
-    offsets = arrays.offsets_of(lengths)
-    data = np.frombuffer(gap.join([b"", *lines]), np.uint8)
-    result = np.zeros(len(lines), np.uint64)
-    for first, last in arrays.slices(offsets):
-        rows = np.arange(last - first + 1, dtype=np.uint64) << np.uint64(8 * SHINGLE_BYTES)
-        shingles = arrays.windows(data[offsets[first] : offsets[last]], f"<u{SHINGLE_BYTES}")
-        pairs = np.sort(np.repeat(rows[:-1], lengths[first:last]) | shingles)
-        pairs = pairs[arrays.run_heads(pairs)]
-        bounds = np.searchsorted(pairs, rows)
-        votes = _bit_counts(arrays.mix(pairs & np.uint64(256**SHINGLE_BYTES - 1)), bounds[:-1])
-        majority = 2 * votes > np.diff(bounds)[:, None]
-        result[first:last] = np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
-    return result
-
-
 def block_masks(max_bits: int, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
     """The outer masks to shuffle by, and for each of them the masks to sort by.
 
@@ -216,14 +191,6 @@ def _piecewise_distance(first: str, second: str) -> int:
     return edit_distance(first, second)
 
 
-def _bit_counts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many hashes have each bit, from each start to the next. One addition counts eight bits, a byte each."""
-    pieces = np.union1d(starts, np.arange(0, len(hashes), _VOTES_AT_ONCE))
-    lanes = [np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(0x0101010101010101), pieces) for bit in range(8)]
-    counts = np.stack([lane.view(np.uint8) for lane in lanes], axis=1).reshape(-1, 64)
-    return np.add.reduceat(counts, np.searchsorted(pieces, starts), dtype=np.int64)
-
-
 def _line_rows(batches: Batches) -> Batches:
     """Each line with a letter or digit. ``node`` is a 64-bit fingerprint of its normalised form."""
     for batch in batches:

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tabfit.llm.arrays import mix
-from tabfit.llm.line_dedup import SHINGLE_BYTES, FuzzyLines, block_masks, normalised_lines, simhashes, within_edits
+from tabfit.llm.line_dedup import FuzzyLines, block_masks, normalised_lines, within_edits
+from tabfit.llm.simhash import DIMENSIONS, SHINGLE_BYTES, hyperplanes, simhashes
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, least_reachable, prose, reworded
 
 
@@ -49,14 +50,26 @@ def test_normalisation_folds_case_digits_punctuation_and_spaces():
     assert [line.decode() for line in lines] == ["été 0000 no 0", "", "日本"]
 
 
-def test_each_bit_is_the_majority_over_the_lines_distinct_shingles():
+def test_each_bit_is_the_weighted_majority_over_the_lines_distinct_shingles():
     draw, gap = Random(1), bytes(SHINGLE_BYTES - 1)
     lines = [b"a", b"ab" * 400, *(prose(draw, n_words).encode() for n_words in (1, 50, 9_000, 3, 60))]
     for line, simhash in zip(lines, simhashes(lines).tolist(), strict=True):
         padded = gap + line + gap
         shingles = {padded[start : start + SHINGLE_BYTES] for start in range(len(gap + line))}
         hashes = mix(np.array([int.from_bytes(shingle, "little") for shingle in shingles], np.uint64))
-        assert simhash == sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+        votes = hyperplanes().astype(np.int64)[hashes % DIMENSIONS] * np.where(hashes >> 63, -1, 1)[:, None]
+        assert simhash == sum(1 << bit for bit in range(64) if votes[:, bit].sum() > 0)
+
+
+@pytest.mark.parametrize(("n_words", "least_share"), [(10, 0.45), (30, 0.9), (150, 0.95)])
+def test_a_typo_mostly_stays_within_the_radius_and_unrelated_lines_never_do(n_words, least_share):
+    draw, radius = Random(5), FuzzyLines().max_bits
+    lines = [prose(draw, n_words).encode() for _ in range(1_000)]
+    places = [draw.randrange(len(line)) for line in lines]
+    mistyped = [line[:place] + b"q" + line[place + 1 :] for line, place in zip(lines, places, strict=True)]
+    hashes = simhashes(lines)
+    assert np.mean(np.bitwise_count(hashes ^ simhashes(mistyped)) <= radius) >= least_share
+    assert np.sum(np.bitwise_count(hashes[:, None] ^ hashes) <= radius) == len(lines)
 
 
 @pytest.mark.parametrize(("max_bits", "n_lines", "shape"), [(0, 9, (1, 1)), (3, 10**6, (4, 4)), (3, 10**11, (16, 4))])
