@@ -30,6 +30,7 @@ TREE_SCHEMA = """
 CONVERSATION_SCHEMA = """
     conv_id long, part long, turns array<struct<role:string,text:string>>, loss_text string, formatted string
 """
+TURNS_PER_PART = 1_024
 
 Turn = tuple[str, str]
 
@@ -39,7 +40,7 @@ def build_trees(
     codec: BytePairCodec,
     max_tokens: int = 16_384,
     max_conversations: int = 4_096,
-    turns_per_part: int = 1_024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One row per tree of conversations with the same first turn, from ``conv_id``, ``turn``, ``role`` and ``text``.
 

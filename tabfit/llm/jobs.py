@@ -6,6 +6,7 @@ returns whole texts, its job reports their SHA-256 digests, which are small enou
 """
 
 import hashlib
+from collections.abc import Iterable
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -106,40 +107,52 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_quality_model(spark, docs, data_dir).predict(docs).select("doc_id", held_out(), "score", "predicted")
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format the turns as prefix trees, read every conversation back, and digest its turns and its learned text."""
+def conversation_digests(turns: DataFrame, turns_per_part: int = chat_trees.TURNS_PER_PART) -> DataFrame:
+    """Format the turns as prefix trees, read every conversation back, and digest its turns and its learned text.
+
+    A conversation of one part is digested where it is read. Only the texts of longer ones are shuffled again.
+    """
     codec = bpe.BytePairCodec.from_ranks()
-    parts = chat_trees.read_conversations(chat_trees.build_trees(turns, codec), codec)
+    parts = chat_trees.read_conversations(chat_trees.build_trees(turns, codec, turns_per_part=turns_per_part), codec)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    counts = F.array(F.size("turns"), F.length("loss_text"), F.length("formatted"))
-    texts = parts.select("conv_id", "part", F.concat_ws("", lines).alias("turns"), "loss_text", counts.alias("counts"))
-    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    texts = F.array(F.concat_ws("", lines), "loss_text").cast("array<binary>")
+    is_whole = (F.col("part") == 0) & (F.size("turns") < turns_per_part)
+    measured = parts.select(
+        "conv_id",
+        "part",
+        F.array(F.size("turns"), F.length("loss_text"), F.length("formatted")).alias("counts"),
+        F.when(is_whole, F.transform(texts, lambda text: F.unhex(F.sha2(text, 256)))).alias("digests"),
+        F.when(~is_whole, texts).alias("texts"),
+    )
+    ordered = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = """
         conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
     """
-    return map_batches(ordered, _digest_parts, schema)
-
-
-def _digest_parts(batches: Batches) -> Batches:
-    """Digest each conversation part by part, so that none is ever held whole."""
-
-    def digest(conv_id: int | None, parts) -> dict:
-        turns, loss, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
-        for part in parts:
-            turns.update(part["turns"].encode())
-            loss.update(part["loss_text"].encode())
-            totals = tuple(map(sum, zip(totals, part["counts"], strict=True)))
-        n_turns, loss_chars, formatted_chars = totals
-        return {
-            "conv_id": pa.scalar(conv_id, pa.int64()),
-            "n_turns": n_turns,
-            "turns_sha256": turns.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": loss.hexdigest(),
-            "formatted_chars": formatted_chars,
-        }
+    return map_batches(ordered, _digest_conversations, schema)
 
+
+def _digest_conversations(batches: Batches) -> Batches:
     rows = (row for batch in batches for row in batch.to_pylist())
-    digests = (digest(conv_id, parts) for conv_id, parts in groupby(rows, lambda row: row["conv_id"]))
+    digests = (_digest_parts(conv_id, parts) for conv_id, parts in groupby(rows, lambda row: row["conv_id"]))
     while some := list(islice(digests, 4_096)):
         yield pa.RecordBatch.from_pylist(some)
+
+
+def _digest_parts(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """Digest a conversation part by part, so that it is never held whole."""
+    turns, loss, totals, ready = hashlib.sha256(), hashlib.sha256(), (0, 0, 0), None
+    for part in parts:
+        totals = tuple(map(sum, zip(totals, part["counts"], strict=True)))
+        if not (ready := part["digests"]):
+            turns.update(part["texts"][0])
+            loss.update(part["texts"][1])
+    n_turns, loss_chars, formatted_chars = totals
+    of_turns, of_loss = ready or (turns.digest(), loss.digest())
+    return {
+        "conv_id": pa.scalar(conv_id, pa.int64()),
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hex(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hex(),
+        "formatted_chars": formatted_chars,
+    }

@@ -92,6 +92,13 @@ def test_odd_and_endless_conversations_read_back_whole(spark):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_digests_are_the_same_on_both_sides_of_a_parts_end(spark):
+    turns = [HELLO, ("assistant", "Ça va"), HI, SYSTEM, HI, HELLO, HI]
+    dialogues = {n_turns: turns[:n_turns] for n_turns in range(1, 8)}
+    found = conversation_digests(turn_table(spark, rows_of(dialogues)), turns_per_part=3).collect()
+    assert sorted(found) == [digests(*item) for item in dialogues.items()]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]])
 def test_no_rows_and_a_row_of_nulls(spark, rows):
     assert conversation_digests(turn_table(spark, rows)).collect() == [digests(None, [row[2:]]) for row in rows]
