@@ -3,7 +3,8 @@
 The trees are grown on a sample and broadcast. Every vector is dealt to its leaf in each tree, every
 query to the leaves that its priority queue yields first, and each leaf ranks its visitors exactly.
 How many leaves a query visits is measured against brute force, so the recall holds for any data,
-and the time depends on how clustered the data are.
+and the time depends on how clustered the data are. The trees take turns, so that the disks hold only
+one shuffled copy of the vectors at a time.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tabfit.llm.arrays import list_array
 from tabfit.llm.projection_forest import ProjectionForest
 from tabfit.llm.steps import Batches, bounded_sample, map_batches, one_per_id, per_batch
-from tabfit.llm.storage import stored
+from tabfit.llm.storage import stored, stored_result
 from tabfit.operators.frames import small_frame, top_per_group
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -62,6 +63,9 @@ class NeighbourSearch:
         are null, zero, hold a null or non-finite number, or have another length than most. Rows that
         share an id count as the one with the greatest vector. If either side is empty, so is the result.
         """
+        return stored_result(vectors.sparkSession, partial(self._search, vectors, queries))
+
+    def _search(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         spark = vectors.sparkSession
         vectors, queries = _usable(vectors, queries)
         # Of equal vectors only the first k can be anyone's neighbours, and one more if a query is among them.
@@ -88,7 +92,12 @@ class NeighbourSearch:
 
         indexed = stored(rows.withColumn("leaves", per_batch(rows, homes, "array<int>", "embedding")))
         routed = stored(queries.withColumn("leaves", per_batch(queries, visits, "array<int>", "embedding")))
-        return _best(self._score_leaves(indexed, routed), self.k)
+        grid = stored(self._parts_per_leaf(indexed, "row").join(self._parts_per_leaf(routed, "query"), "leaf"))
+        best = small_frame(spark, [], RESULT_SCHEMA)
+        for tree in range(self.n_trees):
+            leaves = grid.where(F.shiftright("leaf", depth) == tree)
+            best = stored(_best(_score_leaves(indexed, routed, leaves, self.k).union(best.drop("rank")), self.k))
+        return best
 
     def _visits_needed(self, forest: ProjectionForest, rows: DataFrame, trial: pa.Table) -> int:
         """How many leaves the trial queries must visit to meet ``recall`` of their true neighbours."""
@@ -104,22 +113,23 @@ class NeighbourSearch:
         ]
         return max(int(np.quantile(np.concatenate(met_at), self.recall, method="higher")) + 1, self.n_trees)
 
-    def _score_leaves(self, indexed: DataFrame, routed: DataFrame) -> DataFrame:
-        """Cut each leaf's vectors and visitors into parts, and let each part of the one meet each of the other."""
-        rows, queries = (side.withColumn("leaf", F.explode("leaves")).drop("leaves") for side in (indexed, routed))
-        parts = F.ceil(F.count("*") / self.cell_rows)
-        # One row per leaf, which the size of the sample bounds.
-        grid = rows.groupBy("leaf").agg(parts.alias("n_row_parts"))
-        grid = F.broadcast(stored(grid.join(queries.groupBy("leaf").agg(parts.alias("n_query_parts")), "leaf")))
-
-        def cells(side: DataFrame, own: str, other: str):
-            placed = side.join(grid, "leaf").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-            return copied.drop("n_row_parts", "n_query_parts").groupBy("leaf", "row_part", "query_part")
-
-        k = self.k
-        paired = cells(queries, "query_part", "row_part").cogroup(cells(rows, "row_part", "query_part"))
-        return paired.applyInArrow(lambda visitors, residents: pa.table(_nearest(visitors, residents, k)), _SCORES)
+    def _parts_per_leaf(self, side: DataFrame, name: str) -> DataFrame:
+        parts = F.ceil(F.count("*") / self.cell_rows).alias(f"n_{name}_parts")
+        return side.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(parts)
+
+
+def _score_leaves(indexed: DataFrame, routed: DataFrame, grid: DataFrame, k: int) -> DataFrame:
+    """Cut the vectors and visitors of the grid's leaves into parts, and let each part of one meet each of the other."""
+
+    def cells(side: DataFrame, own: str, other: str):
+        # The grid has one row per leaf, which the size of the sample bounds.
+        dealt = side.select("vec_id", "embedding", F.explode("leaves").alias("leaf")).join(F.broadcast(grid), "leaf")
+        placed = dealt.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"n_{own}s")))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+        return copied.drop("n_row_parts", "n_query_parts").groupBy("leaf", "row_part", "query_part")
+
+    paired = cells(routed, "query_part", "row_part").cogroup(cells(indexed, "row_part", "query_part"))
+    return paired.applyInArrow(lambda visitors, residents: pa.table(_nearest(visitors, residents, k)), _SCORES)
 
 
 def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
