@@ -132,8 +132,13 @@ class LineJudge:
 
 def normalised_lines(texts: pa.Array) -> list[list[bytes]]:
     """The normalised lines of each text, as UTF-8."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ").cast(pa.large_binary())
-    return [[b" ".join(line.split()) for line in text.translate(_FOLDED).split(b"\n")] for text in spaced.to_pylist()]
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    data, offsets = arrays.byte_view(spaced)
+    folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
+    is_space = folded == ord(" ")
+    surplus = np.flatnonzero(is_space[:-1] & is_space[1:])
+    squeezed = arrays.binary_array(np.delete(folded, surplus), offsets - np.searchsorted(surplus, offsets))
+    return [[line.strip() for line in text.split(b"\n")] for text in squeezed.to_pylist()]
 
 
 def block_masks(max_bits: int, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,10 +160,10 @@ def block_masks(max_bits: int, n_lines: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``. Cheap bounds mostly spare long lines the exact one."""
+    """Whether the Levenshtein distance is at most ``limit``. Cheap upper bounds mostly spare the exact one."""
     if abs(len(first) - len(second)) > limit:
         return False
-    return _piecewise_distance(first, second) <= limit or edit_distance(first, second) <= limit
+    return any(bound(first, second) <= limit for bound in (_wordwise_distance, _piecewise_distance, edit_distance))
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -179,6 +184,15 @@ def edit_distance(first: str, second: str) -> int:
     return len(a) + rises.bit_count() - falls.bit_count()
 
 
+def _wordwise_distance(first: str, second: str) -> int:
+    """An upper bound on the distance: drop the surplus words where the lines part, and rewrite those that differ."""
+    fewer, more = sorted((first.split(" "), second.split(" ")), key=len)
+    start = next((place for place, word in enumerate(fewer) if word != more[place]), len(fewer))
+    end = start + len(more) - len(fewer)
+    rewritten = sum(max(len(a), len(b)) for a, b in zip(fewer[start:], more[end:], strict=True) if a != b)
+    return rewritten + sum(len(word) + 1 for word in more[start:end])
+
+
 def _piecewise_distance(first: str, second: str) -> int:
     """An upper bound on the distance, from cutting both lines at a landmark near the middle of the first."""
     if len(first) > _PIECE_CHARS:

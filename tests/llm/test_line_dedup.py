@@ -50,6 +50,15 @@ def test_normalisation_folds_case_digits_punctuation_and_spaces():
     assert [line.decode() for line in lines] == ["été 0000 no 0", "", "日本"]
 
 
+def test_spaces_at_the_ends_of_texts_do_not_reach_their_neighbours():
+    draw = Random(6)
+    texts = ["".join(draw.choices("a  .\n", k=draw.randrange(7))) for _ in range(3_000)]
+    expected = [[b" ".join(line.split()) for line in text.replace(".", " ").encode().split(b"\n")] for text in texts]
+    assert normalised_lines(pa.array(texts)) == expected
+    assert normalised_lines(pa.array([""])) == [[b""]]
+    assert normalised_lines(pa.array([], pa.string())) == []
+
+
 def test_each_bit_is_the_weighted_majority_over_the_lines_distinct_shingles():
     draw, gap = Random(1), bytes(SHINGLE_BYTES - 1)
     lines = [b"a", b"ab" * 400, *(prose(draw, n_words).encode() for n_words in (1, 50, 9_000, 3, 60))]
@@ -80,10 +89,11 @@ def test_no_few_bits_can_touch_every_mask(max_bits, n_lines, shape):
     assert (flips[:, None] & masks.ravel() == 0).any(axis=1).all()
 
 
-def test_the_edit_test_is_exact_on_both_sides_of_the_limit():
+@pytest.mark.parametrize("letters", ["ab\U0001f697", "a  b"])
+def test_the_edit_test_is_exact_on_both_sides_of_the_limit(letters):
     draw = Random(2)
     for _ in range(1_500):
-        first, second = ("".join(draw.choices("ab\U0001f697", k=draw.choice([0, 1, 5, 9, 70]))) for _ in range(2))
+        first, second = ("".join(draw.choices(letters, k=draw.choice([0, 1, 5, 9, 70]))) for _ in range(2))
         distance = levenshtein(first, second)
         assert within_edits(first, second, distance)
         assert not within_edits(first, second, distance - 1)
