@@ -4,7 +4,7 @@ The trees are grown on a sample and broadcast. Every vector is dealt to its leaf
 query to the leaves that its priority queue yields first, and each leaf ranks its visitors exactly.
 How many leaves a query visits is measured against brute force, so the recall holds for any data,
 and the time depends on how clustered the data are. The trees take turns, so that the disks hold only
-one shuffled copy of the vectors at a time.
+two shuffled copies of the vectors at a time, however many trees there are.
 """
 
 import math
@@ -29,6 +29,7 @@ RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 _SCORES = "query_id long, vec_id long, score double"
 # The fewest sample vectors from which a leaf's bounds are estimated.
 _SAMPLE_PER_LEAF = 8
+_TREES_PER_TURN = 2
 # A matrix product may round a cosine differently from the final sum, but by far less than this.
 _ROUNDING = 1e-12
 
@@ -69,7 +70,7 @@ class NeighbourSearch:
         spark = vectors.sparkSession
         vectors, queries = _usable(vectors, queries)
         # Of equal vectors only the first k can be anyone's neighbours, and one more if a query is among them.
-        rows = stored(top_per_group(vectors, ["embedding"], [F.col("vec_id")], self.k + 1).drop("place"))
+        rows = stored(_first_copies(vectors, self.k + 1))
         queries = stored(queries)
         n_rows, n_queries = rows.count(), queries.count()
         if not (n_rows and n_queries):
@@ -94,8 +95,8 @@ class NeighbourSearch:
         routed = stored(queries.withColumn("leaves", per_batch(queries, visits, "array<int>", "embedding")))
         grid = stored(self._parts_per_leaf(indexed, "row").join(self._parts_per_leaf(routed, "query"), "leaf"))
         best = small_frame(spark, [], RESULT_SCHEMA)
-        for tree in range(self.n_trees):
-            leaves = grid.where(F.shiftright("leaf", depth) == tree)
+        for tree in range(0, self.n_trees, _TREES_PER_TURN):
+            leaves = grid.where(F.shiftright("leaf", depth).between(tree, tree + _TREES_PER_TURN - 1))
             best = stored(_best(_score_leaves(indexed, routed, leaves, self.k).union(best.drop("rank")), self.k))
         return best
 
@@ -144,6 +145,12 @@ def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
     return tuple(one_per_id(side.where(is_usable), "vec_id", "embedding") for side in sides)
 
 
+def _first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """The least ids of each set of equal vectors. A hash leads the key, so that sorting seldom compares arrays."""
+    keyed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    return top_per_group(keyed, ["hash", "embedding"], [F.col("vec_id")], n_copies).drop("hash", "place")
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     """Each query's k best. A pair met in several leaves has the same score in each, and so one rank."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
