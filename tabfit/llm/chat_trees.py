@@ -67,7 +67,8 @@ def build_trees(
     conversations = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     keyed = conversations.withColumn("path", F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"])))
     order = ["path", "conv_id", "part"]
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    # Storing frees the first shuffle of the texts before the second is written.
+    ordered = stored(keyed).repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
     grow = partial(_grow, codec=codec, limits=(max_tokens, max_conversations), schema=_arrow_schema(TREE_SCHEMA))
     return map_batches(ordered, grow, TREE_SCHEMA)
 
