@@ -16,7 +16,7 @@ from tabfit.severity.job import SeverityJob
 from tabfit.severity.recipes import Recipe, RidgeSearch, TreeSearch
 from tabfit.severity.scoring import score_with_saved_model
 from tabfit.sources import files
-from tabfit.sources.csv_files import read_claims
+from tabfit.sources.csv_files import MANY_FILES_SETTING, read_claims
 from tabfit.streaming.ingest import DeliveryIngest
 
 log = logging.getLogger(__name__)
@@ -106,6 +106,8 @@ def _run_job(options: argparse.Namespace) -> Action:
 
     def run(spark: SparkSession) -> None:
         files.require_absent(spark, options.result)
+        if options.many_files:
+            spark.conf.set(MANY_FILES_SETTING, "true")
         result = job(spark, options.data_dir, **({"output": options.output} if options.output else {}))
         if options.result:
             result.write.parquet(options.result)
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data-dir", required=True, help="the folder with claims_train.parquet and the other tables")
     run.add_argument("--output", help="needed by a job that stores files, tables or a position: where to keep them")
     run.add_argument("--result", help="a new folder for the result as Parquet; by default its first rows are shown")
+    run.add_argument("--many-files", action="store_true", help="write any predictions in parallel, as parts")
     return parser
 
 

@@ -13,6 +13,7 @@ from tabfit.sources.scratch import written
 
 # Inner quotes are doubled and spaces belong to the value, so codes keep their exact text.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+MANY_FILES_SETTING = "spark.tabfit.manyFiles"
 
 _RAW_LINE = "_raw_line"
 
@@ -58,12 +59,13 @@ def write_predictions(scored: DataFrame, path: str | None, single_file: bool = T
 
     Without a path nothing is written. A single file has a single writer, but the shuffle in front
     of it leaves scoring and number formatting to the whole cluster; turn ``single_file`` off
-    wherever the recipient takes a folder of parts.
+    wherever the recipient takes a folder of parts. ``spark.tabfit.manyFiles`` does so for a whole session.
     """
     if not path:
         return scored.select("id", "prediction")
     lines = scored.select(F.col("id").cast("string"), F.col("prediction").cast("string").alias("loss"))
-    write_csv(lines.repartition(1) if single_file else lines, path)
+    many_files = not single_file or scored.sparkSession.conf.get(MANY_FILES_SETTING, "false").lower() == "true"
+    write_csv(lines if many_files else lines.repartition(1), path)
     return read_predictions(scored.sparkSession, path)
 
 

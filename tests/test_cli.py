@@ -6,8 +6,9 @@ import pytest
 from tabfit import cli
 from tabfit.severity.scoring import UnseenCodes
 from tabfit.sources.committed import CommittedTable
+from tabfit.sources.csv_files import MANY_FILES_SETTING, write_predictions
 from tests.made_up import narrow_claims
-from tests.support import prediction_file
+from tests.support import prediction_file, settings
 
 
 @pytest.fixture
@@ -65,6 +66,18 @@ def test_a_ready_made_job_writes_its_result(tabfit, odd_tables, tmp_path):
     assert len(pd.read_parquet(tmp_path / "result")) == len(prediction_file(tmp_path / "export/predictions")) == 80
 
 
+@pytest.mark.parametrize(("flag", "n_files"), [("", 1), ("--many-files", 4)])
+def test_a_ready_made_job_writes_one_prediction_file_or_many(tabfit, spark, tmp_path, monkeypatch, flag, n_files):
+    def export(spark, data_dir, output):
+        return write_predictions(spark.range(0, 40, numPartitions=4).selectExpr("id", "id / 2 AS prediction"), output)
+
+    monkeypatch.setattr(cli, "ready_made_jobs", lambda: {"export": export})
+    with settings(spark, {MANY_FILES_SETTING: "false"}):
+        tabfit(f"run export --data-dir @ --output @/out --result @/result {flag}")
+    assert len(list((tmp_path / "out").glob("*.csv"))) == n_files
+    assert len(pd.read_parquet(tmp_path / "result")) == 40
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
