@@ -3,8 +3,9 @@
 Each distinct normalised line gets a 64-bit SimHash. Two hashes within ``d`` bits of each other agree
 on one of any ``d + 1`` blocks, again on one of ``d + 1`` blocks of the remaining bits, and so on (Manku,
 Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Hashes are shuffled by the outer
-blocks and sorted by the inner ones, and only the lines that prove to have a close hash are fetched for
-the edit distance.
+blocks and sorted by the inner ones. One word moves the hash of a short line further than any radius that
+blocks can search, so lines also meet by the keys of :mod:`line_keys`. Only the lines that prove to have a
+close hash or a shared key are fetched for the edit distance.
 """
 
 import string
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
+from tabfit.llm.line_keys import PARCEL_SCHEMA, key_parcels, shared_keys
 from tabfit.llm.linking import TILE_ITEMS, linked_groups
 from tabfit.llm.simhash import simhashes
 from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, text_or_empty, with_findings
@@ -35,12 +37,14 @@ _PIECE_CHARS, _LANDMARK_CHARS = 2_048, 24
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Links lines whose SimHashes differ in at most ``max_bits`` bits, if their edit similarity confirms it.
+    """Links lines with a shared key or with SimHashes within ``max_bits`` bits, if their edit similarity confirms it.
 
     The similarity is one minus the Levenshtein distance over the longer length, and must be at least
     ``min_percent`` in 100. Both tests see normalised lines: in lower case, with the digits 0 to 9 all
     as 0, and one space for each run of white space and punctuation. Lines that are then equal are
-    always linked. A larger ``max_bits`` finds more edited lines, at a cost that rises steeply.
+    always linked. So are similar lines that differ in one word of several, or in one stretch no longer
+    than the edits allowed. Lines edited in several places are linked with a probability that falls as
+    the edits get denser.
 
     A block that more than ``crowd`` lines share is spread over the tasks, which changes no result.
     """
@@ -87,8 +91,12 @@ class FuzzyLines:
         distinct = lines.groupBy("node", "simhash", "size").agg(F.min(place).alias("first"), F.count("*").alias("n"))
         distinct = stored(distinct)
         judge = partial(LineJudge, max_bits=self.max_bits, min_percent=self.min_percent)
-        details_of = partial(_spelled_out, distinct=distinct, texts=texts)
-        components = linked_groups(stored(self._close_hashes(distinct)), details_of, judge, self.tile_items)
+        parcels = partial(_line_parcels, min_percent=self.min_percent, n_lines=distinct.count())
+        keyed = stored(shared_keys(map_batches(texts, parcels, PARCEL_SCHEMA)))
+        sized = keyed.join(distinct.hint("merge"), "node").select(F.explode("buckets").alias("bucket"), "node", "size")
+        details_of = partial(_spelled_out, distinct=distinct, texts=texts, keyed=keyed)
+        members = stored(self._close_hashes(distinct).union(sized))
+        components = linked_groups(members, details_of, judge, self.tile_items)
 
         roots = components.select(F.col("component").alias("node"), "component").distinct()
         grouped = distinct.join(components.union(roots).hint("merge"), "node", "left")
@@ -116,14 +124,17 @@ class FuzzyLines:
 
 
 class LineJudge:
-    """Tests the pairs of one tile, whose rows have a ``simhash`` and a normalised ``line``."""
+    """Tests the pairs of one tile, whose rows have a ``simhash``, shared ``buckets`` and a normalised ``line``."""
 
     def __init__(self, tile: pa.RecordBatch, max_bits: int, min_percent: int):
         self.hashes, self.lines = tile["simhash"].to_numpy().view(np.uint64), tile["line"].to_pylist()
+        self.buckets = [set(buckets or ()) for buckets in tile["buckets"].to_pylist()]
         self.max_bits, self.min_percent = max_bits, min_percent
 
     def screen(self, row: int, others: np.ndarray) -> np.ndarray:
-        return others[np.bitwise_count(self.hashes[others] ^ self.hashes[row]) <= self.max_bits]
+        close = np.bitwise_count(self.hashes[others] ^ self.hashes[row]) <= self.max_bits
+        apart = [self.buckets[row].isdisjoint(self.buckets[other]) for other in others.tolist()]
+        return others[close | ~np.array(apart, bool)]
 
     def confirm(self, row: int, other: int) -> bool:
         first, second = self.lines[row], self.lines[other]
@@ -163,7 +174,8 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap upper bounds mostly spare the exact one."""
     if abs(len(first) - len(second)) > limit:
         return False
-    return any(bound(first, second) <= limit for bound in (_wordwise_distance, _piecewise_distance, edit_distance))
+    cheap = (_wordwise_distance, _piecewise_distance) if len(first) > _PIECE_CHARS else (_wordwise_distance,)
+    return any(bound(first, second) <= limit for bound in (*cheap, edit_distance))
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -216,13 +228,23 @@ def _line_rows(batches: Batches) -> Batches:
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "line_no": pa.array(numbers, pa.int32()),
-                    "node": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
+                    "node": _nodes(lines),
                     "simhash": simhashes(lines).view(np.int64),
                     "size": pa.array(map(len, lines), pa.int32()),
                 }
             )
 
 
+def _nodes(lines: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64)
+
+
+def _line_parcels(batches: Batches, min_percent: int, n_lines: int) -> Batches:
+    for batch in batches:
+        if lines := list(dict.fromkeys(line for text in normalised_lines(batch["text"]) for line in text if line)):
+            yield from key_parcels(lines, _nodes(lines), min_percent, n_lines)
+
+
 def _screen_blocks(batches: Batches, masks: np.ndarray, max_bits: int) -> Batches:
     for batch in arrays.whole_groups(batches, "block"):
         hashes, tables = batch["simhash"].to_numpy().view(np.uint64), batch["table"].to_numpy()
@@ -248,8 +270,8 @@ def _may_be_close(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> np.
     return close
 
 
-def _spelled_out(nodes: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``simhash`` and normalised ``line`` of each node, read where it first occurs."""
+def _spelled_out(nodes: DataFrame, distinct: DataFrame, texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``simhash``, ``buckets`` and normalised ``line`` of each node, read where it first occurs."""
     wanted = distinct.join(nodes.hint("merge"), "node").groupBy("first.doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("node", "simhash", "first.line_no")).alias("wanted"))
 
@@ -260,4 +282,5 @@ def _spelled_out(nodes: DataFrame, distinct: DataFrame, texts: DataFrame) -> Dat
         return pa.array([line for (line,) in normalised_lines(lines)], pa.string())
 
     found = texts.join(wanted.hint("merge"), "doc_id").select(F.inline(let(F.split("text", "\n"), picked)))
-    return found.select("node", "simhash", per_batch(found, normalise, "string", "line").alias("line"))
+    spelled = found.select("node", "simhash", per_batch(found, normalise, "string", "line").alias("line"))
+    return spelled.join(keyed.hint("merge"), "node", "left")

@@ -9,6 +9,7 @@ import pytest
 
 from tabfit.llm.arrays import mix
 from tabfit.llm.line_dedup import FuzzyLines, block_masks, normalised_lines, within_edits
+from tabfit.llm.line_keys import N_BANDS, line_keys
 from tabfit.llm.simhash import DIMENSIONS, SHINGLE_BYTES, hyperplanes, simhashes
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, least_reachable, prose, reworded
 
@@ -23,19 +24,18 @@ def levenshtein(first: str, second: str) -> int:
 
 
 def brute_force(texts: dict[int, str | None], settings: FuzzyLines) -> tuple[dict[int, str | None], int]:
-    """The remaining texts, and how many of the removed lines have no exact earlier copy."""
+    """The remaining texts by edit distance alone, and how many of the removed lines have no exact earlier copy."""
     normalised = dict(zip(texts, normalised_lines(pa.array([text or "" for text in texts.values()])), strict=True))
     first = {}
     for doc_id, lines in normalised.items():
         for number, line in enumerate(lines):
             first.setdefault(line, (doc_id, number))
-    hashes = dict(zip(first, simhashes(list(first)).tolist(), strict=True))
 
     def similar(a: str, b: str) -> bool:
         return within_edits(a, b, (100 - settings.min_percent) * max(len(a), len(b)) // 100)
 
-    close = [(a, b) for a, b in combinations(first, 2) if (hashes[a] ^ hashes[b]).bit_count() <= settings.max_bits]
-    kept = least_reachable(first.values(), [(first[a], first[b]) for a, b in close if similar(a.decode(), b.decode())])
+    links = [(first[a], first[b]) for a, b in combinations(first, 2) if similar(a.decode(), b.decode())]
+    kept = least_reachable(first.values(), links)
 
     def remaining(doc_id: int, text: str) -> str:
         pairs = enumerate(zip(text.split("\n"), normalised[doc_id], strict=True))
@@ -128,6 +128,35 @@ def test_the_first_line_of_each_group_stays(spark, settings):
     assert {row.node for row in found} == {"mine"}
 
 
+def test_edited_short_lines_go_as_by_edit_distance_alone(spark):
+    draw, lines = Random(7), []
+    for n_words, n_edits in [(5, 1), (10, 1), (30, 1), (30, 2)] * 15:
+        line = prose(draw, n_words)
+        lines += [line, reworded(draw, line, n_edits)]
+    draw.shuffle(lines)
+    texts = {doc_id: "\n".join(lines[doc_id::20]) for doc_id in range(20)}
+    expected, n_fuzzy = brute_force(texts, FuzzyLines())
+    assert n_fuzzy > 45
+    assert {row.doc_id: row.text for row in FuzzyLines().remove(corpus(spark, texts.items())).collect()} == expected
+
+
+@pytest.mark.parametrize("min_percent", [60, 80, 95])
+def test_an_edit_in_one_place_always_leaves_a_key_of_an_end(min_percent):
+    draw = Random(8)
+    for _ in range(1_000):
+        words = prose(draw, draw.randint(2, 40)).split()
+        place = draw.randrange(len(words))
+        others = [[*words[:place], *new, *words[place + 1 :]] for new in ([], ["zz"], ["zz", words[place]])]
+        pairs = [(" ".join(words), " ".join(other)) for other in others]
+        text = "".join(draw.choices("abcdé日本語", k=draw.randint(1, 200)))
+        limit = (100 - min_percent) * len(text) // 100
+        start = draw.randint(0, len(text) - limit)
+        pairs.append((text, text[:start] + "z" * draw.randint(0, limit) + text[start + limit :]))
+        for pair in pairs:
+            first, second = line_keys([line.encode() for line in pair], min_percent)[:, :-N_BANDS]
+            assert set(first) & set(second)
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], []), ([(2, "a\nb\nA"), (1, "c\nB!")], [(2, 1, 1, 1), (2, 2, 2, 0)])]
 )
