@@ -4,19 +4,19 @@ A string of bytes is held as the number that has a 1 and then those bytes. Shift
 gives its context, and masking its first bytes off gives the shorter string to fall back on.
 """
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
-from tabfit.llm.steps import Batches, map_batches, per_batch, text_or_empty, with_fields
-from tabfit.llm.storage import stored
+from tabfit.llm.steps import Batches, join_hot, map_batches, per_batch, text_or_empty, unused_name, with_fields
+from tabfit.llm.storage import stored, stored_result
 from tabfit.operators.frames import collect_bounded, small_frame
 
 UNDETERMINED = "und"
@@ -25,8 +25,9 @@ MAX_ORDER = 6
 
 # The context before a text's first byte. UTF-8 never uses this byte.
 _START = 0xFF
-# Counts are pruned by level, so a language's histogram of them has a few hundred rows at most.
+# The commonest strings are chosen by level, so the histogram of their counts has a few hundred rows at most.
 _LEVELS_PER_DOUBLING = 8
+_VERDICT_SCHEMA = "lang_pred string, score double, bits_per_byte double"
 
 
 class ContextTree:
@@ -66,43 +67,45 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, in alphabetical order, its sorted byte strings and how often each was seen."""
+    """How often each of the ``languages``, in alphabetical order, has shown each byte string.
+
+    ``table`` holds all the counts, with a language's index as ``lang``. If they are ``max_grams`` or fewer,
+    ``counts`` holds them too, as each language's sorted strings and their counts.
+    """
 
     order: int
-    counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    languages: list[str]
+    table: DataFrame
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] | None
+    max_grams: int
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> "LanguageModel":
         """Count every byte of every ``text`` with a ``lang``, in its contexts of up to ``order`` bytes.
 
-        The languages share ``max_grams`` entries equally, which bounds what is collected and
-        broadcast. One that has more keeps its commonest and escapes to shorter contexts for the
-        rest. Repeated rows count each time, and a language with only empty texts is not learned.
+        ``max_grams`` bounds the entries that are collected and broadcast. A larger model stays a table
+        and gives the same code lengths by joins. Repeated rows count each time, and a language with
+        only empty texts is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
         labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
         longest = map_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, n long")
         longest = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        suffixes = [F.col("gram") % 256**length + 256**length for length in range(1, order + 2)]
+        suffixes = [_suffix(length) for length in range(1, order + 2)]
         every = longest.withColumn("gram", F.explode(F.array(*suffixes)))
         counts = stored(every.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
         languages = collect_bounded(counts.select("lang").distinct(), MAX_LANGUAGES, "languages")
         names = sorted(row.lang for row in languages)
-        # Cutting at a count keeps every suffix of a kept string, since that is at least as common.
-        level = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING).alias("level")
-        sizes, floors = Counter(), {}
-        for name, at, n_grams in sorted(counts.groupBy("lang", level).count().collect(), reverse=True):
-            sizes[name] += n_grams
-            if sizes[name] * len(names) <= max_grams:
-                floors[name] = at
-        lowest = small_frame(docs.sparkSession, floors.items(), "lang string, floor int")
-        kept = counts.join(F.broadcast(lowest), "lang").where(level >= F.col("floor")).drop("floor")
-        table = kept.toArrow().sort_by("gram")
-        parts = {name: table.filter(pc.field("lang") == name) for name in names}
-        learned = {name: (part["gram"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items() if part}
-        return cls(order, learned)
+        indices = small_frame(docs.sparkSession, enumerate(names), "index int, lang string")
+        table = counts.join(F.broadcast(indices), "lang").select(F.col("index").alias("lang"), "gram", "n")
+        if counts.count() > max_grams:
+            return cls(order, names, table, None, max_grams)
+        whole = counts.toArrow().sort_by("gram")
+        parts = {name: whole.filter(pc.field("lang") == name) for name in names}
+        learned = {name: (part["gram"].to_numpy(), part["n"].to_numpy()) for name, part in parts.items()}
+        return cls(order, names, table, learned, max_grams)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its posterior probability ``score`` under equal priors, and its ``bits_per_byte``.
@@ -111,6 +114,9 @@ class LanguageModel:
         that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         Every row is returned, and columns with these names are replaced.
         """
+        lettered = F.when(F.col("text").rlike(r"\p{L}"), text_or_empty())
+        if self.counts is None:
+            return self._predict_by_joins(docs, lettered)
         shared = docs.sparkSession.sparkContext.broadcast(self.counts)
         order, trees = self.order, {}
 
@@ -119,9 +125,72 @@ class LanguageModel:
                 trees.update({name: ContextTree(*counts, order) for name, counts in shared.value.items()})
             return _best_languages(texts, trees, order)
 
-        lettered = F.when(F.col("text").rlike(r"\p{L}"), text_or_empty())
-        result = "struct<lang_pred:string,score:double,bits_per_byte:double>"
-        return with_fields(docs, per_batch(docs, identify, result, lettered))
+        return with_fields(docs, per_batch(docs, identify, f"struct<{_VERDICT_SCHEMA}>", lettered))
+
+    def _predict_by_joins(self, docs: DataFrame, lettered: Column) -> DataFrame:
+        key = unused_name(docs)
+        numbered = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+        texts = numbered.select(F.col(key).alias("row"), lettered.alias("text"))
+        verdicts = stored_result(docs.sparkSession, partial(self._joined_verdicts, texts))
+        box = unused_name(numbered)
+        boxed = verdicts.select(F.col("row").alias(key), F.col("verdict").alias(box)).hint("merge")
+        return with_fields(numbered.join(boxed, key), F.col(box)).drop(key, box)
+
+    def _joined_verdicts(self, texts: DataFrame) -> DataFrame:
+        """Each ``row``'s ``verdict``. The code lengths of the commonest strings are broadcast, and the rest joined."""
+        wanted = map_batches(texts, partial(_count_wanted, order=self.order), "gram long, uses long")
+        wanted = stored(wanted.groupBy("gram").agg(F.sum("uses").alias("uses")))
+        costs = stored(self._code_lengths(wanted))
+        level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING).alias("level")
+        n_entries, levels = 0, []
+        for at, n_grams in sorted(wanted.groupBy(level).count().collect(), reverse=True):
+            n_entries += n_grams * len(self.languages)
+            if n_entries <= self.max_grams:
+                levels.append(at)
+        common = costs.where(level.isin(levels)).toArrow().sort_by("gram")
+        bits = common["bits"].combine_chunks().flatten().to_numpy().reshape(-1, len(self.languages))
+        shared = texts.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(), bits))
+
+        code = partial(_code_common, shared=shared, order=self.order)
+        schema = "row long, n long, bits array<double>, rare array<struct<gram:long,n:long>>"
+        coded = stored(map_batches(texts, code, schema))
+        rare = join_hot(coded.select("row", F.inline("rare")), costs.select("gram", "bits").hint("merge"), "gram")
+        rare = rare.withColumn("bits", F.transform("bits", lambda once: once * F.col("n")))
+        terms = coded.selectExpr("row", "0L AS gram", "n", "bits").unionByName(rare)
+        ordered = terms.repartition("row").sortWithinPartitions("row", "gram")
+        add_up = partial(_add_terms, languages=self.languages)
+        return map_batches(ordered, add_up, f"row long, verdict struct<{_VERDICT_SCHEMA}>")
+
+    def _code_lengths(self, wanted: DataFrame) -> DataFrame:
+        """:meth:`ContextTree.code_lengths` by joins: add the ``bits`` of each ``gram`` in each language."""
+        shorter = F.lit(None)
+        for length in range(1, self.order + 1):
+            shorter = F.when(F.shiftright("gram", 8 * (length + 1)) == 1, _suffix(length)).otherwise(shorter)
+        in_parent = self.table.selectExpr("lang", "gram AS shorter", "n AS in_parent").hint("merge")
+        both = join_hot(self.table.withColumn("shorter", shorter.cast("long")), in_parent, ["lang", "shorter"], "left")
+        contexts = both.groupBy("lang", F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("n").alias("total"), F.count("*").alias("escapes"), F.sum("in_parent").alias("rules_out")
+        )
+        contexts, entries = stored(contexts), self.table.withColumnRenamed("gram", "entry")
+
+        rows = wanted.withColumn("lang", F.explode(F.sequence(F.lit(0), F.lit(len(self.languages) - 1))))
+        rows = rows.selectExpr("*", "0D AS bits", "0L AS ruled_out", "0L AS n_ruled_out", "true AS open")
+        for length in range(self.order + 1, 0, -1):
+            rows = rows.withColumns({"entry": _suffix(length), "context": F.shiftright(_suffix(length), 8)})
+            for table, key, n_bytes in ((contexts, "context", length - 1), (entries, "entry", length)):
+                rows = join_hot(rows, table.where(F.shiftright(key, 8 * n_bytes) == 1), ["lang", key], "left")
+            rows = rows.selectExpr(
+                "gram",
+                "uses",
+                "lang",
+                "bits + IF(open AND total > 0, log2((total - ruled_out + escapes) / coalesce(n, escapes)), 0) AS bits",
+                "coalesce(rules_out, 0) AS ruled_out",
+                "coalesce(escapes, 0) AS n_ruled_out",
+                "open AND n IS NULL AS open",
+            )
+        bits = F.expr("bits + IF(open, log2(256 - n_ruled_out), 0)").alias("bits")
+        by_language = F.sort_array(F.collect_list(F.struct("lang", bits)))
+        return rows.groupBy("gram", "uses").agg(by_language["bits"].alias("bits"))
 
 
 def _best_languages(texts: pa.Array, trees: dict[str, ContextTree], order: int) -> pa.StructArray:
@@ -133,15 +202,59 @@ def _best_languages(texts: pa.Array, trees: dict[str, ContextTree], order: int)
     bits = np.zeros((max(len(trees), 1), len(texts)))
     for row, tree in zip(bits, trees.values(), strict=False):
         row[judged] = np.add.reduceat(tree.code_lengths(distinct)[which], offsets[:-1][judged])
+    return _verdicts(bits, n_bytes, list(trees))
+
+
+def _verdicts(bits: np.ndarray, n_bytes: np.ndarray, names: list[str]) -> pa.StructArray:
+    """``bits`` has a row for each language and a column for each text."""
+    judged = (n_bytes > 0) & bool(names)
     fewest = bits.min(axis=0)
     columns = {
-        "lang_pred": pa.array([*trees, UNDETERMINED]).take(np.where(judged, bits.argmin(axis=0), len(trees))),
+        "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(judged, bits.argmin(axis=0), len(names))),
         "score": judged / np.exp2(fewest - bits).sum(axis=0),
         "bits_per_byte": pa.array(fewest / np.maximum(n_bytes, 1), mask=~judged),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _code_common(batches: Batches, shared: Broadcast, order: int) -> Batches:
+    """For each text, the ``bits`` of its ``n`` bytes with a shared code length, and the counts of the ``rare`` rest."""
+    common, costs = shared.value
+    for batch in filter(len, batches):
+        grams, offsets = _grams_in_context(batch["text"], order)
+        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        entries = pc.index_in(pa.array(grams), pa.array(common)).fill_null(-1).to_numpy()
+        known = entries >= 0
+        owners, entries = rows[known], entries[known]
+        bits = np.array([np.bincount(owners, cost[entries], len(batch)) for cost in costs.T], float)
+        rare = pa.table({"row": rows[~known], "gram": grams[~known]}).group_by(["row", "gram"], use_threads=False)
+        rare = rare.aggregate([([], "count_all")]).sort_by("row")
+        pairs = pa.StructArray.from_arrays([rare["gram"].to_numpy(), rare["count_all"].to_numpy()], ["gram", "n"])
+        bounds = np.arange(len(batch) + 1)
+        yield pa.record_batch(
+            {
+                "row": batch["row"],
+                "n": np.bincount(owners, minlength=len(batch)),
+                "bits": arrays.list_array(bits.T.ravel(), bounds * len(bits)),
+                "rare": arrays.list_array(pairs, np.searchsorted(rare["row"].to_numpy(), bounds)),
+            }
+        )
+
+
+def _add_terms(batches: Batches, languages: list[str]) -> Batches:
+    for batch in arrays.whole_groups(batches, "row"):
+        starts = arrays.run_bounds(batch["row"].to_numpy())[:-1]
+        bits = np.add.reduceat(batch["bits"].flatten().to_numpy().reshape(-1, len(languages)), starts)
+        verdicts = _verdicts(bits.T, np.add.reduceat(batch["n"].to_numpy(), starts), languages)
+        yield pa.record_batch({"row": batch["row"].take(starts), "verdict": verdicts})
+
+
+def _count_wanted(batches: Batches, order: int) -> Batches:
+    for batch in batches:
+        distinct, counts = pc.value_counts(_grams_in_context(batch["text"], order)[0]).flatten()
+        yield pa.record_batch({"gram": distinct, "uses": counts})
+
+
 def _count_grams(batches: Batches, order: int) -> Batches:
     for batch in batches:
         for name in batch["lang"].unique():
@@ -161,6 +274,10 @@ def _grams_in_context(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarr
     return grams, offsets
 
 
+def _suffix(length: int) -> Column:
+    return F.col("gram") % 256**length + 256**length
+
+
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
     last = grams & (256**length - 1)
     last |= 256**length
