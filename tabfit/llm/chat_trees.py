@@ -18,19 +18,22 @@ from pyspark.sql.types import StructType
 from tabfit.llm import chat_template
 from tabfit.llm.arrays import list_array, offsets_of
 from tabfit.llm.bpe import BytePairCodec
-from tabfit.llm.steps import Batches, map_batches, text_or_empty
+from tabfit.llm.steps import Batches, map_batches, per_batch, text_or_empty
 from tabfit.llm.storage import stored
 from tabfit.operators.running import running_sums
 
 TREE_SCHEMA = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
     nodes array<struct<start:int,end:int,parent:int,n_conversations:int,ancestors:array<struct<start:int,end:int>>>>,
-    conversations array<struct<conv_id:long,part:long,last_node:int>>
+    conversations array<struct<conv_id:long,part:long,last_node:int>>,
+    continues struct<conv_id:long,part:long,n_tokens:long>
 """
 CONVERSATION_SCHEMA = """
     conv_id long, part long, turns array<struct<role:string,text:string>>, loss_text string, formatted string
 """
 TURNS_PER_PART = 1_024
+# The parent of a conversation's first turn, and of a turn that follows the last one of the part before.
+NO_PARENT, EARLIER_PART = -1, -2
 
 Turn = tuple[str, str]
 
@@ -50,11 +53,15 @@ def build_trees(
     - ``nodes``: each turn's tokens ``[start, end)``, its ``parent`` (-1 for the root), how many
       conversations pass through it, and the token ranges of its ``ancestors``. A token attends to those
       and to its own node up to itself.
-    - ``conversations``: the node at which each ends.
+    - ``conversations``: the node at which each ends, or at which this ``part`` of it does.
+    - ``continues``: null, unless the tree holds a later part of a long conversation. Every node then has
+      further ancestors in other trees: all ``n_tokens`` tokens of parts 0 to ``part`` of ``conv_id``. The
+      first node's parent is -2, which stands for the ``last_node`` of that ``part``.
 
     A tree is closed before it exceeds ``max_tokens`` or ``max_conversations``, and the next repeats the
     shared turns; a longer conversation gets a tree of its own, uncut. Every ``turns_per_part`` turns make
-    one ``part`` that stands alone, so that not even an endless conversation is gathered in one task.
+    one ``part``, so that not even an endless conversation is gathered in one task. That changes no
+    token's position or ancestors. A later part shares its tree with no other.
 
     A null role or text is empty. Rows without a turn come last, those with equal turns are ordered by
     role and text, and repeated rows all stay. Rows without an id are one conversation. Other columns
@@ -63,10 +70,10 @@ def build_trees(
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
-    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
-    conversations = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = _with_parts(rows, codec, turns_per_part).groupBy("conv_id", "part")
+    conversations = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.min("offset").alias("offset"))
     keyed = conversations.withColumn("path", F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"])))
-    order = ["path", "conv_id", "part"]
+    order = ["part", "path", "conv_id"]
     # Storing frees the first shuffle of the texts before the second is written.
     ordered = stored(keyed).repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
     grow = partial(_grow, codec=codec, limits=(max_tokens, max_conversations), schema=_arrow_schema(TREE_SCHEMA))
@@ -74,7 +81,7 @@ def build_trees(
 
 
 def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Recover each part of each conversation from the tokens that its last turn attends to.
+    """Recover each part of each conversation from the tokens that its last turn attends to in its tree.
 
     ``formatted`` is their text, ``turns`` what that parses to, and ``loss_text`` the unescaped text
     under the loss mask.
@@ -83,24 +90,36 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_batches(trees.select("token_ids", "loss_mask", "nodes", "conversations"), read, CONVERSATION_SCHEMA)
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of conversations with several parts need to be numbered."""
+def _with_parts(rows: DataFrame, codec: BytePairCodec, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``, and an ``offset`` whose least value in a part counts the tokens before that part.
+
+    Only the turns of conversations with several parts need to be numbered and measured.
+    """
     long_ones = stored(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part))
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.withColumns(dict.fromkeys(("part", "offset"), F.lit(0).cast("long")))
     if long_ones.isEmpty():
         return whole
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     counted = rows.join(long_ones, is_long, "left_semi")
-    counted = counted.withColumns({"n": F.lit(1), "copy": F.monotonically_increasing_id()})
-    numbered = running_sums(counted, ["conv_id"], ["turn", "copy"], "n")
-    cut = numbered.selectExpr("conv_id", "turn", f"(running_n - 1) DIV {turns_per_part} AS part")
+    size = per_batch(counted, partial(_count_tokens, codec=codec), "long", "turn.role", "turn.text")
+    counted = counted.withColumns({"n": F.lit(1), "size": size, "copy": F.monotonically_increasing_id()})
+    numbered = running_sums(counted, ["conv_id"], ["turn", "copy"], "n", "size")
+    part = f"(running_n - 1) DIV {turns_per_part} AS part"
+    cut = numbered.selectExpr("conv_id", "turn", part, "running_size - size AS offset")
     return whole.join(long_ones, is_long, "left_anti").union(cut)
 
 
+def _count_tokens(roles: pa.Array, texts: pa.Array, codec: BytePairCodec) -> pa.Array:
+    turns = list(zip(roles.to_pylist(), texts.to_pylist(), strict=True))
+    encoded = _encode_turns(set(turns), codec) if turns else {}
+    return pa.array([len(encoded[turn][0]) for turn in turns], pa.int64())
+
+
 class _Tree:
     """A tree that takes conversations in depth-first order, so that only its latest path can be shared."""
 
-    def __init__(self):
+    def __init__(self, continues: dict | None = None):
+        self.continues = continues
         self.path: list[tuple[Turn, int]] = []
         self.nodes, self.conversations = [], []
         self.tokens = {"token_ids": [], "position_ids": [], "loss_mask": []}
@@ -121,18 +140,19 @@ class _Tree:
 
     def row(self) -> dict:
         tokens = {name: np.concatenate(pieces) for name, pieces in self.tokens.items()}
-        return {**tokens, "nodes": self.nodes, "conversations": self.conversations}
+        return {**tokens, "nodes": self.nodes, "conversations": self.conversations, "continues": self.continues}
 
     def _add_node(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        parent = self.path[-1][1] if self.path else -1
+        above, offset = (EARLIER_PART, self.continues["n_tokens"]) if self.continues else (NO_PARENT, 0)
+        parent = self.path[-1][1] if self.path else above
         ancestors = _attended(self.nodes[parent]) if self.path else []
-        depth = sum(span["end"] - span["start"] for span in ancestors)
+        depth = offset + sum(span["end"] - span["start"] for span in ancestors)
         start, self.n_tokens = self.n_tokens, self.n_tokens + len(ids)
         self.nodes.append(
             {"start": start, "end": self.n_tokens, "parent": parent, "n_conversations": 0, "ancestors": ancestors}
         )
         self.tokens["token_ids"].append(ids)
-        self.tokens["position_ids"].append(np.arange(depth, depth + len(ids), dtype=np.int32))
+        self.tokens["position_ids"].append(np.arange(depth, depth + len(ids), dtype=np.int64))
         self.tokens["loss_mask"].append(mask)
 
 
@@ -153,12 +173,15 @@ def _grow(batches: Batches, codec: BytePairCodec, limits: tuple[int, int], schem
         encoded = _encode_turns({turn for turns in dialogues for turn in turns}, codec)
         closed = []
         for conversation, turns in zip(conversations, dialogues, strict=True):
-            shared = tree.shared_turns(turns)
+            offset = conversation.pop("offset")
+            shared = 0 if offset or tree.continues else tree.shared_turns(turns)
             n_tokens = tree.n_tokens + sum(len(encoded[turn][0]) for turn in turns[shared:])
             too_long = n_tokens > max(max_tokens, tree.n_tokens)
             if tree.nodes and (not shared or too_long or len(tree.conversations) >= max_conversations):
                 closed.append(tree.row())
                 tree = _Tree()
+            if offset:
+                tree = _Tree({"conv_id": conversation["conv_id"], "part": conversation["part"] - 1, "n_tokens": offset})
             tree.add(conversation, turns, encoded)
         yield pa.RecordBatch.from_pylist(closed, schema)
     if tree.nodes:

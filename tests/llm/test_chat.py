@@ -69,6 +69,27 @@ def test_each_conversation_sees_exactly_its_own_tokens_at_their_own_positions(sp
             assert [tree.position_ids[place] for place in seen] == list(range(len(seen)))
 
 
+def test_later_parts_keep_their_positions_and_ancestors(spark, codec):
+    # Later parts that equal each other, and the opening of another conversation.
+    dialogues = DIALOGUES | {7: [HELLO, HI] * 4, 8: [SYSTEM, SYSTEM, HELLO, HI], None: [HI, HI, HELLO, HI, HELLO]}
+    trees = build_trees(turn_table(spark, rows_of(dialogues)), codec, turns_per_part=2).collect()
+    ends = {(conv_id, part): (tree, tree.nodes[last]) for tree in trees for conv_id, part, last in tree.conversations}
+    for conv_id, turns in dialogues.items():
+        ids = []
+        for part in range((len(turns) + 1) // 2):
+            tree, node = ends[conv_id, part]
+            seen = [place for span in [*node.ancestors, node] for place in range(span.start, span.end)]
+            assert [tree.position_ids[place] for place in seen] == list(range(len(ids), len(ids) + len(seen)))
+            if part:
+                assert tree.continues == (conv_id, part - 1, len(ids))
+                assert tree.nodes[0].parent == -2 and len(tree.conversations) == 1
+            else:
+                assert tree.continues is None and tree.nodes[0].parent == -1
+            ids += [tree.token_ids[place] for place in seen]
+        pieces = [piece for turn in turns for piece in chat_template.render(*turn)]
+        assert ids == codec.encode(pa.array(pieces)).flatten().to_pylist()
+
+
 def test_a_very_common_opening_is_cut_into_bounded_trees(spark, codec):
     draw = Random(2)
     dialogues = {conv_id: [SYSTEM, ("user", prose(draw, 5) if conv_id % 2 else "same"), HI] for conv_id in range(300)}
