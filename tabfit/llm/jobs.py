@@ -73,8 +73,10 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of up to 4,096 tokens of every document."""
-    return packing.plan_batches(bpe.count_tokens(read_documents(spark, data_dir), bpe.BytePairCodec.from_ranks()))
+    """The bucket, batch, slot and digest of the ids of every sequence of up to 4,096 tokens of every document."""
+    packed = packing.pack(bpe.encode(read_documents(spark, data_dir), bpe.BytePairCodec.from_ranks()))
+    digest = F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256)
+    return packed.withColumn("ids_sha256", digest).drop("token_ids")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,14 @@ def test_tokens_are_those_of_tiktoken_and_all_are_batched(result_of, texts, tikt
     assert plan.n_tokens.sum() > 0.9 * plan.padded_length.sum()
 
 
+def test_each_batched_sequence_holds_its_own_tokens(result_of, texts, tiktoken_ids):
+    sequences = result_of(jobs.length_bucket_batches).to_pylist()
+    assert any(row["start"] for row in sequences)
+    for row in sequences:
+        ids = tiktoken_ids(texts[row["doc_id"]])[row["start"] : row["start"] + row["n_tokens"]]
+        assert row["ids_sha256"] == digest(",".join(map(str, ids)).encode())
+
+
 def test_repeated_passages(result_of, texts):
     sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
     assert sorted_rows(result_of(jobs.repeated_passages)) == [
