@@ -13,16 +13,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each node takes its least smaller neighbour as its parent. A pass points every node at its
     grandparent and moves its other links to the parents, so paths halve until only stars remain
     (Liu and Tarjan, "Simple concurrent connected components algorithms", 2022). The links never grow
-    in number, no task gathers a node's neighbours, and every pass is stored.
+    in number, no task gathers a node's neighbours, and every pass is stored. Components that are stars
+    from the start, as most groups of copies are, take part in no pass.
     """
     edges = stored(_downwards(links))
-    while not _are_stars(edges):
+    inner = stored(_inner_nodes(edges))
+    if inner.isEmpty():
+        return edges.withColumnRenamed("neighbour", "component")
+    stars, edges = _stars_and_rest(edges, inner)
+    while not inner.isEmpty():
         parents = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
         beyond = parents.select(F.col("node").alias("neighbour"), F.col("parent").alias("beyond"))
         both = join_hot(join_hot(edges, parents, "node"), beyond, "neighbour", "left")
         near = F.when(F.col("neighbour") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         edges = stored(_downwards(both.select(near.alias("a"), F.coalesce("beyond", "neighbour").alias("b"))))
-    return edges.withColumnRenamed("neighbour", "component")
+        inner = _inner_nodes(edges)
+    return stars.union(edges).withColumnRenamed("neighbour", "component")
+
+
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links ``a``-``b``, which join only least nodes or nodes that were alone."""
+    merges = connected_components(links)
+    moves = merges.selectExpr("node AS component", "component AS merged").hint("merge")
+    moved = join_hot(components, moves, "component", "left")
+    return stored(moved.select("node", F.coalesce("merged", "component").alias("component")).union(merges))
 
 
 def _downwards(links: DataFrame) -> DataFrame:
@@ -30,8 +44,16 @@ def _downwards(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a smaller neighbour has a second link."""
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a smaller neighbour and a second link. A graph without any consists of stars."""
     ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (node, is_greater)")
     degrees = ends.groupBy("node").agg(F.max("is_greater").alias("has_smaller"), F.count("*").alias("degree"))
-    return degrees.where("has_smaller AND degree > 1").isEmpty()
+    return degrees.where("has_smaller AND degree > 1").select("node")
+
+
+def _stars_and_rest(edges: DataFrame, inner: DataFrame) -> list[DataFrame]:
+    """The links of the components that are stars around their least node already, and all other links."""
+    below = edges.join(inner.hint("merge"), "node").select("neighbour")
+    unsettled = below.union(inner).distinct().withColumn("unsettled", F.lit(True))
+    marked = stored(join_hot(edges, unsettled.hint("merge"), "neighbour", "left"))
+    return [marked.where(side).drop("unsettled") for side in ("unsettled IS NULL", "unsettled")]

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfit.llm import arrays
+from tabfit.llm.edit_sieve import EditSieve
 from tabfit.llm.line_keys import PARCEL_SCHEMA, key_parcels, shared_keys
-from tabfit.llm.linking import TILE_ITEMS, linked_groups
+from tabfit.llm.linking import TILE_ITEMS, Sieve, linked_groups
 from tabfit.llm.simhash import simhashes
 from tabfit.llm.steps import Batches, join_hot, let, map_batches, one_per_id, per_batch, text_or_empty, with_findings
 from tabfit.llm.storage import stored, stored_result
@@ -96,7 +97,8 @@ class FuzzyLines:
         sized = keyed.join(distinct.hint("merge"), "node").select(F.explode("buckets").alias("bucket"), "node", "size")
         details_of = partial(_spelled_out, distinct=distinct, texts=texts, keyed=keyed)
         members = stored(self._close_hashes(distinct).union(sized))
-        components = linked_groups(members, details_of, judge, self.tile_items)
+        sieve = partial(line_sieve, min_percent=self.min_percent)
+        components = linked_groups(members, details_of, judge, self.tile_items, sieve)
 
         roots = components.select(F.col("component").alias("node"), "component").distinct()
         grouped = distinct.join(components.union(roots).hint("merge"), "node", "left")
@@ -141,6 +143,17 @@ class LineJudge:
         return within_edits(first, second, (100 - self.min_percent) * max(len(first), len(second)) // 100)
 
 
+def line_sieve(rows: pa.RecordBatch, min_percent: int) -> Sieve:
+    """Rules out, in bulk, pairs of rows whose normalised ``line`` is not similar enough."""
+    lines = EditSieve(rows["line"].to_pylist())
+
+    def sieve(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        longer = np.maximum(lines.lengths[firsts], lines.lengths[seconds])
+        return lines.may_be_within(firsts, seconds, (100 - min_percent) * longer // 100)
+
+    return sieve
+
+
 def normalised_lines(texts: pa.Array) -> list[list[bytes]]:
     """The normalised lines of each text, as UTF-8."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")

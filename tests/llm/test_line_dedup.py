@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabfit.llm import edit_sieve, line_dedup
 from tabfit.llm.arrays import mix
-from tabfit.llm.line_dedup import FuzzyLines, block_masks, normalised_lines, within_edits
+from tabfit.llm.line_dedup import FuzzyLines, block_masks, edit_distance, normalised_lines, within_edits
 from tabfit.llm.line_keys import N_BANDS, line_keys
 from tabfit.llm.simhash import DIMENSIONS, SHINGLE_BYTES, hyperplanes, simhashes
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, least_reachable, prose, reworded
@@ -99,6 +100,37 @@ def test_the_edit_test_is_exact_on_both_sides_of_the_limit(letters):
         assert not within_edits(first, second, distance - 1)
 
 
+@pytest.mark.parametrize("fewest_pairs", [1, 500])
+def test_the_sieve_passes_every_pair_within_its_limit(monkeypatch, fewest_pairs):
+    monkeypatch.setattr(edit_sieve, "_FEWEST_PAIRS", fewest_pairs)
+    draw, letters = Random(9), "abé "
+    common = "".join(draw.choices(letters, k=130))
+    middles = ("".join(draw.choices(letters, k=size)) for size in [0, 1, 5, 63, 64, 65, 128, 190] * 8)
+    lines = ["", *(common[: draw.choice([0, 64, 130])] + middle + common[: draw.choice([0, 70])] for middle in middles)]
+    firsts, seconds = np.indices((len(lines), len(lines))).reshape(2, -1)
+    distances = np.array([edit_distance(first, second) for first in lines for second in lines])
+    sieve = edit_sieve.EditSieve(lines)
+    assert all(sieve.may_be_within(firsts, seconds, distances + slack).all() for slack in (0, 1, 999))
+    assert sieve.may_be_within(firsts, seconds, distances - 1).any() == (fewest_pairs > 1)
+
+
+def test_lines_that_share_only_a_passage_are_not_tested_pair_by_pair(spark, monkeypatch):
+    n_tests = spark.sparkContext.accumulator(0)
+
+    class CountingJudge(line_dedup.LineJudge):
+        def confirm(self, row: int, other: int) -> bool:
+            n_tests.add(1)
+            return super().confirm(row, other)
+
+    monkeypatch.setattr(line_dedup, "LineJudge", CountingJudge)
+    draw = Random(10)
+    passage = prose(draw, 20)
+    lines = [f"{passage} {prose(draw, 20)}" for _ in range(200)]
+    lines.append(reworded(draw, lines[150], 1))
+    assert FuzzyLines().find(corpus(spark, enumerate(lines))).collect() == [(200, 0, 150, 0)]
+    assert 0 < n_tests.value < 3 * len(lines)
+
+
 def test_very_long_lines_with_scattered_edits_are_compared_piece_by_piece():
     line = prose(Random(4), 300_000)
     edited = "".join(f"#{line[start + 1 : start + 50_000]}" for start in range(0, len(line), 50_000))

@@ -5,9 +5,11 @@ from random import Random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tabfit.llm import components
 from tabfit.llm.components import connected_components
 from tabfit.llm.linking import linked_groups
 from tabfit.llm.steps import join_hot
+from tabfit.llm.storage import stored
 from tabfit.operators.frames import small_frame
 from tests.llm.made_up import least_reachable
 from tests.support import final_plan, settings
@@ -22,6 +24,21 @@ def test_components_of_a_path_a_star_a_cycle_and_a_loop(spark):
     assert sorted(found) == sorted((node, least) for node, least in expected.items() if node != least)
 
 
+def test_finished_stars_are_not_stored_again_for_every_pass_that_a_path_needs(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda frame: tables.append(stored(frame)) or tables[-1])
+    links = [*((node, node + 1) for node in range(16)), *((node, node + 1) for node in range(100, 2_100, 2))]
+    found = connected_components(small_frame(spark, links, "a long, b long")).collect()
+    assert sorted(found) == [(b, 0 if a < 100 else a) for a, b in links]
+    assert sum(table.count() for table in tables) < 3 * len(links)
+
+
+def test_later_links_move_whole_components(spark):
+    known = small_frame(spark, [(2, 1), (4, 3), (5, 3), (8, 7)], "node long, component long")
+    merged = components.merged_components(known, small_frame(spark, [(3, 6), (6, 1), (9, 0)], "a long, b long"))
+    assert sorted(merged.collect()) == [(2, 1), (3, 1), (4, 1), (5, 1), (6, 1), (8, 7), (9, 0)]
+
+
 def test_a_crowd_costs_about_one_test_per_member_and_its_outsiders_still_meet(spark):
     n_tests = spark.sparkContext.accumulator(0)
 
