@@ -47,17 +47,24 @@ class Model(ABC):
 
 
 def pack(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
-    """Each claim as ``id``, ``label`` (if it has a loss) and the array ``values``: the form in which to shuffle it."""
+    """Each claim as ``id``, ``label`` (if it has a loss) and its packed values: the form in which to shuffle it.
+
+    A task holds all that it shuffles in memory, and claims as doubles are some twenty times their size in Parquet.
+    """
+    return _with_id_and_label(frame, *(value.alias(name) for name, value in space.packed_values().items()), *keep)
+
+
+def _with_id_and_label(frame: DataFrame, *columns: Column | str) -> DataFrame:
     label = [F.col("loss").cast("double").alias("label")] if "loss" in frame.columns else []
-    return frame.select(F.col("id").cast("long"), *label, space.values().alias("values"), *keep)
+    return frame.select(F.col("id").cast("long"), *label, *columns)
 
 
 def encode(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
-    """Pack every row of a table or stream, and add the vector ``features``.
+    """Every row of a table or stream as ``id``, any ``label``, the array ``values`` and the vector ``features``.
 
     ``usable`` marks the rows that a model may learn from or, if they are unlabelled, score.
     """
-    return _vectorise(space, pack(space, frame, *keep))
+    return _vectorise(space, _with_id_and_label(frame, space.values().alias("values"), *keep))
 
 
 def encode_usable(space: FeatureSpace, frame: DataFrame, *keep: Column | str) -> DataFrame:
@@ -78,7 +85,8 @@ def stage(space: FeatureSpace, labelled: DataFrame) -> DataFrame:
 def stage_packed(space: FeatureSpace, packed: DataFrame) -> DataFrame:
     """Like :func:`stage`, for rows that :func:`pack` made."""
     dealt = deal_by_id(packed, partial(partitions_for, packed.sparkSession))
-    dense = _vectorise(space, dealt).withColumnRenamed("features", "dense")
+    unpacked = dealt.withColumn("values", space.unpacked_values()).drop(*space.packed_values())
+    dense = _vectorise(space, unpacked).withColumnRenamed("features", "dense")
     # Most indexes are 0, so the assembler makes the vectors sparse, which learners read much faster.
     sparse = VectorAssembler(inputCols=["dense"], outputCol="features", handleInvalid="keep").transform(dense)
     return checkpointed(sparse.drop("values", "dense").withMetadata("features", space.vector_metadata()))

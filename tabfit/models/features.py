@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import zip_longest
+from itertools import starmap, zip_longest
 from typing import Literal
 
 from pyspark.ml import Transformer
@@ -21,6 +21,8 @@ from tabfit.operators.vocabulary import commonest_codes, count_codes
 MISSING_NUMBER = -1e30
 # The most codes of one feature that are collected for a learner whose bins follow the data.
 MAX_CODES = 4_096
+# The bits of a long below its sign.
+_PACKED_BITS = 63
 
 
 class TooManyCodes(ValueError):
@@ -96,7 +98,30 @@ class FeatureSpace:
 
     def values(self) -> Column:
         """A claim's features as an array of doubles; all finite exactly if a model can take the claim."""
-        return F.expr(sql_text.array(map(self._pooled_sql if self.pooled else self._plain_sql, self.columns), "DOUBLE"))
+        return F.expr(sql_text.array(map(self._value_sql, self.columns), "DOUBLE"))
+
+    def packed_values(self) -> dict[str, Column]:
+        """:meth:`values` as a few named columns that sort alike. An index takes a few bits instead of a double."""
+
+        def field(column: str, shift: int) -> str:
+            if column not in self.codes:
+                return self._value_sql(column)
+            return f"shiftleft(bigint(nanvl({self._value_sql(column)} + 1, {self._gap_mark(column)}D)), {shift})"
+
+        return {name: F.expr(" | ".join(starmap(field, shifts.items()))) for name, shifts in self._packing().items()}
+
+    def unpacked_values(self) -> Column:
+        """:meth:`values` again, from the columns of :meth:`packed_values`."""
+
+        def value(name: str, column: str, shift: int) -> str:
+            if column not in self.codes:
+                return name
+            gap = self._gap_mark(column)
+            field = f"(shiftright({name}, {shift}) & {2 ** gap.bit_length() - 1}L)"
+            return f"if({field} = {gap}L, double('NaN'), {field} - 1D)"
+
+        values = (value(name, *place) for name, shifts in self._packing().items() for place in shifts.items())
+        return F.expr(sql_text.array(values, "DOUBLE"))
 
     def unknown_columns(self) -> Column:
         """The names of a claim's categorical features whose code is neither null nor in the space."""
@@ -129,6 +154,25 @@ class FeatureSpace:
         indexer = StringIndexer(inputCols=list(self.codes), outputCols=list(map(claims.feature_name, self.codes)))
         return [indexer.fit(sample), assembler]
 
+    def _packing(self) -> dict[str, dict[str, int]]:
+        """The features in each packed column, with their lowest bits. A measurement has a column to itself."""
+        packed, free = [], 0
+        for column in self.columns:
+            bits = self._gap_mark(column).bit_length() if column in self.codes else _PACKED_BITS
+            if bits > free:
+                packed.append({})
+                free = _PACKED_BITS
+            free -= bits
+            packed[-1][column] = free
+        return {f"packed_{number}": shifts for number, shifts in enumerate(packed)}
+
+    def _gap_mark(self, column: str) -> int:
+        """Stands for NaN among a column's packed indexes, which are raised by 1 since an unknown code may have -1."""
+        return max(self.n_indexes(column), self.unknown_index + 1) + 1
+
+    def _value_sql(self, column: str) -> str:
+        return self._pooled_sql(column) if self.pooled else self._plain_sql(column)
+
     def _plain_sql(self, column: str) -> str:
         if column not in self.codes:
             return f"coalesce(double({sql_text.name(column)}), double('NaN'))"
