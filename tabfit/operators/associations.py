@@ -3,6 +3,7 @@
 All pairs are measured at once by a cross-product matrix, so no row is repeated per pair.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate, combinations
 
@@ -16,16 +17,23 @@ from tabfit.operators.array_sums import MAX_TERMS, cross_products
 from tabfit.operators.frames import collect_bounded, small_frame
 from tabfit.operators.running import running_sums
 from tabfit.operators.vocabulary import count_codes
+from tabfit.session import shuffling_into
 from tabfit.sources.scratch import written
 
+# Ranking shuffles every cell by itself, so its tasks follow from their number rather than from the files' size.
+CELLS_PER_TASK = 1_000_000
+
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's and exact Spearman's correlation of each pair, over rows where all columns are finite."""
     complete = frame.where(is_complete(columns))
     # Stored, the row numbers stay the same when a task runs again.
     rows = written(complete.select(F.monotonically_increasing_id(), numbers_array(columns)).toDF("row_no", "row"))
-    cells = rows.select("row_no", F.posexplode("row").alias("column_no", "value"))
-    ranks = written(centred_ranks(cells))
+    spark = frame.sparkSession
+    n_tasks = max(math.ceil(rows.count() * len(columns) / CELLS_PER_TASK), rows.rdd.getNumPartitions(), 1)
+    cells = rows.repartition(n_tasks, "row_no").select("row_no", F.posexplode("row").alias("column_no", "value"))
+    with shuffling_into(spark, n_tasks):
+        ranks = written(centred_ranks(cells))
     mean = F.sum(F.col("value") * F.col("count")) / F.sum("count")
     summaries = ranks.groupBy("column_no").agg(F.sum("count"), F.count("*") > 1, mean).collect()
 
@@ -34,11 +42,12 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         _, (n_rows, *_), varies, means = zip(*sorted(summaries), strict=True)
         centred = F.zip_with("row", F.expr(sql_text.numbers(means)), lambda value, centre: value - centre)
         by_value = cross_products(rows, centred, len(columns))[0]
-        by_rank = cross_products(ranked_rows(cells, ranks, len(columns)), F.col("ranks"), len(columns))[0]
+        with shuffling_into(spark, n_tasks):
+            by_rank = cross_products(ranked_rows(cells, ranks, len(columns)), F.col("ranks"), len(columns))[0]
         for a, b in combinations(np.flatnonzero(varies), 2):
             found[columns[a], columns[b]] = [_correlation(products, a, b) for products in (by_value, by_rank)]
     return small_frame(
-        frame.sparkSession,
+        spark,
         [(*pair, n_rows, *found.get(pair, (None, None))) for pair in combinations(columns, 2)],
         "column_a string, column_b string, n_rows bigint, pearson double, spearman double",
     )
@@ -55,10 +64,11 @@ def ranked_rows(cells: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
     """Each row's ``ranks``, by one join and one regrouping however many columns there are.
 
     Both sides of the join are shuffled for it alone, so Spark splits the partition of a hot value.
+    A row's cells leave the join in different tasks, so grouping them before their shuffle would only widen each.
     """
     in_order = (F.max(F.when(F.col("column_no") == number, F.col("rank"))) for number in range(width))
-    ranked = cells.join(ranks.hint("merge"), ["column_no", "value"])
-    return ranked.groupBy("row_no").agg(F.array(*in_order).alias("ranks"))
+    ranked = cells.join(ranks.hint("merge"), ["column_no", "value"]).drop("value")
+    return ranked.repartition("row_no").groupBy("row_no").agg(F.array(*in_order).alias("ranks"))
 
 
 def _correlation(products: np.ndarray, a: int, b: int) -> float:

@@ -1,6 +1,7 @@
 """Start a Spark session that suits these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,23 @@ def set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the session's shuffles this many partitions while the block runs, however well their rows compress.
+
+    Unlike ``repartition``, this leaves Spark free to split the skewed partitions of a join.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
 def object_store_settings(access_key: str | None = None, secret_key: str | None = None) -> dict[str, str]:
     """Settings that open ``s3://`` and ``s3a://`` paths with the given keys.
 

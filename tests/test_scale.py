@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabfit.operators import array_sums
+from tabfit.operators import array_sums, associations
 from tabfit.operators.associations import centred_ranks, ranked_rows
 from tabfit.operators.estimates import pair_with_losses
 from tabfit.operators.frames import drop_copies
@@ -105,6 +105,23 @@ def test_rows_are_ranked_in_three_shuffles_however_many_columns_they_have(spark,
     assert plan.count("Exchange") == 3
 
 
+def test_ranking_gets_more_tasks_for_more_cells_and_leaves_the_session_as_it_was(spark, monkeypatch):
+    tasks = []
+
+    def watched(cells, ranks, width):
+        ranked = ranked_rows(cells, ranks, width)
+        tasks.extend(frame.rdd.getNumPartitions() for frame in (cells, ranked))
+        return ranked
+
+    monkeypatch.setattr(associations, "ranked_rows", watched)
+    monkeypatch.setattr(associations, "CELLS_PER_TASK", 100, raising=False)
+    rows = spark.range(0, 500, numPartitions=1).selectExpr("id DIV 2 AS cont1", "-sqrt(id DIV 2) AS cont2")
+    with settings(spark, MANY_TASKS | {"spark.sql.shuffle.partitions": 2}):
+        assert associations.correlations(rows, rows.columns).first().spearman == pytest.approx(-1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert tasks == [10, 10]
+
+
 def test_measuring_estimates_reads_two_columns_of_the_claims_and_never_broadcasts_them(spark, odd_tables):
     plan = final_plan(JOBS["regression_metrics"](spark, odd_tables))
     assert "ReadSchema: struct<id:bigint,loss:double>" in plan
