@@ -21,6 +21,7 @@ from tabfit.llm.neighbours import NeighbourSearch
 from tabfit.llm.quality_classifier import RuleEnsemble
 from tabfit.llm.quality_rules import QualityRules
 from tabfit.llm.steps import Batches, map_batches
+from tabfit.llm.storage import stored
 from tabfit.sources.tables import read_table
 
 # Every vector whose id is a multiple of this is a query.
@@ -46,7 +47,9 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Ru
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: the number of ids, and digests of them and of the decoded bytes."""
     codec = bpe.BytePairCodec.from_ranks()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), codec), codec).select(
+    # With the ids stored in between, no task runs two Python workers that wait for each other.
+    encoded = stored(bpe.encode(read_documents(spark, data_dir), codec).select("doc_id", "token_ids"))
+    return bpe.decode(encoded, codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -15,7 +15,7 @@ import corpus_pipeline
 from tabfit.llm import jobs
 from tests.llm import test_near_dedup, test_substring_dedup
 from tests.llm.made_up import prose, reworded
-from tests.support import assert_same_rows, load_rows, sample_tables
+from tests.support import assert_same_rows, final_plan, load_rows, sample_tables
 
 JOBS = (
     jobs.quality_scores,
@@ -73,6 +73,10 @@ def test_tokens_are_those_of_tiktoken_and_all_are_batched(result_of, texts, tikt
     assert plan.n_tokens.sum() > 0.9 * plan.padded_length.sum()
 
 
+def test_no_task_of_the_token_round_trip_chains_two_python_workers(spark):
+    assert final_plan(jobs.token_round_trip(spark, sample_tables("sf0.001"))).count("ArrowEvalPython") == 1
+
+
 def test_each_batched_sequence_holds_its_own_tokens(result_of, texts, tiktoken_ids):
     sequences = result_of(jobs.length_bucket_batches).to_pylist()
     assert any(row["start"] for row in sequences)
