@@ -65,6 +65,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def run_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each 64-bit value, a hash of all the values in its run, whatever their order."""
+    sums = np.add.reduceat(mix(values.view(np.uint64)), bounds[:-1])
+    return np.repeat(sums.view(np.int64), np.diff(bounds))
+
+
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every string of ``width`` bytes, built from those of its two halves."""
     covered = min(width, 8)

@@ -31,8 +31,8 @@ class EditSieve:
         padded = b"".join([bytes(margin * _BLOCK), *low_bytes, bytes(margin * _BLOCK)])
         self.codes = np.frombuffer(padded, np.uint8).reshape(-1, _BLOCK) & _CLASSES - 1
         self.places = np.zeros(len(self.codes) * _CLASSES, _WORD)
-        for place, codes in enumerate(self.codes.T):
-            self.places[np.arange(len(codes)) * _CLASSES + codes] |= _WORD(1 << place)
+        for code in range(_CLASSES):
+            self.places[code::_CLASSES] = np.packbits(self.codes == code, bitorder="little").view("<u8")
 
     def may_be_within(self, firsts: np.ndarray, seconds: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For pairs of line numbers, false only where the Levenshtein distance is sure to exceed the limit."""

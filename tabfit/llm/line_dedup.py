@@ -10,7 +10,8 @@ close hash or a shared key are fetched for the edit distance.
 
 import string
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ _LINES_PER_OUTER_KEY, _LINES_PER_INNER_KEY = 200_000, 32
 _MAX_SCREENED = 1_024
 # Lines longer than this are first aligned piece by piece, between landmarks of this many characters.
 _PIECE_CHARS, _LANDMARK_CHARS = 2_048, 24
+# Lines whose hashes are this close are mostly similar, so trying to rule them out would seldom pay.
+_LIKELY_BITS = 8
+# The numbers of words by which two lines may get back in step, fewest first.
+_SKIPS = [(skip, total - skip) for total in range(1, 7) for skip in range(total + 1)]
+_LINE_SCHEMA = "doc_id long, line_no int, first_no int, node long, simhash long, size int"
 
 
 @dataclass(frozen=True)
@@ -87,16 +93,15 @@ class FuzzyLines:
 
     def _repeats(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna(subset="doc_id")
-        lines = stored(map_batches(texts, _line_rows, "doc_id long, line_no int, node long, simhash long, size int"))
+        lines = stored(map_batches(texts, _line_rows, _LINE_SCHEMA))
         place = F.struct("doc_id", "line_no")
-        distinct = lines.groupBy("node", "simhash", "size").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        distinct = stored(distinct)
+        distinct = stored(_distinct_lines(lines))
         judge = partial(LineJudge, max_bits=self.max_bits, min_percent=self.min_percent)
         parcels = partial(_line_parcels, min_percent=self.min_percent, n_lines=distinct.count())
         keyed = stored(shared_keys(map_batches(texts, parcels, PARCEL_SCHEMA)))
         sized = keyed.join(distinct.hint("merge"), "node").select(F.explode("buckets").alias("bucket"), "node", "size")
         details_of = partial(_spelled_out, distinct=distinct, texts=texts, keyed=keyed)
-        members = stored(self._close_hashes(distinct).union(sized))
+        members = stored(self._close_hashes(distinct).union(sized).distinct())
         sieve = partial(line_sieve, min_percent=self.min_percent)
         components = linked_groups(members, details_of, judge, self.tile_items, sieve)
 
@@ -130,13 +135,24 @@ class LineJudge:
 
     def __init__(self, tile: pa.RecordBatch, max_bits: int, min_percent: int):
         self.hashes, self.lines = tile["simhash"].to_numpy().view(np.uint64), tile["line"].to_pylist()
-        self.buckets = [set(buckets or ()) for buckets in tile["buckets"].to_pylist()]
-        self.max_bits, self.min_percent = max_bits, min_percent
+        self.tile, self.max_bits, self.min_percent = tile, max_bits, min_percent
+
+    @cached_property
+    def _memberships(self) -> tuple[list[list[int]], dict[int, int]]:
+        """The buckets of each row, and the rows of each bucket as the bits of a number."""
+        buckets, rows = [own or [] for own in self.tile["buckets"].to_pylist()], {}
+        for row, own in enumerate(buckets):
+            for bucket in own:
+                rows[bucket] = rows.get(bucket, 0) | 1 << row
+        return buckets, rows
 
     def screen(self, row: int, others: np.ndarray) -> np.ndarray:
         close = np.bitwise_count(self.hashes[others] ^ self.hashes[row]) <= self.max_bits
-        apart = [self.buckets[row].isdisjoint(self.buckets[other]) for other in others.tolist()]
-        return others[close | ~np.array(apart, bool)]
+        if close.all():
+            return others
+        buckets, rows = self._memberships
+        company = reduce(or_, map(rows.get, buckets[row]), 0).to_bytes(len(buckets) // 8 + 1, "little")
+        return others[close | np.unpackbits(np.frombuffer(company, np.uint8), bitorder="little").view(bool)[others]]
 
     def confirm(self, row: int, other: int) -> bool:
         first, second = self.lines[row], self.lines[other]
@@ -144,12 +160,23 @@ class LineJudge:
 
 
 def line_sieve(rows: pa.RecordBatch, min_percent: int) -> Sieve:
-    """Rules out, in bulk, pairs of rows whose normalised ``line`` is not similar enough."""
-    lines = EditSieve(rows["line"].to_pylist())
+    """Rules out, in bulk, pairs of rows whose normalised ``line`` is not similar enough.
+
+    Each row may pass untried once, in a pair whose ``simhash`` makes a link likely.
+    """
+    lines, hashes = EditSieve(rows["line"].to_pylist()), rows["simhash"].to_numpy().view(np.uint64)
+    has_pass = np.ones(len(rows), bool)
 
     def sieve(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        close = np.bitwise_count(hashes[firsts] ^ hashes[seconds]) <= _LIKELY_BITS
+        likely = np.flatnonzero(close & has_pass[seconds])
+        passed = np.zeros(len(firsts), bool)
+        passed[likely[np.unique(seconds[likely], return_index=True)[1]]] = True
+        has_pass[seconds[passed]] = False
+        firsts, seconds = firsts[~passed], seconds[~passed]
         longer = np.maximum(lines.lengths[firsts], lines.lengths[seconds])
-        return lines.may_be_within(firsts, seconds, (100 - min_percent) * longer // 100)
+        passed[~passed] = lines.may_be_within(firsts, seconds, (100 - min_percent) * longer // 100)
+        return passed
 
     return sieve
 
@@ -187,8 +214,9 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap upper bounds mostly spare the exact one."""
     if abs(len(first) - len(second)) > limit:
         return False
-    cheap = (_wordwise_distance, _piecewise_distance) if len(first) > _PIECE_CHARS else (_wordwise_distance,)
-    return any(bound(first, second) <= limit for bound in (*cheap, edit_distance))
+    piecewise = [_piecewise_distance] if len(first) > _PIECE_CHARS else []
+    bounds = (_wordwise_distance, partial(_realigned_distance, limit=limit), *piecewise, edit_distance)
+    return any(bound(first, second) <= limit for bound in bounds)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -218,6 +246,24 @@ def _wordwise_distance(first: str, second: str) -> int:
     return rewritten + sum(len(word) + 1 for word in more[start:end])
 
 
+def _realigned_distance(first: str, second: str, limit: int) -> int:
+    """An upper bound on the distance: wherever the lines part, rewrite the words up to the next two that agree.
+
+    Once the bound exceeds the limit, all the rest is rewritten.
+    """
+    a, b = first.split(" "), second.split(" ")
+    i = j = distance = 0
+    while i < len(a) and j < len(b) and distance <= limit:
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        x, y = next(((x, y) for x, y in _SKIPS if a[i + x : i + x + 2] == b[j + y : j + y + 2]), (1, 1))
+        old, new = a[i : i + x], b[j : j + y]
+        distance += max(len(" ".join(old)), len(" ".join(new))) + (not old or not new)
+        i, j = i + x, j + y
+    return distance + sum(len(word) + 1 for word in a[i:] + b[j:])
+
+
 def _piecewise_distance(first: str, second: str) -> int:
     """An upper bound on the distance, from cutting both lines at a landmark near the middle of the first."""
     if len(first) > _PIECE_CHARS:
@@ -231,23 +277,39 @@ def _piecewise_distance(first: str, second: str) -> int:
 
 
 def _line_rows(batches: Batches) -> Batches:
-    """Each line with a letter or digit. ``node`` is a 64-bit fingerprint of its normalised form."""
+    """Each line with a letter or digit.
+
+    ``node`` is a 64-bit fingerprint of its normalised form, and ``first_no`` is where its document first has that.
+    """
     for batch in batches:
-        texts = normalised_lines(batch["text"])
-        found = [(row, number, line) for row, lines in enumerate(texts) for number, line in enumerate(lines) if line]
+        found, places = [], {}
+        for row, text in enumerate(normalised_lines(batch["text"])):
+            firsts = {}
+            found += [
+                (row, number, firsts.setdefault(line, number), places.setdefault(line, len(places)))
+                for number, line in enumerate(text)
+                if line
+            ]
         if found:
-            rows, numbers, lines = map(list, zip(*found, strict=True))
+            (rows, numbers, first_numbers, chosen), lines = np.array(found, np.int32).T, list(places)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
-                    "line_no": pa.array(numbers, pa.int32()),
-                    "node": _nodes(lines),
-                    "simhash": simhashes(lines).view(np.int64),
-                    "size": pa.array(map(len, lines), pa.int32()),
+                    "line_no": numbers,
+                    "first_no": first_numbers,
+                    "node": _nodes(lines)[chosen],
+                    "simhash": simhashes(lines).view(np.int64)[chosen],
+                    "size": np.fromiter(map(len, lines), np.int32)[chosen],
                 }
             )
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``first`` place and its count ``n``. Aggregates of plain numbers need no sorting."""
+    first = F.struct(F.min("doc_id").alias("doc_id"), F.min_by("first_no", "doc_id").alias("line_no"))
+    return lines.groupBy("node", "simhash", "size").agg(first.alias("first"), F.count("*").alias("n"))
+
+
 def _nodes(lines: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64)
 
@@ -262,12 +324,16 @@ def _screen_blocks(batches: Batches, masks: np.ndarray, max_bits: int) -> Batche
     for batch in arrays.whole_groups(batches, "block"):
         hashes, tables = batch["simhash"].to_numpy().view(np.uint64), batch["table"].to_numpy()
         crowded = batch["crowded"].to_numpy(zero_copy_only=False)
+        nodes, found = batch["node"].to_numpy(), []
         for by_table in masks.T:
             buckets = arrays.mix(hashes & by_table[tables]) ^ by_table[tables]
             order = np.argsort(buckets)
-            chosen = order[crowded[order] | _may_be_close(buckets[order], hashes[order], max_bits)]
-            rows = batch.select(["node", "size"]).take(chosen)
-            yield rows.add_column(0, "bucket", pa.array(buckets[chosen].view(np.int64)))
+            close = order[_may_be_close(buckets[order], hashes[order], max_bits) & ~crowded[order]]
+            # Named after their members, the many buckets that the same lines share become one.
+            by_members = arrays.run_hashes(nodes[close], arrays.run_bounds(buckets[close]))
+            found += [(close, by_members), (np.flatnonzero(crowded), buckets[crowded].view(np.int64))]
+        chosen, names = np.hstack(found)
+        yield batch.select(["node", "size"]).take(chosen).add_column(0, "bucket", pa.array(names))
 
 
 def _may_be_close(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> np.ndarray:

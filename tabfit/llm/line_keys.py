@@ -5,8 +5,8 @@ Edits in several places are mostly found by bands of least shingle hashes: lines
 Jaccard similarity of ``j`` share no band with probability ``(1 - j**HASHES_PER_BAND)**N_BANDS``.
 """
 
-from bisect import bisect_right
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,14 @@ PARCEL_SCHEMA = "shard long, home long, shared boolean, keys array<int>, nodes a
 
 def line_keys(lines: list[bytes], min_percent: int) -> np.ndarray:
     """One row of keys for each normalised line."""
-    ends = np.array([_end_keys(line, min_percent) for line in lines], np.uint64)
-    return np.hstack([ends, _band_keys(lines)])
+    return np.hstack([_end_keys(lines, min_percent), _band_keys(lines)])
 
 
 def key_parcels(lines: list[bytes], nodes: np.ndarray, min_percent: int, n_lines: int) -> Batches:
     """The keys of some distinct lines out of ``n_lines``, grouped by their ``home`` shard.
 
-    Of lines that share a key here already, only one goes to its home. The others are known to be
-    ``shared`` and go anywhere, so a very common key does not fill one task.
+    A key that several lines have here already is known to be ``shared``. Only one of those lines goes to
+    its home. The others go anywhere, so a very common key does not fill one task.
     """
     n_shards = max(n_lines // LINES_PER_SHARD, MIN_SHARDS)
     keys = np.sort(line_keys(lines, min_percent) % np.uint64(n_shards << 32), axis=1).view(np.int64)
@@ -43,13 +42,14 @@ def key_parcels(lines: list[bytes], nodes: np.ndarray, min_percent: int, n_lines
     order = np.argsort(keys)
     keys, nodes = keys[order], nodes[order]
     heads = arrays.run_heads(keys)
-    for shared, chosen in ((False, heads), (True, _in_company(heads))):
+    company = _in_company(heads)
+    for shared, at_home, chosen in ((False, True, ~company), (True, True, company & heads), (True, False, ~heads)):
         homes = keys[chosen] >> 32
         bounds = arrays.run_bounds(homes)
         firsts = bounds[:-1]
         yield pa.record_batch(
             {
-                "shard": (homes[firsts] ^ nodes[chosen][firsts]) % n_shards if shared else homes[firsts],
+                "shard": homes[firsts] if at_home else (homes[firsts] ^ nodes[chosen][firsts]) % n_shards,
                 "home": homes[firsts],
                 "shared": np.full(len(firsts), shared),
                 "keys": arrays.list_array(keys[chosen].astype(np.int32), bounds),
@@ -59,7 +59,11 @@ def key_parcels(lines: list[bytes], nodes: np.ndarray, min_percent: int, n_lines
 
 
 def shared_keys(parcels: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a key with another, and those keys as ``buckets``."""
+    """Each ``node`` that shares a key with another, with ``buckets`` that overlap exactly if the nodes share one.
+
+    Near copies share dozens of keys. A bucket is named after its members where those are all known, so that
+    such keys make only one.
+    """
     by_shard = parcels.repartition("shard").sortWithinPartitions("shard")
     found = map_batches(by_shard, _shared_keys, "bucket long, node long")
     return found.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
@@ -71,11 +75,14 @@ def _shared_keys(batches: Batches) -> Batches:
         keys = np.repeat(batch["home"].to_numpy() << 32, sizes) | batch["keys"].flatten().to_numpy().view(np.uint32)
         shared = np.repeat(batch["shared"].to_numpy(zero_copy_only=False), sizes)
         order = np.argsort(keys)
+        order = order[shared[order] | _in_company(arrays.run_heads(keys[order]))]
         keys, nodes = keys[order], batch["nodes"].flatten().to_numpy()[order]
         bounds = arrays.run_bounds(keys)
         mixed = np.minimum.reduceat(nodes, bounds[:-1]) != np.maximum.reduceat(nodes, bounds[:-1])
-        chosen = shared[order] | np.repeat(mixed, np.diff(bounds))
-        yield pa.record_batch({"bucket": keys[chosen], "node": nodes[chosen]})
+        scattered = np.repeat(np.logical_or.reduceat(shared[order], bounds[:-1]), np.diff(bounds))
+        buckets = np.where(scattered, keys, arrays.run_hashes(nodes, bounds))
+        chosen = scattered | np.repeat(mixed, np.diff(bounds))
+        yield pa.record_batch({"bucket": buckets[chosen], "node": nodes[chosen]})
 
 
 def _in_company(heads: np.ndarray) -> np.ndarray:
@@ -83,21 +90,39 @@ def _in_company(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.append(heads[1:], True))
 
 
-def _end_keys(line: bytes, min_percent: int) -> list[int]:
-    """Hashes of the line's start and end, measured in words and in characters.
+def _end_keys(lines: list[bytes], min_percent: int) -> np.ndarray:
+    """Hashes of each line's start and end, measured in words and in characters.
 
     One edited word leaves half of the others at one end. One edited stretch within the limit leaves half
     of ``min_percent`` of the characters there. Each comes in two sizes, of which a longer copy has one too.
     """
-    words, text, rungs = line.split(b" "), line.decode(), _rungs(min_percent)
-    ends = []
-    for size in (max((len(words) - 1) // 2, 1), (len(words) + 1) // 2):
-        ends += [b" ".join(words[:size]), b" ".join(words[-size:])]
-    above = bisect_right(rungs, len(text))
-    for rung in rungs[above - 1 : above + 1]:
-        size = -(-rung * min_percent // 200)
-        ends += [text[:size].encode(), text[-size:].encode()]
-    return list(map(xxhash.xxh3_64_intdigest, ends, (1, 2) * 4))
+    text = b" ".join([b"", *lines, b""])
+    data = np.frombuffer(text, np.uint8)
+    borders = arrays.offsets_of(np.fromiter(map(len, lines), np.int64, len(lines)) + 1)
+    starts, ends = borders[:-1] + 1, borders[1:]
+    spans = []
+
+    spaces = np.flatnonzero(data == ord(" "))
+    words = np.searchsorted(spaces, borders)
+    for size in (np.maximum((np.diff(words) - 1) // 2, 1), (np.diff(words) + 1) // 2):
+        spans += [(starts, spaces[words[:-1] + size]), (spaces[words[1:] - size] + 1, ends)]
+
+    trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
+    chars = borders - np.searchsorted(trailing_bytes, borders)
+    chars_begun = trailing_bytes - np.arange(len(trailing_bytes))
+    rungs = np.array(_rungs(min_percent))
+    above = np.searchsorted(rungs, np.diff(chars) - 1, "right")
+    for rung in (rungs[above - 1], rungs[above]):
+        size = np.minimum(-(-rung * min_percent // 200), np.diff(chars) - 1)
+        cuts = np.array([chars[:-1] + 1 + size, chars[1:] - size])
+        cuts += np.searchsorted(chars_begun, cuts, "right")
+        spans += [(starts, cuts[0]), (cuts[1], ends)]
+
+    keys = np.empty((len(spans), len(lines)), np.uint64)
+    for row, (firsts, lasts), seed in zip(keys, spans, (1, 2) * 4, strict=True):
+        pieces = [text[first:last] for first, last in zip(firsts.tolist(), lasts.tolist(), strict=True)]
+        row[:] = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces, repeat(seed)), np.uint64, len(lines))
+    return keys.T
 
 
 @cache
@@ -117,9 +142,9 @@ def _band_keys(lines: list[bytes]) -> np.ndarray:
     least = np.empty((len(factors), len(lines)), np.uint32)
     for first, last in arrays.slices(offsets):
         shingles = arrays.gram_hashes(data[offsets[first] : offsets[last] + len(gap)], SHINGLE_BYTES).astype(np.uint32)
-        starts = offsets[first:last] - offsets[first]
+        starts, permuted = offsets[first:last] - offsets[first], np.empty_like(shingles)
         for factor, row in zip(factors, least[:, first:last], strict=True):
-            np.minimum.reduceat(shingles * factor, starts, out=row)
+            np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts, out=row)
     keys = np.arange(N_BANDS, dtype=np.uint64)[:, None] << np.uint64(32)
     for hashes in least.reshape(HASHES_PER_BAND, N_BANDS, len(lines)):
         keys = arrays.mix(keys ^ hashes)

@@ -24,14 +24,15 @@ def simhashes(lines: list[bytes]) -> np.ndarray:
 
     Counted with their repeats, a language's commonest syllables would make all its long lines look alike.
     """
-    gap = bytes(SHINGLE_BYTES - 1)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + len(gap)
-    offsets = arrays.offsets_of(lengths)
-    data = np.frombuffer(gap.join([b"", *lines]), np.uint8)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + SHINGLE_BYTES - 1
+    order = np.argsort(lengths)
     result = np.zeros(len(lines), np.uint64)
-    for first, last in arrays.slices(offsets):
-        vectors = _shingle_vectors(data[offsets[first] : offsets[last]], lengths[first:last])
-        result[first:last] = np.packbits(vectors @ hyperplanes() > 0, axis=1, bitorder="little").view("<u8").ravel()
+    for first, last in arrays.slices(arrays.offsets_of(lengths[order])):
+        # Lines are padded to the longest beside them, so only those of a like length go together.
+        scales = np.log2(lengths[order[first:last]]).astype(int)
+        for rows in np.split(order[first:last], arrays.run_bounds(scales)[1:-1]):
+            vectors = _shingle_vectors([lines[row] for row in rows.tolist()], lengths[rows])
+            result[rows] = np.packbits(vectors @ hyperplanes() > 0, axis=1, bitorder="little").view("<u8").ravel()
     return result
 
 
@@ -46,12 +47,16 @@ def hyperplanes() -> np.ndarray:
     return DIMENSIONS**3 // ranks**3 * np.where(draws & np.uint64(1), 1.0, -1.0)
 
 
-def _shingle_vectors(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One row of signed counts for each of the lines that lie end to end in ``data``."""
-    shingle_bits = 8 * SHINGLE_BYTES
-    rows = np.repeat(np.arange(len(lengths)) << shingle_bits, lengths)
-    pairs = np.sort(rows | arrays.windows(data, f"<u{SHINGLE_BYTES}"))
-    pairs = pairs[arrays.run_heads(pairs)]
-    hashes = arrays.mix((pairs & 2**shingle_bits - 1).view(np.uint64)).view(np.int64)
-    cells, signs = (pairs >> shingle_bits) * DIMENSIONS + (hashes & DIMENSIONS - 1), hashes >> 63 | 1
-    return np.bincount(cells, signs, len(lengths) * DIMENSIONS).reshape(-1, DIMENSIONS)
+def _shingle_vectors(lines: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    """One row of signed counts for each line. ``lengths`` are their numbers of shingles."""
+    width = int(lengths.max())
+    data = b"".join([bytes(SHINGLE_BYTES - 1), *(line.ljust(width, b"\0") for line in lines)])
+    shingles = arrays.windows(np.frombuffer(data, np.uint8), f"<u{SHINGLE_BYTES}")[: len(lines) * width].copy()
+    table, padding = shingles.reshape(-1, width), width - lengths
+    shingles[arrays.ranges(np.arange(len(lines)) * width + lengths, padding)] = table[:, 0].repeat(padding)
+    table.sort(axis=1)
+    distinct = arrays.run_heads(shingles)
+    distinct[::width] = True
+    hashes = arrays.mix(shingles).view(np.int64)
+    cells = (hashes & DIMENSIONS - 1).reshape(-1, width) + np.arange(len(lines))[:, None] * DIMENSIONS
+    return np.bincount(cells.ravel(), (hashes >> 63 | 1) * distinct, len(lines) * DIMENSIONS).reshape(-1, DIMENSIONS)

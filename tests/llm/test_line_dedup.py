@@ -131,6 +131,29 @@ def test_lines_that_share_only_a_passage_are_not_tested_pair_by_pair(spark, monk
     assert 0 < n_tests.value < 3 * len(lines)
 
 
+def test_near_copies_meet_in_few_buckets_however_many_keys_they_share(spark, monkeypatch):
+    seen, link = [], line_dedup.linked_groups
+
+    def counting_link(members, *others):
+        seen.append(members.count())
+        return link(members, *others)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counting_link)
+    draw = Random(11)
+    lines = [prose(draw, 100) for _ in range(30)]
+    copies = [reworded(draw, line, 1) for line in lines]
+    docs = corpus(spark, [(0, "\n".join(lines))]).union(corpus(spark, [(1, "\n".join(copies))]))
+    assert sorted(FuzzyLines().find(docs).collect()) == [(1, number, 0, number) for number in range(30)]
+    assert seen == [60]
+
+
+def test_words_added_and_dropped_far_apart_need_no_exact_distance(monkeypatch):
+    words = prose(Random(12), 100).split()
+    edited = [*words[:5], "added", *words[5:90], *words[91:]]
+    monkeypatch.setattr(line_dedup, "edit_distance", lambda *lines: pytest.fail("the exact distance was computed"))
+    assert within_edits(" ".join(words), " ".join(edited), len("added ") + len(words[90]) + 1)
+
+
 def test_very_long_lines_with_scattered_edits_are_compared_piece_by_piece():
     line = prose(Random(4), 300_000)
     edited = "".join(f"#{line[start + 1 : start + 50_000]}" for start in range(0, len(line), 50_000))
