@@ -8,6 +8,7 @@ import pytest
 from tabfit.models.examples import encode, pack, stage
 from tabfit.models.features import FeatureSpace
 from tabfit.operators.frames import small_frame
+from tests.support import final_plan
 
 
 def test_a_hundred_categories_are_shuffled_as_four_numbers(spark):
@@ -19,6 +20,12 @@ def test_a_hundred_categories_are_shuffled_as_four_numbers(spark):
     assert packed.select(space.unpacked_values()).collect() == rows.select(space.values()).collect()
 
 
+@pytest.mark.parametrize("pooled", [False, True])
+def test_categories_are_packed_without_floating_point_steps(spark, pooled):
+    rows = spark.range(3).selectExpr("id", "string(id) AS cat1")
+    assert "double" not in final_plan(pack(FeatureSpace(["cat1"], {"cat1": ["0", "1"]}, pooled), rows))
+
+
 @pytest.mark.parametrize("options", [{}, {"pooled": True}, {"unknown_index": -1}], ids=str)
 def test_staged_claims_keep_their_values_and_are_ordered_by_them(spark, options):
     mixes = product(["B", "A", "unseen", None], [0.5, -1.0, float("inf"), None], ["C", "A", None], ["A", None])
