@@ -32,7 +32,9 @@ _KEPT_ASCII = (string.ascii_lowercase + "\n").encode()
 _FOLDED = bytes(b if b >= 0x80 or b in _KEPT_ASCII else 0x30 if chr(b).isdigit() else 0x20 for b in range(256))
 _LINES_PER_OUTER_KEY, _LINES_PER_INNER_KEY = 200_000, 32
 # Hashes that share an inner key are compared pairwise up to this many; more are all passed on.
-_MAX_SCREENED = 1_024
+_MAX_SCREENED = 65_536
+# Buckets up to this size are screened all together, and larger ones each by itself.
+_SMALL_BUCKET = 64
 # Lines longer than this are first aligned piece by piece, between landmarks of this many characters.
 _PIECE_CHARS, _LANDMARK_CHARS = 2_048, 24
 # Lines whose hashes are this close are mostly similar, so trying to rule them out would seldom pay.
@@ -340,12 +342,28 @@ def _may_be_close(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> np.
     """For rows sorted by bucket, whether another of the bucket has a close hash or the bucket is too large to tell."""
     bounds = arrays.run_bounds(buckets)
     sizes = np.diff(bounds)
-    close, ends = np.repeat(sizes > _MAX_SCREENED, sizes), np.repeat(bounds[1:], sizes)
+    close, ends = np.repeat(sizes > _SMALL_BUCKET, sizes), np.repeat(bounds[1:], sizes)
     rows, distance = np.flatnonzero(~close), 1
     while len(rows := rows[rows + distance < ends[rows]]):
         hits = rows[np.bitwise_count(hashes[rows] ^ hashes[rows + distance]) <= max_bits]
         close[hits] = close[hits + distance] = True
         distance += 1
+    for bucket in np.flatnonzero((sizes > _SMALL_BUCKET) & (sizes <= _MAX_SCREENED)).tolist():
+        members = slice(bounds[bucket], bounds[bucket + 1])
+        close[members] = _have_close(hashes[members], max_bits)
+    return close
+
+
+def _have_close(hashes: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether each hash is close to another. Those that one has found need no search, so near copies cost little."""
+    close, pending = np.zeros(len(hashes), bool), np.arange(len(hashes))
+    at_once = _MAX_SCREENED // len(hashes)
+    while len(pending := pending[~close[pending]]):
+        rows, pending = pending[:at_once], pending[at_once:]
+        near = np.bitwise_count(hashes[rows, None] ^ hashes) <= max_bits
+        near[np.arange(len(rows)), rows] = False
+        close[rows] = near.any(axis=1)
+        close |= near.any(axis=0)
     return close
 
 

@@ -90,6 +90,16 @@ def test_no_few_bits_can_touch_every_mask(max_bits, n_lines, shape):
     assert (flips[:, None] & masks.ravel() == 0).any(axis=1).all()
 
 
+def test_lines_that_share_a_large_bucket_by_chance_are_not_passed_on():
+    draw, sizes = np.random.default_rng(13), [1, 64, 3_000, 2, 65]
+    hashes = draw.integers(2**40, size=sum(sizes), dtype=np.uint64)
+    hashes[[10, 3_064, 3_131]] = hashes[[20, 70, 3_067]] ^ np.array([0, 0b1111, 0b11111], np.uint64)
+    hashes[1_000:1_200] = hashes[100] ^ draw.integers(2**10, size=200, dtype=np.uint64)
+    buckets = np.repeat(np.arange(len(sizes)), sizes)
+    near = (np.bitwise_count(hashes[:, None] ^ hashes) <= 4) & (buckets[:, None] == buckets)
+    np.testing.assert_array_equal(line_dedup._may_be_close(buckets, hashes, 4), near.sum(axis=1) > 1)
+
+
 @pytest.mark.parametrize("letters", ["ab\U0001f697", "a  b"])
 def test_the_edit_test_is_exact_on_both_sides_of_the_limit(letters):
     draw = Random(2)
