@@ -18,6 +18,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def count_fields(line: Column) -> Column:
+    """The size of :func:`split_fields`, without the lambda that keeps Spark from compiling a whole stage."""
+    quoted = F.regexp_count(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN))
+    return F.when(line.contains('"'), quoted).otherwise(F.length(line) - F.length(F.replace(line, F.lit(","))) + 1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabfit import claims
-from tabfit.functions.csv_fields import split_fields
+from tabfit.functions.csv_fields import count_fields
 from tabfit.sources import files
 from tabfit.sources.scratch import written
 
@@ -40,12 +40,12 @@ def read_claims(spark: SparkSession, path: str, infer_schema: bool = False) -> P
     schema = claims.declared_schema(found.names)
     if infer_schema:
         schema = StructType([(schema if claims.is_category(name) else found)[name] for name in found.names])
-    # The parser keeps the text of a line only if it could not read all of it, so only those are split again.
-    wrong_width = F.when(F.array_size(split_fields(F.col(_RAW_LINE))) != len(found), F.col(_RAW_LINE))
-    lines = reader().csv(path, schema=schema.add(_RAW_LINE, "string"), columnNameOfCorruptRecord=_RAW_LINE)
-    parsed = written(lines.withColumn(_RAW_LINE, wrong_width))
-    rows = parsed.where(F.col(_RAW_LINE).isNull()).drop(_RAW_LINE)
-    return ParsedClaims(rows, parsed.select(F.col(_RAW_LINE).alias("line_text")).dropna())
+    # The parser keeps the text of a line only if it could not read all of it, so only those are counted again.
+    # That is left to the readers, since a step between parser and writer would copy every row.
+    wrong_width = F.col(_RAW_LINE).isNotNull() & (count_fields(F.col(_RAW_LINE)) != len(found))
+    parsed = written(reader().csv(path, schema=schema.add(_RAW_LINE, "string"), columnNameOfCorruptRecord=_RAW_LINE))
+    malformed = parsed.where(wrong_width).select(F.col(_RAW_LINE).alias("line_text"))
+    return ParsedClaims(parsed.where(~wrong_width).drop(_RAW_LINE), malformed)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -10,9 +10,9 @@ from tabfit.operators.frames import small_frame
 from tabfit.sources import files
 from tabfit.sources.committed import CommittedTable, KeyedTable
 from tabfit.sources.csv_files import read_claims, write_csv, write_predictions
-from tabfit.sources.scratch import checkpointed, scratch_folder, shared_root
+from tabfit.sources.scratch import checkpointed, scratch_folder, shared_root, written
 from tabfit.sources.tables import read_table
-from tests.support import assert_same_rows, prediction_file
+from tests.support import assert_same_rows, final_plan, prediction_file
 
 
 def test_odd_claims_survive_a_round_trip_through_csv(spark, odd_tables, tmp_path):
@@ -36,6 +36,17 @@ def test_lines_of_another_width_are_kept_apart(spark, tmp_path):
     assert malformed.collect() == [("2,A,0,75,2000",), ("3,A",)]
 
 
+def test_parsed_rows_are_stored_without_being_copied(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tabfit.sources.csv_files.written", lambda frame: stored.append(frame) or written(frame))
+    # Made-up faults: a number that cannot be read, and a surplus field behind a quoted one.
+    (tmp_path / "claims.csv").write_text('id,cat1,loss\n1,A,20\n2,Ä,n/a\n3,"A,""B""",20,\n', encoding="utf-8")
+    rows, malformed = read_claims(spark, str(tmp_path))
+    assert rows.collect() == [(1, "A", 20.0), (2, "Ä", None)]
+    assert malformed.collect() == [('3,"A,""B""",20,',)]
+    assert ["Project" in final_plan(frame) for frame in stored] == [False]
+
+
 def test_files_whose_headers_differ_fail_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,cont1,cont2\n1,0.1,0.2\n")
     (tmp_path / "other.csv").write_text("id,cont2,cont1\n2,0.2,0.1\n")
