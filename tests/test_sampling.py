@@ -9,7 +9,7 @@ from tabfit.operators.layout import deal_by_id, merge_partitions
 from tabfit.operators.sampling import assign_splits, sample_inputs, sample_rows
 from tabfit.plans.intake.jobs import sample_claims, split_and_fold_assignment
 from tabfit.sources.scratch import checkpointed
-from tests.support import assert_same_rows, load_rows, run_sql, sample_tables
+from tests.support import assert_same_rows, final_plan, load_rows, run_sql, sample_tables
 
 
 def assert_binomial(count: int, trials: int, chance: float) -> None:
@@ -91,6 +91,15 @@ def test_the_layout_ignores_how_the_input_was_split(spark):
     assert sorted(merged[0] + merged[1]) == list(range(900))
 
 
+def test_few_splits_reach_many_partitions_by_way_of_a_streamed_shuffle(spark):
+    rows = spark.range(0, 5_000, numPartitions=2)
+    dealt = deal_by_id(rows, lambda _: 230)
+    shuffles = [line for line in final_plan(dealt).splitlines() if "Exchange" in line]
+    assert [", 200)" in line for line in shuffles] == [False, True]
+    direct = rows.repartitionById(230, F.pmod(F.hash("id"), F.lit(230))).sortWithinPartitions("id")
+    assert ids_by_partition(dealt) == ids_by_partition(direct)
+
+
 def test_the_layout_spreads_a_claim_that_fills_a_third_of_the_table(spark):
     rows = spark.range(0, 60_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7, id) AS id")
     sizes = [len(ids) for ids in ids_by_partition(deal_by_id(rows, lambda _: 10)).values()]
